@@ -32,11 +32,13 @@ def _centres(curves: DataFrame, clusters: int) -> list[list[float]]:
     Equal curves enter once, with a weight. A start that leaves a cluster empty is repeated with another seed.
     """
     shapes = curves.groupBy(*CURVE).count().select(array_to_vector(F.array(*CURVE)).alias("features"), "count").persist()
+    # The block solver fails if a start finds fewer centres than asked for.
+    kmeans = KMeans(k=clusters, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-6, solver="row")
     try:
         few = shapes.take(clusters + 1)
         centres = [shape.features for shape in few]
         for seed in range(MAX_STARTS if len(few) > clusters else 0):
-            model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=MAX_ITERATIONS, initSteps=2 + 2 * seed).fit(shapes)
+            model = kmeans.setParams(seed=seed, initSteps=2 + 2 * seed).fit(shapes)
             centres = model.clusterCenters()
             if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
                 break
