@@ -1,0 +1,27 @@
+"""Publishing models in the metastore, where BI tools and other sessions find them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from fundkeel.plans.warehouse import CORE_MODELS, MODELS, Warehouse
+
+REPORTING_MODELS = tuple(model.name for model in CORE_MODELS if model.layer == "mart")
+
+
+def publish(warehouse: Warehouse, names: Iterable[str] = REPORTING_MODELS, prefix: str = "") -> list[str]:
+    """Make built models readable as ``<prefix><layer>.<model>``, and return those names. Run it after each build.
+
+    A view is stored first, so that a dashboard does not compute it again for every chart. Each name is then
+    pointed at the newly written folder in one statement: readers see the old contents or the new, never a mix.
+    """
+    published = []
+    for name in names:
+        table, schema = warehouse.table(name), prefix + MODELS[name].layer
+        if MODELS[name].materialization == "view":
+            table.replace(warehouse[name])
+        (folder,) = table.folders()
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT * FROM parquet.`{folder}`")
+        published.append(f"{schema}.{name}")
+    return published

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,20 @@ from fundkeel.quality import fund_checks, model_checks, raw_checks, reconciliati
 from fundkeel.sources.raw import RawTables
 from fundkeel.sources.schemas import RAW_SCHEMAS
 
+log = logging.getLogger(__name__)
 
-def raw_row_counts(
-    spark: SparkSession, location: str, expected: Mapping[str, int] | None = None, show_samples: bool = False
-) -> DataFrame:
+
+def raw_row_counts(spark: SparkSession, location: str, expected: Mapping[str, int] | None = None) -> DataFrame:
     """Count the rows of the ten raw tables, and fail with the names of those that are missing.
 
-    ``expected`` adds a comparison with the counts that the sender gave. ``show_samples`` prints ten rows each
-    of the fund master and the two cash flow tables.
+    ``expected`` adds a comparison with the counts that the sender gave. Ten rows each of the fund master and the
+    two cash flow tables are shown in the log, at level INFO.
     """
     raw = RawTables(spark, location)
     raw.require(RAW_SCHEMAS)
-    if show_samples:
+    if log.isEnabledFor(logging.INFO):
         for table, rows in raw_checks.sample_rows(raw).items():
-            print(table)
-            rows.show()
+            log.info("Some rows of %s:\n%s", table, rows.toPandas().to_string(index=False))
     return raw_checks.row_counts(raw, expected)
 
 

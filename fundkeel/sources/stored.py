@@ -110,6 +110,10 @@ class StoredTable:
         """Rewrite the contents as one full write."""
         self.replace(self.read())
 
+    def folders(self) -> list[str]:
+        """The folders that make up the current contents, oldest first."""
+        return [write.folder for write in self._live_writes()]
+
     def obsolete_folders(self) -> list[str]:
         """Folders older than the current contents: superseded writes and abandoned attempts."""
         live = self._live_writes()
@@ -145,7 +149,10 @@ class StoredTable:
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A load is named with letters, digits and underscores, not {load!r}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
-        if self.schema is None or kind == "full":
-            self.schema = rows.schema
-        return self._scan(f"{self.path}/{name}")
+        folder = f"{self.path}/{name}"
+        writer.partitionBy(*partition_by).parquet(folder)
+        if partition_by and not any("=" in child for child in files.child_names(self.spark, folder)):
+            # Without rows there are no partitions, and so no file that would tell a reader the schema.
+            return self._write(rows.limit(0), kind, load)
+        self.schema = self.schema or rows.schema
+        return self._scan(folder)

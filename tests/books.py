@@ -96,3 +96,23 @@ def nav(date_key: int, amount, **columns) -> dict:
 def commitment(investor_id: int, amount, date_key: int = 20190101, **columns) -> dict:
     promised = {"commitment_amount": amount, "commitment_amount_chf": amount, "commitment_date_key": date_key}
     return {"investor_id": investor_id} | promised | columns
+
+
+def write_extract(path: Path, table: str, lines: Iterable[str], line_end: str = "\n") -> None:
+    """A CSV file as a spreadsheet saves it, with a byte order mark and its own spelling of the column names."""
+    header = ",".join(name.title().replace("_", "") for name in SCHEMAS[table].names)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + line_end for line in [header, *lines]).encode("utf-8-sig"))
+
+
+def delivery(file_id: int, file_name: str, table: str, *lines: str) -> dict[str, list[dict]]:
+    """One delivered file as rows of ``extract_files`` and ``extract_lines``."""
+    return {
+        "extract_files": [
+            {"file_id": file_id, "file_name": file_name, "source_table": table, "expected_rows": len(lines)}
+        ],
+        "extract_lines": [
+            {"file_id": file_id, "line_no": number, "line_text": text}
+            for number, text in enumerate(["header", *lines], start=1)
+        ],
+    }

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from fundkeel.session import build_session
+from fundkeel.sources.stored import StoredTable
 from tests.awkward import awkward_tables
 from tests.books import write_books
 
@@ -62,3 +63,20 @@ def empty_books(tmp_path_factory) -> str:
 def books(request) -> str:
     """Realistic tables, then tables that are as dirty as their schemas allow."""
     return request.getfixturevalue(f"{request.param}_books")
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch):
+    """Call it with the end of a stored table's path: the next write to that table fails, as if the job were killed."""
+    write = StoredTable._write
+
+    def arm(path_ending: str) -> None:
+        def write_or_stop(table, *arguments):
+            if not table.path.endswith(path_ending):
+                return write(table, *arguments)
+            monkeypatch.setattr(StoredTable, "_write", write)
+            raise InterruptedError("stopped for the test")
+
+        monkeypatch.setattr(StoredTable, "_write", write_or_stop)
+
+    return arm
