@@ -17,7 +17,7 @@ def latest_multiples(fact_asset_values: DataFrame, assets: DataFrame) -> DataFra
     """Each asset's multiple at its latest valuation, natively and in CHF, and its distance to the entry plan."""
     latest = latest_asset_values(fact_asset_values, "fund_id", "asset_status", *_FIGURES, *_CHF_FIGURES)
     return latest.join(assets.select("asset_id", "asset_name", "gross_moic_target"), "asset_id", "left").select(
-        *("asset_id", "fund_id", "asset_name", "valuation_date", "asset_status"),
+        "asset_id", "fund_id", "asset_name", "valuation_date", "asset_status",
         *named(
             gross_moic=ratio("cumulative_proceeds + fair_value", "cumulative_invested"),
             gross_moic_chf=ratio("cumulative_proceeds_chf + fair_value_chf", "cumulative_invested_chf"),
@@ -45,10 +45,12 @@ def sector_returns(fact_asset_values: DataFrame, assets: DataFrame, dim_date: Da
     levels = [*reported, "lost_chf"]
     standings = closing.select("asset_id", "calendar_year", *named(**reported, lost_chf=loss))
     changes = as_changes(standings, ["asset_id"], "calendar_year", levels)
-    year_ends = dim_date.where("month(full_date) = 12 AND day(full_date) = 31").selectExpr("year(full_date) AS calendar_year")
+    year_ends = dim_date.where("month(full_date) = 12 AND day(full_date) = 31").select(
+        *named(calendar_year="year(full_date)")
+    )
     by_sector = changes.join(assets.select("asset_id", "sector"), "asset_id", "left")
     return carry_forward(by_sector, ["sector"], "calendar_year", levels, calendar=year_ends).select(
-        *("sector", "calendar_year", *reported),
+        "sector", "calendar_year", *reported,
         *named(
             pooled_moic=ratio("proceeds_chf + fair_value_chf", "invested_chf"),
             loss_ratio=ratio("lost_chf", "invested_chf"),

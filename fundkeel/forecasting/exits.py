@@ -28,7 +28,7 @@ def _held_at_year_ends(assets: DataFrame, fact_asset_values: DataFrame, last_yea
         .selectExpr("*", "explode(sequence(year(entry_date), last_held)) AS year", "true AS is_held")
     )
     values = fact_asset_values.select(
-        *("asset_id", "date_id", "asset_snapshot_id"),
+        "asset_id", "date_id", "asset_snapshot_id",
         *named(
             year="year(valuation_date)",
             unrealized=fraction("fair_value", "cumulative_invested"),
@@ -47,9 +47,10 @@ def _held_at_year_ends(assets: DataFrame, fact_asset_values: DataFrame, last_yea
 def _category_features(examples: DataFrame) -> list[str]:
     """An indicator for each common value of each category."""
     pairs = comma_list(f"'{category}', {category}" for category in _CATEGORIES)
-    counts = examples.selectExpr(f"stack({len(_CATEGORIES)}, {pairs}) AS (category, value)").dropna().groupBy("category", "value").count()
-    common = top_per(counts, ["category"], "count DESC, value", VALUES_PER_CATEGORY, "place").select("category", "value")
-    return [f"{category} <=> {text_literal(value)}" for category, value in sorted(common.collect())]
+    values = examples.selectExpr(f"stack({len(_CATEGORIES)}, {pairs}) AS (category, value)").dropna()
+    counts = values.groupBy("category", "value").count()
+    common = top_per(counts, ["category"], "count DESC, value", VALUES_PER_CATEGORY, "place").collect()
+    return sorted(f"{row.category} <=> {text_literal(row.value)}" for row in common)
 
 
 def exit_forecast(
@@ -62,10 +63,10 @@ def exit_forecast(
     """
     last_year, horizon_years = int(last_year), int(horizon_years)
     master = assets.select("asset_id", "fund_id", "asset_type", "entry_date", "exit_date", "exit_date_key")
+    funds = dim_fund.select("fund_id", "strategy", "vintage_year", "fund_life_years")
     standings = checkpointed(
-        _held_at_year_ends(master.join(dim_fund.select("fund_id", "strategy", "vintage_year", "fund_life_years"), "fund_id", "left"), fact_asset_values, last_year)
-        .select(
-            *("asset_id", "year", "exit_year", "exit_date", "exit_date_key", "report"),
+        _held_at_year_ends(master.join(funds, "fund_id", "left"), fact_asset_values, last_year).select(
+            "asset_id", "year", "exit_year", "exit_date", "exit_date_key", "report",
             *named(
                 **{category: f"lower(trim({category}))" for category in _CATEGORIES},
                 days_held="datediff(make_date(year, 12, 31), entry_date)",
@@ -83,6 +84,6 @@ def exit_forecast(
     ]
     chance = fit_probability(examples, features, f"coalesce(exit_year <= year + {horizon_years}, false)", default="0.5")
     return standings.where(f"year = {last_year} AND (exit_date_key IS NULL OR exit_date IS NOT NULL)").select(
-        *("asset_id", "days_held"),
+        "asset_id", "days_held",
         *named(exited=f"coalesce(year(exit_date) <= {last_year + horizon_years}, false)", exit_probability=chance),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundkeel.forecasting.regression import clipped, fit_mean, ramps
-from fundkeel.functions import fraction, named, paid_in
+from fundkeel.functions import fraction, named
 from fundkeel.models.valuations import current_valuations
 from fundkeel.operators.latest import latest_per
 from fundkeel.operators.periods import as_changes, carry_forward
@@ -65,10 +65,11 @@ def _fund_years(funds: DataFrame, calls: DataFrame, fact_nav: DataFrame, last_ye
         "*", "year(valuation_date) AS year", "nav_amount_chf AS nav", "unfunded_commitment_chf AS unfunded"
     ).where(f"year <= {last_year}")
     closing = latest_per(valuations, ["fund_id", "year"], ["date_id", "nav_id"], ["nav", "unfunded"])
+    known_calls = calls.where(f"year <= {last_year}").selectExpr("*", "called AS called_to_date")
     changes = (
         as_changes(closing, ["fund_id"], "year", ["nav", "unfunded"])
         .selectExpr("*", "1 AS reports")
-        .unionByName(calls.where(f"year <= {last_year}").selectExpr("*", "called AS called_to_date"), allowMissingColumns=True)
+        .unionByName(known_calls, allowMissingColumns=True)
         .unionByName(funds.selectExpr("fund_id", f"{last_year} AS year"), allowMissingColumns=True)
     )
     years = carry_forward(changes, ["fund_id"], "year", ["nav", "unfunded", "reports", "called_to_date"], ["called"])
@@ -82,10 +83,11 @@ def call_forecast(dim_fund: DataFrame, fact_cashflows: DataFrame, fact_nav: Data
     """
     last_year = int(last_year)
     funds = dim_fund.where(f"vintage_year <= {last_year} AND fund_size_chf_final_close > 0").select(
-        *("fund_id", "vintage_year", "fund_size_chf_final_close", "investment_period_years", "fund_life_years"),
-        *("mgmt_fee_rate_ip", "mgmt_fee_rate_post_ip"),
+        "fund_id", "vintage_year", "fund_size_chf_final_close", "investment_period_years", "fund_life_years",
+        "mgmt_fee_rate_ip", "mgmt_fee_rate_post_ip",
     )
-    calls = fact_cashflows.select("fund_id", *named(year="year(cashflow_date)", called=paid_in("amount_chf")))
+    payments = fact_cashflows.where("amount_chf < 0")
+    calls = payments.selectExpr("fund_id", "year(cashflow_date) AS year", "-amount_chf AS called")
     history = checkpointed(
         _fund_years(funds, calls, fact_nav, last_year).selectExpr(
             "*", "lead(called) OVER (PARTITION BY fund_id ORDER BY year) AS called_next"

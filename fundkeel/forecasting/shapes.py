@@ -31,7 +31,8 @@ def _centres(curves: DataFrame, clusters: int) -> list[list[float]]:
 
     Equal curves enter once, with a weight. A start that leaves a cluster empty is repeated with another seed.
     """
-    shapes = curves.groupBy(*CURVE).count().select(array_to_vector(F.array(*CURVE)).alias("features"), "count").persist()
+    features = array_to_vector(F.array(*CURVE)).alias("features")
+    shapes = curves.groupBy(*CURVE).count().select(features, "count").persist()
     # The block solver fails if a start finds fewer centres than asked for.
     kmeans = KMeans(k=clusters, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-6, solver="row")
     try:
@@ -58,9 +59,11 @@ def shape_clusters(curves: DataFrame, clusters: int) -> DataFrame:
     """
     curves = checkpointed(curves)
     centres = _centres(curves, clusters) or [[0.0] * len(CURVE)]
-    distances = f"array({comma_list(_squared_distance([f'({value!r}D)' for value in centre]) for centre in centres)})"
+    to_centres = [_squared_distance([f"({value!r}D)" for value in centre]) for centre in centres]
+    distances = f"array({comma_list(to_centres)})"
     members = curves.selectExpr("*", f"int(array_position({distances}, array_min({distances}))) AS cluster_id")
     means = members.groupBy("cluster_id").agg(*named(**{f"mean_{point}": f"avg({point})" for point in CURVE}))
     distance = f"sqrt({_squared_distance([f'mean_{point}' for point in CURVE])})"
     # One row per cluster is broadcast.
-    return members.join(F.broadcast(means), "cluster_id").selectExpr("fund_id", *CURVE, "cluster_id", f"{distance} AS distance")
+    with_means = members.join(F.broadcast(means), "cluster_id")
+    return with_means.selectExpr("fund_id", *CURVE, "cluster_id", f"{distance} AS distance")

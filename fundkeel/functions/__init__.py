@@ -17,14 +17,17 @@ from fundkeel.functions.money import (
     paid_in,
     ratio,
     total,
+    total_distributed,
+    total_paid_in,
 )
-from fundkeel.functions.multiples import CHF_FLOWS, breaks_even, multiples
+from fundkeel.functions.multiples import CHF_FLOWS, breaks_even, chf_flows, multiples
 from fundkeel.functions.text import clean_code, is_yes
 
 __all__ = [
     "CHF_FLOWS",
     "as_total",
     "breaks_even",
+    "chf_flows",
     "clean_code",
     "comma_list",
     "date_from_key",
@@ -43,4 +46,6 @@ __all__ = [
     "serial_from_date",
     "text_literal",
     "total",
+    "total_distributed",
+    "total_paid_in",
 ]

@@ -22,9 +22,20 @@ def as_total(amount: str) -> str:
     return f"CAST({amount} AS DECIMAL(38,2))"
 
 
-def total(amount: str) -> str:
-    """Aggregate: the sum of the amounts, 0 if there are none."""
-    return as_total(f"coalesce(sum({amount}), 0)")
+def total(amount: str, where: str | None = None) -> str:
+    """Aggregate: the sum of the amounts, of the rows that meet ``where`` if it is given; 0 if there are none."""
+    only = "" if where is None else f" FILTER (WHERE {where})"
+    return as_total(f"coalesce(sum({amount}){only}, 0)")
+
+
+def total_paid_in(amount: str, where: str = "true") -> str:
+    """Aggregate: the sum of ``paid_in``. Wide decimals are costly to add, so other rows are skipped, not added as 0."""
+    return f"(-{total(amount, f'{amount} < 0 AND ({where})')})"
+
+
+def total_distributed(amount: str, where: str = "true") -> str:
+    """Aggregate: the sum of ``distributed``."""
+    return total(amount, f"{amount} > 0 AND ({where})")
 
 
 def exact_product(amount: str, rate: str) -> str:

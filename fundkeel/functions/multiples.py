@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from fundkeel.functions.money import distributed, paid_in, ratio
+from fundkeel.functions.money import ratio, total_distributed, total_paid_in
 
-# The two sides of a flow in the reporting currency. The sign decides, not the flow's type, so fees count as paid in.
-CHF_FLOWS = {"paid_in_chf": paid_in("amount_chf"), "distributions_chf": distributed("amount_chf")}
+
+def chf_flows(prefix: str = "", where: str = "true") -> dict[str, str]:
+    """Aggregates: the two sides of flows in the reporting currency. The sign decides, so fees count as paid in."""
+    return {
+        f"{prefix}paid_in_chf": total_paid_in("amount_chf", where),
+        f"{prefix}distributions_chf": total_distributed("amount_chf", where),
+    }
+
+
+CHF_FLOWS = chf_flows()
 
 
 def multiples(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.models.facts import fact_cashflows
+from fundkeel.models.facts import SIDES, fact_cashflows
 from fundkeel.models.staging import stg_cashflows
 from fundkeel.sources.stored import StoredTable
 
@@ -20,12 +20,10 @@ class CashflowFact:
 
         A booked flow never changes, so copies, replays and the repeat of a stopped load add nothing.
         """
-        rows = fact_cashflows(stg_cashflows(cashflows)).selectExpr(
-            *("cashflow_id", "fund_id", "date_id", "cashflow_date", "amount", "amount_chf"),
-            *("paid_in_amount", "distribution_amount", "paid_in_amount_chf", "distribution_amount_chf"),
-            *("batch_id", f"{int(load_number)} AS load_number"),
-        )
-        return self.table.insert_missing(rows.dropDuplicates(["cashflow_id"]))
+        booked = ["cashflow_id", "fund_id", "date_id", "cashflow_date", "amount", "amount_chf"]
+        flows = fact_cashflows(stg_cashflows(cashflows)).select(*booked, "batch_id").distinct()
+        rows = flows.selectExpr(*booked, *SIDES, "batch_id", f"{int(load_number)} AS load_number")
+        return self.table.insert_missing(rows)
 
     def read(self) -> DataFrame:
         """The fact as it stands."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.functions import CHF_FLOWS, multiples, named
-from fundkeel.operators.running import with_totals
+from fundkeel.functions import CHF_FLOWS, chf_flows, multiples, named
+from fundkeel.operators.running import totals_at, with_totals
 from fundkeel.sources.stored import StoredTable
 
-_VALUATION = ["nav_id", "fund_id", "valuation_date_key", "nav_amount_chf"]
+_DAY = ["fund_id", "valuation_date_key"]
+_VALUATION = ["nav_id", *_DAY, "nav_amount_chf"]
 _BY_KEY = ("valuation_date_key", "date_id")
 
 
@@ -32,19 +33,18 @@ class PerformanceTable:
         changes are logged under the name ``load`` and the table is updated from that log, which is why a
         refresh that is repeated, or resumed after a stop, counts no flow twice.
         """
-        added = {f"added_{name}": side for name, side in CHF_FLOWS.items()}
+        stored, added = self.table.read(), chf_flows("added_")
+        days = stored.select(_DAY).distinct().join(new_flows.select("fund_id").distinct(), "fund_id")
+        additions = totals_at(days, new_flows, ["fund_id"], _BY_KEY, added)
+        changed = stored.join(additions.where(" OR ".join(f"{name} > 0" for name in added)), _DAY)
+
         figures = {}
         for name in CHF_FLOWS:
             figures |= {f"old_{name}": name, f"new_{name}": f"{name} + added_{name}"}
         new_tvpi = multiples(paid="new_paid_in_chf", returned="new_distributions_chf")["tvpi"]
+        report = changed.select(*_VALUATION, *named(**figures, old_tvpi="tvpi", new_tvpi=new_tvpi))
 
-        affected = self.table.read().join(new_flows.select("fund_id").distinct(), "fund_id", "left_semi")
-        changes = self.changes.append(
-            with_totals(affected, new_flows, ["fund_id"], _BY_KEY, added)
-            .where(" OR ".join(f"{name} > 0" for name in added))
-            .select(*_VALUATION, *named(**figures, old_tvpi="tvpi", new_tvpi=new_tvpi)),
-            load,
-        )
+        changes = self.changes.append(report, load)
         revised = {name: f"new_{name}" for name in [*CHF_FLOWS, "tvpi"]}
         self.table.upsert(changes.select(*_VALUATION, *named(**revised)), load)
         return changes.drop("nav_amount_chf")

@@ -52,7 +52,7 @@ def active_investors(fact_investor_cashflows: DataFrame, dim_fund: DataFrame) ->
         .agg(*named(flow_rows="count(*)", in_quarter=f"hll_sketch_agg(investor_id, {SKETCH_BITS})"))
         .selectExpr("*", f"hll_union_agg(in_quarter) {so_far(['strategy'], 'quarter_start')} AS to_date")
         .select(
-            *("strategy", "quarter_start", "flow_rows"),
+            "strategy", "quarter_start", "flow_rows",
             *named(active_investors=estimate("in_quarter"), investors_to_date=estimate("to_date")),
         )
     )

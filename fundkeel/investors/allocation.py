@@ -14,9 +14,9 @@ _FLOW = ["cashflow_id", "fund_id", "date_id", "cashflow_date", "amount", "amount
 
 def flows_with_stakes(fact_cashflows: DataFrame, fact_commitments: DataFrame) -> DataFrame:
     """Each flow once, with ``all_stakes``, the sum of the positive stakes in its fund on its day."""
-    flows = fact_cashflows.select(_FLOW).dropDuplicates(["cashflow_id"])
+    flows = fact_cashflows.select(_FLOW).distinct()
     changes = stake_history(fact_commitments)
-    return with_totals(flows, changes, ["fund_id"], ("cashflow_date", "since"), {"all_stakes": "total_change"})
+    return with_totals(flows, changes, ["fund_id"], ("cashflow_date", "since"), {"all_stakes": "sum(total_change)"})
 
 
 def unallocated(flows: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def allocate(flows: DataFrame, fact_commitments: DataFrame) -> DataFrame:
         )
     )
     return pieces(settled).select(
-        *("cashflow_id", "investor_id", "fund_id", "cashflow_date"),
+        "cashflow_id", "investor_id", "fund_id", "cashflow_date",
         *named(
             commitment_share=exact_share("stake", "all_stakes"),
             amount="CAST(piece + if(investor_id = taker, left_over, 0) AS DECIMAL(19,2))",

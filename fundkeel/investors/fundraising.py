@@ -22,7 +22,7 @@ def concentration(fact_commitments: DataFrame) -> DataFrame:
         .agg(*named(largest_investor_id="min_by(investor_id, place)", largest="max(stake)", top_five="sum(stake)"))
     )
     return everyone.join(leaders, "fund_id").select(
-        *("fund_id", "investor_count", "committed_chf", "largest_investor_id"),
+        "fund_id", "investor_count", "committed_chf", "largest_investor_id",
         *named(
             largest_share=fraction("largest", "committed_chf"),
             top_five_share=fraction("top_five", "committed_chf"),
@@ -49,8 +49,8 @@ def largest_investors(
         .join(strategies, "strategy")
         .join(dim_investor, "investor_id", "left")
         .select(
-            *("strategy", "investor_rank", "investor_id", "investor_name", "investor_type", "fund_count"),
-            *("committed_chf", *named(share_of_strategy=fraction("committed_chf", "strategy_total"))),
+            "strategy", "investor_rank", "investor_id", "investor_name", "investor_type", "fund_count",
+            "committed_chf", *named(share_of_strategy=fraction("committed_chf", "strategy_total")),
         )
     )
 
@@ -92,8 +92,8 @@ def closings(fact_commitments: DataFrame, dim_fund: DataFrame) -> DataFrame:
         numbered.join(dim_fund, "fund_id", "left")
         .join(newcomers, ["fund_id", "round_number"], "left")
         .selectExpr(
-            *("fund_id", "round_number", "label[0] AS closing_round", "round_date", "investor_count"),
-            *("coalesce(count, 0) AS new_investors", "side_letters", "raised_amount", "cumulative_raised"),
+            "fund_id", "round_number", "label[0] AS closing_round", "round_date", "investor_count",
+            "coalesce(count, 0) AS new_investors", "side_letters", "raised_amount", "cumulative_raised",
             f"{fraction('cumulative_raised', 'fund_size')} AS share_of_fund_size",
         )
     )

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 
 from fundkeel.functions import (
     CHF_FLOWS,
-    as_total,
     clean_code,
-    distributed,
     divide_to_cents,
     fraction,
     multiples,
     named,
-    paid_in,
     total,
+    total_distributed,
+    total_paid_in,
 )
 from fundkeel.investors.stakes import POSITION, ownership
 from fundkeel.models.valuations import BY_KEY, latest_asset_values
 from fundkeel.operators.periods import carry_forward
 from fundkeel.operators.running import with_totals
 from fundkeel.operators.salting import HotKeys
-from fundkeel.treasury.currency import with_rate_to_chf
+from fundkeel.treasury.currency import from_chf, with_rate_to_chf
 
 
 def position_performance(
@@ -34,7 +33,7 @@ def position_performance(
     nav_share = f"CAST({divide_to_cents('nav_amount_chf * stake', 'all_stakes')} AS DECIMAL(19,2))"
     shares = held.selectExpr("nav_id", *POSITION, "date_id", "valuation_date", f"{nav_share} AS nav_share_chf")
     return with_totals(shares, fact_investor_cashflows, POSITION, BY_KEY, CHF_FLOWS).select(
-        *("nav_id", "investor_id", "fund_id", "valuation_date", "nav_share_chf", *CHF_FLOWS),
+        "nav_id", "investor_id", "fund_id", "valuation_date", "nav_share_chf", *CHF_FLOWS,
         *named(**multiples(value="nav_share_chf")),
     )
 
@@ -49,18 +48,18 @@ def yearly_statements(fact_investor_cashflows: DataFrame, dim_investor: DataFram
     with_currency = (
         HotKeys("investor_id", fact_investor_cashflows)
         .lookup(flows, "investor_cashflow_id", currencies)
-        .selectExpr("investor_id", "cashflow_date", "amount_chf", "coalesce(base_currency, 'CHF') AS statement_currency")
+        .selectExpr("*", "coalesce(base_currency, 'CHF') AS statement_currency")
     )
     return (
         with_rate_to_chf(with_currency, fx_rates, "statement_currency", "cashflow_date")
-        .select("*", *named(translated=divide_to_cents("amount_chf", "rate")))
+        .select("*", *named(translated=from_chf("amount_chf")))
         .groupBy("investor_id", *named(calendar_year="year(cashflow_date)"), "statement_currency")
         .agg(
             *named(
                 flow_rows="count(*)",
                 untranslated_rows="count_if(rate IS NULL)",
-                paid_in=total(paid_in("translated")),
-                distributions=total(distributed("translated")),
+                paid_in=total_paid_in("translated"),
+                distributions=total_distributed("translated"),
             )
         )
     )
@@ -68,20 +67,18 @@ def yearly_statements(fact_investor_cashflows: DataFrame, dim_investor: DataFram
 
 def pacing(fact_commitments: DataFrame, fact_investor_cashflows: DataFrame) -> DataFrame:
     """Each investor's commitments and flows in every year from its first to its last, and where they leave it."""
-    promises = fact_commitments.select(
-        "investor_id",
-        *named(calendar_year="year(commitment_date)", committed_chf="commitment_amount_chf", unfunded_chf="committed_chf"),
-    )
-    flows = fact_investor_cashflows.select(
-        "investor_id",
-        *named(calendar_year="year(cashflow_date)", **CHF_FLOWS),
-        *named(unfunded_chf="-paid_in_chf", cumulative_net_chf="amount_chf"),
-    )
-    events = promises.unionByName(flows, allowMissingColumns=True).where("calendar_year IS NOT NULL")
-    yearly, standing = ["committed_chf", *CHF_FLOWS], ["unfunded_chf", "cumulative_net_chf"]
-    return carry_forward(events, ["investor_id"], "calendar_year", standing, yearly).select(
-        "investor_id", "calendar_year", *named(**{name: as_total(name) for name in yearly + standing})
+    promises = fact_commitments.selectExpr("investor_id", "commitment_date AS day", "commitment_amount_chf")
+    flows = fact_investor_cashflows.selectExpr("investor_id", "cashflow_date AS day", "amount_chf")
+    yearly = {"committed_chf": total("commitment_amount_chf", where="amount_chf IS NULL"), **CHF_FLOWS}
+    standing = {"unfunded_chf": "committed_chf - paid_in_chf", "cumulative_net_chf": "distributions_chf - paid_in_chf"}
+    changes = (
+        promises.unionByName(flows, allowMissingColumns=True)
+        .where("day IS NOT NULL")
+        .groupBy("investor_id", *named(calendar_year="year(day)"))
+        .agg(*named(**yearly, **standing))
     )
+    years = carry_forward(changes, ["investor_id"], "calendar_year", list(standing), list(yearly))
+    return years.select("investor_id", "calendar_year", *yearly, *standing)
 
 
 def lookthrough_exposure(fact_commitments: DataFrame, fact_asset_values: DataFrame, assets: DataFrame) -> DataFrame:
@@ -104,4 +101,5 @@ def lookthrough_exposure(fact_commitments: DataFrame, fact_asset_values: DataFra
         .groupBy("investor_id", *segment)
         .agg(*named(asset_count="sum(assets)", exposure_chf="sum(fair_value * share)"))
     )
-    return exposures.selectExpr("*", "exposure_chf / sum(exposure_chf) OVER (PARTITION BY investor_id) AS portfolio_share")
+    portfolio = "sum(exposure_chf) OVER (PARTITION BY investor_id)"
+    return exposures.selectExpr("*", f"exposure_chf / {portfolio} AS portfolio_share")

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StringType
 
 from fundkeel.functions import comma_list, named
 from fundkeel.operators.latest import latest_per
-from fundkeel.sources.csv_format import covers_line, is_empty, parse_value, split_fields, unquote
+from fundkeel.sources.csv_format import covers_line, parse_value, split_fields, unquoted
 from fundkeel.sources.schemas import DELIVERED_TABLES, RAW_SCHEMAS
 
 REJECT_COLUMNS = ["file_id", "line_no", "source_table", "reason", "column_name", "line_text"]
@@ -47,29 +47,34 @@ def _layout(tables: Sequence[str]) -> str:
 def _field_fault(tables: Sequence[str]) -> str:
     """For a ``field`` and its column's ``spec``: 1 if it is required but empty, 2 if it is a bad number, else 0."""
     numbers = " ".join(
-        f"WHEN spec.kind = {index} THEN if({parse_value(unquote('field'), data_type)} IS NULL, 2, 0)"
+        f"WHEN spec.kind = {index} THEN if({parse_value('field', data_type)} IS NULL, 2, 0)"
         for index, data_type in enumerate(_number_types(tables))
     )
-    return f"CASE WHEN {is_empty('field')} THEN int(spec.required) WHEN spec.kind < 0 THEN 0 {numbers} END"
+    return f"CASE WHEN field IS NULL THEN int(spec.required) WHEN spec.kind < 0 THEN 0 {numbers} END"
 
 
-def judge_lines(extract_files: DataFrame, extract_lines: DataFrame, tables: Sequence[str] = DELIVERED_TABLES) -> DataFrame:
+def judge_lines(
+    extract_files: DataFrame, extract_lines: DataFrame, tables: Sequence[str] = DELIVERED_TABLES
+) -> DataFrame:
     """The data lines of the listed files for ``tables``, each with its ``fields`` and the ``reason`` to reject it.
 
     The reason is the first that applies of MALFORMED (broken quoting or a wrong number of fields),
     MISSING_VALUE and BAD_NUMBER, and null for a good line. ``column_name`` is the leftmost column at fault.
     """
     listed = extract_files.where(F.col("source_table").isin(*tables)).select("file_id", "source_table")
-    data_lines = extract_lines.where("line_no <> 1").join(listed, "file_id")
+    judged = extract_lines.where("line_no <> 1").join(listed, "file_id")
 
-    def once(rows: DataFrame, expression: str, name: str) -> DataFrame:
+    layout = _layout(tables)
+    is_sound = f"size(pieces) = size({layout}) AND {covers_line('pieces', 'line_text')}"
+    steps = {
+        "pieces": split_fields("line_text"),
+        "fields": f"if({is_sound}, {unquoted('pieces')}, NULL)",
+        "faults": f"zip_with(fields, {layout}, (field, spec) -> {_field_fault(tables)})",
+    }
+    for name, expression in steps.items():
         # A one-element generator keeps Spark from copying the expression into every filter on its result.
-        return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+        judged = judged.selectExpr("*", f"explode(array({expression})) AS {name}")
 
-    layout = _layout(tables)
-    is_sound = f"size(fields) = size({layout}) AND {covers_line('fields', 'line_text')}"
-    faults = f"if({is_sound}, zip_with(fields, {layout}, (field, spec) -> {_field_fault(tables)}), NULL)"
-    judged = once(once(data_lines, split_fields("line_text"), "fields"), faults, "faults")
     at_fault = "coalesce(nullif(array_position(faults, 1), 0), nullif(array_position(faults, 2), 0))"
     verdict = named(
         reason="""CASE WHEN faults IS NULL THEN 'MALFORMED'
@@ -83,7 +88,7 @@ def judge_lines(extract_files: DataFrame, extract_lines: DataFrame, tables: Sequ
 def accepted_rows(judged: DataFrame, table: str) -> DataFrame:
     """The good lines of one table as ``file_id``, ``line_no`` and the table's typed columns."""
     typed = [
-        f"try_cast({unquote(f'get(fields, {position})')} AS {column.dataType.simpleString()}) AS {column.name}"
+        f"try_cast(get(fields, {position}) AS {column.dataType.simpleString()}) AS {column.name}"
         for position, column in enumerate(RAW_SCHEMAS[table])
     ]
     return judged.where(f"source_table = '{table}' AND reason IS NULL").selectExpr("file_id", "line_no", *typed)
@@ -105,7 +110,7 @@ def load_audit(extract_files: DataFrame, verdicts: DataFrame) -> DataFrame:
         extract_files.join(counts, "file_id", "left")
         .join(newest, "file_id", "left")
         .select(
-            *("file_id", "file_name", "source_table", "expected_rows"),
+            "file_id", "file_name", "source_table", "expected_rows",
             *named(
                 data_lines="coalesce(data_lines, 0)",
                 accepted_rows="coalesce(data_lines - rejected_rows, 0)",

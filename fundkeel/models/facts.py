@@ -8,7 +8,7 @@ from fundkeel.functions import distributed, paid_in
 from fundkeel.models.staging import with_dates
 
 # Native and CHF amounts are split by their own signs, which a booking error can set apart.
-_SIDES = [
+SIDES = [
     f"{side(f'amount{suffix}')} AS {name}_amount{suffix}"
     for suffix in ("", "_chf")
     for name, side in (("paid_in", paid_in), ("distribution", distributed))
@@ -19,10 +19,10 @@ def fact_cashflows(stg_cashflows: DataFrame) -> DataFrame:
     """One row per fund cash flow, with three date roles and the amount split into paid-in and distribution."""
     date_roles = ["cashflow_date_key AS date_id", "notice_date_key AS notice_date_id", "due_date_key AS due_date_id"]
     return stg_cashflows.selectExpr(
-        *("cashflow_id", "cashflow_ref", "fund_id", *date_roles, "asset_id", "asset_code"),
-        *("cashflow_date", "notice_date", "due_date", "cashflow_type", "cashflow_category"),
-        *("amount", "currency", "fx_rate_to_chf", "amount_chf", *_SIDES),
-        *("amount AS signed_amount", "amount_chf AS signed_amount_chf", "quarter", "status", "batch_id"),
+        "cashflow_id", "cashflow_ref", "fund_id", *date_roles, "asset_id", "asset_code",
+        "cashflow_date", "notice_date", "due_date", "cashflow_type", "cashflow_category",
+        "amount", "currency", "fx_rate_to_chf", "amount_chf", *SIDES,
+        "amount AS signed_amount", "amount_chf AS signed_amount_chf", "quarter", "status", "batch_id",
     )
 
 
@@ -33,13 +33,14 @@ def fact_nav(stg_nav: DataFrame) -> DataFrame:
 
 def fact_commitments(commitments: DataFrame) -> DataFrame:
     """One row per promise of capital; top-ups and reductions are rows of their own."""
-    return with_dates(commitments).drop("fund_code", "investor_code").withColumnRenamed("commitment_date_key", "date_id")
+    dated = with_dates(commitments).drop("fund_code", "investor_code")
+    return dated.withColumnRenamed("commitment_date_key", "date_id")
 
 
 def fact_investor_cashflows(investor_cashflows: DataFrame) -> DataFrame:
     """One row per investor's piece of a fund cash flow, as the administrator booked it."""
     dated = with_dates(investor_cashflows, {"date_key": "cashflow_date_key"}).drop("fund_code", "investor_code")
-    return dated.withColumnRenamed("cashflow_date_key", "date_id").selectExpr("*", *_SIDES)
+    return dated.withColumnRenamed("cashflow_date_key", "date_id").selectExpr("*", *SIDES)
 
 
 def fact_asset_values(asset_snapshots: DataFrame) -> DataFrame:

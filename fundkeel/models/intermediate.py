@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundkeel.functions import as_total, distributed, named, paid_in
+from fundkeel.functions import as_total, named, total_distributed, total_paid_in
 from fundkeel.models.valuations import BY_DATE
 from fundkeel.operators.running import so_far, totals_at, with_totals
 from fundkeel.operators.salting import HotKeys
@@ -30,8 +30,8 @@ def _with_fund_names(rows: DataFrame, stg_funds: DataFrame) -> DataFrame:
 def int_fund_cashflows(stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
     """Every cash flow with its fund's name and vintage, and its native amount signed as stored."""
     return _with_fund_names(stg_cashflows, stg_funds).selectExpr(
-        *("cashflow_id", "fund_id", "fund_name", "vintage_year"),
-        *("cashflow_date", "cashflow_type", "amount AS signed_amount"),
+        "cashflow_id", "fund_id", "fund_name", "vintage_year",
+        "cashflow_date", "cashflow_type", "amount AS signed_amount",
     )
 
 
@@ -56,8 +56,8 @@ def with_flows_to_date(valuations: DataFrame, cashflows: DataFrame, times: tuple
     """Add cumulative paid-in, distributions and net flow to every valuation, natively and in CHF."""
     sums, nets = {}, {}
     for suffix in ("", "_chf"):
-        sums[f"cumulative_paid_in{suffix}"] = paid_in(f"amount{suffix}")
-        sums[f"cumulative_distributions{suffix}"] = distributed(f"amount{suffix}")
+        sums[f"cumulative_paid_in{suffix}"] = total_paid_in(f"amount{suffix}")
+        sums[f"cumulative_distributions{suffix}"] = total_distributed(f"amount{suffix}")
         nets[f"cumulative_net_cashflow{suffix}"] = f"cumulative_distributions{suffix} - cumulative_paid_in{suffix}"
     return with_totals(valuations, cashflows, ["fund_id"], times, sums).select("*", *named(**nets))
 
@@ -77,20 +77,21 @@ def int_fund_irr_inputs(stg_nav: DataFrame, stg_cashflows: DataFrame, stg_funds:
     """
     valuations = _with_fund_names(stg_nav, stg_funds)
     flows = stg_cashflows.select("fund_id", "cashflow_id", "cashflow_date", "amount_chf")
-    history = HotKeys("fund_id", flows, stg_nav).fan_out(flows, "cashflow_id", valuations, "nav_id")
+    pairs = HotKeys("fund_id", flows, stg_nav).fan_out(flows, "cashflow_id", valuations, "nav_id")
+    history = pairs.where("cashflow_date <= valuation_date")
 
     def series_rows(rows: DataFrame, date: str, amount: str, row_type: str) -> DataFrame:
         return rows.select(
-            *("nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence"),
+            "nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence",
             *named(irr_event_date=date, irr_cashflow_amount_chf=amount, irr_row_type=f"'{row_type}'"),
         )
 
-    actual = series_rows(history.where("cashflow_date <= valuation_date"), "cashflow_date", "amount_chf", ACTUAL_CASHFLOW)
+    actual = series_rows(history, "cashflow_date", "amount_chf", ACTUAL_CASHFLOW)
     return actual.union(series_rows(valuations, "valuation_date", "nav_amount_chf", TERMINAL_NAV))
 
 
 def count_irr_inputs(stg_nav: DataFrame, stg_cashflows: DataFrame) -> DataFrame:
     """The ``row_count`` of ``int_fund_irr_inputs``, from running counts instead of by expanding it."""
     days = stg_nav.groupBy("fund_id", "valuation_date").agg(*named(valuations="count(*)"))
-    counted = totals_at(days, stg_cashflows, ["fund_id"], BY_DATE, {"flows": "1"})
+    counted = totals_at(days, stg_cashflows, ["fund_id"], BY_DATE, {"flows": "count(*)"})
     return counted.agg(*named(row_count="coalesce(sum(valuations * (flows + 1)), 0)"))

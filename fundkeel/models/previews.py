@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundkeel.models.intermediate import int_fund_irr_inputs
 from fundkeel.models.mart import valuation_performance
+from fundkeel.operators.running import so_far
 from fundkeel.sources.files import checkpointed
 
 _AMOUNTS = ["cumulative_paid_in_chf", "cumulative_distributions_chf", "nav_amount_chf"]
@@ -47,8 +48,20 @@ def first_irr_inputs(
     """
     is_fund = F.col("fund_id") == fund_id
     valuations = stg_nav.where(is_fund).orderBy("valuation_date", "nav_amount_chf", "nav_id").limit(rows)
-    flows = stg_cashflows.where(is_fund).where("cashflow_date IS NOT NULL")
-    flows = flows.orderBy("cashflow_date", "amount_chf", "cashflow_id").limit(rows)
+    dated_flows = stg_cashflows.where(is_fund).where("cashflow_date IS NOT NULL")
+    # Counting per day first spares every input partition from offering its own first flows for the final sort.
+    first_days = (
+        dated_flows.groupBy("fund_id", "cashflow_date_key")
+        .count()
+        .selectExpr("cashflow_date_key", f"sum(count) {so_far(['fund_id'], 'cashflow_date_key')} - count AS earlier")
+        .where(F.col("earlier") < rows)
+        .limit(rows)
+    )
+    flows = (
+        dated_flows.join(first_days, "cashflow_date_key", "left_semi")
+        .orderBy("cashflow_date", "amount_chf", "cashflow_id")
+        .limit(rows)
+    )
     return (
         int_fund_irr_inputs(valuations, flows, stg_funds.where(is_fund))
         .select("fund_id", "fund_name", "valuation_date", "irr_event_date", "irr_cashflow_amount_chf", "irr_row_type")

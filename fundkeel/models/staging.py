@@ -39,8 +39,8 @@ def stg_cashflows(cashflows: DataFrame) -> DataFrame:
 def stg_nav(fund_navs: DataFrame) -> DataFrame:
     """The valuations with key and date, ordered as period, native figures, CHF figures."""
     return fund_navs.selectExpr(
-        *("nav_id", "fund_id", "fund_code", "valuation_date_key"),
+        "nav_id", "fund_id", "fund_code", "valuation_date_key",
         f"{date_from_key('valuation_date_key')} AS valuation_date",
-        *("quarter_end", "quarter_sequence", "nav_amount", "unfunded_commitment", "currency"),
-        *("fx_rate_to_chf", "nav_amount_chf", "unfunded_commitment_chf", "valuation_status"),
+        "quarter_end", "quarter_sequence", "nav_amount", "unfunded_commitment", "currency",
+        "fx_rate_to_chf", "nav_amount_chf", "unfunded_commitment_chf", "valuation_status",
     )

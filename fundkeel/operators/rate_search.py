@@ -129,8 +129,8 @@ def nearest_rates(lengths: np.ndarray, days: np.ndarray, amounts: np.ndarray) ->
         decided = _is_monotone(at_low, at_high) | (high - low < _NARROWEST)
 
         found = crosses & decided
-        owners = series[found]
-        roots = np.expm1(_polish(curves, owners, np.where(rising, low, high)[found], np.where(rising, high, low)[found]))
+        owners, below, above = series[found], np.where(rising, low, high)[found], np.where(rising, high, low)[found]
+        roots = np.expm1(_polish(curves, owners, below, above))
         np.fmin.at(distances, owners, np.abs(roots - GUESS))
         nearest = np.abs(roots - GUESS) == distances[owners]
         rates[owners[nearest]] = roots[nearest]

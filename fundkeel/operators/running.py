@@ -38,22 +38,22 @@ def totals_at(
 
     ``points`` has at most one row per key and time; for anything else use ``with_totals``. ``times`` names
     the time column of the points and that of the events. ``sums``, ``minima`` and ``maxima`` map result
-    columns to expressions over the events. Without events a sum is 0 and the others are null. A null
-    key or time matches nothing. The result is partitioned by ``keys``.
+    columns to aggregates over the events of one time, and say how those combine over time. Without events
+    a sum is 0 and the others are null. A null key or time matches nothing. The result is partitioned by ``keys``.
     """
     point_time, event_time = times
     kinds = {"sum": sums, "min": minima or {}, "max": maxima or {}}
-    values = {name: value for measures in kinds.values() for name, value in measures.items()}
+    aggregates = {name: value for measures in kinds.values() for name, value in measures.items()}
     function = {name: kind for kind, measures in kinds.items() for name in measures}
 
     steps = (
         events.groupBy(*keys, *named(**{point_time: event_time}))
-        .agg(*named(**{name: f"{function[name]}({value})" for name, value in values.items()}, is_point="false"))
+        .agg(*named(**aggregates, is_point="false"))
         .where(" AND ".join(f"{column} IS NOT NULL" for column in [*keys, point_time]))
     )
     timeline = points.selectExpr("*", "true AS is_point").unionByName(steps, allowMissingColumns=True)
     window = so_far(keys, f"{point_time}, is_point")
-    running = {name: f"{function[name]}({name}) {window}" for name in values}
+    running = {name: f"{function[name]}({name}) {window}" for name in aggregates}
     running |= {name: f"coalesce({running[name]}, 0)" for name in sums}
     return timeline.select(*points.columns, "is_point", *named(**running)).where("is_point").drop("is_point")
 

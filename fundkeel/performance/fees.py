@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundkeel.functions import CHF_FLOWS, clean_code, divide_to_cents, multiples, named, total
+from fundkeel.functions import CHF_FLOWS, chf_flows, clean_code, divide_to_cents, multiples, named, total
 from fundkeel.models.valuations import BY_KEY, latest_valuations
 from fundkeel.operators.running import totals_at
 
@@ -13,13 +13,13 @@ def cost_drag(fact_nav: DataFrame, fact_cashflows: DataFrame) -> DataFrame:
     """Each fund's latest multiple with and without its fees and expenses. Refunds lower the costs."""
     flows = fact_cashflows.selectExpr("fund_id", "date_id", "amount_chf", f"{clean_code('cashflow_type')} AS kind")
     sums = {
-        "fees_chf": "if(kind = 'FEE', -amount_chf, 0)",
-        "expenses_chf": "if(kind = 'EXPENSE', -amount_chf, 0)",
+        "fees_chf": total("-amount_chf", where="kind = 'FEE'"),
+        "expenses_chf": total("-amount_chf", where="kind = 'EXPENSE'"),
         **CHF_FLOWS,
-        **{f"gross_{name}": f"if(kind IN ('FEE', 'EXPENSE'), 0, {side})" for name, side in CHF_FLOWS.items()},
+        **chf_flows("gross_", where="kind NOT IN ('FEE', 'EXPENSE')"),
     }
     return totals_at(latest_valuations(fact_nav, "date_id", "nav_amount_chf"), flows, ["fund_id"], BY_KEY, sums).select(
-        *("fund_id", "valuation_date", "fees_chf", "expenses_chf"),
+        "fund_id", "valuation_date", "fees_chf", "expenses_chf",
         *named(
             gross_multiple=multiples(paid="gross_paid_in_chf", returned="gross_distributions_chf")["tvpi"],
             net_tvpi=multiples()["tvpi"],

@@ -25,8 +25,8 @@ def peer_ranks(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataFra
     positions = value_positions(funds, peers, "tvpi")
     medians = positions.groupBy(*peers).agg(*named(peer_median_tvpi=median_of_positions("tvpi")))
     return funds.join(positions.join(medians, peers), [*peers, "tvpi"]).selectExpr(
-        *("fund_id", *peers, "tvpi", "group_rows AS peer_count", "group_rows - through + 1 AS peer_rank"),
-        *("int(4 * (peer_rank - 1) DIV peer_count) + 1 AS quartile", "peer_median_tvpi"),
+        "fund_id", *peers, "tvpi", "group_rows AS peer_count", "group_rows - through + 1 AS peer_rank",
+        "int(4 * (peer_rank - 1) DIV peer_count) + 1 AS quartile", "peer_median_tvpi",
     )
 
 

@@ -25,7 +25,7 @@ def fund_scorecard(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: Dat
     latest = latest_per(fact_nav, ["fund_id"], ["valuation_date", "nav_id"], ["date_id", "nav_amount_chf"])
     positions = totals_at(latest, fact_cashflows, ["fund_id"], BY_KEY, CHF_FLOWS)
     return positions.join(dim_fund, "fund_id", "left").select(
-        *("fund_id", "fund_name", "valuation_date"),
+        "fund_id", "fund_name", "valuation_date",
         *named(
             cumulative_paid_in_chf="paid_in_chf",
             cumulative_distributions_chf="distributions_chf",
@@ -39,16 +39,15 @@ def fund_scorecard(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: Dat
 
 def pooled_scorecard(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataFrame) -> DataFrame:
     """The listed funds' latest positions, pooled by strategy and vintage, by either alone, and overall."""
+    counts = {"fund_count": "count(*)", "break_even_funds": f"count_if({breaks_even()})"}
     amounts = {name: total(name) for name in [*CHF_FLOWS, "nav_amount_chf"]}
     pools = (
         latest_positions(fact_nav, fact_cashflows)
         .join(dim_fund, "fund_id")
         .cube("strategy", "vintage_year")
-        .agg(*named(group_level=GROUP_LEVEL, fund_count="count(*)", break_even_funds=f"count_if({breaks_even()})", **amounts))
-    )
-    return pools.select(
-        "group_level", "strategy", "vintage_year", "fund_count", "break_even_funds", *amounts, *named(**multiples())
+        .agg(*named(group_level=GROUP_LEVEL, **counts, **amounts))
     )
+    return pools.select("group_level", "strategy", "vintage_year", *counts, *amounts, *named(**multiples()))
 
 
 def quarterly_overview(
@@ -72,8 +71,8 @@ def quarterly_overview(
     )
     changes = as_changes(positions, ["fund_id"], "quarter", levels)
     return carry_forward(changes, ["strategy"], "quarter", levels, ["reporting_funds"], quarter_ends).selectExpr(
-        *("strategy", "quarter_end_date", "fund_count", "fund_count - reporting_funds AS stale_funds"),
-        *(*stocks, *CHF_FLOWS, f"{multiples()['tvpi']} AS tvpi"),
+        "strategy", "quarter_end_date", "fund_count", "fund_count - reporting_funds AS stale_funds",
+        *stocks, *CHF_FLOWS, f"{multiples()['tvpi']} AS tvpi",
     )
 
 
@@ -96,10 +95,7 @@ def manager_years(
     )
     stacked = (
         commitments.selectExpr(*year, "investor_id", "commitment_amount_chf")
-        .unionByName(
-            flows.groupBy(*year).agg(*named(**{name: total(side) for name, side in CHF_FLOWS.items()})),
-            allowMissingColumns=True,
-        )
+        .unionByName(flows.groupBy(*year).agg(*named(**CHF_FLOWS)), allowMissingColumns=True)
         .unionByName(latest_per(valuations, year, ["date_id", "nav_id"], ["nav_amount_chf"]), allowMissingColumns=True)
     )
     return (

@@ -1,5 +1,6 @@
 WITH history AS (
-    SELECT fund_id, valuation_date, is_even, lag(is_even) OVER (PARTITION BY fund_id ORDER BY valuation_date) AS was_even,
+    SELECT fund_id, valuation_date, is_even,
+        lag(is_even) OVER (PARTITION BY fund_id ORDER BY valuation_date) AS was_even,
         max(valuation_date) FILTER (NOT is_even) OVER (PARTITION BY fund_id) AS last_short
     FROM positions() WHERE is_current
 )

@@ -55,7 +55,7 @@ def cohort_curves(fact_cashflows: DataFrame, dim_fund: DataFrame) -> DataFrame:
 
 def break_even_history(fact_nav: DataFrame, fact_cashflows: DataFrame) -> DataFrame:
     """When each fund first broke even, how often it fell back, and since when it has held."""
-    states = current_positions(fact_nav, fact_cashflows).selectExpr("fund_id", "valuation_date", f"{breaks_even()} AS even")
+    states = current_positions(fact_nav, fact_cashflows).selectExpr("*", f"{breaks_even()} AS even")
     steps = states.selectExpr("*", f"lag(even, 1, false) {_BY_VALUATION} AS was_even")
     last_recovery = "max(if(even AND NOT was_even, valuation_date, NULL))"
     return steps.groupBy("fund_id").agg(
@@ -78,9 +78,10 @@ def nav_movements(fact_nav: DataFrame, fact_cashflows: DataFrame) -> DataFrame:
     periods = totals_at(valuations, fact_cashflows, ["fund_id"], BY_DATE, CHF_FLOWS).select(
         "*", *named(**{f"last_{name}": f"lag({name}) {_BY_VALUATION}" for name in carried})
     )
-    at_new_rate, at_old_rate = (exact_product("last_nav_amount", rate) for rate in ("fx_rate_to_chf", "last_fx_rate_to_chf"))
+    at_new_rate = exact_product("last_nav_amount", "fx_rate_to_chf")
+    at_old_rate = exact_product("last_nav_amount", "last_fx_rate_to_chf")
     movements = periods.select(
-        *("fund_id", "valuation_date"),
+        "fund_id", "valuation_date",
         *named(
             previous_date="last_valuation_date",
             opening_nav_chf="coalesce(last_nav_amount_chf, 0)",

@@ -8,14 +8,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundkeel.functions import as_total, clean_code, distributed, fraction, named, paid_in, total
+from fundkeel.functions import as_total, clean_code, fraction, named, total, total_distributed, total_paid_in
 from fundkeel.models.valuations import current_valuations, latest_valuations
 from fundkeel.operators.running import over, so_far
 
 # Commitments on these fee terms, usually the manager's own, bear no carried interest.
 CARRY_FREE_TERMS = ("Fee free",)
 
-_NATIVE_FLOWS = {"paid_in": paid_in("amount"), "distributions": distributed("amount")}
+_NATIVE_FLOWS = {"paid_in": total_paid_in("amount"), "distributions": total_distributed("amount")}
+_COMMITTED = {"committed": total("commitment_amount"), "carry_free": total("commitment_amount", where="is_free")}
 
 
 def hurdle_cover(dim_fund: DataFrame, fact_nav: DataFrame, fact_cashflows: DataFrame) -> DataFrame:
@@ -24,9 +25,7 @@ def hurdle_cover(dim_fund: DataFrame, fact_nav: DataFrame, fact_cashflows: DataF
     A rate of -100% or less compounds to nothing meaningful and gives nulls.
     """
     funds = latest_valuations(fact_nav, "nav_amount").join(dim_fund, "fund_id")
-    days = fact_cashflows.groupBy("fund_id", "cashflow_date").agg(
-        *named(**{name: f"sum({side})" for name, side in _NATIVE_FLOWS.items()})
-    )
+    days = fact_cashflows.groupBy("fund_id", "cashflow_date").agg(*named(**_NATIVE_FLOWS))
     growth = "pow(1 + preferred_return_rate, datediff(valuation_date, cashflow_date) / 365)"
 
     def compounded(side: str) -> str:
@@ -52,24 +51,18 @@ def _fund_days(
 ) -> DataFrame:
     """One row per fund and day on which anything was paid, promised or valued."""
     is_free = F.expr(clean_code("fee_terms_bucket")).isin([terms.strip().upper() for terms in carry_free_terms])
+    commitments = fact_commitments.withColumn("is_free", is_free)
     valuation = ["nav_id", "nav_amount", "fx_rate_to_chf"]
     events = [
         current_valuations(fact_nav, *valuation[1:]).withColumnRenamed("valuation_date", "day"),
-        fact_cashflows.select("fund_id", *named(day="cashflow_date", **_NATIVE_FLOWS)),
-        fact_commitments.select(
-            "fund_id",
-            *named(day="commitment_date", committed="commitment_amount"),
-            F.when(is_free, F.col("commitment_amount")).alias("carry_free"),
-        ),
+        fact_cashflows.selectExpr("fund_id", "cashflow_date AS day", "amount"),
+        commitments.selectExpr("fund_id", "commitment_date AS day", "commitment_amount", "is_free"),
     ]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
         .where("day IS NOT NULL")
         .groupBy("fund_id", "day")
-        .agg(
-            *named(**{name: f"max({name})" for name in valuation}),
-            *named(**{name: total(name) for name in [*_NATIVE_FLOWS, "committed", "carry_free"]}),
-        )
+        .agg(*named(**{name: f"max({name})" for name in valuation}, **_NATIVE_FLOWS, **_COMMITTED))
     )
 
 
@@ -108,16 +101,14 @@ def carried_interest(
     """
     terms = dim_fund.selectExpr("fund_id", "preferred_return_rate", "least(greatest(carry_rate, 0), 1) AS carry_rate")
     days = _fund_days(fact_nav, fact_cashflows, fact_commitments, carry_free_terms).join(terms, "fund_id")
-    to_date = {
-        name: F.expr(f"sum({name}) {so_far(['fund_id'], 'day')}") for name in [*_NATIVE_FLOWS, "committed", "carry_free"]
-    }
+    to_date = {name: F.expr(f"sum({name}) {so_far(['fund_id'], 'day')}") for name in _NATIVE_FLOWS | _COMMITTED}
     free_share = f"least(greatest({fraction('carry_free', 'greatest(committed, 0)')}, 0), 1)"
     split = (
         _with_preferred_return(days)
         .withColumns(to_date)
         .where("nav_id IS NOT NULL")
         .select(
-            *("nav_id", "fund_id", *named(valuation_date="day"), "nav_amount", *_NATIVE_FLOWS),
+            "nav_id", "fund_id", *named(valuation_date="day"), "nav_amount", *_NATIVE_FLOWS,
             *named(
                 total_value="nav_amount + distributions",
                 profit="total_value - paid_in",

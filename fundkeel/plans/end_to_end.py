@@ -59,7 +59,7 @@ def landed_scorecard(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: D
         totals_at(valuations, fact_cashflows, ["fund_id"], BY_KEY, CHF_FLOWS)
         .join(names, "fund_id", "left")
         .select(
-            *("fund_id", "fund_name", "valuation_date", "nav_amount_chf"),
+            "fund_id", "fund_name", "valuation_date", "nav_amount_chf",
             *named(cumulative_paid_in_chf="paid_in_chf", cumulative_distributions_chf="distributions_chf"),
             *named(**multiples(), break_even_flag=f"int({breaks_even()})"),
         )

@@ -24,7 +24,7 @@ def commitment_totals(dim_fund: DataFrame, fact_commitments: DataFrame) -> DataF
         .agg(*named(rows="count(*)", amount="sum(commitment_amount)", wrong_shares=f"count_if({wrong_share})"))
     )
     return sizes.join(committed, "fund_id", "full").select(
-        *("fund_id", "fund_size"),
+        "fund_id", "fund_size",
         *named(
             commitment_rows="coalesce(rows, 0)",
             committed_amount=as_total("coalesce(amount, 0)"),

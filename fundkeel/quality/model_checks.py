@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundkeel.functions import CHF_FLOWS, multiples, named, total
+from fundkeel.functions import CHF_FLOWS, chf_flows, multiples, named, total
 from fundkeel.models.intermediate import ACTUAL_CASHFLOW, TERMINAL_NAV
 from fundkeel.models.valuations import BY_DATE, BY_KEY
 from fundkeel.operators.running import over, with_totals
@@ -18,11 +18,12 @@ def jcurve_report(curves: DataFrame, cashflows: DataFrame) -> DataFrame:
     """Per fund, whether its built J-curve agrees with its cash flows point by point, and starts below zero."""
     day = ["fund_id", "cashflow_date"]
     points = curves.selectExpr(*day, "net_cashflow_amount AS net", "cumulative_net_cashflow AS running", "1 AS point")
+    on_curve = named(points="count(point)", net="max(net)", running="max(running)")
     window = over(["fund_id"], "cashflow_date NULLS FIRST")
     days = (
         points.unionByName(cashflows.selectExpr(*day, "amount", "1 AS event"), allowMissingColumns=True)
         .groupBy(*day)
-        .agg(*named(points="count(point)", net="max(net)", running="max(running)"), *named(events="count(event)", booked="sum(amount)"))
+        .agg(*on_curve, *named(events="count(event)", booked="sum(amount)"))
         .select("*", *named(position=f"row_number() {window}", previous=f"lag(running) IGNORE NULLS {window}"))
     )
     is_right = "net <=> booked AND running <=> coalesce(previous, 0) + net"
@@ -47,23 +48,27 @@ def irr_series_profile(stg_nav: DataFrame, stg_cashflows: DataFrame) -> DataFram
     are not expanded. A ``nav_id`` that was loaded twice shows as a series with two terminal rows.
     """
     valuations = stg_nav.groupBy("nav_id", "fund_id", "valuation_date").agg(
-        *named(terminal_rows="count(*)", terminal_total="sum(nav_amount_chf)"),
-        *named(lowest_terminal="min(nav_amount_chf)", highest_terminal="max(nav_amount_chf)"),
+        *named(
+            terminal_rows="count(*)",
+            terminal_total="sum(nav_amount_chf)",
+            ends_negative="any(nav_amount_chf < 0)",
+            ends_positive="any(nav_amount_chf > 0)",
+        )
     )
     profile = with_totals(
         valuations,
         stg_cashflows,
         ["fund_id"],
         BY_DATE,
-        sums={"flows": "1", "flow_total": "amount_chf"},
-        minima={"first_flow_date": "cashflow_date", "lowest_flow": "amount_chf"},
-        maxima={"last_flow_date": "cashflow_date", "highest_flow": "amount_chf"},
+        sums={"flows": "count(*)", **CHF_FLOWS},
+        minima={"first_flow_date": "min(cashflow_date)"},
+        maxima={"last_flow_date": "max(cashflow_date)"},
     )
     return profile.selectExpr(
-        *("nav_id", "fund_id", "valuation_date", "terminal_rows"),
-        *("flows * terminal_rows AS flow_rows", "first_flow_date", "last_flow_date"),
-        "flow_total * terminal_rows + terminal_total AS series_total_chf",
-        "least(lowest_flow, lowest_terminal) < 0 AND greatest(highest_flow, highest_terminal) > 0 AS has_both_signs",
+        "nav_id", "fund_id", "valuation_date", "terminal_rows",
+        "flows * terminal_rows AS flow_rows", "first_flow_date", "last_flow_date",
+        "(distributions_chf - paid_in_chf) * terminal_rows + terminal_total AS series_total_chf",
+        "(paid_in_chf > 0 OR ends_negative) AND (distributions_chf > 0 OR ends_positive) AS has_both_signs",
     )
 
 
@@ -107,8 +112,7 @@ def mart_differences(fact_nav: DataFrame, fact_cashflows: DataFrame) -> DataFram
 
     Real keys order like their dates, so one pass in key order yields both sets of totals.
     """
-    sums = {f"mart_{name}": side for name, side in CHF_FLOWS.items()}
-    sums |= {f"dated_{name}": f"if(cashflow_date IS NULL, 0, {side})" for name, side in CHF_FLOWS.items()}
+    sums = chf_flows("mart_") | chf_flows("dated_", where="cashflow_date IS NOT NULL")
     figures = {}
     for name in CHF_FLOWS:
         figures[f"mart_{name}"] = f"mart_{name}"

@@ -127,7 +127,7 @@ def null_counts(raw: Tables) -> DataFrame:
         return filled.selectExpr(f"'{table}' AS table_name", "row_count", _rows_of(columns))
 
     return _stacked(map(counted, RAW_SCHEMAS)).select(
-        *("table_name", "column_name", "required", "row_count"),
+        "table_name", "column_name", "required", "row_count",
         *named(null_count="row_count - filled", passed="NOT required OR filled = row_count"),
     )
 
@@ -158,23 +158,30 @@ def dangling_references(raw: Tables) -> DataFrame:
 
     Values are counted before they are looked up, so a hot fund or day is a single row in the join.
     """
+    # Until the end, a foreign key goes by its position in this list, which is cheaper to group by than its names.
+    links = [(table, column, parent) for table, keys in FOREIGN_KEYS.items() for column, parent in keys.items()]
 
     def uses(table: str) -> DataFrame:
-        pointers = (
-            {"column_name": f"'{column}'", "missing_value": column, "parent_table": f"'{parent}'"}
-            for column, parent in FOREIGN_KEYS[table].items()
-        )
-        return raw[table].selectExpr(f"'{table}' AS table_name", _rows_of(pointers))
-
-    parents = dict.fromkeys(parent for pointers in FOREIGN_KEYS.values() for parent in pointers.values())
+        pointers = ({"link": str(n), "missing_value": link[1]} for n, link in enumerate(links) if link[0] == table)
+        return raw[table].selectExpr(_rows_of(pointers))
+
+    labels = {
+        label: f"array({comma_list(map(repr, names))})[link]"
+        for label, names in zip(["table_name", "column_name", "parent_table"], zip(*links))
+    }
+    counts = (
+        _stacked(map(uses, FOREIGN_KEYS))
+        .where("missing_value IS NOT NULL")
+        .groupBy("link", "missing_value")
+        .agg(*named(row_count="count(*)", **labels))
+    )
     known = _stacked(
         raw[parent].selectExpr(f"{_identifier(parent)} AS missing_value", f"'{parent}' AS parent_table")
-        for parent in parents
+        for parent in sorted({parent for _, _, parent in links})
+    )
+    return counts.join(known.distinct(), ["missing_value", "parent_table"], "left_anti").select(
+        "table_name", "column_name", "missing_value", "parent_table", "row_count"
     )
-    finding = ["table_name", "column_name", "missing_value", "parent_table"]
-    used = _stacked(map(uses, FOREIGN_KEYS)).where("missing_value IS NOT NULL")
-    counts = used.groupBy(*finding).agg(*named(row_count="count(*)"))
-    return counts.join(known.distinct(), ["missing_value", "parent_table"], "left_anti").select(*finding, "row_count")
 
 
 def date_key_quality(raw: Tables) -> DataFrame:
@@ -194,7 +201,7 @@ def date_key_quality(raw: Tables) -> DataFrame:
             "last_date": f"max({date})",
         }
 
-    keys = {table: [name for name in schema.names if name.endswith("date_key")] for table, schema in RAW_SCHEMAS.items()}
+    keys = {table: [name for name in RAW_SCHEMAS[table].names if name.endswith("date_key")] for table in RAW_SCHEMAS}
     return _stacked(
         raw[table]
         .selectExpr("*", *(f"{date_from_key(key)} AS {key.removesuffix('_key')}" for key in columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundkeel.functions import as_total, distributed, fraction, named, paid_in
+from fundkeel.functions import as_total, fraction, named, total_distributed, total_paid_in
 from fundkeel.models.valuations import BY_DATE, current_valuations, dated
 from fundkeel.operators.latest import latest_per
 from fundkeel.operators.running import with_totals
@@ -23,7 +23,7 @@ def flows_against_pieces(fact_cashflows: DataFrame, fact_investor_cashflows: Dat
         .agg(*named(rows="count(*)", investors="count(DISTINCT investor_id)", amount="sum(amount)"))
     )
     return flows.join(pieces, "cashflow_id", "full").select(
-        *("cashflow_id", "fund_amount"),
+        "cashflow_id", "fund_amount",
         *named(
             pieces="coalesce(rows, 0)",
             investor_count="coalesce(investors, 0)",
@@ -48,7 +48,7 @@ def nav_against_assets(fact_nav: DataFrame, fact_asset_values: DataFrame) -> Dat
         current_valuations(fact_nav, "nav_amount_chf")
         .join(holdings, day, "full")
         .select(
-            *(*day, "nav_amount_chf"),
+            *day, "nav_amount_chf",
             *named(
                 asset_count="coalesce(assets, 0)",
                 fair_value_chf=as_total("coalesce(held, 0)"),
@@ -64,9 +64,9 @@ def unfunded_against_ledger(fact_nav: DataFrame, fact_commitments: DataFrame, fa
     promises = fact_commitments.selectExpr("fund_id", "commitment_date AS day", "commitment_amount")
     payments = fact_cashflows.selectExpr("fund_id", "cashflow_date AS day", "amount").where("amount < 0")
     events = promises.unionByName(payments, allowMissingColumns=True)
-    sums = {"committed_to_date": "commitment_amount", "paid_in_to_date": paid_in("amount")}
+    sums = {"committed_to_date": "sum(commitment_amount)", "paid_in_to_date": total_paid_in("amount")}
     return with_totals(dated(fact_nav), events, ["fund_id"], ("valuation_date", "day"), sums).select(
-        *("nav_id", "fund_id", "valuation_date", *sums),
+        "nav_id", "fund_id", "valuation_date", *sums,
         *named(
             computed_unfunded="committed_to_date - paid_in_to_date",
             reported_unfunded="unfunded_commitment",
@@ -78,13 +78,13 @@ def unfunded_against_ledger(fact_nav: DataFrame, fact_commitments: DataFrame, fa
 def asset_totals_against_ledger(fact_asset_values: DataFrame, fact_cashflows: DataFrame) -> DataFrame:
     """The asset valuations whose reported invested or proceeds total is not that of the asset's booked flows."""
     flows = fact_cashflows.where("asset_id IS NOT NULL").select("cashflow_id", "asset_id", "cashflow_date", "amount")
-    sums = {"ledger_invested": paid_in("amount"), "ledger_proceeds": distributed("amount")}
+    sums = {"ledger_invested": total_paid_in("amount"), "ledger_proceeds": total_distributed("amount")}
     return (
         with_totals(dated(fact_asset_values), flows.distinct(), ["asset_id"], BY_DATE, sums)
         .selectExpr(
-            *("asset_snapshot_id", "asset_id", "valuation_date"),
-            *("cumulative_invested AS reported_invested", "ledger_invested"),
-            *("cumulative_proceeds AS reported_proceeds", "ledger_proceeds"),
+            "asset_snapshot_id", "asset_id", "valuation_date",
+            "cumulative_invested AS reported_invested", "ledger_invested",
+            "cumulative_proceeds AS reported_proceeds", "ledger_proceeds",
         )
         .where("reported_invested <> ledger_invested OR reported_proceeds <> ledger_proceeds")
         .dropDuplicates(["asset_snapshot_id"])

@@ -19,8 +19,9 @@ _COUNTED_ROWS = "aggregate(series, 0L, (rows, e) -> rows + e.rows)"
 
 def _since_inception(valuations: DataFrame, value: str, *columns: str) -> DataFrame:
     """Cut each valuation's ``series`` off at its date, close it with ``value``, and solve it."""
+    past = entries_through("series", "valuation_date")
     closing = entries_through(f"array({entry('valuation_date', value)})", "valuation_date")
-    closed = valuations.selectExpr(*columns, f"concat({entries_through('series', 'valuation_date')}, {closing}) AS series")
+    closed = valuations.selectExpr(*columns, f"concat({past}, {closing}) AS series")
     return closed.select(*columns, *named(flow_rows=_COUNTED_ROWS), irr("series"))
 
 
@@ -55,7 +56,11 @@ def horizon_rates(fact_nav: DataFrame, fact_cashflows: DataFrame, horizons: Sequ
     held = entries_through("series", "last.valuation_date", after="valuation_date")
     return periods.select(
         "fund_id",
-        *named(horizon_years="int((last.quarter - quarter) DIV 4)", start_date="valuation_date", end_date="last.valuation_date"),
+        *named(
+            horizon_years="int((last.quarter - quarter) DIV 4)",
+            start_date="valuation_date",
+            end_date="last.valuation_date",
+        ),
         irr(f"concat(array({bought}), {held}, array({sold}))"),
     )
 

@@ -19,6 +19,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            # Wide decimal projections can generate methods that the JVM refuses to compile; split those up.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
+            # Lets a task write its few year partitions without first sorting its rows by year.
+            "spark.sql.maxConcurrentOutputFileWriters": "16",
             **(settings or {}),
         }
     )

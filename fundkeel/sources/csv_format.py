@@ -24,15 +24,11 @@ def covers_line(fields: str, line: str) -> str:
     return f"(array_join({fields}, ',') = {line})"
 
 
-def is_empty(field: str) -> str:
-    """Whether a field that is still quoted holds nothing."""
-    return f"""({field} IN ('', '""'))"""
-
-
-def unquote(field: str) -> str:
-    """The text of a field; null if it is empty."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {is_empty(field)} THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+def unquoted(fields: str) -> str:
+    """The texts of the result of ``split_fields``, with null for an empty one."""
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    text = f"""CASE WHEN field IN ('', '""') THEN NULL WHEN startswith(field, '"') THEN {inner} ELSE field END"""
+    return f"transform({fields}, field -> {text})"
 
 
 def parse_value(text: str, data_type: DataType) -> str:

@@ -68,17 +68,19 @@ class JCurveSink:
 
     def _revised_months(self, flows: DataFrame) -> DataFrame:
         """The new flows added to their funds' stored months, from each fund's earliest touched month on."""
-        additions = flows.select(
-            "fund_id",
-            *named(month_start="trunc(cashflow_date, 'month')", flow_count="1L", net_cashflow_chf="amount_chf", is_new="true"),
+        additions = flows.selectExpr(
+            "fund_id", "trunc(cashflow_date, 'month') AS month_start",
+            "1L AS flow_count", "amount_chf AS net_cashflow_chf", "true AS is_new",
         )
         stored = self.curves.read().join(flows.select("fund_id").distinct(), "fund_id", "left_semi")
+        monthly = named(flow_count="sum(flow_count)", net_cashflow_chf=total("net_cashflow_chf"), touched="any(is_new)")
         to_date = so_far(["fund_id"], "month_start")
+        running = named(cumulative_net_chf=f"sum(net_cashflow_chf) {to_date}", revised=f"any(touched) {to_date}")
         return (
             additions.unionByName(stored, allowMissingColumns=True)
             .groupBy("fund_id", "month_start")
-            .agg(*named(flow_count="sum(flow_count)", net_cashflow_chf=total("net_cashflow_chf"), touched="any(is_new)"))
-            .select("*", *named(cumulative_net_chf=f"sum(net_cashflow_chf) {to_date}", revised=f"any(touched) {to_date}"))
+            .agg(*monthly)
+            .select("*", *running)
             .where("revised")
             .drop("touched", "revised")
         )

@@ -32,8 +32,9 @@ class InvestorFactSink:
 
     def absorb(self, batch: DataFrame, load: str) -> None:
         types = self.raw["investors"].select("investor_id", "investor_type")
-        pieces = fact_investor_cashflows(batch).join(types, "investor_id", "left").select(self.fact.read().columns)
-        self.fact.insert_missing(pieces.dropDuplicates(self.fact.key), load)
+        booked = [*self.fact.key, "cashflow_id", *_POSITION, "date_key", "cashflow_type", "amount", "amount_chf"]
+        pieces = fact_investor_cashflows(batch.select(booked).distinct()).join(types, "investor_id", "left")
+        self.fact.insert_missing(pieces.select(self.fact.read().columns), load)
 
     def read(self) -> DataFrame:
         return self.fact.read()
@@ -60,7 +61,7 @@ class OverdraftSink:
     def absorb(self, batch: DataFrame, load: str) -> None:
         calls = fact_investor_cashflows(batch).where("amount < 0")
         admitted = self.ledger.admit(calls.select("investor_cashflow_id", *_POSITION, "cashflow_date", "amount"), load)
-        touched = self.ledger.add_days(admitted, {"called": "-amount"}, load)
+        touched = self.ledger.add_days(admitted, {"called": total("-amount")}, load)
 
         committed = self.raw["commitments"].groupBy(*_POSITION).agg(*named(committed=total("commitment_amount")))
         positions = (

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.functions import named, total
+from fundkeel.functions import named
 from fundkeel.sources.stored import StoredTable
 
 
 class Ledger:
-    """Every flow once by its identifier, and their daily totals per ``account``, such as a fund or a position."""
+    """Every flow once, and their daily totals per ``account``, such as a fund or a position.
+
+    A booked flow never changes, so rows with the same ``identifier`` are copies.
+    """
 
     def __init__(self, spark: SparkSession, location: str, identifier: str, account: Sequence[str]) -> None:
         self.account = list(account)
@@ -20,12 +23,12 @@ class Ledger:
 
     def admit(self, flows: DataFrame, load: str) -> DataFrame:
         """Record and return the flows that no earlier load brought. A repeated load gets the same flows again."""
-        return self.flows.insert_missing(flows.dropDuplicates(self.flows.key), load)
+        return self.flows.insert_missing(flows.distinct(), load)
 
     def add_days(self, admitted: DataFrame, sums: dict[str, str], load: str) -> DataFrame:
-        """Record and return ``sums`` per account and day over the dated ones of newly admitted flows."""
+        """Record and return the aggregates ``sums`` per account and day over the dated ones of newly admitted flows."""
         days = admitted.where("cashflow_date IS NOT NULL").groupBy(*self.account, "cashflow_date")
-        return self.days.append(days.agg(*named(flows="count(*)", **{name: total(value) for name, value in sums.items()})), load)
+        return self.days.append(days.agg(*named(flows="count(*)", **sums)), load)
 
     def history(self, accounts: DataFrame) -> DataFrame:
         """All recorded days of the given accounts: one row per day and load that added to it."""

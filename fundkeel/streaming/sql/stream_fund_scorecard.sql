@@ -8,6 +8,7 @@ WITH totals AS (
     WHERE is_latest GROUP BY ALL
 )
 SELECT * EXCLUDE (later, since), six_places(distributions_chf, paid_in_chf) AS dpi,
-    six_places(nav_amount_chf, paid_in_chf) AS rvpi, six_places(nav_amount_chf + distributions_chf, paid_in_chf) AS tvpi,
+    six_places(nav_amount_chf, paid_in_chf) AS rvpi,
+    six_places(nav_amount_chf + distributions_chf, paid_in_chf) AS tvpi,
     later AS later_flows, nav_amount_chf - since AS adjusted_nav_chf
 FROM totals

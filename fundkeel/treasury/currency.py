@@ -11,11 +11,11 @@ from fundkeel.functions import (
     as_total,
     clean_code,
     date_from_key,
-    distributed,
     divide_to_cents,
     multiples,
     named,
-    paid_in,
+    total_distributed,
+    total_paid_in,
 )
 from fundkeel.models.valuations import BY_DATE, dated
 from fundkeel.operators.running import over, with_totals
@@ -46,9 +46,10 @@ def with_rate_to_chf(rows: DataFrame, fx_rates: DataFrame, currency: str, date:
     last_quote = fx_rates.selectExpr(f"max({date_from_key('date_key')})").scalar()
     spells = (
         daily_rates(fx_rates)
-        .select("*", *named(replaced_on=f"lead(rate_date) {over(['quoted'], 'rate_date')}"), last_quote.alias("last_quote"))
+        .selectExpr("*", f"lead(rate_date) {over(['quoted'], 'rate_date')} AS replaced_on")
+        .withColumn("last_quote", last_quote)
         .selectExpr(
-            *("quoted", "rate", "rate_date", "replaced_on"),
+            "quoted", "rate", "rate_date", "replaced_on",
             f"explode(sequence({block('rate_date')}, {block('coalesce(replaced_on, last_quote)')})) AS block",
         )
     )
@@ -65,18 +66,29 @@ def with_rate_to_chf(rows: DataFrame, fx_rates: DataFrame, currency: str, date:
     )
 
 
+def from_chf(amount: str) -> str:
+    """SQL for a CHF amount in the currency whose ``rate`` the row has, to the cent. Francs skip the division."""
+    return f"if(rate = 1, {amount}, {divide_to_cents(amount, 'rate')})"
+
+
 def flows_at_market_rates(fact_cashflows: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each cash flow once, in CHF at the market rate of its day, and how far the booked amount is from that."""
     flows = fact_cashflows.selectExpr(
         "cashflow_id", "cashflow_date", f"{clean_code('currency')} AS currency", "amount", "amount_chf"
     ).distinct()
     return with_rate_to_chf(flows, fx_rates, "currency", "cashflow_date").select(
-        *("cashflow_id", "cashflow_date", "currency", "amount", "rate_date"),
-        *named(reference_rate="rate", converted_chf=as_total("amount * rate"), difference_chf="amount_chf - converted_chf"),
+        "cashflow_id", "cashflow_date", "currency", "amount", "rate_date",
+        *named(
+            reference_rate="rate",
+            converted_chf=as_total("amount * rate"),
+            difference_chf="amount_chf - converted_chf",
+        ),
     )
 
 
-def restated_performance(fact_nav: DataFrame, fact_cashflows: DataFrame, fx_rates: DataFrame, currency: str) -> DataFrame:
+def restated_performance(
+    fact_nav: DataFrame, fact_cashflows: DataFrame, fx_rates: DataFrame, currency: str
+) -> DataFrame:
     """NAV, paid-in, distributions and TVPI of every dated valuation in ``currency``, which ends the column names.
 
     Flows from before the currency's first rate add nothing.
@@ -88,11 +100,11 @@ def restated_performance(fact_nav: DataFrame, fact_cashflows: DataFrame, fx_rate
     nav, paid, returned, tvpi = (f"{name}_{currency.lower()}" for name in ("nav", "paid_in", "distributions", "tvpi"))
 
     def translated(rows: DataFrame, date: str, amount: str, name: str) -> DataFrame:
-        return with_rate_to_chf(rows, rates, code, date).select("*", *named(**{name: divide_to_cents(amount, "rate")}))
+        return with_rate_to_chf(rows, rates, code, date).selectExpr("*", f"{from_chf(amount)} AS {name}")
 
-    valuations = dated(fact_nav).select("nav_id", "fund_id", "valuation_date", "nav_amount_chf")
-    flows = translated(fact_cashflows.select("fund_id", "cashflow_date", "amount_chf"), "cashflow_date", "amount_chf", "flow")
-    positions = with_totals(valuations, flows, ["fund_id"], BY_DATE, {paid: paid_in("flow"), returned: distributed("flow")})
-    return translated(positions, "valuation_date", "nav_amount_chf", nav).selectExpr(
-        "nav_id", "fund_id", "valuation_date", nav, paid, returned, f"{multiples(nav, paid, returned)['tvpi']} AS {tvpi}"
+    flows = translated(fact_cashflows, "cashflow_date", "amount_chf", "flow")
+    sums = {paid: total_paid_in("flow"), returned: total_distributed("flow")}
+    positions = with_totals(dated(fact_nav), flows, ["fund_id"], BY_DATE, sums)
+    return translated(positions, "valuation_date", "nav_amount_chf", nav).select(
+        "nav_id", "fund_id", "valuation_date", nav, *sums, *named(**{tvpi: multiples(nav, paid, returned)["tvpi"]})
     )

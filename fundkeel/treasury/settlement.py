@@ -17,7 +17,7 @@ def flows_by_date_role(fact_cashflows: DataFrame, dim_date: DataFrame, dim_fund:
         fact_cashflows.join(dim_fund, "fund_id", "left")
         .selectExpr(roles, "strategy", "amount_chf")
         .groupBy("date_role", "strategy", "date_id")
-        .agg(*named(rows="count(*)", **{name: f"sum({side})" for name, side in CHF_FLOWS.items()}))
+        .agg(*named(rows="count(*)", **CHF_FLOWS))
         .join(dim_date, "date_id", "left")
         .groupBy("date_role", "strategy", "year_quarter", "year_month")
         .agg(*named(flow_rows="sum(rows)", **{name: total(name) for name in CHF_FLOWS}))
@@ -33,13 +33,17 @@ def timeliness(fact_cashflows: DataFrame) -> DataFrame:
     group = ["fund_id", "cashflow_type"]
     histogram = (
         fact_cashflows.selectExpr(
-            *(*group, "amount_chf"),
-            *("datediff(due_date, notice_date) AS notice_days", "datediff(cashflow_date, due_date) AS days_late"),
+            *group, "amount_chf",
+            "datediff(due_date, notice_date) AS notice_days", "datediff(cashflow_date, due_date) AS days_late",
         )
         .groupBy(*group, "notice_days")
         .agg(
-            *named(ties="count(days_late)", late="count_if(days_late > 0)", days_late="max(days_late)"),
-            *named(late_amount="sum(if(days_late > 0, abs(amount_chf), 0))"),
+            *named(
+                ties="count(days_late)",
+                late="count_if(days_late > 0)",
+                days_late="max(days_late)",
+                late_amount=total("abs(amount_chf)", where="days_late > 0"),
+            )
         )
         .where("notice_days IS NOT NULL AND ties > 0")
     )

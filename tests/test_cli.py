@@ -16,7 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_from_csv_files_to_a_report(spark, tmp_path, capsys, caplog):
-    rows = {"funds": [{"fund_name": "Example I"}], "cashflows": [flow(20200101, -80)], "fund_navs": [nav(20201231, 100)]}
+    rows = {
+        "funds": [{"fund_name": "Example I"}],
+        "cashflows": [flow(20200101, -80)],
+        "fund_navs": [nav(20201231, 100)],
+    }
     for table in RAW_SCHEMAS:
         write_extract(tmp_path / f"{table}.csv", table, [csv_line(table, row) for row in rows.get(table, [])])
     raw, warehouse = ["--raw", f"{tmp_path}/raw"], ["--warehouse", f"{tmp_path}/warehouse"]

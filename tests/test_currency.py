@@ -17,8 +17,8 @@ def test_a_flow_takes_the_last_usable_rate_up_to_its_day(spark, tmp_path):
     books = write_books(
         tmp_path,
         fx_rates=[
-            *(quote(20200101, "1.1"), quote(20200101, "1.2"), quote(20200101, "0"), quote(20200231, "7")),
-            *(quote(20200301, "8", to_currency="USD"), quote(20210101, "0.9")),
+            quote(20200101, "1.1"), quote(20200101, "1.2"), quote(20200101, "0"), quote(20200231, "7"),
+            quote(20200301, "8", to_currency="USD"), quote(20210101, "0.9"),
         ],
         cashflows=[flow(key, 10, currency="EUR") for key in rates],
     )

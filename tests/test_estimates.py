@@ -67,7 +67,7 @@ def test_active_investors_are_close_to_the_true_counts(spark, books):
 
 def test_many_investors_are_estimated_alike_however_often_their_rows_repeat(spark):
     flows = spark.range(60_000).selectExpr(
-        "id AS investor_id", "1L AS fund_id", "1 AS amount", "add_months(DATE'2020-01-01', int(id % 6)) AS cashflow_date"
+        "id AS investor_id", "1L AS fund_id", "1 AS amount", "make_date(2020, id % 6 + 1, 1) AS cashflow_date"
     )
     funds = spark.createDataFrame([(1, "Buyout")], "fund_id BIGINT, strategy STRING")
     once, twice = (

@@ -156,7 +156,9 @@ def test_a_stale_value_is_flagged_but_a_market_wide_fall_is_not(spark, tmp_path)
         tmp_path,
         funds=[{}] * 8,
         cashflows=[flow(20200101, -1_000, fund_id=fund) for fund in range(1, 9)] + [flow(20220801, 200, fund_id=3)],
-        fund_navs=[nav(key, 1_000 if key < 20210601 else 600, fund_id=fund) for fund in range(1, 9) for key in quarters],
+        fund_navs=[
+            nav(key, 1_000 if key < 20210601 else 600, fund_id=fund) for fund in range(1, 9) for key in quarters
+        ],
     )
     (flagged,) = queries.valuation_anomaly_scores(spark, books).where("needs_review").collect()
     assert (flagged.entity_id, flagged.valuation_date, flagged.expected_chf) == (3, dt.date(2022, 9, 30), 400)

@@ -23,10 +23,8 @@ def test_each_flow_is_merged_once_by_the_load_that_first_brings_it(spark, awkwar
         fact.merge(cashflows.where("cashflow_id < 250"), 2)
     assert fact.merge(cashflows.where("cashflow_id < 250"), 2).count() == 200
     assert fact.merge(cashflows, 3).count() == 0
-    assert_same_rows(
-        fact.read().select("cashflow_id", "amount", "load_number"),
-        run_sql(awkward_books, "SELECT DISTINCT cashflow_id, amount, 1 + (cashflow_id < 200)::INT AS load_number FROM cashflows"),
-    )
+    merged = "SELECT DISTINCT cashflow_id, amount, 1 + (cashflow_id < 200)::INT AS load_number FROM cashflows"
+    assert_same_rows(fact.read().select("cashflow_id", "amount", "load_number"), run_sql(awkward_books, merged))
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 0, 2, 1)])
@@ -40,8 +38,8 @@ def test_restatements_in_any_order(spark, awkward_books, tmp_path, stop_before_w
         valuations.apply(increments[part])
 
     current = """
-        SELECT fund_id, valuation_date, max(nav_id) AS nav_id, arg_max_null(valuation_status, nav_id) AS valuation_status,
-               min(nav_id) AS first_nav_id,
+        SELECT fund_id, valuation_date, max(nav_id) AS nav_id,
+               arg_max_null(valuation_status, nav_id) AS valuation_status, min(nav_id) AS first_nav_id,
                arg_max(nav_amount_chf, nav_id) - arg_min(nav_amount_chf, nav_id) AS restated_by_chf
         FROM navs() WHERE valuation_date IS NOT NULL GROUP BY ALL"""
     wanted = run_sql(awkward_books, current)

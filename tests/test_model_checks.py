@@ -57,4 +57,5 @@ def test_a_valuation_loaded_twice_shows_two_terminal_rows(spark, tmp_path):
 
 def test_a_null_in_a_required_column_fails(spark, tmp_path):
     books = write_books(tmp_path, funds=[{"fund_name": None}, {}])
-    assert queries.check_nulls(spark, books).where("NOT passed").collect() == [("funds", "fund_name", True, 2, 1, False)]
+    failed = queries.check_nulls(spark, books).where("NOT passed")
+    assert failed.collect() == [("funds", "fund_name", True, 2, 1, False)]

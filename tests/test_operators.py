@@ -60,7 +60,8 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
 
 def test_latest_row_keeps_its_nulls_and_ranks_a_null_order_last(spark):
     rows = spark.createDataFrame(
-        [(1, 5, 1, "a"), (1, 5, 2, None), (1, None, 9, "c"), (None, None, 1, "d")], "key INT, day INT, id INT, note STRING"
+        [(1, 5, 1, "a"), (1, 5, 2, None), (1, None, 9, "c"), (None, None, 1, "d")],
+        "key INT, day INT, id INT, note STRING",
     )
     assert set(latest_per(rows, ["key"], ["day", "id"], ["note"]).collect()) == {(1, 5, 2, None), (None, None, 1, "d")}
 
@@ -88,7 +89,7 @@ def test_banded_positions_equal_a_window_over_the_whole_group(spark):
     )
     positions = value_positions(rows, ["key"], "value")
     naive = rows.selectExpr(
-        *("key", "value", "count(*) OVER (PARTITION BY key, value) AS ties"),
+        "key", "value", "count(*) OVER (PARTITION BY key, value) AS ties",
         "count(*) OVER (PARTITION BY key ORDER BY value) AS through",
         "count(*) OVER (PARTITION BY key) AS group_rows",
     )

@@ -69,7 +69,8 @@ def test_a_running_stream_corrects_later_months_and_quarantines_undated_flows(sp
 
 def test_a_delivery_listed_later_replaces_rows_that_were_already_streamed(spark, tmp_path):
     for file_id in (1, 2):
-        for table, rows in delivery(file_id, "navs.csv", "fund_navs", csv_line("fund_navs", {"nav_id": file_id})).items():
+        line = csv_line("fund_navs", {"nav_id": file_id})
+        for table, rows in delivery(file_id, "navs.csv", "fund_navs", line).items():
             send(tmp_path, table, str(file_id), rows)
         landed = queries.stream_nav_extracts(spark, str(tmp_path), str(tmp_path / "output"))
         assert [row.nav_id for row in landed.collect()] == [file_id]
