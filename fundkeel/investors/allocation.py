@@ -36,7 +36,7 @@ def allocate(flows: DataFrame, fact_commitments: DataFrame) -> DataFrame:
     hot_funds = HotKeys("fund_id", flows, fact_commitments)
 
     def pieces(of: DataFrame) -> DataFrame:
-        pairs = hot_funds.fan_out(of, "cashflow_id", stakes, "investor_id")
+        pairs = hot_funds.fan_out(of, "cashflow_id", stakes, "investor_id", costly_pairs=True)
         return pairs.where("since <= cashflow_date AND (until IS NULL OR cashflow_date < until)").select(
             "*",
             *named(

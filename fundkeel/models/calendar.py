@@ -6,7 +6,22 @@ from pyspark.sql import DataFrame
 
 from fundkeel.functions import key_from_date, named
 
-_FLAGS = {
+# What each column of the date dimension says about ``full_date``.
+DAY_ATTRIBUTES = {
+    "day_number": "day(full_date)",
+    "day_name": "date_format(full_date, 'EEEE')",
+    "day_of_week_iso": "weekday(full_date) + 1",
+    "week_of_year": "weekofyear(full_date)",
+    "month_number": "month(full_date)",
+    "month_name": "date_format(full_date, 'MMMM')",
+    "month_short": "monthname(full_date)",
+    "quarter_label": "concat('Q', quarter(full_date))",
+    "quarter_number": "quarter(full_date)",
+    "calendar_year": "year(full_date)",
+    "year_quarter": "concat(year(full_date), ' Q', quarter(full_date))",
+    "year_month": "date_format(full_date, 'yyyy-MM')",
+}
+DAY_FLAGS = {
     "month_start_flag": "day(full_date) = 1",
     "month_end_flag": "full_date = last_day(full_date)",
     "quarter_start_flag": "day(full_date) = 1 AND month(full_date) % 3 = 1",
@@ -20,24 +35,9 @@ _FLAGS = {
 def calendar_days(years: DataFrame) -> DataFrame:
     """Every day of the years in the column ``calendar_year``, shaped like the date dimension."""
     days = "sequence(make_date(calendar_year, 1, 1), make_date(calendar_year, 12, 31))"
+    flags = {flag: f"if({condition}, 'Yes', 'No')" for flag, condition in DAY_FLAGS.items()}
     return years.selectExpr(f"explode({days}) AS full_date").select(
-        *named(
-            date_id=key_from_date("full_date"),
-            full_date="full_date",
-            day_number="day(full_date)",
-            day_name="date_format(full_date, 'EEEE')",
-            day_of_week_iso="weekday(full_date) + 1",
-            week_of_year="weekofyear(full_date)",
-            month_number="month(full_date)",
-            month_name="date_format(full_date, 'MMMM')",
-            month_short="monthname(full_date)",
-            quarter_label="concat('Q', quarter(full_date))",
-            quarter_number="quarter(full_date)",
-            calendar_year="year(full_date)",
-            year_quarter="concat(year(full_date), ' Q', quarter(full_date))",
-            year_month="date_format(full_date, 'yyyy-MM')",
-            **{flag: f"if({condition}, 'Yes', 'No')" for flag, condition in _FLAGS.items()},
-        )
+        *named(date_id=key_from_date("full_date"), full_date="full_date", **DAY_ATTRIBUTES, **flags)
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fundkeel.functions import named
 from fundkeel.models.staging import with_dates
 
+# The columns of the asset master that the dimension keeps.
 ASSET_COLUMNS = """
     asset_id asset_code fund_id asset_name asset_type investment_type sector sub_sector asset_region country currency
     entry_date exit_date entry_cost entry_cost_chf realization_status gross_moic_target esg_theme sponsor_type

@@ -11,6 +11,7 @@ from fundkeel.operators.salting import HotKeys
 
 ACTUAL_CASHFLOW, TERMINAL_NAV = "ACTUAL_CASHFLOW", "TERMINAL_NAV"
 
+# The columns of the performance snapshots, in the order that reports rely on.
 SNAPSHOT_COLUMNS = """
     nav_id fund_id fund_code valuation_date_key valuation_date quarter_end quarter_sequence
     fund_name vintage_year strategy sub_strategy geography manager fund_status

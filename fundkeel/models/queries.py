@@ -66,6 +66,11 @@ def fact_commitments(spark: SparkSession, location: str, warehouse: str | None =
     return _built("fact_commitments", spark, location, warehouse)
 
 
+def fact_investor_cashflows(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Write the fact of the investors' booked pieces, which ties cash flows to the investor dimension."""
+    return _built("fact_investor_cashflows", spark, location, warehouse)
+
+
 def int_fund_cashflows(spark: SparkSession, location: str) -> DataFrame:
     """Every cash flow with its fund's name and vintage."""
     star = Star.at(spark, location)

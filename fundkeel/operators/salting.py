@@ -50,14 +50,20 @@ class HotKeys:
             .select(key, *named(slices="struct(left_slices, right_slices)"))
         )
 
-    def fan_out(self, left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
+    def fan_out(
+        self, left: DataFrame, left_id: str, right: DataFrame, right_id: str, costly_pairs: bool = False
+    ) -> DataFrame:
         """Inner join on the key, where both sides may have many rows per key.
 
-        A hot key becomes a grid of left slices by right slices, and each cell is joined on its own.
+        A hot key becomes a grid of left slices by right slices, and each cell is joined on its own. Spark sizes
+        tasks by their input; with ``costly_pairs`` the cells go to all shuffle partitions, however small they are.
         """
+        cell = [self.key, "left_slice", "right_slice"]
         left_cells = self._sliced(left, left_slice=_dealt(left_id, "left"), right_slice=_copied("right"))
         right_cells = self._sliced(right, left_slice=_copied("left"), right_slice=_dealt(right_id, "right"))
-        return left_cells.join(right_cells, [self.key, "left_slice", "right_slice"]).drop("left_slice", "right_slice")
+        if costly_pairs:
+            left_cells = left_cells.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
+        return left_cells.join(right_cells, cell).drop("left_slice", "right_slice")
 
     def lookup(self, rows: DataFrame, row_id: str, table: DataFrame, how: str = "left") -> DataFrame:
         """Left or inner join of ``rows`` to a ``table`` that has at most one row per key."""

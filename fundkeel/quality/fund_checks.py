@@ -1,10 +1,10 @@
-"""Checks of each fund's own books: do its commitments make up its size, and is its reporting complete?"""
+"""Checks of each fund's own books: its commitments, its bookings and the run of its valuations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundkeel.functions import as_total, named, quarter_index
+from fundkeel.functions import as_total, clean_code, comma_list, named, quarter_index
 from fundkeel.operators.salting import HotKeys
 
 # Declared shares have nine decimal places.
@@ -40,6 +40,26 @@ def commitment_totals(dim_fund: DataFrame, fact_commitments: DataFrame) -> DataF
     )
 
 
+def doubtful_bookings(fact_cashflows: DataFrame, dim_fund: DataFrame) -> DataFrame:
+    """One row per cash flow and ``finding``. Copies of a flow are reported once.
+
+    The models trust a flow's sign and add native amounts whatever their currency. That is right for a refund
+    or reversal, and wrong for a slip, so these flows are worth a look.
+    """
+    kind = clean_code("cashflow_type")
+    usual_sign = f"CASE WHEN {kind} = 'DISTRIBUTION' THEN 1 WHEN {kind} IN ('CALL', 'FEE', 'EXPENSE') THEN -1 END"
+    findings = {
+        "SIGN_AGAINST_TYPE": f"signum(amount) * {usual_sign} < 0",
+        "CHF_SIGN_DIFFERS": "signum(amount) * signum(amount_chf) < 0",
+        "NOT_FUND_CURRENCY": f"{clean_code('currency')} <> {clean_code('base_currency')}",
+        "BEFORE_FIRST_CLOSE": "cashflow_date < first_close_date",
+    }
+    found = comma_list(f"if({condition}, '{finding}', NULL)" for finding, condition in findings.items())
+    flow = ["cashflow_id", "fund_id", "cashflow_date", "cashflow_type", "amount", "currency", "amount_chf"]
+    flagged = fact_cashflows.join(dim_fund, "fund_id", "left").selectExpr(*flow, f"explode(array({found})) AS finding")
+    return flagged.where("finding IS NOT NULL").distinct()
+
+
 def nav_sequence(fact_nav: DataFrame) -> DataFrame:
     """Per fund, whether it has exactly one valuation in each quarter since its first, numbered from 1."""
     quarters = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundkeel.models import intermediate
 from fundkeel.models.mart import valuation_performance
 from fundkeel.models.star import Star
-from fundkeel.quality import fund_checks, model_checks, raw_checks, reconciliation
+from fundkeel.quality import fund_checks, lookup_checks, model_checks, raw_checks, reconciliation
 from fundkeel.sources.raw import RawTables
 from fundkeel.sources.schemas import RAW_SCHEMAS
 
@@ -61,6 +61,22 @@ def check_fx_amounts(spark: SparkSession, location: str) -> DataFrame:
     return raw_checks.mistranslated_amounts(RawTables(spark, location))
 
 
+def check_fx_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Per currency and year, the gaps, corrections, unusable rows and jumps in its market rates."""
+    return lookup_checks.rate_coverage(RawTables(spark, location)["fx_rates"])
+
+
+def check_calendar(spark: SparkSession, location: str) -> DataFrame:
+    """Per attribute of the delivered calendar, the days on which it contradicts the date."""
+    return lookup_checks.calendar_errors(Star.at(spark, location).dim_date)
+
+
+def check_cashflow_bookings(spark: SparkSession, location: str) -> DataFrame:
+    """Cash flows whose sign, currency or day does not fit their type or fund, and so distort the multiples."""
+    star = Star.at(spark, location)
+    return fund_checks.doubtful_bookings(star.fact_cashflows, star.dim_fund)
+
+
 def check_commitments(spark: SparkSession, location: str) -> DataFrame:
     """Per fund, whether its commitments make up its size and declare the right shares."""
     star = Star.at(spark, location)
@@ -115,6 +131,12 @@ def reconcile_allocations(spark: SparkSession, location: str) -> DataFrame:
     return reconciliation.flows_against_pieces(star.fact_cashflows, star.fact_investor_cashflows)
 
 
+def reconcile_investor_shares(spark: SparkSession, location: str) -> DataFrame:
+    """Each investor's part of a fund's calls and distributions against its part of the commitments."""
+    star = Star.at(spark, location)
+    return reconciliation.pieces_against_stakes(star.fact_commitments, star.fact_investor_cashflows)
+
+
 def reconcile_nav_to_assets(spark: SparkSession, location: str) -> DataFrame:
     """Each fund's NAV against the fair values of its assets on the same day."""
     star = Star.at(spark, location)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundkeel.functions import as_total, fraction, named, total_distributed, total_paid_in
+from fundkeel.functions import as_total, divide_to_cents, fraction, named, total_distributed, total_paid_in
+from fundkeel.investors.stakes import POSITION
 from fundkeel.models.valuations import BY_DATE, current_valuations, dated
 from fundkeel.operators.latest import latest_per
 from fundkeel.operators.running import with_totals
+from fundkeel.operators.salting import HotKeys
+from fundkeel.sources.files import checkpointed
 
 # Administrators round each investor's piece to a whole unit.
 TOLERANCE_PER_PIECE = "0.5"
@@ -37,6 +40,25 @@ def flows_against_pieces(fact_cashflows: DataFrame, fact_investor_cashflows: Dat
     )
 
 
+def pieces_against_stakes(fact_commitments: DataFrame, fact_investor_cashflows: DataFrame) -> DataFrame:
+    """Per fund and investor, what it paid and received beyond its stake's share of all the fund's pieces, natively.
+
+    A flow's pieces can add up and still fall on the wrong investors. The excesses are what an equalization
+    between the investors would have to move. They are null for a fund without a positive stake.
+    """
+    flows = {"paid_in": total_paid_in("amount"), "distributions": total_distributed("amount")}
+    pieces = fact_investor_cashflows.select("investor_cashflow_id", *POSITION, "amount").distinct()
+    positions = checkpointed(
+        pieces.unionByName(fact_commitments.select(*POSITION, "commitment_amount"), allowMissingColumns=True)
+        .groupBy(*POSITION)
+        .agg(*named(stake=as_total("greatest(sum(commitment_amount), 0)"), **flows))
+    )
+    funds = positions.groupBy("fund_id").agg(*named(**{f"fund_{name}": f"sum({name})" for name in ["stake", *flows]}))
+    excesses = {f"excess_{name}": f"{name} - {divide_to_cents(f'fund_{name} * stake', 'fund_stake')}" for name in flows}
+    with_funds = HotKeys("fund_id", positions).lookup(positions, "investor_id", funds)
+    return with_funds.select(*positions.columns, *named(**excesses))
+
+
 def nav_against_assets(fact_nav: DataFrame, fact_asset_values: DataFrame) -> DataFrame:
     """Per fund and day, its NAV against the fair values of its assets on that very day, restatements applied."""
     day = ["fund_id", "valuation_date"]

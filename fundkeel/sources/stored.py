@@ -78,7 +78,7 @@ class StoredTable:
         return newest.unionByName(rows.join(pending, self.key, "left_anti"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole contents, and return them as stored."""
+        """Make ``rows`` the whole contents, and return them as stored. A partitioned table takes no increments."""
         return self._write(rows, "full", None, partition_by)
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:

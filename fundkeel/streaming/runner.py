@@ -24,7 +24,8 @@ class Sink(Protocol):
 
 def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The file, or growing folder, ``<location>/<table>.parquet`` as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark skips files that look a week older than the newest, such as copies that kept their time stamp.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless its path is a pattern; this pattern matches just the one name.

@@ -14,10 +14,11 @@ from fundkeel.functions import (
     divide_to_cents,
     multiples,
     named,
+    total,
     total_distributed,
     total_paid_in,
 )
-from fundkeel.models.valuations import BY_DATE, dated
+from fundkeel.models.valuations import BY_DATE, dated, latest_valuations
 from fundkeel.operators.running import over, with_totals
 
 # A row is compared only with the rates that hold at some time in its block of this many days.
@@ -86,6 +87,28 @@ def flows_at_market_rates(fact_cashflows: DataFrame, fx_rates: DataFrame) -> Dat
     )
 
 
+def exposure(fact_nav: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Per currency, the funds' latest NAV and unfunded commitment, as booked in CHF and at the newest market rate.
+
+    ``revaluation_chf`` is what the rate has done to the NAV since it was reported.
+    """
+    booked = ["nav_amount", "unfunded_commitment", "nav_amount_chf", "unfunded_commitment_chf"]
+    funds = latest_valuations(fact_nav, "currency", *booked).withColumn("currency", F.expr(clean_code("currency")))
+    return (
+        with_rate_to_chf(funds, fx_rates, "currency", "DATE'9999-12-31'")
+        .groupBy("currency", "rate")
+        .agg(
+            *named(
+                fund_count="count(*)",
+                **{name: total(name) for name in booked},
+                market_nav_chf=f"sum({as_total('nav_amount * rate')})",
+                market_unfunded_chf=f"sum({as_total('unfunded_commitment * rate')})",
+            )
+        )
+        .selectExpr("*", "market_nav_chf - nav_amount_chf AS revaluation_chf")
+    )
+
+
 def restated_performance(
     fact_nav: DataFrame, fact_cashflows: DataFrame, fx_rates: DataFrame, currency: str
 ) -> DataFrame:

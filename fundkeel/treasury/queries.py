@@ -32,6 +32,12 @@ def fx_convert_cashflows(spark: SparkSession, location: str) -> DataFrame:
     return translation.flows_at_market_rates(star.fact_cashflows, star.raw["fx_rates"])
 
 
+def currency_exposure(spark: SparkSession, location: str) -> DataFrame:
+    """What the portfolio holds and still owes in each currency, as booked and at the newest rate."""
+    star = Star.at(spark, location)
+    return translation.exposure(star.fact_nav, star.raw["fx_rates"])
+
+
 def performance_in_other_currency(spark: SparkSession, location: str, currency: str = "USD") -> DataFrame:
     """Fund performance as an investor sees it who reports in another currency."""
     star = Star.at(spark, location)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,11 +15,16 @@ from tests.duck import STATEMENTS, expected
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("query", sorted(STATEMENTS))
+@pytest.mark.parametrize("query", sorted(STATEMENTS.keys() & JOBS.keys()))
 def test_query_matches_its_statement(spark, books, query):
     assert_same_rows(JOBS[query](spark, books), expected(books, query))
 
 
+def test_no_statement_is_left_without_a_test():
+    tests = "".join(path.read_text("utf-8") for path in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in STATEMENTS if name not in JOBS and f'"{name}"' not in tests] == []
+
+
 @pytest.mark.parametrize("query", sorted(JOBS))
 def test_query_copes_with_empty_tables(spark, empty_books, query):
     result = JOBS[query](spark, empty_books)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from fundkeel.investors import queries as investors
 from fundkeel.investors.activity import active_investors
 from fundkeel.performance import queries as performance
-from tests.duck import run_sql
+from tests.duck import expected
 
 
-def exact_groups(books, statement) -> dict:
-    return {tuple(row.values())[:2]: row for row in run_sql(books, statement).to_pylist()}
+def exact_groups(books, statement: str) -> dict:
+    return {tuple(row.values())[:2]: row for row in expected(books, statement).to_pylist()}
 
 
 def assert_rank(estimate, values, quantile, tolerance):
@@ -19,12 +19,7 @@ def assert_rank(estimate, values, quantile, tolerance):
 
 
 def test_tvpi_quartiles_are_within_a_percent_in_rank(spark, books):
-    groups = exact_groups(
-        books,
-        """SELECT strategy, year(valuation_date) - vintage_year,
-                  list((nav_amount_chf + returned_chf) / paid_chf) AS multiples
-           FROM positions() JOIN funds USING (fund_id) WHERE is_current AND paid_chf > 0 GROUP BY ALL""",
-    )
+    groups = exact_groups(books, "tvpi_by_strategy_and_age")
     for row in performance.approx_tvpi_benchmarks(spark, books).collect():
         values = groups.pop(row[:2])["multiples"]
         assert row.valuations == len(values)
@@ -34,11 +29,7 @@ def test_tvpi_quartiles_are_within_a_percent_in_rank(spark, books):
 
 
 def test_payment_quantiles_are_within_a_thousandth_in_rank(spark, books):
-    groups = exact_groups(
-        books,
-        """SELECT investor_type, year(paid_on), list(-amount_chf) AS sizes
-           FROM dated_pieces() LEFT JOIN investors USING (investor_id) WHERE amount_chf < 0 GROUP BY ALL""",
-    )
+    groups = exact_groups(books, "payment_sizes_by_type_and_year")
     for row in investors.approx_call_size_quantiles(spark, books).collect():
         values = groups.pop(row[:2])["sizes"]
         assert (row.payments, row.max_chf) == (len(values), max(values))
@@ -49,12 +40,7 @@ def test_payment_quantiles_are_within_a_thousandth_in_rank(spark, books):
 
 
 def test_active_investors_are_close_to_the_true_counts(spark, books):
-    groups = exact_groups(
-        books,
-        """SELECT strategy, date_trunc('quarter', paid_on)::DATE AS starts, count(*) AS flow_rows,
-                  list(DISTINCT investor_id) AS investors
-           FROM dated_pieces() JOIN funds USING (fund_id) WHERE amount <> 0 GROUP BY ALL""",
-    )
+    groups = exact_groups(books, "investors_by_strategy_and_quarter")
     seen = {}
     for row in sorted(investors.approx_active_investors(spark, books).collect()):
         exact = groups.pop(row[:2])

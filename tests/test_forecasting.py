@@ -13,7 +13,7 @@ from fundkeel.forecasting import queries
 from fundkeel.forecasting.shapes import CURVE, shape_clusters
 from tests.books import date_of, flow, nav, read_rows, write_books
 from tests.comparison import assert_same_rows
-from tests.duck import run_sql
+from tests.duck import expected
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -36,12 +36,7 @@ def test_call_forecast_beats_last_year_and_the_mean(spark, large_books):
 
 def test_call_forecast_covers_every_fund_with_its_booked_shares(spark, books):
     forecast = queries.capital_call_forecast(spark, books)
-    shares = """
-        SELECT fund_id, sum_paid(if(year(paid_on) = 2024, amount_chf, 0)) / size AS previous_share,
-               sum_paid(if(year(paid_on) = 2025, amount_chf, 0)) / size AS actual_share
-        FROM (SELECT fund_id, fund_size_chf_final_close AS size FROM funds WHERE vintage_year <= 2024 AND size > 0)
-        LEFT JOIN dated_flows() USING (fund_id) GROUP BY fund_id, size"""
-    assert_same_rows(forecast.drop("predicted_share"), run_sql(books, shares))
+    assert_same_rows(forecast.drop("predicted_share"), expected(books, "called_shares"))
     assert all(0 <= row.predicted_share < np.inf for row in forecast.collect())
 
 
@@ -67,12 +62,7 @@ def test_exit_forecast_separates_exits_and_is_calibrated(spark, large_books):
 
 def test_exit_forecast_covers_every_held_asset(spark, books):
     forecast = queries.asset_exit_forecast(spark, books)
-    held = """
-        SELECT asset_id, DATE '2023-12-31' - date_of(entry_date_key) AS days_held,
-               coalesce(date_of(exit_date_key) <= DATE '2025-12-31', false) AS exited
-        FROM asset_master
-        WHERE days_held >= 0 AND (exit_date_key IS NULL OR date_of(exit_date_key) > DATE '2023-12-31')"""
-    assert_same_rows(forecast.drop("exit_probability"), run_sql(books, held))
+    assert_same_rows(forecast.drop("exit_probability"), expected(books, "assets_held_at_cutoff"))
     assert all(0 <= row.exit_probability <= 1 for row in forecast.collect())
 
 
@@ -117,14 +107,8 @@ def test_shape_clusters_are_a_tight_k_means_solution(spark, large_books):
 
 
 def test_shape_clusters_report_each_mature_funds_curve(spark, books):
-    points = ", ".join(
-        f"coalesce(sum(amount_chf) FILTER (year(paid_on) <= vintage_year + {age}), 0) / size AS {name}"
-        for age, name in enumerate(CURVE)
-    )
-    curves = f"""
-        SELECT fund_id, {points} FROM (SELECT *, fund_size_chf_final_close AS size FROM funds)
-        LEFT JOIN dated_flows() USING (fund_id) WHERE vintage_year <= 2020 AND size > 0 GROUP BY fund_id, size"""
-    assert_same_rows(queries.jcurve_shape_clusters(spark, books).drop("cluster_id", "distance"), run_sql(books, curves))
+    clusters = queries.jcurve_shape_clusters(spark, books)
+    assert_same_rows(clusters.drop("cluster_id", "distance"), expected(books, "early_jcurves"))
 
 
 @pytest.mark.parametrize("levels", [[0.0], [0.0, 1e-6, 2e-6, 1e9], [0.0, 0.001, 0.002, 50.0, 1e6]])
@@ -167,8 +151,5 @@ def test_a_stale_value_is_flagged_but_a_market_wide_fall_is_not(spark, tmp_path)
 
 def test_every_current_valuation_gets_a_finite_score(spark, awkward_books):
     scores = queries.valuation_anomaly_scores(spark, awkward_books)
-    current = """
-        SELECT 'fund' AS entity_type, nav_id AS valuation_id FROM navs() WHERE is_current
-        UNION ALL SELECT 'asset', max(asset_snapshot_id) FROM asset_values() GROUP BY asset_id, valuation_date"""
-    assert_same_rows(scores.select("entity_type", "valuation_id"), run_sql(awkward_books, current))
+    assert_same_rows(scores.select("entity_type", "valuation_id"), expected(awkward_books, "scored_valuations"))
     assert all(0 <= row.anomaly_score < np.inf for row in scores.collect())
