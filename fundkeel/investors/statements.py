@@ -18,7 +18,7 @@ from fundkeel.functions import (
 from fundkeel.investors.stakes import POSITION, ownership
 from fundkeel.models.valuations import BY_KEY, latest_asset_values
 from fundkeel.operators.periods import carry_forward
-from fundkeel.operators.running import with_totals
+from fundkeel.operators.running import totals_at
 from fundkeel.operators.salting import HotKeys
 from fundkeel.treasury.currency import from_chf, with_rate_to_chf
 
@@ -26,15 +26,20 @@ from fundkeel.treasury.currency import from_chf, with_rate_to_chf
 def position_performance(
     fact_nav: DataFrame, fact_commitments: DataFrame, fact_investor_cashflows: DataFrame
 ) -> DataFrame:
-    """Per valuation and investor in the fund: its share of the NAV, its own flows so far, and their multiples."""
-    valuations = fact_nav.select("nav_id", "fund_id", "date_id", "valuation_date", "nav_amount_chf")
-    hot_funds = HotKeys("fund_id", fact_nav, fact_commitments)
-    held = hot_funds.fan_out(valuations, "nav_id", ownership(fact_commitments), "investor_id")
+    """Per valuation and investor in the fund: its share of the NAV, its own flows so far, and their multiples.
+
+    Totals are taken once per position and valuation day. The valuations, with their restatements, join last.
+    """
+    day = ["fund_id", "date_id"]
+    points = HotKeys("fund_id", fact_commitments).fan_out(
+        ownership(fact_commitments), "investor_id", fact_nav.select(day).distinct(), "date_id"
+    )
     nav_share = f"CAST({divide_to_cents('nav_amount_chf * stake', 'all_stakes')} AS DECIMAL(19,2))"
-    shares = held.selectExpr("nav_id", *POSITION, "date_id", "valuation_date", f"{nav_share} AS nav_share_chf")
-    return with_totals(shares, fact_investor_cashflows, POSITION, BY_KEY, CHF_FLOWS).select(
-        "nav_id", "investor_id", "fund_id", "valuation_date", "nav_share_chf", *CHF_FLOWS,
-        *named(**multiples(value="nav_share_chf")),
+    return (
+        totals_at(points, fact_investor_cashflows, POSITION, BY_KEY, CHF_FLOWS)
+        .join(fact_nav, day)
+        .select("nav_id", "investor_id", "fund_id", "valuation_date", *named(nav_share_chf=nav_share), *CHF_FLOWS)
+        .select("*", *named(**multiples(value="nav_share_chf")))
     )
 
 

@@ -26,7 +26,8 @@ class LandingZone:
 
     A raw table consists of the rows of each file's last listed delivery. Listing a new delivery thus
     replaces the old one in a single step, without rewriting the table, and the old rows remain for audits.
-    Lines are stored by file and number, so landing anything twice changes nothing.
+    Lines are stored by file and number, so landing anything twice changes nothing. The list is shared, so
+    all landings into one location must be for the same ``tables``.
     """
 
     def __init__(self, spark: SparkSession, location: str, tables: Sequence[str] = DELIVERED_TABLES) -> None:

@@ -34,13 +34,13 @@ def listed_assets(asset_master: DataFrame) -> DataFrame:
     return with_dates(asset_master).selectExpr(*ASSET_COLUMNS)
 
 
-def dim_asset(assets: DataFrame, fact_cashflows: DataFrame, fact_asset_values: DataFrame) -> DataFrame:
+def dim_asset(assets: DataFrame, cashflows: DataFrame, fact_asset_values: DataFrame) -> DataFrame:
     """The listed assets, plus an inferred row for each asset that only the facts name.
 
     A join from either fact on a filled ``asset_id`` then neither loses nor adds a row.
     """
     mention = ["asset_id", "asset_code", "fund_id"]
-    mentions = fact_cashflows.select(mention).union(fact_asset_values.select(mention))
+    mentions = cashflows.select(mention).union(fact_asset_values.select(mention))
     inferred = (
         mentions.where("asset_id IS NOT NULL")
         .distinct()

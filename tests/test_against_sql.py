@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,29 +10,44 @@ import pyarrow as pa
 import pytest
 
 from fundkeel.jobs import all_jobs
-from tests.comparison import assert_same_rows, differences
+from tests.comparison import differences
 from tests.duck import STATEMENTS, expected
 
 JOBS = all_jobs()
+CASES = [(tables, query) for tables in ("medium", "awkward") for query in JOBS if query in STATEMENTS]
+CASES += [("empty", query) for query in JOBS]
 
 
-@pytest.mark.parametrize("query", sorted(STATEMENTS.keys() & JOBS.keys()))
-def test_query_matches_its_statement(spark, books, query):
-    assert_same_rows(JOBS[query](spark, books), expected(books, query))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future results of the selected cases. Small jobs spend their time on planning, so several run at once."""
 
+    def run(query: str, location: str) -> pa.Table:
+        return JOBS[query](spark, location).toArrow()
 
-def test_no_statement_is_left_without_a_test():
-    tests = "".join(path.read_text("utf-8") for path in Path(__file__).parent.glob("test_*.py"))
-    assert [name for name in STATEMENTS if name not in JOBS and f'"{name}"' not in tests] == []
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["tables"], case["query"]): pool.submit(
+            run, case["query"], request.getfixturevalue(f"{case['tables']}_books")
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", sorted(JOBS))
-def test_query_copes_with_empty_tables(spark, empty_books, query):
-    result = JOBS[query](spark, empty_books)
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_query_matches_its_statement(request, results, tables, query):
+    result = results[tables, query].result()
     if query in STATEMENTS:
-        assert_same_rows(result, expected(empty_books, query))
+        assert differences(result, expected(request.getfixturevalue(f"{tables}_books"), query)) == ""
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
+
+
+def test_no_statement_is_left_without_a_test():
+    tests = "".join(path.read_text("utf-8") for path in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in STATEMENTS if name not in JOBS and f'"{name}"' not in tests] == []
 
 
 @pytest.mark.parametrize(

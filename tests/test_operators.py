@@ -26,9 +26,8 @@ def skewed(spark, rows: int, name: str):
 
 def test_totals_equal_a_range_join(spark):
     points, events = skewed(spark, 300, "point"), skewed(spark, 500, "event")
-    totals = with_totals(
-        points, events, ["key"], ("point_time", "event_time"), {"total": "event_id"}, maxima={"last": "event_id"}
-    )
+    times = ("point_time", "event_time")
+    totals = with_totals(points, events, ["key"], times, {"total": "sum(event_id)"}, maxima={"last": "max(event_id)"})
     naive = (
         points.join(events.withColumnRenamed("key", "k"), F.expr("key = k AND event_time <= point_time"), "left")
         .groupBy("key", "point_time", "point_id")
