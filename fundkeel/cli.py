@@ -10,13 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundkeel.incremental.cashflow_fact import CashflowFact
+from fundkeel.incremental.performance_table import PerformanceTable
+from fundkeel.incremental.restatements import CurrentValuations
 from fundkeel.jobs import AREAS, all_jobs, jobs_of
 from fundkeel.landing.reload import reload_raw
+from fundkeel.models.star import Star
 from fundkeel.plans.catalog import publish
 from fundkeel.plans.queries import warehouse_build
 from fundkeel.plans.warehouse import Warehouse
 from fundkeel.quality.queries import raw_row_counts
 from fundkeel.session import build_session
+from fundkeel.sources.raw import RawTables
 from fundkeel.sources.stored import StoredTable
 
 
@@ -47,6 +52,23 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
         print("Published", ", ".join(publish(warehouse, prefix=options.publish)))
 
 
+def _merge_flows(spark: SparkSession, options: argparse.Namespace) -> None:
+    inserted = CashflowFact(spark, options.into).merge(RawTables(spark, options.raw)["cashflows"], options.load)
+    print(f"Inserted {inserted.count()} cash flows")
+
+
+def _merge_valuations(spark: SparkSession, options: argparse.Namespace) -> None:
+    CurrentValuations(spark, options.into).apply(RawTables(spark, options.raw)["fund_navs"])
+
+
+def _performance(spark: SparkSession, options: argparse.Namespace) -> None:
+    star, table = Star.at(spark, options.raw), PerformanceTable(spark, options.into)
+    if options.refresh is None:
+        table.build(star.fact_nav, star.fact_cashflows)
+    else:
+        print(f"Revised {table.refresh(star.fact_cashflows, options.refresh).count()} valuations")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     parameters = {name: _parsed(value) for name, value in options.set}
@@ -106,6 +128,12 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "build the warehouse models")
     build.add_argument("--publish", nargs="?", const="", metavar="PREFIX", help="publish the mart in the metastore")
 
+    flows = command("merge-flows", _merge_flows, "merge an increment of cash flows into a stored fact")
+    flows.add_argument("--load", required=True, type=int, help="the number of this load")
+    valuations = command("merge-valuations", _merge_valuations, "merge new and restated valuations into a table")
+    performance = command("performance", _performance, "write a stored performance table, or refresh it")
+    performance.add_argument("--refresh", metavar="LOAD", help="only add the cash flows in --raw, under this name")
+
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job", **repeatable)
@@ -113,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "query the models of a built warehouse")
     sql.add_argument("statement")
 
+    for is_incremental in (flows, valuations, performance):
+        is_incremental.add_argument("--into", required=True, help="folder of the stored table")
     for uses_warehouse in (build, sql):
         uses_warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     for has_result in (run, sql):

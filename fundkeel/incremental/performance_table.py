@@ -14,7 +14,10 @@ _BY_KEY = ("valuation_date_key", "date_id")
 
 
 class PerformanceTable:
-    """Per valuation, CHF paid-in, distributions and TVPI, with a log of what each refresh changed."""
+    """Per valuation, CHF paid-in, distributions and TVPI, with a log of what each refresh changed.
+
+    Flows arrive daily and are added by ``refresh``. Valuations arrive quarterly, and call for a new ``build``.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.table = StoredTable(spark, f"{location}/performance", ["nav_id"])

@@ -1,12 +1,12 @@
 """Judging and typing the lines of delivered CSV files.
 
 Lines are independent of each other, so a very large file is parsed by many tasks. The lines of all
-tables are judged in one pass: each looks up its table's layout, instead of having a branch per table.
+tables are judged in one pass, in which each looks up its table's layout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StringType
 
 from fundkeel.functions import comma_list, named
 from fundkeel.operators.latest import latest_per
-from fundkeel.sources.csv_format import covers_line, parse_value, split_fields, unquoted
+from fundkeel.sources.csv_format import covers_line, is_plain_record, parse_value, split_fields, unquoted
 from fundkeel.sources.schemas import DELIVERED_TABLES, RAW_SCHEMAS
 
 REJECT_COLUMNS = ["file_id", "line_no", "source_table", "reason", "column_name", "line_text"]
@@ -25,6 +25,11 @@ def current_deliveries(extract_files: DataFrame) -> DataFrame:
     return latest_per(extract_files, ["file_name"], ["file_id"], ["source_table", "expected_rows"])
 
 
+def _by_table(expressions: Mapping[str, str]) -> str:
+    branches = " ".join(f"WHEN '{table}' THEN {expression}" for table, expression in expressions.items())
+    return f"CASE source_table {branches} END"
+
+
 def _number_types(tables: Sequence[str]) -> list[DataType]:
     types = dict.fromkeys(column.dataType for table in tables for column in RAW_SCHEMAS[table])
     return [data_type for data_type in types if not isinstance(data_type, StringType)]
@@ -41,7 +46,7 @@ def _layout(tables: Sequence[str]) -> str:
             for column in RAW_SCHEMAS[table]
         )
 
-    return "CASE source_table " + " ".join(f"WHEN '{table}' THEN array({columns(table)})" for table in tables) + " END"
+    return _by_table({table: f"array({columns(table)})" for table in tables})
 
 
 def _field_fault(tables: Sequence[str]) -> str:
@@ -65,11 +70,13 @@ def judge_lines(
     judged = extract_lines.where("line_no <> 1").join(listed, "file_id")
 
     layout = _layout(tables)
+    is_plain = _by_table({table: is_plain_record("line_text", RAW_SCHEMAS[table]) for table in tables})
     is_sound = f"size(pieces) = size({layout}) AND {covers_line('pieces', 'line_text')}"
+    field_faults = f"zip_with({unquoted('pieces')}, {layout}, (field, spec) -> {_field_fault(tables)})"
+    # Only doubtful lines are taken to pieces. A malformed one ends with null faults.
     steps = {
-        "pieces": split_fields("line_text"),
-        "fields": f"if({is_sound}, {unquoted('pieces')}, NULL)",
-        "faults": f"zip_with(fields, {layout}, (field, spec) -> {_field_fault(tables)})",
+        "pieces": f"if({is_plain}, NULL, {split_fields('line_text')})",
+        "faults": f"CASE WHEN pieces IS NULL THEN array() WHEN {is_sound} THEN {field_faults} END",
     }
     for name, expression in steps.items():
         # A one-element generator keeps Spark from copying the expression into every filter on its result.
@@ -82,7 +89,8 @@ def judge_lines(
                        WHEN array_contains(faults, 2) THEN 'BAD_NUMBER' END""",
         column_name=f"element_at({layout}, int({at_fault})).name",
     )
-    return judged.select("file_id", "line_no", "source_table", *verdict, "line_text", "fields")
+    fields = named(fields=unquoted(split_fields("line_text")))
+    return judged.select("file_id", "line_no", "source_table", *verdict, "line_text", *fields)
 
 
 def accepted_rows(judged: DataFrame, table: str) -> DataFrame:

@@ -28,14 +28,15 @@ _CSV_OPTIONS = {
 
 def _checked(table: str, column: StructField) -> str:
     """The column's typed value; evaluating it fails the job if the text breaks the type or the never-null rule."""
-    name, where = column.name, f"{table}.{column.name}"
+    name = column.name
+    if_empty = f"'{table}.{name} must not be empty'"
+    if_invalid = f"concat('{table}.{name} is not a valid {column.dataType.simpleString()}: ', {name})"
+    refusal = f"raise_error(if({name} <> '', {if_invalid}, {if_empty}))"
     if isinstance(column.dataType, StringType):
-        is_empty, value = f"{name} IS NULL" + (f" OR {name} = ''" if column.nullable else ""), name
+        value = name if column.nullable else f"coalesce({name}, raise_error({if_empty}))"
     else:
-        refusal = f"raise_error(concat('{where} is not a valid {column.dataType.simpleString()}: ', {name}))"
-        is_empty, value = f"{name} IS NULL OR {name} = ''", f"coalesce({parse_value(name, column.dataType)}, {refusal})"
-    if_empty = "NULL" if column.nullable else f"raise_error('{where} must not be empty')"
-    return f"if({is_empty}, {if_empty}, {value}) AS {name}"
+        value = f"coalesce({parse_value(name, column.dataType)}, {refusal})"
+    return f"if({name} <> '', {value}, NULL) AS {name}" if column.nullable else f"{value} AS {name}"
 
 
 def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from fundkeel.plans.warehouse import CORE_MODELS, MODELS, Warehouse
+from fundkeel.sources.files import qualified
+
+log = logging.getLogger(__name__)
 
 REPORTING_MODELS = tuple(model.name for model in CORE_MODELS if model.layer == "mart")
 
@@ -15,13 +19,15 @@ def publish(warehouse: Warehouse, names: Iterable[str] = REPORTING_MODELS, prefi
     A view is stored first, so that a dashboard does not compute it again for every chart. Each name is then
     pointed at the newly written folder in one statement: readers see the old contents or the new, never a mix.
     """
-    published = []
+    spark, published = warehouse.spark, []
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("This application has no metastore, so the published names will end with it.")
     for name in names:
         table, schema = warehouse.table(name), prefix + MODELS[name].layer
         if MODELS[name].materialization == "view":
             table.replace(warehouse[name])
         (folder,) = table.folders()
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT * FROM parquet.`{folder}`")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT * FROM parquet.`{qualified(spark, folder)}`")
         published.append(f"{schema}.{name}")
     return published

@@ -6,13 +6,32 @@ repairs broken quotes. A ledger must not be changed silently, so fields are spli
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, DecimalType, StringType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructField, StructType
 
 # One field and its comma, right after the previous one: wholly quoted with inner quotes doubled, or free of both.
 # The quantifiers are possessive, so a line of any length is matched without backtracking or recursion.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
 
+def _plain_field(column: StructField) -> str:
+    data_type = column.dataType
+    if isinstance(data_type, StringType):
+        filled = '[^,"]++|"(?:[^"]++|"")++"'
+    elif isinstance(data_type, DecimalType):
+        filled = rf"-?[0-9]{{1,{data_type.precision - data_type.scale}}}+(?:\.[0-9]{{1,{data_type.scale}}}+)?"
+    else:
+        filled = f"-?[0-9]{{1,{9 if isinstance(data_type, IntegerType) else 18}}}+"
+    return f"(?:{filled})" + ("?" if column.nullable else "")
+
+
+def is_plain_record(line: str, schema: StructType) -> str:
+    """Whether a line is valid at a glance, as nearly all are: one match instead of a test per field.
+
+    A line that is not plain may still be valid, say with a quoted number or one near its type's limit.
+    """
+    return rf"{line} RLIKE r'\A{','.join(map(_plain_field, schema))}\z'"
+
+
 def split_fields(line: str) -> str:
     """The fields of a line, still quoted, up to the first one whose quoting is broken."""
     quoted = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"
@@ -35,5 +54,5 @@ def parse_value(text: str, data_type: DataType) -> str:
     """``text`` as a value of its column's type; null unless it is a plain number that fits without rounding."""
     if isinstance(data_type, StringType):
         return text
-    decimals = rf"(\.[0-9]{{1,{data_type.scale}}}+0*+)?" if isinstance(data_type, DecimalType) else ""
+    decimals = rf"(?:\.[0-9]{{1,{data_type.scale}}}+0*+)?" if isinstance(data_type, DecimalType) else ""
     return rf"if({text} RLIKE r'\A-?[0-9]++{decimals}\z', try_cast({text} AS {data_type.simpleString()}), NULL)"

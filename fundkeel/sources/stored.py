@@ -88,7 +88,7 @@ class StoredTable:
     def insert_missing(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Add those of ``rows``, which are unique by key, whose key the table lacks, and return them as stored."""
         if self.exists():
-            rows = rows.join(self.near(rows, self.key[0]), self.key, "left_anti").select(rows.columns)
+            rows = rows.join(self._stored_keys_of(rows), self.key, "left_anti").select(rows.columns)
         return self.append(rows, load)
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> DataFrame:
@@ -98,14 +98,6 @@ class StoredTable:
             self.compact()
         return self._write(rows, "upsert" if live else "full", load)
 
-    def near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows within the range that ``column`` spans in ``rows``.
-
-        Identifiers mostly grow over time, so Parquet statistics let a lookup skip most of the history.
-        """
-        low, high = rows.agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(low, high))
-
     def compact(self) -> None:
         """Rewrite the contents as one full write."""
         self.replace(self.read())
@@ -119,6 +111,16 @@ class StoredTable:
         live = self._live_writes()
         return [write.folder for write in self._writes() if live and write.number < live[0].number]
 
+    def _stored_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows`` that the table has already.
+
+        Identifiers mostly grow over time, so a range filter lets Parquet statistics skip most of the history.
+        With the table on the left, a small increment is broadcast and the rest of the history is not shuffled.
+        """
+        low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        in_range = self.read().select(self.key).where(F.col(self.key[0]).between(low, high))
+        return in_range.join(rows.select(self.key), self.key, "left_semi")
+
     def _writes(self) -> list[_Write]:
         names = (_FOLDER_NAME.fullmatch(name) for name in files.child_names(self.spark, self.path))
         return [

@@ -3,10 +3,12 @@ from __future__ import annotations
 import pytest
 
 from fundkeel.cli import main
+from fundkeel.incremental.performance_table import PerformanceTable
+from fundkeel.incremental.restatements import CurrentValuations
 from fundkeel.jobs import all_jobs
 from fundkeel.sources.schemas import RAW_SCHEMAS
 from fundkeel.sources.stored import StoredTable
-from tests.books import csv_line, flow, nav, write_extract
+from tests.books import csv_line, flow, nav, write_books, write_extract
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -39,3 +41,16 @@ def test_from_csv_files_to_a_report(spark, tmp_path, capsys, caplog):
     assert [row.irr_cashflow_amount_chf for row in StoredTable(spark, f"{tmp_path}/saved").read().collect()] == [-80]
     with pytest.raises(SystemExit, match="fund_id, rows"):
         main(["run", "irr_inputs_one_fund", *raw, "--set", "fund=1"])
+
+
+def test_increments(spark, tmp_path, capsys):
+    first = write_books(tmp_path / "first", cashflows=[flow(20200101, -80)], fund_navs=[nav(20201231, 100)])
+    late = write_books(tmp_path / "late", cashflows=[flow(20200601, -20, cashflow_id=2)])
+
+    main(["merge-flows", "--raw", first, "--into", f"{tmp_path}/flows", "--load", "1"])
+    main(["merge-valuations", "--raw", first, "--into", f"{tmp_path}/valuations"])
+    main(["performance", "--raw", first, "--into", f"{tmp_path}/performance"])
+    main(["performance", "--raw", late, "--into", f"{tmp_path}/performance", "--refresh", "late"])
+    assert capsys.readouterr().out == "Inserted 1 cash flows\nRevised 1 valuations\n"
+    assert CurrentValuations(spark, f"{tmp_path}/valuations").read().first().nav_amount == 100
+    assert PerformanceTable(spark, f"{tmp_path}/performance").read().first().tvpi == 1

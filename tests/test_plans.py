@@ -63,5 +63,5 @@ def test_rates_come_to_the_flows(spark, plan_of):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_a_delivered_line_is_split_once(plan_of):
+def test_a_doubtful_line_is_split_once(plan_of):
     assert plan_of("extract_load_audit").count("regexp_extract_all") == 1
