@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fundkeel.functions import as_total, named, total_distributed, total_paid_in
 from fundkeel.models.valuations import BY_DATE
 from fundkeel.operators.running import so_far, totals_at, with_totals
-from fundkeel.operators.salting import HotKeys
+from fundkeel.operators.salting import HotKeys, bundled, unbundled
 
 ACTUAL_CASHFLOW, TERMINAL_NAV = "ACTUAL_CASHFLOW", "TERMINAL_NAV"
 
@@ -77,9 +77,10 @@ def int_fund_irr_inputs(stg_nav: DataFrame, stg_cashflows: DataFrame, stg_funds:
     tasks. The library's own IRR jobs work from daily nets and never build it.
     """
     valuations = _with_fund_names(stg_nav, stg_funds)
-    flows = stg_cashflows.select("fund_id", "cashflow_id", "cashflow_date", "amount_chf")
-    pairs = HotKeys("fund_id", flows, stg_nav).fan_out(flows, "cashflow_id", valuations, "nav_id")
-    history = pairs.where("cashflow_date <= valuation_date")
+    flows = bundled(stg_cashflows.select("fund_id", "cashflow_date", "amount_chf"))
+    hot_funds = HotKeys("fund_id", stg_cashflows, stg_nav)
+    pairs = hot_funds.fan_out(flows, "cashflow_date, amount_chf, bundle", valuations, "nav_id")
+    history = unbundled(pairs.where("cashflow_date <= valuation_date"))
 
     def series_rows(rows: DataFrame, date: str, amount: str, row_type: str) -> DataFrame:
         return rows.select(

@@ -50,20 +50,17 @@ class HotKeys:
             .select(key, *named(slices="struct(left_slices, right_slices)"))
         )
 
-    def fan_out(
-        self, left: DataFrame, left_id: str, right: DataFrame, right_id: str, costly_pairs: bool = False
-    ) -> DataFrame:
+    def fan_out(self, left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
         """Inner join on the key, where both sides may have many rows per key.
 
-        A hot key becomes a grid of left slices by right slices, and each cell is joined on its own. Spark sizes
-        tasks by their input; with ``costly_pairs`` the cells go to all shuffle partitions, however small they are.
+        A hot key becomes a grid of left slices by right slices, and each cell is joined on its own. The
+        cells go to all shuffle partitions, because Spark would merge them by their small input, not their output.
         """
         cell = [self.key, "left_slice", "right_slice"]
         left_cells = self._sliced(left, left_slice=_dealt(left_id, "left"), right_slice=_copied("right"))
         right_cells = self._sliced(right, left_slice=_copied("left"), right_slice=_dealt(right_id, "right"))
-        if costly_pairs:
-            left_cells = left_cells.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
-        return left_cells.join(right_cells, cell).drop("left_slice", "right_slice")
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return left_cells.repartition(partitions, *cell).join(right_cells, cell).drop("left_slice", "right_slice")
 
     def lookup(self, rows: DataFrame, row_id: str, table: DataFrame, how: str = "left") -> DataFrame:
         """Left or inner join of ``rows`` to a ``table`` that has at most one row per key."""
@@ -76,6 +73,22 @@ class HotKeys:
         return sized.select("*", *named(**slice_columns)).drop("slices")
 
 
+def bundled(rows: DataFrame) -> DataFrame:
+    """Identical rows as bundles, each of ``copies`` rows and with a ``bundle`` number to be dealt by.
+
+    Copies hash alike, and compress so well that adaptive execution overlooks them. A row with n copies becomes
+    about sqrt(n) bundles of sqrt(n), so that neither making nor unpacking them burdens one task.
+    """
+    size = "ceil(sqrt(count))"
+    starts = rows.groupBy(*rows.columns).count().selectExpr("*", f"explode(sequence(0, count - 1, {size})) AS bundle")
+    return starts.selectExpr(*rows.columns, "bundle", f"int(least({size}, count - bundle)) AS copies")
+
+
+def unbundled(bundles: DataFrame) -> DataFrame:
+    """Each bundle's row, ``copies`` times."""
+    return bundles.selectExpr("*", "explode(array_repeat(0, copies)) AS copy").drop("bundle", "copies", "copy")
+
+
 def _dealt(row_id: str, side: str) -> str:
     return f"pmod(hash({row_id}), coalesce(slices.{side}_slices, 1))"
 

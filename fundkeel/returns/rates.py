@@ -70,7 +70,7 @@ def _holding_events(holdings: DataFrame, flows: DataFrame, keys: Sequence[str],
 
     ``holdings`` is 1 on a closing value and 0 on a flow.
     """
-    paid = flows.select(*keys, "cashflow_date", "amount_chf").join(holdings, list(keys))
+    paid = flows.groupBy(*keys, "cashflow_date").agg(*named(amount_chf="sum(amount_chf)")).join(holdings, list(keys))
     return holdings.selectExpr(*owner, "valuation_date AS day", "value AS amount", "1 AS holdings").union(
         paid.where("cashflow_date <= valuation_date").selectExpr(*owner, "cashflow_date", "amount_chf", "0")
     )
@@ -81,9 +81,8 @@ def pooled_rates(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataF
     pool = ["strategy", "vintage_year"]
     funds = latest_valuations(fact_nav, "nav_amount_chf").join(dim_fund, "fund_id")
     holdings = funds.selectExpr("fund_id", *pool, "valuation_date", "nav_amount_chf AS value")
-    fund_days = fact_cashflows.groupBy("fund_id", "cashflow_date").agg(*named(amount_chf="sum(amount_chf)"))
     sums = named(amount="sum(amount)", holdings="sum(holdings)")
-    pool_days = _holding_events(holdings, fund_days, ["fund_id"], pool).groupBy(*pool, "day").agg(*sums)
+    pool_days = _holding_events(holdings, fact_cashflows, ["fund_id"], pool).groupBy(*pool, "day").agg(*sums)
     levels = [["day", *pool], ["day", "strategy"], ["day"]]
     rolled_up = pool_days.groupingSets(levels, "day", *pool).agg(*sums, *named(group_level=GROUP_LEVEL))
     series = daily_series(rolled_up, ["group_level", *pool], "day", "amount", rows="holdings")

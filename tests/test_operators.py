@@ -11,7 +11,7 @@ from fundkeel.operators.latest import latest_per, top_per
 from fundkeel.operators.periods import as_changes, carry_forward
 from fundkeel.operators.ranks import median_of_positions, value_positions
 from fundkeel.operators.running import with_totals
-from fundkeel.operators.salting import HotKeys
+from fundkeel.operators.salting import HotKeys, bundled, unbundled
 from tests.comparison import assert_same_rows
 
 
@@ -57,6 +57,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert max(per_task) < 0.25 * sum(per_task)
 
 
+def test_copies_travel_in_small_bundles_and_all_come_back(spark):
+    rows = spark.range(1_100).selectExpr("if(id < 1000, 0, nullif(id DIV 3, 340)) AS key")
+    bundles = bundled(rows)
+    assert bundles.where("key = 0").agg(F.max("copies"), F.count("*")).first() == (32, 32)
+    assert_same_rows(unbundled(bundles), rows)
+
+
 def test_latest_row_keeps_its_nulls_and_ranks_a_null_order_last(spark):
     rows = spark.createDataFrame(
         [(1, 5, 1, "a"), (1, 5, 2, None), (1, None, 9, "c"), (None, None, 1, "d")],
