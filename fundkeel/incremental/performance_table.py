@@ -11,47 +11,42 @@ from fundkeel.sources.stored import StoredTable
 _DAY = ["fund_id", "valuation_date_key"]
 _VALUATION = ["nav_id", *_DAY, "nav_amount_chf"]
 _BY_KEY = ("valuation_date_key", "date_id")
+_FIGURES = [*CHF_FLOWS, "tvpi"]
+_AS_OLD = {f"old_{name}": name for name in _FIGURES}
 
 
 class PerformanceTable:
-    """Per valuation, CHF paid-in, distributions and TVPI, with a log of what each refresh changed.
+    """Per valuation, CHF paid-in, distributions and TVPI, and as ``old_*`` what they were before their last change.
 
     Flows arrive daily and are added by ``refresh``. Valuations arrive quarterly, and call for a new ``build``.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = StoredTable(spark, f"{location}/performance", ["nav_id"])
-        self.changes = StoredTable(spark, f"{location}/changes")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = StoredTable(spark, path, ["nav_id"])
 
     def build(self, fact_nav: DataFrame, fact_cashflows: DataFrame) -> None:
         """Write the table from all valuations and the flows known so far."""
         valuations = fact_nav.withColumnRenamed("date_id", "valuation_date_key")
         totals = with_totals(valuations, fact_cashflows, ["fund_id"], _BY_KEY, CHF_FLOWS)
-        self.table.replace(totals.select(*_VALUATION, *CHF_FLOWS, *named(tvpi=multiples()["tvpi"])))
+        self.table.replace(totals.select(*_VALUATION, *CHF_FLOWS, *named(tvpi=multiples()["tvpi"], **_AS_OLD)))
 
     def refresh(self, new_flows: DataFrame, load: str) -> DataFrame:
         """Add flows that the table has not seen, and return the valuations they change, before and after.
 
-        Totals are additive, so the earlier flows are not read again, and only changed rows are written. The
-        changes are logged under the name ``load`` and the table is updated from that log, which is why a
-        refresh that is repeated, or resumed after a stop, counts no flow twice.
+        Totals are additive, so the earlier flows are not read again. Only the changed rows are merged, in one
+        write under the name ``load``, which is why a refresh that is repeated or resumed counts no flow twice.
         """
         stored, added = self.table.read(), chf_flows("added_")
         days = stored.select(_DAY).distinct().join(new_flows.select("fund_id").distinct(), "fund_id")
         additions = totals_at(days, new_flows, ["fund_id"], _BY_KEY, added)
         changed = stored.join(additions.where(" OR ".join(f"{name} > 0" for name in added)), _DAY)
 
-        figures = {}
-        for name in CHF_FLOWS:
-            figures |= {f"old_{name}": name, f"new_{name}": f"{name} + added_{name}"}
-        new_tvpi = multiples(paid="new_paid_in_chf", returned="new_distributions_chf")["tvpi"]
-        report = changed.select(*_VALUATION, *named(**figures, old_tvpi="tvpi", new_tvpi=new_tvpi))
-
-        changes = self.changes.append(report, load)
-        revised = {name: f"new_{name}" for name in [*CHF_FLOWS, "tvpi"]}
-        self.table.upsert(changes.select(*_VALUATION, *named(**revised)), load)
-        return changes.drop("nav_amount_chf")
+        totals = {name: f"({name} + added_{name})" for name in CHF_FLOWS}
+        tvpi = multiples("nav_amount_chf", *totals.values())["tvpi"]
+        merged = self.table.upsert(changed.select(*_VALUATION, *named(**totals, tvpi=tvpi, **_AS_OLD)), load)
+        side_by_side = [column for name in _FIGURES for column in (f"old_{name}", f"{name} AS new_{name}")]
+        return merged.selectExpr("nav_id", *_DAY, *side_by_side)
 
     def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self.table.read()
+        """The current figures."""
+        return self.table.read().select(*_VALUATION, *_FIGURES)

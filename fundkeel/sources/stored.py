@@ -72,6 +72,8 @@ class StoredTable:
         ]
         if not upserts:
             return rows
+        if not self.key:
+            raise ValueError(f"The table at {self.path} has upserts, so it cannot be read without its key")
         values = [column for column in rows.columns if column not in self.key]
         pending = reduce(DataFrame.unionByName, upserts)
         newest = latest_per(pending, self.key, ["write_number"], values).select(rows.columns)
@@ -106,10 +108,15 @@ class StoredTable:
         """The folders that make up the current contents, oldest first."""
         return [write.folder for write in self._live_writes()]
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders older than the current contents: superseded writes and abandoned attempts."""
+    def obsolete_folders(self, forget_loads: bool = False) -> list[str]:
+        """Folders older than the current contents: superseded writes and abandoned attempts.
+
+        A named load's folder is also the record that it has happened, so it is listed only with ``forget_loads``,
+        for when none of those loads can be repeated any more.
+        """
         live = self._live_writes()
-        return [write.folder for write in self._writes() if live and write.number < live[0].number]
+        older = [write for write in self._writes() if live and write.number < live[0].number]
+        return [write.folder for write in older if forget_loads or write.load is None]
 
     def _stored_keys_of(self, rows: DataFrame) -> DataFrame:
         """The keys of ``rows`` that the table has already.

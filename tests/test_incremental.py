@@ -48,14 +48,17 @@ def test_restatements_in_any_order(spark, awkward_books, tmp_path, stop_before_w
     assert_same_rows(valuations.quarantine.read().select("nav_id"), undated)
 
 
-def test_refreshes_equal_a_rebuild(spark, awkward_books, tmp_path, stop_before_writing):
+@pytest.mark.parametrize("overtaken", [False, True])
+def test_refreshes_equal_a_rebuild(spark, awkward_books, tmp_path, stop_before_writing, overtaken):
     star = Star.at(spark, awkward_books)
     first, second, third = (star.fact_cashflows.where(f"cashflow_id DIV 110 = {part}") for part in range(3))
-    performance = PerformanceTable(spark, str(tmp_path))
+    performance = PerformanceTable(spark, str(tmp_path / "performance"))
     performance.build(star.fact_nav, first)
     stop_before_writing("performance")
     with pytest.raises(InterruptedError):
         performance.refresh(second, "second")
+    if overtaken:
+        performance.refresh(third, "third")
     changes = performance.refresh(second, "second").toArrow()
     performance.refresh(third, "third")
     assert_same_rows(performance.refresh(second, "second"), changes)

@@ -71,6 +71,20 @@ def test_a_named_load_is_written_once(table, rows):
         table.append(rows(b=1), "../elsewhere")
 
 
+def test_the_record_of_a_load_is_kept_from_retention(table, rows):
+    table.append(rows(a=1), "first")
+    table.compact()
+    assert table.obsolete_folders() == []
+    assert len(table.obsolete_folders(forget_loads=True)) == 1
+
+
+def test_upserts_are_not_read_without_the_key(spark, table, rows):
+    table.replace(rows(a=1))
+    table.upsert(rows(a=2))
+    with pytest.raises(ValueError, match="without its key"):
+        StoredTable(spark, table.path).read()
+
+
 def test_only_missing_keys_are_inserted(table, rows):
     table.insert_missing(rows(b=1, d=1))
     assert sorted(table.insert_missing(rows(a=2, b=2, c=2)).collect()) == [("a", 2), ("c", 2)]
