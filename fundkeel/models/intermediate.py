@@ -23,14 +23,14 @@ SNAPSHOT_COLUMNS = """
 """.split()
 
 
-def _with_fund_names(rows: DataFrame, stg_funds: DataFrame) -> DataFrame:
-    """The fund master grows with the data, so Spark decides from its size whether to broadcast it."""
+def with_fund_names(rows: DataFrame, stg_funds: DataFrame) -> DataFrame:
+    """Add name and vintage. The fund master grows with the data, so Spark decides whether to broadcast it."""
     return rows.join(stg_funds.select("fund_id", "fund_name", "vintage_year"), "fund_id", "left")
 
 
 def int_fund_cashflows(stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
     """Every cash flow with its fund's name and vintage, and its native amount signed as stored."""
-    return _with_fund_names(stg_cashflows, stg_funds).selectExpr(
+    return with_fund_names(stg_cashflows, stg_funds).selectExpr(
         "cashflow_id", "fund_id", "fund_name", "vintage_year",
         "cashflow_date", "cashflow_type", "amount AS signed_amount",
     )
@@ -48,7 +48,7 @@ def jcurves(cashflows: DataFrame) -> DataFrame:
 
 def int_fund_cashflows_cumulative(stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
     """The J-curves with fund names, which are joined last, while the points are still partitioned by fund."""
-    return _with_fund_names(jcurves(stg_cashflows), stg_funds).select(
+    return with_fund_names(jcurves(stg_cashflows), stg_funds).select(
         "fund_id", "fund_name", "vintage_year", "cashflow_date", "net_cashflow_amount", "cumulative_net_cashflow"
     )
 
@@ -70,26 +70,30 @@ def int_fund_performance_snapshots(stg_nav: DataFrame, stg_cashflows: DataFrame,
     return snapshots.join(funds, "fund_id", "left").selectExpr(*SNAPSHOT_COLUMNS)
 
 
+def irr_series_rows(valuations: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The flows up to each valuation, from ``pairs`` of a valuation and a flow of its fund, and its terminal row."""
+
+    def shaped(rows: DataFrame, date: str, amount: str, row_type: str) -> DataFrame:
+        return rows.select(
+            "nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence",
+            *named(irr_event_date=date, irr_cashflow_amount_chf=amount, irr_row_type=f"'{row_type}'"),
+        )
+
+    actual = shaped(pairs.where("cashflow_date <= valuation_date"), "cashflow_date", "amount_chf", ACTUAL_CASHFLOW)
+    return actual.union(shaped(valuations, "valuation_date", "nav_amount_chf", TERMINAL_NAV))
+
+
 def int_fund_irr_inputs(stg_nav: DataFrame, stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
     """For every valuation, the dated CHF series that a BI tool's XIRR takes: all flows so far, then the NAV.
 
     The result repeats each flow for every later valuation of its fund, so large funds are spread over many
     tasks. The library's own IRR jobs work from daily nets and never build it.
     """
-    valuations = _with_fund_names(stg_nav, stg_funds)
+    valuations = with_fund_names(stg_nav, stg_funds)
     flows = bundled(stg_cashflows.select("fund_id", "cashflow_date", "amount_chf"))
     hot_funds = HotKeys("fund_id", stg_cashflows, stg_nav)
     pairs = hot_funds.fan_out(flows, "cashflow_date, amount_chf, bundle", valuations, "nav_id")
-    history = unbundled(pairs.where("cashflow_date <= valuation_date"))
-
-    def series_rows(rows: DataFrame, date: str, amount: str, row_type: str) -> DataFrame:
-        return rows.select(
-            "nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence",
-            *named(irr_event_date=date, irr_cashflow_amount_chf=amount, irr_row_type=f"'{row_type}'"),
-        )
-
-    actual = series_rows(history, "cashflow_date", "amount_chf", ACTUAL_CASHFLOW)
-    return actual.union(series_rows(valuations, "valuation_date", "nav_amount_chf", TERMINAL_NAV))
+    return irr_series_rows(valuations, unbundled(pairs))
 
 
 def count_irr_inputs(stg_nav: DataFrame, stg_cashflows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundkeel.models.intermediate import int_fund_irr_inputs
+from fundkeel.models.intermediate import irr_series_rows, with_fund_names
 from fundkeel.models.mart import valuation_performance
 from fundkeel.operators.running import so_far
 from fundkeel.sources.files import checkpointed
@@ -47,7 +47,8 @@ def first_irr_inputs(
     enough to get exactly the same result, however large the fund is.
     """
     is_fund = F.col("fund_id") == fund_id
-    valuations = stg_nav.where(is_fund).orderBy("valuation_date", "nav_amount_chf", "nav_id").limit(rows)
+    earliest = stg_nav.where(is_fund).orderBy("valuation_date", "nav_amount_chf", "nav_id").limit(rows)
+    valuations = with_fund_names(earliest, stg_funds.where(is_fund))
     dated_flows = stg_cashflows.where(is_fund).where("cashflow_date IS NOT NULL")
     # Counting per day first spares every input partition from offering its own first flows for the final sort.
     first_days = (
@@ -63,7 +64,7 @@ def first_irr_inputs(
         .limit(rows)
     )
     return (
-        int_fund_irr_inputs(valuations, flows, stg_funds.where(is_fund))
+        irr_series_rows(valuations, flows.join(valuations, "fund_id"))
         .select("fund_id", "fund_name", "valuation_date", "irr_event_date", "irr_cashflow_amount_chf", "irr_row_type")
         .orderBy("valuation_date", "irr_event_date", "irr_row_type", "irr_cashflow_amount_chf")
         .limit(rows)

@@ -25,6 +25,12 @@ def so_far(keys: Sequence[str], order: str) -> str:
     return f"OVER (PARTITION BY {comma_list(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
+def last_before(value: str, keys: Sequence[str], order: str) -> str:
+    """The last filled ``value`` in a key's earlier rows. ``lag ... IGNORE NULLS`` would rescan them for every row."""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"last({value}, true) OVER (PARTITION BY {comma_list(keys)} ORDER BY {order} {frame})"
+
+
 def totals_at(
     points: DataFrame,
     events: DataFrame,

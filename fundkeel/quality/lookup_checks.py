@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fundkeel.functions import clean_code, comma_list, date_from_key, fraction, is_yes, named
 from fundkeel.models.calendar import DAY_ATTRIBUTES, DAY_FLAGS
-from fundkeel.operators.running import over
+from fundkeel.operators.running import last_before
 
 # Rate and inverse are rounded separately, so their product is only close to 1.
 INVERSE_TOLERANCE = "0.0001"
@@ -31,7 +31,7 @@ def rate_coverage(fx_rates: DataFrame) -> DataFrame:
             )
         )
         .selectExpr("*", "if(day IS NULL OR rate IS NULL, NULL, struct(day, rate)) AS quote")
-        .selectExpr("*", f"lag(quote) IGNORE NULLS {over(['currency'], 'day')} AS previous")
+        .selectExpr("*", f"{last_before('quote', ['currency'], 'day')} AS previous")
     )
     return days.groupBy("currency", *named(calendar_year="year(day)")).agg(
         *named(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fundkeel.functions import CHF_FLOWS, chf_flows, multiples, named, total
 from fundkeel.models.intermediate import ACTUAL_CASHFLOW, TERMINAL_NAV
 from fundkeel.models.valuations import BY_DATE, BY_KEY
-from fundkeel.operators.running import over, with_totals
+from fundkeel.operators.running import last_before, over, with_totals
 
 # Each multiple is rounded to six places on its own, so their identity can be off by one in the last.
 IDENTITY_TOLERANCE = "0.000001"
@@ -19,12 +19,12 @@ def jcurve_report(curves: DataFrame, cashflows: DataFrame) -> DataFrame:
     day = ["fund_id", "cashflow_date"]
     points = curves.selectExpr(*day, "net_cashflow_amount AS net", "cumulative_net_cashflow AS running", "1 AS point")
     on_curve = named(points="count(point)", net="max(net)", running="max(running)")
-    window = over(["fund_id"], "cashflow_date NULLS FIRST")
+    in_order = (["fund_id"], "cashflow_date NULLS FIRST")
     days = (
         points.unionByName(cashflows.selectExpr(*day, "amount", "1 AS event"), allowMissingColumns=True)
         .groupBy(*day)
         .agg(*on_curve, *named(events="count(event)", booked="sum(amount)"))
-        .select("*", *named(position=f"row_number() {window}", previous=f"lag(running) IGNORE NULLS {window}"))
+        .select("*", *named(position=f"row_number() {over(*in_order)}", previous=last_before("running", *in_order)))
     )
     is_right = "net <=> booked AND running <=> coalesce(previous, 0) + net"
     report = days.groupBy("fund_id").agg(
