@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from fundkeel.functions import named
 
 ROWS_PER_SLICE = 2_000
-MAX_SLICES = 4_096
 
-# Bounds the broadcast list of hot keys to a few hundred kilobytes. Lighter keys are joined unsliced.
-MAX_HOT_KEYS = 10_000
+# In a large table, a slice is this part of all rows. No more keys than that can outgrow a slice, which bounds the
+# broadcast list of hot keys to a few megabytes.
+SLICES_PER_TABLE = 100_000
 
 
 class HotKeys:
@@ -38,15 +38,16 @@ class HotKeys:
         if right is not None:
             sides = sides.union(right.selectExpr(key, "false"))
 
-        def slices(side: str) -> str:
-            return f"CAST(least(count_if({side}) DIV {rows_per_slice} + 1, {MAX_SLICES}) AS INT)"
+        counts = sides.groupBy(key).agg(*named(left_rows="count_if(on_left)", right_rows="count_if(NOT on_left)"))
+        totals = counts.agg(F.struct(*named(left_rows="sum(left_rows)", right_rows="sum(right_rows)"))).scalar()
+
+        def slices(rows: str) -> str:
+            return f"int({rows} DIV greatest({rows_per_slice}, totals.{rows} DIV {SLICES_PER_TABLE} + 1) + 1)"
 
         self.slices = (
-            sides.groupBy(key)
-            .agg(*named(left_slices=slices("on_left"), right_slices=slices("NOT on_left"), weight="count(*)"))
+            counts.withColumn("totals", totals)
+            .select(key, *named(left_slices=slices("left_rows"), right_slices=slices("right_rows")))
             .where("left_slices > 1 OR right_slices > 1")
-            .orderBy(F.desc("weight"), key)
-            .limit(MAX_HOT_KEYS)
             .select(key, *named(slices="struct(left_slices, right_slices)"))
         )
 
