@@ -5,7 +5,7 @@ code, and can be used in ``selectExpr``, ``where`` and ``spark.sql`` alike. ``na
 into aliased columns for ``select`` and ``agg``.
 """
 
-from fundkeel.functions.columns import comma_list, named, text_literal
+from fundkeel.functions.columns import aliased, comma_list, named, text_literal
 from fundkeel.functions.dates import date_from_key, key_from_date, quarter_index, serial_from_date
 from fundkeel.functions.money import (
     as_total,
@@ -25,6 +25,7 @@ from fundkeel.functions.text import clean_code, is_yes
 
 __all__ = [
     "CHF_FLOWS",
+    "aliased",
     "as_total",
     "breaks_even",
     "chf_flows",

@@ -18,6 +18,11 @@ def comma_list(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
+def aliased(**expressions: str) -> str:
+    """The same as ``named``, as the text of a select list."""
+    return comma_list(f"{expression} AS `{name}`" for name, expression in expressions.items())
+
+
 def text_literal(value: str) -> str:
     """A string literal that is safe whatever characters the value holds."""
     return f"CAST(X'{value.encode().hex()}' AS STRING)"

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from fundkeel.functions import as_total, named, total_distributed, total_paid_in
+from fundkeel.functions import aliased, as_total, comma_list, total_distributed, total_paid_in
 from fundkeel.models.valuations import BY_DATE
-from fundkeel.operators.running import so_far, totals_at, with_totals
+from fundkeel.operators.relations import Relation, relational
+from fundkeel.operators.running import so_far, with_totals
 from fundkeel.operators.salting import HotKeys, bundled, unbundled
 
 ACTUAL_CASHFLOW, TERMINAL_NAV = "ACTUAL_CASHFLOW", "TERMINAL_NAV"
@@ -23,81 +22,81 @@ SNAPSHOT_COLUMNS = """
 """.split()
 
 
-def with_fund_names(rows: DataFrame, stg_funds: DataFrame) -> DataFrame:
+@relational
+def with_fund_names(rows: Relation, stg_funds: Relation) -> str:
     """Add name and vintage. The fund master grows with the data, so Spark decides whether to broadcast it."""
-    return rows.join(stg_funds.select("fund_id", "fund_name", "vintage_year"), "fund_id", "left")
+    return f"SELECT * FROM {rows} LEFT JOIN (SELECT fund_id, fund_name, vintage_year FROM {stg_funds}) USING (fund_id)"
 
 
-def int_fund_cashflows(stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
+@relational
+def int_fund_cashflows(stg_cashflows: Relation, stg_funds: Relation) -> str:
     """Every cash flow with its fund's name and vintage, and its native amount signed as stored."""
-    return with_fund_names(stg_cashflows, stg_funds).selectExpr(
-        "cashflow_id", "fund_id", "fund_name", "vintage_year",
-        "cashflow_date", "cashflow_type", "amount AS signed_amount",
-    )
+    return f"""
+        SELECT cashflow_id, fund_id, fund_name, vintage_year, cashflow_date, cashflow_type, amount AS signed_amount
+        FROM {with_fund_names(stg_cashflows, stg_funds)}"""
 
 
-def jcurves(cashflows: DataFrame) -> DataFrame:
+@relational
+def jcurves(cashflows: Relation) -> str:
     """Each fund's native net flow per day, and its running total. Undated flows form one point, which comes first.
 
     Netting before the window bounds a fund's partition by the calendar.
     """
-    daily = cashflows.groupBy("fund_id", "cashflow_date").agg(*named(net_cashflow_amount=as_total("sum(amount)")))
-    running = f"sum(net_cashflow_amount) {so_far(['fund_id'], 'cashflow_date NULLS FIRST')}"
-    return daily.selectExpr("*", f"{running} AS cumulative_net_cashflow")
+    return f"""
+        SELECT *, sum(net_cashflow_amount) {so_far(["fund_id"], "cashflow_date NULLS FIRST")} AS cumulative_net_cashflow
+        FROM (SELECT fund_id, cashflow_date, {as_total("sum(amount)")} AS net_cashflow_amount
+              FROM {cashflows} GROUP BY fund_id, cashflow_date)"""
 
 
-def int_fund_cashflows_cumulative(stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
+@relational
+def int_fund_cashflows_cumulative(stg_cashflows: Relation, stg_funds: Relation) -> str:
     """The J-curves with fund names, which are joined last, while the points are still partitioned by fund."""
-    return with_fund_names(jcurves(stg_cashflows), stg_funds).select(
-        "fund_id", "fund_name", "vintage_year", "cashflow_date", "net_cashflow_amount", "cumulative_net_cashflow"
-    )
+    return f"""
+        SELECT fund_id, fund_name, vintage_year, cashflow_date, net_cashflow_amount, cumulative_net_cashflow
+        FROM {with_fund_names(jcurves(stg_cashflows), stg_funds)}"""
 
 
-def with_flows_to_date(valuations: DataFrame, cashflows: DataFrame, times: tuple[str, str]) -> DataFrame:
+@relational
+def with_flows_to_date(valuations: Relation, cashflows: Relation, times: tuple[str, str]) -> str:
     """Add cumulative paid-in, distributions and net flow to every valuation, natively and in CHF."""
     sums, nets = {}, {}
     for suffix in ("", "_chf"):
         sums[f"cumulative_paid_in{suffix}"] = total_paid_in(f"amount{suffix}")
         sums[f"cumulative_distributions{suffix}"] = total_distributed(f"amount{suffix}")
         nets[f"cumulative_net_cashflow{suffix}"] = f"cumulative_distributions{suffix} - cumulative_paid_in{suffix}"
-    return with_totals(valuations, cashflows, ["fund_id"], times, sums).select("*", *named(**nets))
+    return f"SELECT *, {aliased(**nets)} FROM {with_totals(valuations, cashflows, ['fund_id'], times, sums)}"
 
 
-def int_fund_performance_snapshots(stg_nav: DataFrame, stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
+@relational
+def int_fund_performance_snapshots(stg_nav: Relation, stg_cashflows: Relation, stg_funds: Relation) -> str:
     """Every valuation with its fund's descriptors and the flows dated up to it."""
-    funds = stg_funds.drop("fund_code").withColumnRenamed("status", "fund_status")
-    snapshots = with_flows_to_date(stg_nav, stg_cashflows, BY_DATE)
-    return snapshots.join(funds, "fund_id", "left").selectExpr(*SNAPSHOT_COLUMNS)
+    return f"""
+        SELECT {comma_list(SNAPSHOT_COLUMNS)}
+        FROM {with_flows_to_date(stg_nav, stg_cashflows, BY_DATE)}
+        LEFT JOIN (SELECT * EXCEPT (fund_code), status AS fund_status FROM {stg_funds}) USING (fund_id)"""
 
 
-def irr_series_rows(valuations: DataFrame, pairs: DataFrame) -> DataFrame:
+@relational
+def irr_series_rows(valuations: Relation, pairs: Relation) -> str:
     """The flows up to each valuation, from ``pairs`` of a valuation and a flow of its fund, and its terminal row."""
-
-    def shaped(rows: DataFrame, date: str, amount: str, row_type: str) -> DataFrame:
-        return rows.select(
-            "nav_id", "fund_id", "fund_name", "vintage_year", "valuation_date", "quarter_sequence",
-            *named(irr_event_date=date, irr_cashflow_amount_chf=amount, irr_row_type=f"'{row_type}'"),
-        )
-
-    actual = shaped(pairs.where("cashflow_date <= valuation_date"), "cashflow_date", "amount_chf", ACTUAL_CASHFLOW)
-    return actual.union(shaped(valuations, "valuation_date", "nav_amount_chf", TERMINAL_NAV))
+    valuation = "nav_id, fund_id, fund_name, vintage_year, valuation_date, quarter_sequence"
+    return f"""
+        SELECT {valuation}, cashflow_date AS irr_event_date, amount_chf AS irr_cashflow_amount_chf,
+               '{ACTUAL_CASHFLOW}' AS irr_row_type
+        FROM {pairs} WHERE cashflow_date <= valuation_date
+        UNION ALL
+        SELECT {valuation}, valuation_date, nav_amount_chf, '{TERMINAL_NAV}' FROM {valuations}"""
 
 
-def int_fund_irr_inputs(stg_nav: DataFrame, stg_cashflows: DataFrame, stg_funds: DataFrame) -> DataFrame:
+@relational
+def int_fund_irr_inputs(stg_nav: Relation, stg_cashflows: Relation, stg_funds: Relation) -> str:
     """For every valuation, the dated CHF series that a BI tool's XIRR takes: all flows so far, then the NAV.
 
     The result repeats each flow for every later valuation of its fund, so large funds are spread over many
     tasks. The library's own IRR jobs work from daily nets and never build it.
     """
     valuations = with_fund_names(stg_nav, stg_funds)
-    flows = bundled(stg_cashflows.select("fund_id", "cashflow_date", "amount_chf"))
+    flows = bundled(stg_cashflows, "fund_id, cashflow_date, amount_chf")
     hot_funds = HotKeys("fund_id", stg_cashflows, stg_nav)
     pairs = hot_funds.fan_out(flows, "cashflow_date, amount_chf, bundle", valuations, "nav_id")
     return irr_series_rows(valuations, unbundled(pairs))
-
-
-def count_irr_inputs(stg_nav: DataFrame, stg_cashflows: DataFrame) -> DataFrame:
-    """The ``row_count`` of ``int_fund_irr_inputs``, from running counts instead of by expanding it."""
-    days = stg_nav.groupBy("fund_id", "valuation_date").agg(*named(valuations="count(*)"))
-    counted = totals_at(days, stg_cashflows, ["fund_id"], BY_DATE, {"flows": "count(*)"})
-    return counted.agg(*named(row_count="coalesce(sum(valuations * (flows + 1)), 0)"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from fundkeel.functions import breaks_even, multiples, named, ratio
-from fundkeel.models.intermediate import with_flows_to_date
+from fundkeel.functions import aliased, breaks_even, comma_list, multiples, ratio
+from fundkeel.models.intermediate import SNAPSHOT_COLUMNS, with_flows_to_date
 from fundkeel.models.valuations import BY_KEY
+from fundkeel.operators.relations import Relation, relational
 
 # The mart's columns, in the order that reports rely on.
 MART_COLUMNS = """
@@ -43,39 +42,41 @@ _SIZE_RATIOS = {
 _CHF_POSITION = ("nav_amount_chf", "cumulative_paid_in_chf", "cumulative_distributions_chf")
 
 
-def valuation_performance(fact_nav: DataFrame, fact_cashflows: DataFrame) -> DataFrame:
+@relational
+def valuation_performance(fact_nav: Relation, fact_cashflows: Relation) -> str:
     """Every valuation with the mart's measures, for jobs that need none of its fund and calendar descriptors."""
     values = {}
     for suffix in ("", "_chf"):
         total_value = f"nav_amount{suffix} + cumulative_distributions{suffix}"
         values[f"total_value{suffix}"] = total_value
         values[f"value_creation{suffix}"] = f"{total_value} - cumulative_paid_in{suffix}"
-    measures = named(**values, **multiples(*_CHF_POSITION), break_even_flag=f"int({breaks_even(*_CHF_POSITION)})")
-    return with_flows_to_date(fact_nav, fact_cashflows, BY_KEY).select("*", *measures)
+    measures = aliased(**values, **multiples(*_CHF_POSITION), break_even_flag=f"int({breaks_even(*_CHF_POSITION)})")
+    return f"SELECT *, {measures} FROM {with_flows_to_date(fact_nav, fact_cashflows, BY_KEY)}"
 
 
+@relational
 def mart_fund_quarterly_performance(
-    fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataFrame, dim_date: DataFrame
-) -> DataFrame:
+    fact_nav: Relation, fact_cashflows: Relation, dim_fund: Relation, dim_date: Relation
+) -> str:
     """One row per valuation. An unknown fund or day leaves its descriptors null and keeps the row."""
-    return (
-        valuation_performance(fact_nav, fact_cashflows)
-        .join(dim_fund, "fund_id", "left")
-        .join(dim_date, "date_id", "left")
-        .select("*", *named(valuation_date_key="date_id", **_SIZE_RATIOS))
-        .selectExpr(*MART_COLUMNS)
-    )
+    return f"""
+        SELECT {comma_list(MART_COLUMNS)}
+        FROM (SELECT *, {aliased(valuation_date_key="date_id", **_SIZE_RATIOS)}
+              FROM {valuation_performance(fact_nav, fact_cashflows)}
+              LEFT JOIN {dim_fund} USING (fund_id)
+              LEFT JOIN {dim_date} USING (date_id))"""
 
 
-def mart_fund_performance_legacy(int_fund_performance_snapshots: DataFrame) -> DataFrame:
+@relational
+def mart_fund_performance_legacy(int_fund_performance_snapshots: Relation) -> str:
     """The older, narrower mart. It counts only dated flows, and withholds value creation until capital is paid in."""
     total_value = "nav_amount_chf + cumulative_distributions_chf"
-    measures = named(
+    measures = aliased(
         total_value_chf=total_value,
         **multiples(*_CHF_POSITION),
         value_creation_chf=f"{total_value} - nullif(cumulative_paid_in_chf, 0)",
         break_even_flag=breaks_even(*_CHF_POSITION),
         **{name: _SIZE_RATIOS[name] for name in ("paid_in_pct_of_fund_size_chf", "nav_pct_of_fund_size_chf")},
     )
-    figures = [column for column in int_fund_performance_snapshots.columns if column != "valuation_status"]
-    return int_fund_performance_snapshots.select(*figures, *measures, "valuation_status")
+    figures = comma_list(column for column in SNAPSHOT_COLUMNS if column != "valuation_status")
+    return f"SELECT {figures}, {measures}, valuation_status FROM {int_fund_performance_snapshots}"

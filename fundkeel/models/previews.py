@@ -1,7 +1,7 @@
 """Short looks at the models, for reading after a build.
 
-Each picks its rows from the source first and only then computes them, instead of building the whole
-model and cutting it off.
+Those of the costly models pick their rows from the facts first and only then compute them, instead of building the
+whole model and cutting it off.
 """
 
 from __future__ import annotations
@@ -9,25 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundkeel.functions import named
 from fundkeel.models.intermediate import irr_series_rows, with_fund_names
 from fundkeel.models.mart import valuation_performance
-from fundkeel.operators.running import so_far
+from fundkeel.models.valuations import BY_DATE
+from fundkeel.operators.running import over, so_far, totals_at
 from fundkeel.sources.files import checkpointed
 
 _AMOUNTS = ["cumulative_paid_in_chf", "cumulative_distributions_chf", "nav_amount_chf"]
 _MULTIPLES = ["dpi", "rvpi", "tvpi"]
 
+PERFORMANCE_COLUMNS = ["nav_id", "fund_id", "fund_name", "valuation_date", *_AMOUNTS, *_MULTIPLES, "break_even_flag"]
+PERFORMANCE_ORDER = ["fund_id", "valuation_date", "nav_id"]
+JCURVE_ORDER = ["fund_id", "cashflow_date"]
+IRR_ORDER = ["valuation_date", "irr_event_date", "irr_row_type", "irr_cashflow_amount_chf"]
+
+
+def first_jcurve_rows(curves: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` points of the J-curves by fund and day."""
+    return curves.orderBy(*JCURVE_ORDER).limit(rows)
+
 
 def first_performance_rows(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataFrame, rows: int) -> DataFrame:
-    """The mart's first ``rows`` rows by fund and valuation date, at full precision."""
-    order = ["fund_id", "valuation_date", "nav_id"]
-    shown = checkpointed(fact_nav.select(*order, "date_id", "nav_amount", "nav_amount_chf").orderBy(*order).limit(rows))
+    """The mart's first ``rows`` rows by fund and valuation date, at full precision and with their total value."""
+    valuations = fact_nav.select(*PERFORMANCE_ORDER, "date_id", "nav_amount", "nav_amount_chf")
+    shown = checkpointed(valuations.orderBy(*PERFORMANCE_ORDER).limit(rows))
     flows, funds = (table.join(shown, "fund_id", "left_semi") for table in (fact_cashflows, dim_fund))
     return (
         valuation_performance(shown, flows)
         .join(funds, "fund_id", "left")
-        .select("nav_id", "fund_id", "fund_name", "valuation_date", *_AMOUNTS, *_MULTIPLES, "break_even_flag")
-        .orderBy(*order)
+        .select(*PERFORMANCE_COLUMNS, "total_value_chf")
+        .orderBy(*PERFORMANCE_ORDER)
         .limit(rows)
     )
 
@@ -38,34 +50,50 @@ def rounded_for_reading(preview: DataFrame) -> DataFrame:
     return preview.withColumns({name: F.expr(f"try_cast({name} AS {shown})") for name, shown in types.items()})
 
 
+def first_of_irr_inputs(irr_inputs: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` of one fund's IRR input rows, by valuation, event date, row type and amount."""
+    shown = ["fund_id", "fund_name", "valuation_date", "irr_event_date", "irr_cashflow_amount_chf", "irr_row_type"]
+    return irr_inputs.select(*shown).orderBy(*IRR_ORDER).limit(rows)
+
+
 def first_irr_inputs(
-    stg_nav: DataFrame, stg_cashflows: DataFrame, stg_funds: DataFrame, fund_id: int, rows: int
+    fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataFrame, fund_id: int, rows: int
 ) -> DataFrame:
-    """The first ``rows`` IRR input rows of one fund, by valuation, event date, row type and amount.
+    """``first_of_irr_inputs`` for one fund, without expanding more of its series than can reach those rows."""
+    of_fund = (table.where(F.col("fund_id") == fund_id) for table in (fact_nav, fact_cashflows, dim_fund))
+    return first_of_irr_inputs(leading_irr_inputs(*of_fund, int(rows)), rows)
+
 
-    Every earlier flow and every earlier valuation puts a row ahead, so the first ``rows`` of each are
-    enough to get exactly the same result, however large the fund is.
+def leading_irr_inputs(fact_nav: DataFrame, fact_cashflows: DataFrame, dim_fund: DataFrame, rows: int) -> DataFrame:
+    """At most three times ``rows`` IRR input rows of a single fund, among which are its first ``rows``.
+
+    Every earlier flow and valuation puts a row ahead, so the first ``rows`` of each are enough. Running counts then say
+    how many of those flows each valuation can contribute, and it fetches them by their number.
     """
-    is_fund = F.col("fund_id") == fund_id
-    earliest = stg_nav.where(is_fund).orderBy("valuation_date", "nav_amount_chf", "nav_id").limit(rows)
-    valuations = with_fund_names(earliest, stg_funds.where(is_fund))
-    dated_flows = stg_cashflows.where(is_fund).where("cashflow_date IS NOT NULL")
+    earliest = fact_nav.orderBy("valuation_date", "nav_amount_chf", "nav_id").limit(rows)
+    valuations, flows = with_fund_names(earliest, dim_fund), _first_flows(fact_cashflows, rows)
+    # A day's restatements are sorted into each other, so they advance through the flows together.
+    same_day = "OVER (PARTITION BY fund_id, valuation_date)"
+    ahead = f"sum(flows + 1) {over(['fund_id'], 'valuation_date')} - sum(flows + 1) {same_day}"
+    wanted = (
+        totals_at(valuations, flows, ["fund_id"], BY_DATE, {"flows": "count(*)"})
+        .select("*", *named(needed=f"least(flows, ceil(({rows} - ({ahead})) / count(*) {same_day}))"))
+        .where("needed > 0")
+        .selectExpr("*", "explode(sequence(1, needed)) AS number")
+    )
+    numbered = flows.selectExpr("*", f"row_number() {over(['fund_id'], 'cashflow_date, amount_chf')} AS number")
+    return irr_series_rows(valuations, wanted.join(numbered, ["fund_id", "number"]))
+
+
+def _first_flows(fact_cashflows: DataFrame, rows: int) -> DataFrame:
+    dated_flows = fact_cashflows.where("cashflow_date IS NOT NULL")
     # Counting per day first spares every input partition from offering its own first flows for the final sort.
     first_days = (
-        dated_flows.groupBy("fund_id", "cashflow_date_key")
+        dated_flows.groupBy("fund_id", "date_id")
         .count()
-        .selectExpr("cashflow_date_key", f"sum(count) {so_far(['fund_id'], 'cashflow_date_key')} - count AS earlier")
+        .selectExpr("date_id", f"sum(count) {so_far(['fund_id'], 'date_id')} - count AS earlier")
         .where(F.col("earlier") < rows)
         .limit(rows)
     )
-    flows = (
-        dated_flows.join(first_days, "cashflow_date_key", "left_semi")
-        .orderBy("cashflow_date", "amount_chf", "cashflow_id")
-        .limit(rows)
-    )
-    return (
-        irr_series_rows(valuations, flows.join(valuations, "fund_id"))
-        .select("fund_id", "fund_name", "valuation_date", "irr_event_date", "irr_cashflow_amount_chf", "irr_row_type")
-        .orderBy("valuation_date", "irr_event_date", "irr_row_type", "irr_cashflow_amount_chf")
-        .limit(rows)
-    )
+    flows = dated_flows.join(first_days, "date_id", "left_semi").select("fund_id", "cashflow_date", "amount_chf")
+    return flows.orderBy("cashflow_date", "amount_chf").limit(rows)

@@ -1,6 +1,7 @@
 """The models as queries over a folder of raw tables.
 
 Models that are tables are written to ``warehouse`` and read back. Without one, a scratch folder is used.
+Previews read the stored tables of a built ``warehouse`` if they are given one, and else compute from the raw tables.
 """
 
 from __future__ import annotations
@@ -9,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.models import calendar, intermediate, mart, previews
 from fundkeel.models.star import Star
-from fundkeel.plans.warehouse import Warehouse
+from fundkeel.plans.warehouse import MART, Warehouse, star_of
 
 
 def _built(model: str, spark: SparkSession, location: str, warehouse: str | None) -> DataFrame:
-    return Warehouse.over(spark, location, warehouse).build([model])[model]
+    return Warehouse.over(spark, location, warehouse).write([model])[model]
 
 
 def stg_funds(spark: SparkSession, location: str) -> DataFrame:
@@ -95,9 +96,11 @@ def int_fund_irr_inputs(spark: SparkSession, location: str) -> DataFrame:
     return intermediate.int_fund_irr_inputs(star.stg_nav, star.stg_cashflows, star.stg_funds)
 
 
-def mart_fund_quarterly_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
-    """Write the four star tables that the reporting mart reads, and expose the mart as a view over them."""
-    return _built("mart_fund_quarterly_performance", spark, location, warehouse)
+def mart_fund_quarterly_performance(
+    spark: SparkSession, location: str, warehouse: str | None = None, prefix: str = ""
+) -> DataFrame:
+    """Write the four star tables that the reporting mart reads, and publish the mart as a view that follows them."""
+    return Warehouse.over(spark, location, warehouse).build([MART], prefix)[MART]
 
 
 def mart_fund_performance_legacy(spark: SparkSession, location: str) -> DataFrame:
@@ -111,18 +114,36 @@ def calendar_extension(spark: SparkSession, location: str) -> DataFrame:
     return calendar.missing_days(star.dim_date, star.fact_cashflows, star.fact_nav, star.fact_commitments)
 
 
-def performance_preview_full_precision(spark: SparkSession, location: str, rows: int = 1_000) -> DataFrame:
-    """The first rows of the performance mart, unrounded."""
-    star = Star.at(spark, location)
+def jcurve_preview(spark: SparkSession, location: str, rows: int = 1_000, warehouse: str | None = None) -> DataFrame:
+    """The first points of the J-curves, by fund and day."""
+    star = star_of(spark, location, warehouse)
+    curves = intermediate.int_fund_cashflows_cumulative(star.fact_cashflows, star.dim_fund)
+    return previews.first_jcurve_rows(curves, rows)
+
+
+def total_value_preview(spark: SparkSession, location: str, rows: int = 50, warehouse: str | None = None) -> DataFrame:
+    """The first rows of the performance mart with their total value, to see TVPI add up."""
+    star = star_of(spark, location, warehouse)
     return previews.first_performance_rows(star.fact_nav, star.fact_cashflows, star.dim_fund, rows)
 
 
-def performance_preview(spark: SparkSession, location: str, rows: int = 1_000) -> DataFrame:
+def performance_preview_full_precision(
+    spark: SparkSession, location: str, rows: int = 1_000, warehouse: str | None = None
+) -> DataFrame:
+    """The first rows of the performance mart, unrounded."""
+    return total_value_preview(spark, location, rows, warehouse).drop("total_value_chf")
+
+
+def performance_preview(
+    spark: SparkSession, location: str, rows: int = 1_000, warehouse: str | None = None
+) -> DataFrame:
     """The first rows of the performance mart, with two decimals."""
-    return previews.rounded_for_reading(performance_preview_full_precision(spark, location, rows))
+    return previews.rounded_for_reading(performance_preview_full_precision(spark, location, rows, warehouse))
 
 
-def irr_inputs_one_fund(spark: SparkSession, location: str, fund_id: int = 1, rows: int = 10_000) -> DataFrame:
+def irr_inputs_one_fund(
+    spark: SparkSession, location: str, fund_id: int = 1, rows: int = 10_000, warehouse: str | None = None
+) -> DataFrame:
     """The first IRR input rows of one fund, for inspection."""
-    star = Star.at(spark, location)
-    return previews.first_irr_inputs(star.stg_nav, star.stg_cashflows, star.stg_funds, fund_id, rows)
+    star = star_of(spark, location, warehouse)
+    return previews.first_irr_inputs(star.fact_nav, star.fact_cashflows, star.dim_fund, fund_id, rows)

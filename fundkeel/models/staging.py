@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from fundkeel.functions import date_from_key
+from fundkeel.operators.relations import Relation, projection
+from fundkeel.sources.schemas import RAW_SCHEMAS
 
 
-def with_dates(raw: DataFrame, renames: Mapping[str, str] | None = None, keep_keys: bool = True) -> DataFrame:
-    """Follow every ``*date_key`` column by the date it spells, and drop the spreadsheet serials.
-
-    The key decides: a serial can disagree with it. ``renames`` is applied first.
-    """
+def _dated_columns(sources: Iterable[str], renames: Mapping[str, str] | None, keep_keys: bool = True) -> list[str]:
     columns = []
-    for source in raw.columns:
+    for source in sources:
         name = (renames or {}).get(source, source)
         if name.endswith("date_serial"):
             continue
@@ -23,24 +21,34 @@ def with_dates(raw: DataFrame, renames: Mapping[str, str] | None = None, keep_ke
             columns.append(f"{source} AS {name}")
         if name.endswith("date_key"):
             columns.append(f"{date_from_key(source)} AS {name.removesuffix('_key')}")
-    return raw.selectExpr(*columns)
+    return columns
+
+
+def with_dates(raw: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Follow every ``*date_key`` column by the date it spells, and drop the spreadsheet serials.
+
+    The key decides: a serial can disagree with it. ``renames`` is applied first.
+    """
+    return raw.selectExpr(*_dated_columns(raw.columns, renames))
 
 
-def stg_funds(funds: DataFrame) -> DataFrame:
+def stg_funds(funds: Relation) -> Relation:
     """The fund master with dates in place of keys."""
-    return with_dates(funds, keep_keys=False)
+    return projection(funds, _dated_columns(RAW_SCHEMAS["funds"].names, None, keep_keys=False))
 
 
-def stg_cashflows(cashflows: DataFrame) -> DataFrame:
+def stg_cashflows(cashflows: Relation) -> Relation:
     """The cash flows with key and date of payment, notice and due day."""
-    return with_dates(cashflows, {"date_key": "cashflow_date_key", "quarter_label": "quarter"})
+    renames = {"date_key": "cashflow_date_key", "quarter_label": "quarter"}
+    return projection(cashflows, _dated_columns(RAW_SCHEMAS["cashflows"].names, renames))
 
 
-def stg_nav(fund_navs: DataFrame) -> DataFrame:
+def stg_nav(fund_navs: Relation) -> Relation:
     """The valuations with key and date, ordered as period, native figures, CHF figures."""
-    return fund_navs.selectExpr(
+    columns = [
         "nav_id", "fund_id", "fund_code", "valuation_date_key",
         f"{date_from_key('valuation_date_key')} AS valuation_date",
         "quarter_end", "quarter_sequence", "nav_amount", "unfunded_commitment", "currency",
         "fx_rate_to_chf", "nav_amount_chf", "unfunded_commitment_chf", "valuation_status",
-    )
+    ]
+    return projection(fund_navs, columns)

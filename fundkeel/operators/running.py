@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fundkeel.functions import comma_list, named
+from fundkeel.functions import aliased, comma_list
+from fundkeel.operators.relations import Relation, relational
 
 
 def over(keys: Sequence[str], order: str) -> str:
@@ -42,42 +42,63 @@ def totals_at(
 ) -> DataFrame:
     """Add to each point the aggregates over the events of its key that are no later than the point.
 
-    ``points`` has at most one row per key and time; for anything else use ``with_totals``. ``times`` names
+    ``points`` has few rows per key and time; for anything else use ``with_totals``. ``times`` names
     the time column of the points and that of the events. ``sums``, ``minima`` and ``maxima`` map result
     columns to aggregates over the events of one time, and say how those combine over time. Without events
     a sum is 0 and the others are null. A null key or time matches nothing. The result is partitioned by ``keys``.
     """
-    point_time, event_time = times
-    kinds = {"sum": sums, "min": minima or {}, "max": maxima or {}}
-    aggregates = {name: value for measures in kinds.values() for name, value in measures.items()}
-    function = {name: kind for kind, measures in kinds.items() for name in measures}
-
-    steps = (
-        events.groupBy(*keys, *named(**{point_time: event_time}))
-        .agg(*named(**aggregates, is_point="false"))
-        .where(" AND ".join(f"{column} IS NOT NULL" for column in [*keys, point_time]))
-    )
-    timeline = points.selectExpr("*", "true AS is_point").unionByName(steps, allowMissingColumns=True)
-    window = so_far(keys, f"{point_time}, is_point")
-    running = {name: f"{function[name]}({name}) {window}" for name in aggregates}
-    running |= {name: f"coalesce({running[name]}, 0)" for name in sums}
-    return timeline.select(*points.columns, "is_point", *named(**running)).where("is_point").drop("is_point")
+    return _totals_at(points, points.columns, events, keys, times, sums, minima or {}, maxima or {})
 
 
+@relational
 def with_totals(
-    rows: DataFrame,
-    events: DataFrame,
+    rows: Relation,
+    events: Relation,
     keys: Sequence[str],
     times: tuple[str, str],
     sums: Mapping[str, str],
     minima: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
-) -> DataFrame:
+) -> str:
     """``totals_at`` for any number of rows per key and time.
 
     Only the distinct points pass through the window. The rows then fetch their totals in an equi-join,
     which adaptive execution splits if one point is hot.
     """
     point = [*keys, times[0]]
-    totals = totals_at(rows.select(*point).distinct(), events, keys, times, sums, minima, maxima)
-    return rows.join(totals, point, "left").withColumns({name: F.expr(f"coalesce({name}, 0)") for name in sums})
+    points = f"(SELECT DISTINCT {comma_list(point)} FROM {rows})"
+    minima, maxima = minima or {}, maxima or {}
+    totals = _totals_at(points, point, events, keys, times, sums, minima, maxima)
+    results = {name: f"coalesce({name}, 0)" for name in sums} | {name: name for name in (*minima, *maxima)}
+    return f"""
+        SELECT * EXCEPT ({comma_list(results)}), {aliased(**results)}
+        FROM {rows} LEFT JOIN {totals} USING ({comma_list(point)})"""
+
+
+@relational
+def _totals_at(
+    points: Relation,
+    columns: Sequence[str],
+    events: Relation,
+    keys: Sequence[str],
+    times: tuple[str, str],
+    sums: Mapping[str, str],
+    minima: Mapping[str, str],
+    maxima: Mapping[str, str],
+) -> str:
+    point_time, event_time = times
+    aggregates, step = {**sums, **minima, **maxima}, {key: key for key in keys} | {point_time: event_time}
+    window = so_far(keys, f"{point_time}, is_point")
+    running = {name: f"coalesce(sum({name}) {window}, 0)" for name in sums}
+    running |= {name: f"min({name}) {window}" for name in minima} | {name: f"max({name}) {window}" for name in maxima}
+    timeline = f"""
+        SELECT {comma_list(columns)}, {aliased(**dict.fromkeys(aggregates, "NULL"))}, true AS is_point FROM {points}
+        UNION ALL
+        SELECT {comma_list(step.get(column, "NULL") for column in columns)}, {aliased(**aggregates)}, false
+        FROM {events}
+        WHERE {" AND ".join(f"{column} IS NOT NULL" for column in step.values())}
+        GROUP BY {comma_list(step.values())}"""
+    return f"""
+        SELECT * EXCEPT (is_point)
+        FROM (SELECT {comma_list(columns)}, is_point, {aliased(**running)} FROM ({timeline}))
+        WHERE is_point"""

@@ -11,10 +11,11 @@ changes where a pair of rows meets, never whether it does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.functions import named
+from fundkeel.functions import aliased
+from fundkeel.operators.relations import Relation, relational
+from fundkeel.sources.files import checkpointed
 
 ROWS_PER_SLICE = 2_000
 
@@ -24,75 +25,124 @@ SLICES_PER_TABLE = 100_000
 
 
 class HotKeys:
-    """How many slices each heavy value of ``key`` needs on the left and the right side of a join.
+    """How many slices each heavy value of ``key``, one column or a list with commas, needs on each side of a join.
 
-    ``left`` and ``right`` are only counted by key, so pass the cheapest frames with the right proportions,
-    usually the source tables. Leave ``right`` out if it has one row per key.
+    ``left`` and ``right`` are only counted by key, so pass the cheapest relations with the right proportions,
+    usually the source tables. Each row of ``left`` counts as ``left_weight`` rows. Leave ``right`` out if it has
+    one row per key.
     """
 
     def __init__(
-        self, key: str, left: DataFrame, right: DataFrame | None = None, rows_per_slice: int = ROWS_PER_SLICE
+        self,
+        key: str,
+        left: Relation,
+        right: Relation | None = None,
+        rows_per_slice: int = ROWS_PER_SLICE,
+        left_weight: str = "1",
     ) -> None:
         self.key = key
-        sides = left.selectExpr(key, "true AS on_left")
-        if right is not None:
-            sides = sides.union(right.selectExpr(key, "false"))
+        self.slices = _slices(key, left, right, rows_per_slice, left_weight)
 
-        counts = sides.groupBy(key).agg(*named(left_rows="count_if(on_left)", right_rows="count_if(NOT on_left)"))
-        totals = counts.agg(F.struct(*named(left_rows="sum(left_rows)", right_rows="sum(right_rows)"))).scalar()
-
-        def slices(rows: str) -> str:
-            return f"int({rows} DIV greatest({rows_per_slice}, totals.{rows} DIV {SLICES_PER_TABLE} + 1) + 1)"
-
-        self.slices = (
-            counts.withColumn("totals", totals)
-            .select(key, *named(left_slices=slices("left_rows"), right_slices=slices("right_rows")))
-            .where("left_slices > 1 OR right_slices > 1")
-            .select(key, *named(slices="struct(left_slices, right_slices)"))
-        )
-
-    def fan_out(self, left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
+    def fan_out(self, left: Relation, left_id: str, right: Relation, right_id: str) -> Relation:
         """Inner join on the key, where both sides may have many rows per key.
 
         A hot key becomes a grid of left slices by right slices, and each cell is joined on its own. The
         cells go to all shuffle partitions, because Spark would merge them by their small input, not their output.
         """
-        cell = [self.key, "left_slice", "right_slice"]
-        left_cells = self._sliced(left, left_slice=_dealt(left_id, "left"), right_slice=_copied("right"))
-        right_cells = self._sliced(right, left_slice=_copied("left"), right_slice=_dealt(right_id, "right"))
-        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return left_cells.repartition(partitions, *cell).join(right_cells, cell).drop("left_slice", "right_slice")
+        return _fan_out(self.key, self.slices, left, left_id, right, right_id, _shuffle_partitions(left))
 
-    def lookup(self, rows: DataFrame, row_id: str, table: DataFrame, how: str = "left") -> DataFrame:
-        """Left or inner join of ``rows`` to a ``table`` that has at most one row per key."""
-        dealt = self._sliced(rows, left_slice=_dealt(row_id, "left"))
-        copied = self._sliced(table, left_slice=_copied("left"))
-        return dealt.join(copied, [self.key, "left_slice"], how).drop("left_slice")
+    def lookup(self, rows: Relation, row_id: str, table: Relation, how: str = "left", spread: bool = False) -> Relation:
+        """Left or inner join of ``rows`` to a ``table`` that has at most one row per key.
+
+        With ``spread``, the slices go to all shuffle partitions, for when costly work follows.
+        """
+        return _lookup(self.key, self.slices, rows, row_id, table, how, _shuffle_partitions(rows) if spread else None)
 
-    def _sliced(self, rows: DataFrame, **slice_columns: str) -> DataFrame:
-        sized = rows.join(F.broadcast(self.slices), self.key, "left")
-        return sized.select("*", *named(**slice_columns)).drop("slices")
+    def computed_once(self) -> HotKeys:
+        """The same hot keys, checkpointed for use in several joins."""
+        self.slices = checkpointed(self.slices)
+        return self
 
 
-def bundled(rows: DataFrame) -> DataFrame:
-    """Identical rows as bundles, each of ``copies`` rows and with a ``bundle`` number to be dealt by.
+@relational
+def bundled(rows: Relation, columns: str) -> str:
+    """Rows that are equal in ``columns`` as bundles, each of ``copies`` rows and with a ``bundle`` to be dealt by.
 
     Copies hash alike, and compress so well that adaptive execution overlooks them. A row with n copies becomes
     about sqrt(n) bundles of sqrt(n), so that neither making nor unpacking them burdens one task.
     """
     size = "ceil(sqrt(count))"
-    starts = rows.groupBy(*rows.columns).count().selectExpr("*", f"explode(sequence(0, count - 1, {size})) AS bundle")
-    return starts.selectExpr(*rows.columns, "bundle", f"int(least({size}, count - bundle)) AS copies")
+    return f"""
+        SELECT {columns}, bundle, int(least({size}, count - bundle)) AS copies
+        FROM (SELECT {columns}, count(*) AS count FROM {rows} GROUP BY {columns})
+        LATERAL VIEW explode(sequence(0, count - 1, {size})) AS bundle"""
 
 
-def unbundled(bundles: DataFrame) -> DataFrame:
+@relational
+def unbundled(bundles: Relation) -> str:
     """Each bundle's row, ``copies`` times."""
-    return bundles.selectExpr("*", "explode(array_repeat(0, copies)) AS copy").drop("bundle", "copies", "copy")
+    return f"""
+        SELECT * EXCEPT (bundle, copies, copy) FROM {bundles} LATERAL VIEW explode(array_repeat(0, copies)) AS copy"""
+
+
+@relational
+def _slices(key: str, left: Relation, right: Relation | None, rows_per_slice: int, left_weight: str) -> str:
+    sides = f"SELECT {key}, {left_weight} AS left_rows, 0 AS right_rows FROM {left}"
+    if right is not None:
+        sides += f" UNION ALL SELECT {key}, 0, 1 FROM {right}"
+    sums = aliased(left_rows="sum(left_rows)", right_rows="sum(right_rows)")
+    counts = f"(SELECT {key}, {sums} FROM ({sides}) GROUP BY {key})"
+
+    def slices(rows: str) -> str:
+        return f"int({rows} DIV greatest({rows_per_slice}, totals.{rows} DIV {SLICES_PER_TABLE} + 1) + 1)"
+
+    return f"""
+        SELECT * FROM (
+            SELECT {key}, {aliased(left_slices=slices("left_rows"), right_slices=slices("right_rows"))}
+            FROM (SELECT *, (SELECT struct({sums}) FROM {counts}) AS totals FROM {counts})
+        ) WHERE left_slices > 1 OR right_slices > 1"""
+
+
+@relational
+def _fan_out(
+    key: str, slices: Relation, left: Relation, left_id: str, right: Relation, right_id: str, partitions: str
+) -> str:
+    cell = f"{key}, left_slice, right_slice"
+    left_cells = _sliced(left, key, slices, left_slice=_dealt(left_id, "left"), right_slice=_copied("right"))
+    right_cells = _sliced(right, key, slices, left_slice=_copied("left"), right_slice=_dealt(right_id, "right"))
+    return f"""
+        SELECT * EXCEPT (left_slice, right_slice)
+        FROM {_spread(left_cells, cell, partitions)} JOIN {right_cells} USING ({cell})"""
+
+
+@relational
+def _lookup(
+    key: str, slices: Relation, rows: Relation, row_id: str, table: Relation, how: str, partitions: str | None
+) -> str:
+    cell = f"{key}, left_slice"
+    dealt = _sliced(rows, key, slices, left_slice=_dealt(row_id, "left"))
+    copied = _sliced(table, key, slices, left_slice=_copied("left"))
+    return f"SELECT * EXCEPT (left_slice) FROM {_spread(dealt, cell, partitions)} {how} JOIN {copied} USING ({cell})"
+
+
+def _shuffle_partitions(rows: Relation) -> str:
+    spark = rows.sparkSession if isinstance(rows, DataFrame) else SparkSession.active()
+    return spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def _spread(rows: str, cell: str, partitions: str | None) -> str:
+    return f"(SELECT /*+ REPARTITION({partitions}, {cell}) */ * FROM {rows})" if partitions else rows
+
+
+def _sliced(rows: str, key: str, slices: str, **slice_columns: str) -> str:
+    return f"""(
+        SELECT /*+ BROADCAST(hot) */ * EXCEPT (left_slices, right_slices), {aliased(**slice_columns)}
+        FROM {rows} LEFT JOIN {slices} AS hot USING ({key}))"""
 
 
 def _dealt(row_id: str, side: str) -> str:
-    return f"pmod(hash({row_id}), coalesce(slices.{side}_slices, 1))"
+    return f"pmod(hash({row_id}), coalesce({side}_slices, 1))"
 
 
 def _copied(side: str) -> str:
-    return f"explode(sequence(0, coalesce(slices.{side}_slices, 1) - 1))"
+    return f"explode(sequence(0, coalesce({side}_slices, 1) - 1))"

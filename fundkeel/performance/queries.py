@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.models.star import Star
 from fundkeel.performance import fees, peers, scorecards, trajectories, waterfall
+from fundkeel.plans.warehouse import star_of
 
 
-def latest_snapshot_per_fund(spark: SparkSession, location: str) -> DataFrame:
-    """The fund scorecard: latest paid-in, distributions, NAV and multiples, in fund order."""
-    star = Star.at(spark, location)
+def latest_snapshot_per_fund(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """The fund scorecard: latest paid-in, distributions, NAV and multiples, in fund order.
+
+    Given a built ``warehouse``, it reports the stored facts.
+    """
+    star = star_of(spark, location, warehouse)
     return scorecards.fund_scorecard(star.fact_nav, star.fact_cashflows, star.dim_fund).orderBy("fund_id")
 
 

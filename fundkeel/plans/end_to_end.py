@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.functions import CHF_FLOWS, breaks_even, multiples, named
 from fundkeel.landing.zone import LandingZone
+from fundkeel.models.mart import valuation_performance
 from fundkeel.models.valuations import BY_KEY, latest_valuations
 from fundkeel.operators.running import totals_at
-from fundkeel.plans.warehouse import MART, Warehouse
+from fundkeel.plans.warehouse import Warehouse
 from fundkeel.quality.model_checks import identity_violations
 from fundkeel.session import run_together
 from fundkeel.sources.raw import Tables
@@ -28,14 +29,9 @@ def deliveries_to_scorecard(spark: SparkSession, delivered: Tables, output: str)
     zone = LandingZone(spark, f"{output}/raw")
     zone.land(delivered["extract_files"], delivered["extract_lines"])
     raw = {table: zone[table] for table in zone.tables} | {"date_dim": delivered["date_dim"]}
-    star, _ = run_together(
-        spark,
-        [
-            lambda: Warehouse(spark, raw, output).build([MART, "dim_investor", "fact_commitments"]),
-            lambda: _report_load(zone, StoredTable(spark, f"{output}/reports/load_audit")),
-        ],
-    )
-    violation = identity_violations(star[MART]).first()
+    warehouse, audit = Warehouse(spark, raw, output), StoredTable(spark, f"{output}/reports/load_audit")
+    star, _ = run_together(spark, [warehouse.write, lambda: _report_load(zone, audit)])
+    violation = identity_violations(valuation_performance(star["fact_nav"], star["fact_cashflows"])).first()
     if violation is not None:
         raise ValueError(f"TVPI is not DPI plus RVPI, for example in {violation}")
     scorecard = landed_scorecard(star["fact_nav"], star["fact_cashflows"], star["dim_fund"])

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.plans.end_to_end import deliveries_to_scorecard
-from fundkeel.plans.warehouse import Warehouse, build_report, confirm_mart
+from fundkeel.plans.warehouse import Warehouse, build_report
 from fundkeel.sources.files import scratch_folder
 from fundkeel.sources.raw import RawTables
 
 
-def warehouse_build(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
-    """Build the fourteen core models from the raw tables, confirm the mart, and report each model's size."""
-    built = Warehouse.over(spark, location, warehouse).build()
-    confirm_mart(spark)
-    return build_report(built)
+def warehouse_build(
+    spark: SparkSession, location: str, warehouse: str | None = None, prefix: str = "", ledger: str | None = None
+) -> DataFrame:
+    """Build the fourteen core models under their layers' names, confirm the mart, and report each model's size.
+
+    ``ledger`` is the output of ``clean_cashflow_ledger``, to be read in place of the raw cash flows.
+    """
+    return build_report(Warehouse.over(spark, location, warehouse, ledger).build(prefix=prefix))
 
 
 def extracts_to_scorecard(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundkeel.models import dimensions, facts, intermediate, mart, staging
+from fundkeel.models.star import Star
+from fundkeel.operators.relations import Relation
 from fundkeel.session import run_together
+from fundkeel.sources import catalog
 from fundkeel.sources.files import scratch_folder
-from fundkeel.sources.raw import RawTables, Tables
+from fundkeel.sources.raw import RAW_LAYER, MissingTablesError, RawTables, Tables
 from fundkeel.sources.stored import StoredTable
 
+LAYERS = (RAW_LAYER, "staging", "intermediate", "mart")
 MART = "mart_fund_quarterly_performance"
 _YEAR = "date_year"
 
@@ -24,7 +30,7 @@ class Model:
 
     layer: str
     materialization: str
-    define: Callable[..., DataFrame]
+    define: Callable[..., Relation]
     reads: tuple[str, ...]
     by_year_of: str | None = None
 
@@ -63,14 +69,11 @@ OPTIONAL_MODELS = (
 
 MODELS = {model.name: model for model in CORE_MODELS + OPTIONAL_MODELS}
 CORE_NAMES = tuple(model.name for model in CORE_MODELS)
+CORE_TABLES = tuple(model.name for model in CORE_MODELS if model.materialization == "table")
 
 
 class Warehouse:
-    """The models over ``raw``, with their tables in ``<location>/<layer>/<model>``.
-
-    Building or attaching exposes each model to the session's SQL, both as ``stg_funds`` and, under its
-    layer's name, as the quoted identifier ``staging.stg_funds``.
-    """
+    """The models over ``raw``, with their tables in ``<location>/<layer>/<model>``."""
 
     def __init__(self, spark: SparkSession, raw: Tables, location: str) -> None:
         self.spark = spark
@@ -78,97 +81,137 @@ class Warehouse:
         self.location = location
 
     @classmethod
-    def over(cls, spark: SparkSession, raw_location: str, location: str | None = None) -> Warehouse:
-        """The warehouse over a folder of raw tables, in a scratch folder unless ``location`` is given."""
-        return cls(spark, RawTables(spark, raw_location), location or scratch_folder(spark, "warehouse"))
+    def over(
+        cls, spark: SparkSession, raw_location: str, location: str | None = None, ledger: str | None = None
+    ) -> Warehouse:
+        """The warehouse over a folder of raw tables, in a scratch folder unless ``location`` is given.
+
+        ``ledger`` is the folder of a cleaned ledger, to be read in place of the raw cash flows.
+        """
+        raw = RawTables(spark, raw_location, {"cashflows": ledger} if ledger else None)
+        return cls(spark, raw, location or scratch_folder(spark, "warehouse"))
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A model over the tables as they are now."""
-        return self._frame(name, {})
+        """A raw table, or a model over the tables as they are now."""
+        if name not in MODELS:
+            return self.raw[name]
+        return self.table(name).read().drop(_YEAR) if MODELS[name].materialization == "table" else self._defined(name)
 
     def table(self, name: str) -> StoredTable:
         """Where a model is stored."""
         return StoredTable(self.spark, f"{self.location}/{MODELS[name].layer}/{name}")
 
-    def build(self, names: Iterable[str] = CORE_NAMES) -> dict[str, DataFrame]:
-        """Build and expose the named models and those they read. A stopped build can simply be run again.
+    def between(self, fact: str, first: dt.date, last: dt.date) -> DataFrame:
+        """The rows of a stored fact that are dated from ``first`` to ``last``. Only those years' files are read."""
+        years = self.table(fact).read().where(F.col(_YEAR).between(first.year, last.year))
+        return years.where(F.col(MODELS[fact].by_year_of).between(first, last)).drop(_YEAR)
 
-        No table reads another table, so they are written side by side. Views over a rewritten table are
-        exposed anew, even if they were not named, so that they follow its current contents.
+    def build(self, names: Sequence[str] = CORE_NAMES, prefix: str = "") -> dict[str, DataFrame]:
+        """Write and publish the named core models and those they read. A stopped build can simply be run again."""
+        self.write(names)
+        return self.publish(names, prefix)
+
+    def write(self, names: Sequence[str] = CORE_NAMES) -> dict[str, DataFrame]:
+        """Rewrite the named tables, and those that named views read, and return them. Other tables stay as they are.
+
+        No table reads another table, so they are written side by side.
+        """
+        tables = [model.name for model in _with_upstream(names) if model.materialization == "table"]
+        writes = [partial(self.replace, name, self._defined(name)) for name in tables]
+        return dict(zip(tables, run_together(self.spark, writes)))
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as a table's contents. Its name in the catalog, and every view over that, follows at once."""
+        model, table = MODELS[name], self.table(name)
+        if model.by_year_of is None:
+            stored = table.replace(rows)
+        else:
+            # Rebalancing merges small years into few files and splits large ones over many tasks.
+            by_year = rows.selectExpr("*", f"year({model.by_year_of}) AS {_YEAR}").hint("rebalance", _YEAR)
+            stored = table.replace(by_year, [_YEAR]).drop(_YEAR)
+        catalog.follow_write(self.spark, model.layer, name, table.path, *table.folders(), rows.schema)
+        return stored
+
+    def publish(self, names: Sequence[str] = CORE_NAMES, prefix: str = "") -> dict[str, DataFrame]:
+        """Name core models, and all that they read, ``<prefix><layer>.<model>`` in the catalog, and return them.
+
+        Nothing is written: the tables must exist, and views stay views. The raw tables must be ``RawTables``.
         """
         models = _with_upstream(names)
-        frames: dict[str, DataFrame] = {}
-        writes = {
-            model.name: partial(self._write, model, self._define(model, frames))
-            for model in models
-            if model.materialization == "table"
-        }
-        frames.update(zip(writes, run_together(self.spark, writes.values())))
-        followers = [
-            model
-            for model in MODELS.values()
-            if writes.keys() & model.reads and all(name in writes or self.table(name).exists() for name in model.reads)
-        ]
-        return self._expose(models + followers, frames)
-
-    def attach(self, names: Iterable[str] = CORE_NAMES) -> dict[str, DataFrame]:
-        """Expose a warehouse that another session built, without writing anything."""
-        return self._expose(_with_upstream(names), {})
-
-    def _frame(self, name: str, frames: dict[str, DataFrame]) -> DataFrame:
-        if name not in frames:
+        layers = {layer: catalog.Layer(self.spark, layer, prefix) for layer in LAYERS}
+
+        def name_one(name: str) -> None:
             if name not in MODELS:
-                frames[name] = self.raw[name]
-            elif MODELS[name].materialization == "table":
-                frames[name] = self.table(name).read().drop(_YEAR)
+                self.raw.publish(name, prefix)
+            elif (model := MODELS[name]).materialization == "table":
+                table = self.table(name)
+                layers[model.layer].point(name, table.path, *table.folders(), self._defined(name).schema)
             else:
-                frames[name] = self._define(MODELS[name], frames)
-        return frames[name]
+                layers[model.layer].define(name, model.define(*(sql_name(read, prefix) for read in model.reads)))
 
-    def _define(self, model: Model, frames: dict[str, DataFrame]) -> DataFrame:
-        return model.define(*(self._frame(name, frames) for name in model.reads))
+        unwritten = [m.name for m in models if m.materialization == "table" and not self.table(m.name).exists()]
+        if unwritten:
+            raise MissingTablesError(self.location, unwritten)
+        views = {model.name: model.layer for model in models if model.materialization == "view"}
+        tables = {name for model in models for name in (model.name, *model.reads)} - views.keys()
+        with catalog.renaming:
+            for layer in layers.values():
+                layer.create()
+            staged = {name for name in views if views[name] == "staging"}
+            for independent in (tables, staged, views.keys() - staged):
+                run_together(self.spark, [partial(name_one, name) for name in independent])
+            return published(self.spark, names, prefix)
 
-    def _write(self, model: Model, rows: DataFrame) -> DataFrame:
-        if model.by_year_of is None:
-            return self.table(model.name).replace(rows)
-        # Rebalancing merges small years into few files and splits large ones over many tasks.
-        by_year = rows.selectExpr("*", f"year({model.by_year_of}) AS {_YEAR}").hint("rebalance", _YEAR)
-        return self.table(model.name).replace(by_year, [_YEAR]).drop(_YEAR)
+    def _defined(self, name: str) -> DataFrame:
+        return MODELS[name].define(*(self[read] for read in MODELS[name].reads))
 
-    def _expose(self, models: list[Model], frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        exposed = {model.name: self._frame(model.name, frames) for model in models}
-        for name, frame in exposed.items():
-            frame.createOrReplaceTempView(name)
-            frame.createOrReplaceTempView(f"`{MODELS[name].layer}.{name}`")
-        return exposed
 
+def star_of(spark: SparkSession, location: str, warehouse: str | None = None) -> Star:
+    """The star over the raw tables in ``location``; given a built ``warehouse``, with its stored tables instead."""
+    star = Star.at(spark, location)
+    if warehouse is not None:
+        for name in CORE_TABLES:
+            setattr(star, name, Warehouse(spark, star.raw, warehouse)[name])
+    return star
 
-def _with_upstream(names: Iterable[str]) -> list[Model]:
-    wanted = {MODELS[name].name for name in names}
-    for model in reversed(MODELS.values()):
-        if model.name in wanted:
-            wanted.update(model.reads)
-    return [model for model in MODELS.values() if model.name in wanted]
 
+def sql_name(name: str, prefix: str = "") -> str:
+    """The name of a model or raw table in the catalog."""
+    return f"{prefix}{MODELS[name].layer if name in MODELS else RAW_LAYER}.{name}"
 
-def confirm_mart(spark: SparkSession) -> None:
-    """Fail unless the session has the reporting mart, with the columns that reports rely on, in order."""
-    if not spark.catalog.tableExists(MART):
-        raise LookupError(f"{MART} has not been built")
-    columns = spark.table(MART).columns
-    if columns != mart.MART_COLUMNS:
-        raise ValueError(f"{MART} should have the columns {mart.MART_COLUMNS}, but has {columns}")
+
+def published(spark: SparkSession, names: Sequence[str] = CORE_NAMES, prefix: str = "") -> dict[str, DataFrame]:
+    """The models as SQL readers get them now.
+
+    Fails naming those that are missing, and unless the mart is a view with the columns that reports rely on, in order.
+    """
+    in_sql = {name: sql_name(name, prefix) for name in names}
+    missing = [name for name in in_sql.values() if not spark.catalog.tableExists(name)]
+    if missing:
+        raise MissingTablesError("the catalog", missing)
+    models = dict(zip(in_sql, run_together(spark, [partial(spark.table, name) for name in in_sql.values()])))
+    if MART in models:
+        if not spark.sql(f"SHOW VIEWS IN {prefix}mart LIKE '{MART}'").where("NOT isTemporary").collect():
+            raise ValueError(f"{in_sql[MART]} should be a view, but is a table")
+        if models[MART].columns != mart.MART_COLUMNS:
+            raise ValueError(f"{MART} should have the columns {mart.MART_COLUMNS}, but has {models[MART].columns}")
+    return models
 
 
 def build_report(built: dict[str, DataFrame]) -> DataFrame:
     """One row per built model with its layer, materialization and row count."""
 
     def counted(model: Model) -> DataFrame:
-        if model.define is intermediate.int_fund_irr_inputs:
-            count = intermediate.count_irr_inputs(built["stg_nav"], built["stg_cashflows"])
-        else:
-            count = built[model.name].selectExpr("count(*) AS row_count")
         labels = {"model_name": model.name, "layer": model.layer, "materialization": model.materialization}
-        return count.selectExpr(*(f"'{label}' AS {column}" for column, label in labels.items()), "row_count")
+        columns = (f"'{label}' AS {column}" for column, label in labels.items())
+        return built[model.name].selectExpr(*columns, "count(*) AS row_count")
 
     return reduce(DataFrame.union, (counted(MODELS[name]) for name in built))
+
+
+def _with_upstream(names: Sequence[str]) -> list[Model]:
+    wanted = {MODELS[name].name for name in names}
+    for model in reversed(MODELS.values()):
+        if model.name in wanted:
+            wanted.update(model.reads)
+    return [model for model in MODELS.values() if model.name in wanted]

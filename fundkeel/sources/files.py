@@ -27,6 +27,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.mkdirs(located):
+        raise OSError(f"Cannot create {folder}")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     file_system, located = _locate(spark, folder)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.sources import files
-from fundkeel.sources.schemas import SCHEMAS
+from fundkeel.sources import catalog, files
+from fundkeel.sources.schemas import SCHEMAS, WIDEST_SCHEMAS
 from fundkeel.sources.stored import StoredTable
 
+RAW_LAYER = "raw"
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name; a plain dict of DataFrames will do."""
@@ -27,31 +29,53 @@ class MissingTablesError(LookupError):
 
 
 class RawTables:
-    """The tables in one folder, each either plain Parquet (``<name>.parquet``) or a stored table (``<name>``)."""
+    """The tables in one folder: each as a load wrote it (``<name>``), or else as plain Parquet (``<name>.parquet``).
+
+    ``elsewhere`` names other folders for single tables, such as that of a cleaned ledger for ``cashflows``.
+    """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, elsewhere: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self.elsewhere = elsewhere or {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if files.exists(self.spark, self.parquet_path(name)):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.parquet_path(name))
-        self.require([name])
-        return self.stored(name).read()
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.current_path(name))
 
     def __contains__(self, name: str) -> bool:
-        return files.exists(self.spark, self.parquet_path(name)) or self.stored(name).exists()
+        return self._find(name) is not None
 
-    def parquet_path(self, name: str) -> str:
-        """Where the table lies if it is plain Parquet: a file, or a folder of files."""
-        return f"{self.location}/{name}.parquet"
+    def current_path(self, name: str) -> str:
+        """The Parquet file or folder that holds the table's rows now."""
+        path = self._find(name)
+        if path is None:
+            raise MissingTablesError(self.location, [name])
+        return path
 
     def stored(self, name: str) -> StoredTable:
-        """The table as loads write it."""
-        return StoredTable(self.spark, f"{self.location}/{name}", schema=SCHEMAS[name])
+        """The table as loads write it, with the optional columns that jobs do not read."""
+        folder = self.elsewhere.get(name, self.location)
+        return StoredTable(self.spark, f"{folder}/{name}", schema=WIDEST_SCHEMAS[name])
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole contents, also for those who read it by its name in the catalog."""
+        table = self.stored(name)
+        table.replace(rows)
+        catalog.follow_write(self.spark, RAW_LAYER, name, table.path, self.current_path(name), SCHEMAS[name])
+
+    def publish(self, name: str, prefix: str = "") -> None:
+        """Make the table readable as ``<prefix>raw.<name>``. That schema must exist."""
+        layer = catalog.Layer(self.spark, RAW_LAYER, prefix)
+        layer.point(name, self.stored(name).path, self.current_path(name), SCHEMAS[name])
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming every one of the tables that is not there."""
         missing = [name for name in names if name not in self]
         if missing:
             raise MissingTablesError(self.location, missing)
+
+    def _find(self, name: str) -> str | None:
+        loaded = self.stored(name)
+        if folders := loaded.folders():
+            return folders[-1]
+        return f"{loaded.path}.parquet" if files.exists(self.spark, f"{loaded.path}.parquet") else None

@@ -222,5 +222,10 @@ DELIVERY_SCHEMAS: dict[str, StructType] = {
 
 SCHEMAS = RAW_SCHEMAS | DELIVERY_SCHEMAS
 
+# Some managers add the gross multiple that they report as a last column of the asset valuations. Loads keep it.
+WIDEST_SCHEMAS = SCHEMAS | {
+    "asset_snapshots": StructType([*RAW_SCHEMAS["asset_snapshots"], *_table(gross_moic=Nullable(MULTIPLE))])
+}
+
 # The raw tables that administrators send as deliveries.
 DELIVERED_TABLES = ("funds", "investors", "commitments", "cashflows", "fund_navs")

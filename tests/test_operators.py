@@ -36,11 +36,13 @@ def test_totals_equal_a_range_join(spark):
     assert_same_rows(totals, naive)
 
 
-@pytest.mark.parametrize("max_hot_keys", [2, salting.MAX_HOT_KEYS])
-def test_sliced_joins_equal_plain_ones_however_many_keys_are_sliced(spark, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(salting, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("slices_per_table", [6, salting.SLICES_PER_TABLE])
+def test_sliced_joins_equal_plain_ones_however_many_keys_are_sliced(spark, monkeypatch, slices_per_table):
+    monkeypatch.setattr(salting, "SLICES_PER_TABLE", slices_per_table)
     left, right = skewed(spark, 400, "left"), skewed(spark, 150, "right")
     hot = HotKeys("key", left, right, rows_per_slice=5)
+    listed = [row.key for row in hot.slices.collect()]
+    assert 0 in listed and len(listed) <= 2 * slices_per_table
     assert_same_rows(hot.fan_out(left, "left_id", right, "right_id"), left.join(right, "key"))
     counts = right.groupBy("key").count()
     for how in ("left", "inner"):
@@ -59,7 +61,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
 
 def test_copies_travel_in_small_bundles_and_all_come_back(spark):
     rows = spark.range(1_100).selectExpr("if(id < 1000, 0, nullif(id DIV 3, 340)) AS key")
-    bundles = bundled(rows)
+    bundles = bundled(rows, "key")
     assert bundles.where("key = 0").agg(F.max("copies"), F.count("*")).first() == (32, 32)
     assert_same_rows(unbundled(bundles), rows)
 

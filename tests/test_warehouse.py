@@ -1,18 +1,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from fundkeel.landing.reload import reload_raw
 from fundkeel.models import queries as models
 from fundkeel.performance.queries import latest_snapshot_per_fund
-from fundkeel.plans.catalog import publish
 from fundkeel.plans.queries import extracts_to_scorecard, warehouse_build
-from fundkeel.plans.warehouse import CORE_MODELS, MART, Warehouse, confirm_mart
+from fundkeel.plans.warehouse import CORE_MODELS, MART, Warehouse, build_report, published
+from fundkeel.sources.raw import MissingTablesError
 from fundkeel.sources.stored import StoredTable
-from tests.books import flow, nav, write_books
+from tests.books import csv_line, flow, nav, write_books, write_extract
 from tests.comparison import assert_same_rows
 from tests.duck import expected
 
@@ -38,43 +40,61 @@ def test_mart_on_a_worked_example(spark, tmp_path):
     assert (legacy.cumulative_paid_in, legacy.tvpi, legacy.value_creation_chf) == (0, None, None)
 
 
-def test_the_mart_view_follows_a_rewritten_fact(spark, tmp_path):
-    warehouse = str(tmp_path / "warehouse")
-    models.mart_fund_quarterly_performance(spark, one_fund(tmp_path / "first"), warehouse)
-    models.fact_nav(spark, one_fund(tmp_path / "restated", nav_amount=170), warehouse)
-    assert spark.sql(f"SELECT max(tvpi) FROM {MART}").first() == (2,)
+def test_another_session_sees_reloads_and_rewritten_facts_without_attaching(spark, tmp_path):
+    books, warehouse, reader = one_fund(tmp_path / "raw"), str(tmp_path / "warehouse"), spark.newSession()
 
+    def staged_nav_and_tvpi() -> tuple:
+        figures = f"(SELECT max(nav_amount) FROM live_staging.stg_nav), (SELECT max(tvpi) FROM live_mart.{MART})"
+        return reader.sql(f"SELECT {figures}").first()
 
-def test_a_stopped_build_is_run_again_and_another_session_attaches(spark, small_books, tmp_path, stop_before_writing):
+    models.mart_fund_quarterly_performance(spark, books, warehouse, prefix="live_")
+    assert staged_nav_and_tvpi() == (90, Decimal("1.2"))
+    write_extract(tmp_path / "restated.csv", "fund_navs", [csv_line("fund_navs", nav(20191231, 170))])
+    reload_raw(spark, str(tmp_path), books, {"fund_navs": "restated.csv"})
+    models.fact_nav(spark, books, str(tmp_path / "another_warehouse"))
+    assert staged_nav_and_tvpi() == (170, Decimal("1.2"))
+    models.fact_nav(spark.newSession(), books, warehouse)
+    assert staged_nav_and_tvpi() == (170, 2)
+    written = sorted(str(path.relative_to(warehouse)) for path in Path(warehouse).glob("*/*/*"))
+    assert written == [
+        *(f"mart/{name}/00000001-full" for name in ("dim_date", "dim_fund", "fact_cashflows", "fact_nav")),
+        "mart/fact_nav/00000002-full",
+    ]
+
+
+def test_a_rewrite_that_fails_leaves_readers_the_old_table(spark, tmp_path):
+    warehouse = Warehouse.over(spark, one_fund(tmp_path), str(tmp_path / "warehouse"))
+    warehouse.build(["fact_nav"], prefix="failing_")
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("fact_nav", warehouse["fact_nav"].where("assert_true(nav_id = 1, 'stopped') IS NULL"))
+    assert spark.newSession().table("failing_mart.fact_nav").count() == 2
+
+
+def test_a_stopped_build_is_rerun_and_all_models_resolve_by_layer(spark, small_books, tmp_path, stop_before_writing):
     stop_before_writing("fact_nav")
     with pytest.raises(InterruptedError):
         warehouse_build(spark, small_books, str(tmp_path))
+    with pytest.raises(MissingTablesError, match="fact_nav$"):
+        Warehouse.over(spark, small_books, str(tmp_path)).publish()
     report = warehouse_build(spark, small_books, str(tmp_path))
     assert_same_rows(report, expected(small_books, "warehouse_build"))
     assert len(list(tmp_path.glob("mart/fact_cashflows/00000002-full/date_year=*"))) > 5
 
     reader = spark.newSession()
-    with pytest.raises(LookupError):
-        confirm_mart(reader)
-    Warehouse.over(reader, small_books, str(tmp_path)).attach()
-    confirm_mart(reader)
-    assert len(reader.table(MART).columns) == 60
     for model in CORE_MODELS:
-        assert_same_rows(reader.table(f"`{model.layer}.{model.name}`"), expected(small_books, model.name))
+        assert_same_rows(reader.sql(f"SELECT * FROM {model.layer}.{model.name}"), expected(small_books, model.name))
 
-    reader.table(MART).drop("dpi").createOrReplaceTempView(MART)
-    with pytest.raises(ValueError, match="should have the columns"):
-        confirm_mart(reader)
+    reader.sql("ALTER VIEW intermediate.int_fund_irr_inputs AS SELECT 1 AS nav_id WHERE false")
+    assert build_report(published(reader, ["int_fund_irr_inputs"])).first().row_count == 0
 
 
-def test_published_models_are_visible_to_other_sessions(spark, tmp_path):
-    for nav_amount in (70, 170):
-        warehouse = Warehouse.over(spark, one_fund(tmp_path / str(nav_amount), nav_amount), str(tmp_path / "warehouse"))
-        warehouse.build([MART])
-        publish(warehouse, [MART, "fact_nav"], prefix="published_")
-        reader = spark.newSession()
-        assert reader.sql("SELECT max(nav_amount) FROM published_mart.fact_nav").first() == (nav_amount,)
-        assert reader.sql(f"SELECT max(total_value) FROM published_mart.{MART}").first() == (nav_amount + 30,)
+def test_a_range_of_dates_reads_only_its_years(spark, medium_books, tmp_path, capsys):
+    warehouse = Warehouse.over(spark, medium_books, str(tmp_path))
+    flows = warehouse.write(["fact_cashflows"])["fact_cashflows"]
+    some = warehouse.between("fact_cashflows", dt.date(2020, 7, 1), dt.date(2021, 6, 30))
+    assert_same_rows(some, flows.where("cashflow_date BETWEEN DATE'2020-07-01' AND DATE'2021-06-30'"))
+    some.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 2020.*<= 2021", capsys.readouterr().out)
 
 
 def test_the_whole_chain_gives_the_same_tables_after_a_stop(spark, small_books, tmp_path, stop_before_writing):
