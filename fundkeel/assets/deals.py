@@ -11,6 +11,7 @@ from fundkeel.operators.periods import as_changes, carry_forward
 
 _FIGURES = ["cumulative_invested", "cumulative_proceeds", "fair_value"]
 _CHF_FIGURES = [f"{name}_chf" for name in _FIGURES]
+_NATIVE_MULTIPLE = ratio("cumulative_proceeds + fair_value", "cumulative_invested")
 
 
 def latest_multiples(fact_asset_values: DataFrame, assets: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def latest_multiples(fact_asset_values: DataFrame, assets: DataFrame) -> DataFra
     return latest.join(assets.select("asset_id", "asset_name", "gross_moic_target"), "asset_id", "left").select(
         "asset_id", "fund_id", "asset_name", "valuation_date", "asset_status",
         *named(
-            gross_moic=ratio("cumulative_proceeds + fair_value", "cumulative_invested"),
+            gross_moic=_NATIVE_MULTIPLE,
             gross_moic_chf=ratio("cumulative_proceeds_chf + fair_value_chf", "cumulative_invested_chf"),
             realized_moic=ratio("cumulative_proceeds", "cumulative_invested"),
             gap_to_target="gross_moic - gross_moic_target",
@@ -27,6 +28,11 @@ def latest_multiples(fact_asset_values: DataFrame, assets: DataFrame) -> DataFra
     )
 
 
+def with_multiple_gaps(loaded_valuations: DataFrame) -> DataFrame:
+    """Set the ``gross_moic`` that a manager reports against the multiple of its own native amounts."""
+    return loaded_valuations.select("*", *named(computed_moic=_NATIVE_MULTIPLE, moic_gap="gross_moic - computed_moic"))
+
+
 def sector_returns(fact_asset_values: DataFrame, assets: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Each sector's pooled multiple and loss ratio at every year end of the calendar.
 

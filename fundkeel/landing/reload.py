@@ -6,62 +6,46 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
+from fundkeel.functions import named
+from fundkeel.landing.records import csv_records
 from fundkeel.session import run_together
 from fundkeel.sources import files
-from fundkeel.sources.csv_format import parse_value
+from fundkeel.sources.csv_format import covers_line, field_text, is_plain_record, parse_value, split_fields
 from fundkeel.sources.raw import MissingTablesError, RawTables
-from fundkeel.sources.schemas import RAW_SCHEMAS
-
-_CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # With a null marker that no extract holds, an absent field is null and a quoted empty one is empty text.
-    "nullValue": "\0absent\0",
-}
-
-
-def _checked(table: str, column: StructField) -> str:
-    """The column's typed value; evaluating it fails the job if the text breaks the type or the never-null rule."""
-    name = column.name
-    if_empty = f"'{table}.{name} must not be empty'"
-    if_invalid = f"concat('{table}.{name} is not a valid {column.dataType.simpleString()}: ', {name})"
-    refusal = f"raise_error(if({name} <> '', {if_invalid}, {if_empty}))"
-    if isinstance(column.dataType, StringType):
-        value = name if column.nullable else f"coalesce({name}, raise_error({if_empty}))"
-    else:
-        value = f"coalesce({parse_value(name, column.dataType)}, {refusal})"
-    return f"if({name} <> '', {value}, NULL) AS {name}" if column.nullable else f"{value} AS {name}"
-
-
-def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """A CSV file, or a folder of them, under the table's declared schema. Columns are taken by position.
-
-    Values may hold line breaks, which makes each file one task. Pass ``multiline=False`` for a sender whose
-    values never do: Spark can then split a large file.
+from fundkeel.sources.schemas import RAW_SCHEMAS, WIDEST_SCHEMAS
+
+
+def typed_rows(records: DataFrame, table: str) -> DataFrame:
+    """``csv_records`` under the table's declared schema, by position. Evaluating a bad record fails the job.
+
+    A file may have or lack the table's optional last columns; where it lacks them they are null.
     """
-    schema = RAW_SCHEMAS[table]
-    as_text = StructType([StructField(column.name, StringType()) for column in schema])
-    records = spark.read.schema(as_text).options(**_CSV_OPTIONS, multiLine=multiline).csv(path)
-    return records.selectExpr(*(_checked(table, column) for column in schema))
+    layouts = {len(schema): schema for schema in (RAW_SCHEMAS[table], WIDEST_SCHEMAS[table])}
+    if len(layouts) > 1:
+        _require_one_layout_per_file(records)
+    is_plain = " OR ".join(is_plain_record("record", schema) for schema in layouts.values())
+    widths = " or ".join(map(str, layouts))
+    is_sound = f"size(pieces) IN ({widths.replace(' or', ',')}) AND {covers_line('pieces', 'record')}"
+    malformed = f"concat(file, ' has a record that is not {widths} soundly quoted fields: ', left(record, 200))"
+    return (
+        records.where("NOT is_header")
+        # A one-element generator keeps Spark from copying these expressions into everything that uses them.
+        .selectExpr("*", f"inline(array(struct({is_plain} AS is_plain, {split_fields('record')} AS pieces)))")
+        .where(f"is_plain OR assert_true({is_sound}, {malformed}) IS NULL")
+        .selectExpr(*(_checked(table, position, column) for position, column in enumerate(WIDEST_SCHEMAS[table])))
+    )
 
 
 def reload_raw(
-    spark: SparkSession,
-    extract_folder: str,
-    raw_location: str,
-    file_names: Mapping[str, str] | None = None,
-    multiline: bool = True,
+    spark: SparkSession, extract_folder: str, raw_location: str, file_names: Mapping[str, str] | None = None
 ) -> RawTables:
     """Replace the contents of each raw table by ``<extract_folder>/<table>.csv``, creating the table if it is absent.
 
-    ``file_names`` maps tables to other file names and limits the load to those tables. A table whose extract
-    is refused, or whose load is stopped, keeps its previous contents, so the reload can always be run again.
+    An extract is one file of any size, or a folder of them. ``file_names`` maps tables to other names and limits the
+    load to those tables. A table whose extract is refused, or whose load is stopped, keeps its previous contents, so
+    the reload can always be run again.
     """
     file_names = file_names or {table: f"{table}.csv" for table in RAW_SCHEMAS}
     paths = {table: f"{extract_folder}/{name}" for table, name in file_names.items()}
@@ -71,7 +55,31 @@ def reload_raw(
     raw = RawTables(spark, raw_location)
 
     def load(table: str) -> None:
-        raw.stored(table).replace(read_extract(spark, paths[table], table, multiline))
+        with csv_records(spark, paths[table]) as records:
+            raw.replace(table, typed_rows(records, table))
 
     run_together(spark, [partial(load, table) for table in paths])
     return raw
+
+
+def _require_one_layout_per_file(records: DataFrame) -> None:
+    """Otherwise a record that was cut short could pass as one of the narrower layout."""
+    widths = records.select("file", *named(width=f"size({split_fields('record')})"))
+    mixed = widths.groupBy("file").agg(*named(least="min(width)", most="max(width)")).where("least < most").first()
+    if mixed is not None:
+        raise ValueError(f"{mixed.file} has records of {mixed.least} and of {mixed.most} soundly quoted fields")
+
+
+def _checked(table: str, position: int, column: StructField) -> str:
+    """The column's typed value. An empty field is null, but a quoted one is empty text where null is not allowed."""
+    piece = f"get(pieces, {position})"
+    value = text = field_text(piece)
+    is_empty = f"""coalesce({piece}, '') IN ('', '""')"""
+    if not isinstance(column.dataType, StringType):
+        kind = column.dataType.simpleString()
+        refusal = f"raise_error('{table}.{column.name} is not a valid {kind}: ' || {text})"
+        value = f"if(is_plain, CAST({piece} AS {kind}), coalesce({parse_value(text, column.dataType)}, {refusal}))"
+    elif not column.nullable:
+        is_empty = f"{piece} = ''"
+    if_empty = "NULL" if column.nullable else f"raise_error('{table}.{column.name} must not be empty')"
+    return f"if({is_empty}, {if_empty}, {value}) AS {column.name}"

@@ -43,11 +43,15 @@ def covers_line(fields: str, line: str) -> str:
     return f"(array_join({fields}, ',') = {line})"
 
 
+def field_text(field: str) -> str:
+    """The text of one of ``split_fields``, without its quoting."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""
+
+
 def unquoted(fields: str) -> str:
     """The texts of the result of ``split_fields``, with null for an empty one."""
-    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
-    text = f"""CASE WHEN field IN ('', '""') THEN NULL WHEN startswith(field, '"') THEN {inner} ELSE field END"""
-    return f"transform({fields}, field -> {text})"
+    return f"""transform({fields}, field -> if(field IN ('', '""'), NULL, {field_text("field")}))"""
 
 
 def parse_value(text: str, data_type: DataType) -> str:

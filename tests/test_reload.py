@@ -6,6 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from fundkeel.assets.deals import with_multiple_gaps
+from fundkeel.assets.queries import asset_moic
+from fundkeel.landing import records
 from fundkeel.landing.reload import reload_raw
 from fundkeel.quality.queries import raw_row_counts
 from fundkeel.sources.raw import MissingTablesError, RawTables
@@ -45,6 +48,8 @@ def test_every_value_survives_and_a_second_load_replaces_the_first(spark, tmp_pa
         (csv_line("fund_navs", fund_id='""'), "fund_navs.fund_id must not be empty"),
         (csv_line("fund_navs") + ",surplus", "valuations.csv"),
         ("1,1,cut short", "valuations.csv"),
+        (csv_line("fund_navs", currency='say "no"'), "valuations.csv has a record that is not 14 soundly quoted"),
+        (csv_line("fund_navs", currency='"open'), "valuations.csv has a quote that is never closed"),
     ],
 )
 def test_a_bad_extract_is_refused_and_the_table_keeps_its_rows(spark, tmp_path, line, complaint):
@@ -58,14 +63,64 @@ def test_a_bad_extract_is_refused_and_the_table_keeps_its_rows(spark, tmp_path,
     assert [row.nav_id for row in raw["fund_navs"].collect()] == [7]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_windows_line_ends(spark, tmp_path, multiline):
+def test_windows_line_ends(spark, tmp_path):
     lines = [csv_line("fund_navs", {"quarter_sequence": number}) for number in (1, None)]
-    write_extract(tmp_path / NAV_FILE["fund_navs"], "fund_navs", lines, line_end="\r\n")
-    raw = reload_raw(spark, str(tmp_path), str(tmp_path / "raw"), NAV_FILE, multiline)
+    write_extract(tmp_path / NAV_FILE["fund_navs"], "fund_navs", [*lines, ""], line_end="\r\n")
+    raw = reload_raw(spark, str(tmp_path), str(tmp_path / "raw"), NAV_FILE)
     assert [row.quarter_sequence for row in raw["fund_navs"].collect()] == [1, None]
 
 
+def test_one_file_with_line_breaks_across_its_splits_loads_exactly_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "PAGE_LINES", 7)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    pasted_record = f"\r\n{csv_line('fund_navs')}\r\n"
+    texts = ["plain", "a\r\nb", "a\nb", "a\rb", "\r\n\r\n", '"\r\n"', "ends\r", pasted_record, "Zürich\n"]
+    navs = [{"nav_id": n, "fund_code": texts[n % 9], "valuation_status": texts[n // 9 % 9]} for n in range(400)]
+    navs[200]["currency"] = "longer than several splits\r\n" * 600
+    path = tmp_path / NAV_FILE["fund_navs"]
+    write_extract(path, "fund_navs", [csv_line("fund_navs", row) for row in navs], line_end="\r\n")
+    assert session.read.text(str(path), lineSep="\n").rdd.getNumPartitions() > 10
+
+    raw = reload_raw(session, str(tmp_path), str(tmp_path / "raw"), NAV_FILE)
+    assert_same_rows(raw["fund_navs"], RawTables(spark, write_books(tmp_path / "source", fund_navs=navs))["fund_navs"])
+    assert len(raw["fund_navs"].inputFiles()) > 5
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 10_000)
+    with pytest.raises(Exception, match="overlong quoted value"):
+        reload_raw(session, str(tmp_path), str(tmp_path / "raw"), NAV_FILE)
+
+
+def test_a_reload_is_not_hidden_by_a_parquet_export_in_the_same_folder(spark, tmp_path):
+    books = write_books(tmp_path / "raw", fund_navs=[{"nav_id": 1}])
+    write_extract(tmp_path / NAV_FILE["fund_navs"], "fund_navs", [csv_line("fund_navs", {"nav_id": 2})])
+    reload_raw(spark, str(tmp_path), books, NAV_FILE)
+    assert [row.nav_id for row in RawTables(spark, books)["fund_navs"].collect()] == [2]
+
+
+def test_asset_valuations_load_with_and_without_the_reported_multiple(spark, tmp_path):
+    books = write_books(tmp_path / "raw")
+    header = ",".join(RAW_SCHEMAS["asset_snapshots"].names)
+    narrow, wide = (csv_line("asset_snapshots", {"asset_id": asset, "fair_value": 2}) for asset in (1, 2))
+
+    def load(*wide_lines: str) -> RawTables:
+        write_extract(tmp_path / "assets" / "narrow.csv", "asset_snapshots", [narrow])
+        (tmp_path / "assets" / "wide.csv").write_text("\n".join([f"{header},gross_moic", *wide_lines]))
+        return reload_raw(spark, str(tmp_path), books, {"asset_snapshots": "assets"})
+
+    loaded = with_multiple_gaps(load(f"{wide},3.25", f"{wide},").stored("asset_snapshots").read())
+    assert set(loaded.select("asset_id", "gross_moic", "moic_gap").collect()) == {
+        (1, None, None),
+        (2, 3.25, 0.25),
+        (2, None, None),
+    }
+    assert [row.gross_moic for row in asset_moic(spark, books).collect()] == [3, 3]
+    # Lines corrupted on purpose for the test.
+    complaints = {wide: "of 17 and of 18", f"{wide},1,2": "of 18 and of 19", f"{wide},2x": "gross_moic is not a valid"}
+    for line, complaint in complaints.items():
+        with pytest.raises(Exception, match=complaint):
+            load(line)
+
+
 def test_nothing_is_loaded_while_an_extract_is_missing(spark, tmp_path):
     write_extract(tmp_path / "funds.csv", "funds", [])
     with pytest.raises(MissingTablesError, match="investors.csv, commitments.csv"):
@@ -84,3 +139,9 @@ def test_row_counts_are_compared_with_those_expected(spark, tmp_path):
     books = write_books(tmp_path, funds=[{}, {}], investors=[{}])
     report = {row.table_name: row[1:] for row in raw_row_counts(spark, books, {"funds": 2, "investors": 3}).collect()}
     assert (report["funds"], report["investors"], report["cashflows"]) == ((2, 2, True), (1, 3, False), (0, None, None))
+
+
+def test_row_counts_show_sample_rows_unasked(spark, tmp_path, capsys):
+    raw_row_counts(spark, write_books(tmp_path, funds=[{"fund_name": "Example I"}] * 12))
+    shown = capsys.readouterr().err
+    assert shown.count("Example I") == 10 and "Some rows of investor_cashflows" in shown
