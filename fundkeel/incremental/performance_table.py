@@ -4,49 +4,70 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.functions import CHF_FLOWS, chf_flows, multiples, named
+from fundkeel.functions import CHF_FLOWS, chf_flows, multiples, named, total
 from fundkeel.operators.running import totals_at, with_totals
+from fundkeel.sources.bucketed import BucketedTable
 from fundkeel.sources.stored import StoredTable
 
 _DAY = ["fund_id", "valuation_date_key"]
 _VALUATION = ["nav_id", *_DAY, "nav_amount_chf"]
 _BY_KEY = ("valuation_date_key", "date_id")
 _FIGURES = [*CHF_FLOWS, "tvpi"]
-_AS_OLD = {f"old_{name}": name for name in _FIGURES}
+_SCHEMA = """nav_id BIGINT, fund_id BIGINT, valuation_date_key BIGINT, nav_amount_chf DECIMAL(19,2),
+             paid_in_chf DECIMAL(38,2), distributions_chf DECIMAL(38,2), tvpi DECIMAL(38,6)"""
 
 
 class PerformanceTable:
-    """Per valuation, CHF paid-in, distributions and TVPI, and as ``old_*`` what they were before their last change.
+    """Per valuation, CHF paid-in, distributions and TVPI; the flows that they count; and the last refresh's changes.
 
     Flows arrive daily and are added by ``refresh``. Valuations arrive quarterly, and call for a new ``build``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, ["nav_id"])
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.table = BucketedTable(spark, f"{location}/performance", ["fund_id"], _SCHEMA)
+        self.flows = StoredTable(spark, f"{location}/flows", ["cashflow_id"])
+        self.changes = StoredTable(spark, f"{location}/changes")
 
     def build(self, fact_nav: DataFrame, fact_cashflows: DataFrame) -> None:
-        """Write the table from all valuations and the flows known so far."""
+        """Start over from all valuations and these flows, forgetting whatever earlier refreshes added."""
+        flows = self.flows.replace(_bookings(fact_cashflows, after_version="NULL"))
         valuations = fact_nav.withColumnRenamed("date_id", "valuation_date_key")
-        totals = with_totals(valuations, fact_cashflows, ["fund_id"], _BY_KEY, CHF_FLOWS)
-        self.table.replace(totals.select(*_VALUATION, *CHF_FLOWS, *named(tvpi=multiples()["tvpi"], **_AS_OLD)))
+        totals = with_totals(valuations, flows, ["fund_id"], _BY_KEY, CHF_FLOWS)
+        self.table.replace(totals.select(*_VALUATION, *CHF_FLOWS, *named(tvpi=multiples()["tvpi"])))
 
-    def refresh(self, new_flows: DataFrame, load: str) -> DataFrame:
-        """Add flows that the table has not seen, and return the valuations they change, before and after.
+    def refresh(self, delivered_flows: DataFrame) -> DataFrame:
+        """Add the flows that the table has not seen, and return the valuations they change, before and after.
 
-        Totals are additive, so the earlier flows are not read again. Only the changed rows are merged, in one
-        write under the name ``load``, which is why a refresh that is repeated or resumed counts no flow twice.
+        Repeats within a delivery count, as in a rebuild. A ``cashflow_id`` that an earlier delivery brought is a replay
+        and adds nothing. Totals are additive, so earlier flows are not summed again.
         """
-        stored, added = self.table.read(), chf_flows("added_")
-        days = stored.select(_DAY).distinct().join(new_flows.select("fund_id").distinct(), "fund_id")
-        additions = totals_at(days, new_flows, ["fund_id"], _BY_KEY, added)
-        changed = stored.join(additions.where(" OR ".join(f"{name} > 0" for name in added)), _DAY)
-
-        totals = {name: f"({name} + added_{name})" for name in CHF_FLOWS}
-        tvpi = multiples("nav_amount_chf", *totals.values())["tvpi"]
-        merged = self.table.upsert(changed.select(*_VALUATION, *named(**totals, tvpi=tvpi, **_AS_OLD)), load)
-        side_by_side = [column for name in _FIGURES for column in (f"old_{name}", f"{name} AS new_{name}")]
-        return merged.selectExpr("nav_id", *_DAY, *side_by_side)
+        version = self.table.version()
+        if not version:
+            raise FileNotFoundError(f"No performance table has been built at {self.table.path}")
+        self.flows.insert_missing(_bookings(delivered_flows, after_version=version))
+        # This includes the flows that a stopped refresh recorded but did not get to add.
+        pending = self.flows.read().where(f"after_version = {version}")
+        changed = self.changes.replace(_changes(self.table.read(pending), pending))
+        revised = changed.select(*_VALUATION, *named(**{name: f"new_{name}" for name in _FIGURES}))
+        self.table.update(changed, lambda stored: stored.join(changed, "nav_id", "left_anti").unionByName(revised))
+        return changed.drop("nav_amount_chf")
 
     def read(self) -> DataFrame:
         """The current figures."""
-        return self.table.read().select(*_VALUATION, *_FIGURES)
+        return self.table.read()
+
+
+def _bookings(flows: DataFrame, after_version: int | str) -> DataFrame:
+    """One row per flow with the sum of its copies, marked with the version of the table that does not count it yet."""
+    summed = named(amount_chf=total("amount_chf"), after_version=f"int({after_version})")
+    return flows.groupBy("cashflow_id", "fund_id", "date_id").agg(*summed)
+
+
+def _changes(stored: DataFrame, flows: DataFrame) -> DataFrame:
+    added = chf_flows("added_")
+    additions = totals_at(stored.select(_DAY).distinct(), flows, ["fund_id"], _BY_KEY, added)
+    new = {name: f"({name} + added_{name})" for name in CHF_FLOWS}
+    new["tvpi"] = multiples("nav_amount_chf", *new.values())["tvpi"]
+    side_by_side = [column for name in _FIGURES for column in (f"{name} AS old_{name}", f"{new[name]} AS new_{name}")]
+    moved = additions.where(" OR ".join(f"{name} > 0" for name in added))
+    return stored.join(moved, _DAY).selectExpr(*_VALUATION, *side_by_side)

@@ -8,10 +8,14 @@ from fundkeel.functions import as_total, comma_list, named
 from fundkeel.models.staging import stg_nav
 from fundkeel.models.valuations import dated
 from fundkeel.session import run_together
+from fundkeel.sources.bucketed import BucketedTable
 from fundkeel.sources.stored import StoredTable
 
 _DAY = ["fund_id", "valuation_date"]
 _BOOKING = ["nav_id", "nav_amount", "nav_amount_chf", "unfunded_commitment_chf", "valuation_status"]
+_SCHEMA = """fund_id BIGINT, valuation_date DATE, nav_id BIGINT, nav_amount DECIMAL(19,2), nav_amount_chf DECIMAL(19,2),
+             unfunded_commitment_chf DECIMAL(19,2), valuation_status STRING,
+             first_nav_id BIGINT, restated_by_chf DECIMAL(38,2)"""
 
 
 class CurrentValuations:
@@ -19,7 +23,7 @@ class CurrentValuations:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.table = StoredTable(spark, f"{location}/current", _DAY)
+        self.table = BucketedTable(spark, f"{location}/current", ["fund_id"], _SCHEMA)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", ["nav_id"])
 
     def apply(self, fund_navs: DataFrame) -> None:
@@ -30,19 +34,26 @@ class CurrentValuations:
         """
         valuations = stg_nav(fund_navs)
         bookings = dated(valuations).selectExpr(*_DAY, *_BOOKING, "nav_id AS first_nav_id", "0 AS restated_by_chf")
-        if self.table.exists():
-            bookings = bookings.unionByName(self.table.read().join(bookings.select(_DAY).distinct(), _DAY, "left_semi"))
-        merged = bookings.groupBy(*_DAY).agg(
-            *named(
-                last=f"max(struct({comma_list(_BOOKING)}))",
-                first="min(struct(first_nav_id, nav_amount_chf - restated_by_chf AS nav_amount_chf))",
-            )
-        )
-        restated_by = as_total("last.nav_amount_chf - first.nav_amount_chf")
-        rows = merged.selectExpr(*_DAY, "last.*", "first.first_nav_id", f"{restated_by} AS restated_by_chf")
         undated = valuations.where("valuation_date IS NULL").dropDuplicates(["nav_id"])
-        run_together(self.spark, [lambda: self.table.upsert(rows), lambda: self.quarantine.insert_missing(undated)])
+        run_together(
+            self.spark,
+            [
+                lambda: self.table.update(bookings, lambda stored: _merged(stored.unionByName(bookings))),
+                lambda: self.quarantine.insert_missing(undated),
+            ],
+        )
 
     def read(self) -> DataFrame:
         """The current valuations."""
         return self.table.read()
+
+
+def _merged(bookings: DataFrame) -> DataFrame:
+    days = bookings.groupBy(*_DAY).agg(
+        *named(
+            last=f"max(struct({comma_list(_BOOKING)}))",
+            first="min(struct(first_nav_id, nav_amount_chf - restated_by_chf AS nav_amount_chf))",
+        )
+    )
+    restated_by = as_total("last.nav_amount_chf - first.nav_amount_chf")
+    return days.selectExpr(*_DAY, "last.*", "first.first_nav_id", f"{restated_by} AS restated_by_chf")

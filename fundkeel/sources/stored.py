@@ -7,7 +7,7 @@ numbered folder below the table's path and counts only once Spark has put ``_SUC
     fact_cashflows/00000002-full
     fact_cashflows/00000003-append-batch7   more rows, from the load named batch7
 
-The table is its last full write plus what was appended or upserted since. An increment therefore
+The table is its last full write plus what was appended since. An increment therefore
 costs only its own size, and a reader is never disturbed by a writer. Nothing is deleted;
 ``obsolete_folders`` lists what a retention job may drop. A table has one writer at a time.
 """
@@ -16,20 +16,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundkeel.operators.latest import latest_per
 from fundkeel.sources import files
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert)(?:-(?P<load>\w+))?")
+_FOLDER_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|compacted|append)(?:-(?P<load>\w+))?")
 
-# Readers merge the pending upserts on every read, so they are folded into a full write at this count.
-MAX_PENDING_UPSERTS = 16
+
+def checked_load_name(load: str) -> str:
+    """The name of a load, which becomes part of a folder's name."""
+    if not re.fullmatch(r"\w+", load):
+        raise ValueError(f"A load is named with letters, digits and underscores, not {load!r}")
+    return load
 
 
 class _Write(NamedTuple):
@@ -43,6 +45,7 @@ class StoredTable:
     """A table at ``path``. ``key`` is needed to merge into it, ``schema`` to read it before its first write.
 
     A write that names its ``load`` happens at most once: repeating it returns what was written the first time.
+    Replacing the contents forgets those names, and compacting them does not.
     """
 
     def __init__(
@@ -59,25 +62,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current contents."""
-        live = self._live_writes()
-        if not live:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written at {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(*(write.folder for write in live if write.kind != "upsert"))
-        upserts = [
-            self._scan(write.folder).withColumn("write_number", F.lit(write.number))
-            for write in live
-            if write.kind == "upsert"
-        ]
-        if not upserts:
-            return rows
-        if not self.key:
-            raise ValueError(f"The table at {self.path} has upserts, so it cannot be read without its key")
-        values = [column for column in rows.columns if column not in self.key]
-        pending = reduce(DataFrame.unionByName, upserts)
-        newest = latest_per(pending, self.key, ["write_number"], values).select(rows.columns)
-        return newest.unionByName(rows.join(pending, self.key, "left_anti"))
+        folders = self.folders()
+        if folders:
+            return self._scan(*folders)
+        if self.schema is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole contents, and return them as stored. A partitioned table takes no increments."""
@@ -93,16 +83,9 @@ class StoredTable:
             rows = rows.join(self._stored_keys_of(rows), self.key, "left_anti").select(rows.columns)
         return self.append(rows, load)
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> DataFrame:
-        """Insert ``rows``, which are unique by key, in place of the stored rows with their keys."""
-        live = self._live_writes()
-        if sum(write.kind == "upsert" for write in live) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return self._write(rows, "upsert" if live else "full", load)
-
     def compact(self) -> None:
-        """Rewrite the contents as one full write."""
-        self.replace(self.read())
+        """Rewrite the contents into one folder, in ranges of the key if there is one, so that lookups skip files."""
+        self._write(self.read().orderBy(*self.key) if self.key else self.read(), "compacted", None)
 
     def folders(self) -> list[str]:
         """The folders that make up the current contents, oldest first."""
@@ -141,7 +124,7 @@ class StoredTable:
         live = []
         for write in filter(self._is_complete, reversed(self._writes())):
             live.append(write)
-            if write.kind == "full":
+            if write.kind != "append":
                 break
         return live[::-1]
 
@@ -151,12 +134,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, load: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
         writes = self._writes()
-        for write in writes:
-            if load is not None and write.load == load and self._is_complete(write):
+        for write in reversed(writes if load is not None else []):
+            if write.kind == "full" and self._is_complete(write):
+                break
+            if write.load == load and self._is_complete(write):
                 return self._scan(write.folder)
-        name = f"{writes[-1].number + 1 if writes else 1:08d}-{kind}" + ("" if load is None else f"-{load}")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A load is named with letters, digits and underscores, not {load!r}")
+        suffix = "" if load is None else f"-{checked_load_name(load)}"
+        name = f"{writes[-1].number + 1 if writes else 1:08d}-{kind}{suffix}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/{name}"
         writer.partitionBy(*partition_by).parquet(folder)

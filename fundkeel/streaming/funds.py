@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.functions import CHF_FLOWS, multiples, named, total
@@ -10,9 +12,10 @@ from fundkeel.models.staging import stg_cashflows, stg_nav
 from fundkeel.models.valuations import latest_valuations
 from fundkeel.operators.running import so_far
 from fundkeel.session import run_together
+from fundkeel.sources.bucketed import BucketedTable
 from fundkeel.sources.raw import Tables
 from fundkeel.sources.stored import StoredTable
-from fundkeel.streaming.ledger import Ledger
+from fundkeel.streaming.ledger import DailyTotals, Ledger
 
 _FLOW = ["cashflow_id", "fund_id", "cashflow_date_key", "cashflow_date", "amount_chf"]
 _VALUATION = ["fund_id", "valuation_date", "nav_id", "nav_amount_chf"]
@@ -31,7 +34,7 @@ class LandingSink:
         self.zone = LandingZone(spark, location, [table])
 
     def absorb(self, batch: DataFrame, load: str) -> None:
-        self.zone.land(self.delivered["extract_files"], batch)
+        self.zone.land(self.delivered["extract_files"], batch, all_lines=False)
 
     def read(self) -> DataFrame:
         return self.zone.rows(self.table)
@@ -43,22 +46,23 @@ class JCurveSink:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.ledger = Ledger(spark, location, "cashflow_id", ["fund_id"])
+        self.ledger = Ledger(spark, location, "cashflow_id")
         self.quarantine = StoredTable(spark, f"{location}/quarantine")
-        self.curves = StoredTable(
+        self.curves = BucketedTable(
             spark,
             f"{location}/curves",
-            ["fund_id", "month_start"],
+            ["fund_id"],
             """fund_id BIGINT, month_start DATE, flow_count BIGINT,
                net_cashflow_chf DECIMAL(38,2), cumulative_net_chf DECIMAL(38,2)""",
         )
 
     def absorb(self, batch: DataFrame, load: str) -> None:
         flows = self.ledger.admit(stg_cashflows(batch).select(_FLOW), load)
+        dated = flows.where("cashflow_date IS NOT NULL")
         run_together(
             self.spark,
             [
-                lambda: self.curves.upsert(self._revised_months(flows.where("cashflow_date IS NOT NULL")), load),
+                lambda: self.curves.update(dated, partial(self._revised_curves, dated), load),
                 lambda: self.quarantine.append(flows.where("cashflow_date IS NULL"), load),
             ],
         )
@@ -66,23 +70,18 @@ class JCurveSink:
     def read(self) -> DataFrame:
         return self.curves.read()
 
-    def _revised_months(self, flows: DataFrame) -> DataFrame:
-        """The new flows added to their funds' stored months, from each fund's earliest touched month on."""
+    @staticmethod
+    def _revised_curves(flows: DataFrame, curves: DataFrame) -> DataFrame:
+        """The new flows added to their funds' stored months."""
         additions = flows.selectExpr(
             "fund_id", "trunc(cashflow_date, 'month') AS month_start",
-            "1L AS flow_count", "amount_chf AS net_cashflow_chf", "true AS is_new",
+            "1L AS flow_count", "amount_chf AS net_cashflow_chf",
         )
-        stored = self.curves.read().join(flows.select("fund_id").distinct(), "fund_id", "left_semi")
-        monthly = named(flow_count="sum(flow_count)", net_cashflow_chf=total("net_cashflow_chf"), touched="any(is_new)")
-        to_date = so_far(["fund_id"], "month_start")
-        running = named(cumulative_net_chf=f"sum(net_cashflow_chf) {to_date}", revised=f"any(touched) {to_date}")
         return (
-            additions.unionByName(stored, allowMissingColumns=True)
+            additions.unionByName(curves.drop("cumulative_net_chf"))
             .groupBy("fund_id", "month_start")
-            .agg(*monthly)
-            .select("*", *running)
-            .where("revised")
-            .drop("touched", "revised")
+            .agg(*named(flow_count="sum(flow_count)", net_cashflow_chf=total("net_cashflow_chf")))
+            .select("*", *named(cumulative_net_chf=f"sum(net_cashflow_chf) {so_far(['fund_id'], 'month_start')}"))
         )
 
 
@@ -92,8 +91,9 @@ class ScorecardSink:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.ledger = Ledger(spark, location, "cashflow_id", ["fund_id"])
-        self.scorecard = StoredTable(
+        self.ledger = Ledger(spark, location, "cashflow_id")
+        self.days = DailyTotals(spark, location, ["fund_id"], CHF_FLOWS)
+        self.scorecard = BucketedTable(
             spark,
             f"{location}/scorecard",
             ["fund_id"],
@@ -111,14 +111,17 @@ class ScorecardSink:
 
     def absorb(self, batch: DataFrame, load: str) -> None:
         flows = self.ledger.admit(batch.where("cashflow_id IS NOT NULL").select(_FLOW), load)
-        self.ledger.add_days(flows, CHF_FLOWS, load)
+        self.days.add(flows, load)
+        self.scorecard.update(batch, partial(self._revised_scorecard, batch), load)
 
-        touched = batch.select("fund_id").distinct()
-        stored = self.scorecard.read().join(touched, "fund_id", "left_semi")
+    def read(self) -> DataFrame:
+        return self.scorecard.read().drop("nav_id")
+
+    def _revised_scorecard(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         latest = latest_valuations(batch.select(_VALUATION).union(stored.select(_VALUATION)), "nav_amount_chf")
         is_later = "cashflow_date > valuation_date"
         positions = (
-            latest.join(self.ledger.history(touched), "fund_id", "left")
+            latest.join(self.days.history(batch), "fund_id", "left")
             .groupBy(*_VALUATION)
             .agg(
                 *named(
@@ -129,7 +132,4 @@ class ScorecardSink:
             )
         )
         figures = named(**multiples(), later_flows="later_flows", adjusted_nav_chf="nav_amount_chf - later_net")
-        self.scorecard.upsert(positions.select(*_VALUATION, *CHF_FLOWS, *figures), load)
-
-    def read(self) -> DataFrame:
-        return self.scorecard.read().drop("nav_id")
+        return positions.select(*_VALUATION, *CHF_FLOWS, *figures)

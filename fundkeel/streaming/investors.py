@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fundkeel.functions import named, total
 from fundkeel.models.facts import fact_investor_cashflows
 from fundkeel.operators.running import so_far
+from fundkeel.sources.bucketed import BucketedTable
 from fundkeel.sources.raw import Tables
 from fundkeel.sources.stored import StoredTable
-from fundkeel.streaming.ledger import Ledger
+from fundkeel.streaming.ledger import DailyTotals, Ledger
 
 _POSITION = ["investor_id", "fund_id"]
 
@@ -43,14 +44,16 @@ class InvestorFactSink:
 class OverdraftSink:
     """Keeps one alert per investor and fund that has paid in more than it committed.
 
-    A position is judged anew whenever a call for it arrives, so a late call can move its breach date back.
+    A position is judged anew whenever a call for it arrives, so a late call can move its breach date back,
+    and an alert is withdrawn if a top-up has healed the position since.
     """
 
     def __init__(self, spark: SparkSession, location: str, raw: Tables) -> None:
         self.location = location
         self.raw = raw
-        self.ledger = Ledger(spark, location, "investor_cashflow_id", _POSITION)
-        self.alerts = StoredTable(
+        self.ledger = Ledger(spark, location, "investor_cashflow_id")
+        self.days = DailyTotals(spark, location, _POSITION, {"called": total("-amount")})
+        self.alerts = BucketedTable(
             spark,
             f"{location}/alerts",
             _POSITION,
@@ -61,11 +64,17 @@ class OverdraftSink:
     def absorb(self, batch: DataFrame, load: str) -> None:
         calls = fact_investor_cashflows(batch).where("amount < 0")
         admitted = self.ledger.admit(calls.select("investor_cashflow_id", *_POSITION, "cashflow_date", "amount"), load)
-        touched = self.ledger.add_days(admitted, {"called": total("-amount")}, load)
+        self.days.add(admitted, load)
+        self.alerts.update(admitted, lambda _: self._alerts_for(admitted.select(_POSITION).distinct()), load)
 
-        committed = self.raw["commitments"].groupBy(*_POSITION).agg(*named(committed=total("commitment_amount")))
-        positions = (
-            self.ledger.history(touched)
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _alerts_for(self, positions: DataFrame) -> DataFrame:
+        commitments = self.raw["commitments"].join(positions, _POSITION, "left_semi")
+        committed = commitments.groupBy(*_POSITION).agg(*named(committed=total("commitment_amount")))
+        return (
+            self.days.history(positions)
             .selectExpr("*", f"sum(called) {so_far(_POSITION, 'cashflow_date')} AS called_to_date")
             .join(committed, _POSITION, "left")
             .groupBy(*_POSITION, *named(committed_amount="coalesce(committed, 0)"))
@@ -76,11 +85,5 @@ class OverdraftSink:
                 )
             )
             .selectExpr("* EXCEPT (breach_date)", "paid_in_amount - committed_amount AS excess_amount", "breach_date")
+            .where("breach_date IS NOT NULL")
         )
-        # A position that a top-up has healed is written without a breach date, which withdraws its alert.
-        alerted = self.read().selectExpr(*_POSITION, "true AS was_alerted")
-        revised = positions.join(alerted, _POSITION, "left").where("breach_date IS NOT NULL OR was_alerted")
-        self.alerts.upsert(revised.drop("was_alerted"), load)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read().where("breach_date IS NOT NULL")

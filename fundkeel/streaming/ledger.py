@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.functions import named
+from fundkeel.functions import comma_list, named
+from fundkeel.sources.bucketed import BucketedTable
 from fundkeel.sources.stored import StoredTable
 
 
 class Ledger:
-    """Every flow once, and their daily totals per ``account``, such as a fund or a position.
+    """Every flow once. A booked flow never changes, so rows with the same ``identifier`` are copies."""
 
-    A booked flow never changes, so rows with the same ``identifier`` are copies.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, identifier: str, account: Sequence[str]) -> None:
-        self.account = list(account)
+    def __init__(self, spark: SparkSession, location: str, identifier: str) -> None:
         self.flows = StoredTable(spark, f"{location}/flows", [identifier])
-        self.days = StoredTable(spark, f"{location}/days")
 
     def admit(self, flows: DataFrame, load: str) -> DataFrame:
         """Record and return the flows that no earlier load brought. A repeated load gets the same flows again."""
         return self.flows.insert_missing(flows.distinct(), load)
 
-    def add_days(self, admitted: DataFrame, sums: dict[str, str], load: str) -> DataFrame:
-        """Record and return the aggregates ``sums`` per account and day over the dated ones of newly admitted flows."""
-        days = admitted.where("cashflow_date IS NOT NULL").groupBy(*self.account, "cashflow_date")
-        return self.days.append(days.agg(*named(flows="count(*)", **sums)), load)
+
+class DailyTotals:
+    """The number of ``flows`` and the money aggregates ``sums`` per day and ``account``, such as a fund."""
+
+    def __init__(self, spark: SparkSession, location: str, account: Sequence[str], sums: Mapping[str, str]) -> None:
+        self.day = [*account, "cashflow_date"]
+        self.aggregates = {"flows": "count(*)", **sums}
+        columns = [*(f"{name} BIGINT" for name in account), "cashflow_date DATE", "flows BIGINT"]
+        columns += [f"{name} DECIMAL(38,2)" for name in sums]
+        self.table = BucketedTable(spark, f"{location}/days", account, comma_list(columns))
+
+    def add(self, admitted: DataFrame, load: str) -> None:
+        """Add the dated ones of newly admitted flows."""
+        dated = admitted.where("cashflow_date IS NOT NULL")
+        days = dated.groupBy(*self.day).agg(*named(**self.aggregates))
+        summed = named(**{name: f"sum({name})" for name in self.aggregates})
+        self.table.update(dated, lambda stored: stored.unionByName(days).groupBy(*self.day).agg(*summed), load)
 
     def history(self, accounts: DataFrame) -> DataFrame:
-        """All recorded days of the given accounts: one row per day and load that added to it."""
-        return self.days.read().join(accounts.select(self.account).distinct(), self.account, "left_semi")
+        """All days of the given accounts, read from their buckets only."""
+        return self.table.read(accounts)

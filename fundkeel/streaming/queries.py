@@ -1,4 +1,4 @@
-"""The streams as jobs that take in whatever has arrived in ``location`` and then stop.
+"""The streams as jobs that take in whatever has arrived in ``location``, ``files_per_batch`` at a time, and then stop.
 
 Run with the same ``output`` again, a job resumes where it left off. Without one it starts in a scratch folder.
 """
@@ -11,35 +11,45 @@ from fundkeel.sources.files import scratch_folder
 from fundkeel.sources.raw import RawTables
 from fundkeel.streaming.funds import JCurveSink, LandingSink, ScorecardSink
 from fundkeel.streaming.investors import InvestorFactSink, OverdraftSink
-from fundkeel.streaming.runner import drain, read_stream
+from fundkeel.streaming.runner import FILES_PER_BATCH, drain, read_stream
 
 
-def stream_nav_extracts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_nav_extracts(
+    spark: SparkSession, location: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Land the lines of NAV files as they arrive; a file's newer delivery replaces the older."""
     sink = LandingSink(spark, output or scratch_folder(spark, "stream"), RawTables(spark, location), "fund_navs")
-    return drain(read_stream(spark, location, "extract_lines"), sink)
+    return drain(read_stream(spark, location, "extract_lines", files_per_batch), sink)
 
 
-def stream_fact_investor_cashflows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_fact_investor_cashflows(
+    spark: SparkSession, location: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Feed the investor-level cash flow fact, each piece exactly once."""
     sink = InvestorFactSink(spark, output or scratch_folder(spark, "stream"), RawTables(spark, location))
-    return drain(read_stream(spark, location, "investor_cashflows"), sink)
+    return drain(read_stream(spark, location, "investor_cashflows", files_per_batch), sink)
 
 
-def stream_jcurve(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_jcurve(
+    spark: SparkSession, location: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the funds' monthly J-curves current; a late flow corrects all months after it."""
     sink = JCurveSink(spark, output or scratch_folder(spark, "stream"))
-    return drain(read_stream(spark, location, "cashflows"), sink)
+    return drain(read_stream(spark, location, "cashflows", files_per_batch), sink)
 
 
-def stream_fund_scorecard(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_fund_scorecard(
+    spark: SparkSession, location: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each fund's multiples and cash-adjusted NAV current from valuations and cash flows."""
     sink = ScorecardSink(spark, output or scratch_folder(spark, "stream"))
-    events = sink.events(read_stream(spark, location, "fund_navs"), read_stream(spark, location, "cashflows"))
-    return drain(events, sink)
+    streams = (read_stream(spark, location, table, files_per_batch) for table in ("fund_navs", "cashflows"))
+    return drain(sink.events(*streams), sink)
 
 
-def stream_overdrawn_commitments(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_overdrawn_commitments(
+    spark: SparkSession, location: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Raise an alert for each investor that a fund has called for more than it committed."""
     sink = OverdraftSink(spark, output or scratch_folder(spark, "stream"), RawTables(spark, location))
-    return drain(read_stream(spark, location, "investor_cashflows"), sink)
+    return drain(read_stream(spark, location, "investor_cashflows", files_per_batch), sink)

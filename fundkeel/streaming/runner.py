@@ -7,8 +7,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fundkeel.sources.raw import RawTables
 from fundkeel.sources.schemas import SCHEMAS
 
+# A backlog is worked off in batches of this many files, so that a failure repeats little.
+FILES_PER_BATCH = 1_000
+
 
 class Sink(Protocol):
     """Stored tables below ``location`` that absorb micro-batches."""
@@ -22,14 +26,13 @@ class Sink(Protocol):
         """The result so far."""
 
 
-def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The file, or growing folder, ``<location>/<table>.parquet`` as a stream with the table's declared schema."""
+def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A raw table, usually a growing folder, as a stream with its declared schema. Fails if there is no such table."""
+    folder, _, name = RawTables(spark, location).current_path(table).rpartition("/")
     # By default Spark skips files that look a week older than the newest, such as copies that kept their time stamp.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # The file source insists on a folder unless its path is a pattern; this pattern matches just the one name.
-    return reader.parquet(f"{location}/{{{table}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def start(stream: DataFrame, sink: Sink, every: str | None = None) -> StreamingQuery:

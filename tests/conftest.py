@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from fundkeel.session import build_session
+from fundkeel.sources.bucketed import BucketedTable
 from fundkeel.sources.stored import StoredTable
 from tests.awkward import awkward_tables
 from tests.books import write_books
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,15 +75,17 @@ def books(request) -> str:
 @pytest.fixture
 def stop_before_writing(monkeypatch):
     """Call it with the end of a stored table's path: the next write to that table fails, as if the job were killed."""
-    write = StoredTable._write
+    armed = []
 
-    def arm(path_ending: str) -> None:
+    def stoppable(write):
         def write_or_stop(table, *arguments):
-            if not table.path.endswith(path_ending):
-                return write(table, *arguments)
-            monkeypatch.setattr(StoredTable, "_write", write)
-            raise InterruptedError("stopped for the test")
+            if armed and table.path.endswith(armed[0]):
+                armed.clear()
+                raise InterruptedError("stopped for the test")
+            return write(table, *arguments)
 
-        monkeypatch.setattr(StoredTable, "_write", write_or_stop)
+        return write_or_stop
 
-    return arm
+    for kind in (StoredTable, BucketedTable):
+        monkeypatch.setattr(kind, "_write", stoppable(kind._write))
+    return armed.append

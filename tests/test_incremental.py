@@ -56,23 +56,38 @@ def test_refreshes_equal_a_rebuild(spark, awkward_books, tmp_path, stop_before_w
     performance.build(star.fact_nav, first)
     stop_before_writing("performance")
     with pytest.raises(InterruptedError):
-        performance.refresh(second, "second")
+        performance.refresh(second)
     if overtaken:
-        performance.refresh(third, "third")
-    changes = performance.refresh(second, "second").toArrow()
-    performance.refresh(third, "third")
-    assert_same_rows(performance.refresh(second, "second"), changes)
+        performance.refresh(third)
+    performance.refresh(second)
+    performance.refresh(third)
+    assert performance.refresh(second.union(first)).isEmpty()
 
     rebuilt = "SELECT nav_id, paid_chf AS paid_in_chf, returned_chf AS distributions_chf, tvpi FROM positions()"
     wanted = run_sql(awkward_books, rebuilt)
     assert_same_rows(performance.read().select(wanted.column_names), wanted)
 
 
-def test_a_backdated_flow_rewrites_only_the_later_valuations_of_its_fund(spark, tmp_path):
-    navs = [nav(key, 100, fund_id=fund) for fund in (1, 2) for key in (20191231, 20201231, 20211231)]
+def test_a_backdated_flow_changes_only_later_valuations_and_rewrites_only_its_funds_bucket(spark, tmp_path):
+    navs = [nav(key, 100, fund_id=fund) for fund in range(1, 9) for key in (20191231, 20201231, 20211231)]
     star = Star.at(spark, write_books(tmp_path, fund_navs=navs, cashflows=[flow(20190101, -50), flow(20200601, -50)]))
     performance = PerformanceTable(spark, str(tmp_path / "tables"))
     performance.build(star.fact_nav, star.fact_cashflows.where("cashflow_id = 1"))
-    changes = performance.refresh(star.fact_cashflows.where("cashflow_id = 2"), "late")
+    before = set(performance.table.folders())
+    changes = performance.refresh(star.fact_cashflows.where("cashflow_id = 2"))
     assert sorted(changes.select("nav_id", "old_tvpi", "new_tvpi").collect()) == [(2, 2, 1), (3, 2, 1)]
-    assert spark.read.parquet(performance.table.folders()[-1]).count() == 2
+    assert len(before - set(performance.table.folders())) == 1 < len(before)
+
+
+def test_build_and_refresh_can_be_run_again_and_only_copies_within_a_delivery_count(spark, tmp_path):
+    flows = [flow(20190101, -50), *[flow(20200601, -25, cashflow_id=2)] * 2]
+    star = Star.at(spark, write_books(tmp_path, fund_navs=[nav(20201231, 100)], cashflows=flows))
+    first, late = (star.fact_cashflows.where(f"cashflow_id = {number}") for number in (1, 2))
+    performance = PerformanceTable(spark, str(tmp_path / "tables"))
+    with pytest.raises(FileNotFoundError):
+        performance.refresh(late)
+    for _ in range(2):
+        performance.build(star.fact_nav, first)
+        assert performance.refresh(late).select("old_paid_in_chf", "new_paid_in_chf").collect() == [(50, 100)]
+        assert performance.read().first().paid_in_chf == 100
+    assert performance.refresh(late).isEmpty() and performance.read().first().paid_in_chf == 100

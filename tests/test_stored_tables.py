@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from fundkeel.sources import files, stored
+from fundkeel.sources import files
+from fundkeel.sources.bucketed import BucketedTable
 from fundkeel.sources.stored import StoredTable
 
 
@@ -78,11 +79,14 @@ def test_the_record_of_a_load_is_kept_from_retention(table, rows):
     assert len(table.obsolete_folders(forget_loads=True)) == 1
 
 
-def test_upserts_are_not_read_without_the_key(spark, table, rows):
-    table.replace(rows(a=1))
-    table.upsert(rows(a=2))
-    with pytest.raises(ValueError, match="without its key"):
-        StoredTable(spark, table.path).read()
+def test_load_names_outlast_compaction_but_not_replacement(table, rows):
+    table.append(rows(a=1), "first")
+    table.compact()
+    table.append(rows(a=1), "first")
+    assert contents(table) == [("a", 1)]
+    table.replace(rows(b=2))
+    table.append(rows(a=3), "first")
+    assert contents(table) == [("a", 3), ("b", 2)]
 
 
 def test_only_missing_keys_are_inserted(table, rows):
@@ -92,15 +96,46 @@ def test_only_missing_keys_are_inserted(table, rows):
     assert contents(table) == [("a", 2), ("b", 1), ("c", 2), ("d", 1)]
 
 
-def test_the_last_upsert_wins_before_and_after_compaction(table, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 2)
-    table.upsert(rows(a=9, b=9))
-    table.upsert(rows(a=5, c=5))
-    table.upsert(rows(a=None))
-    assert contents(table) == [("a", None), ("b", 9), ("c", 5)]
-    table.upsert(rows(b=1))
-    assert contents(table) == [("a", None), ("b", 1), ("c", 5)]
-    assert [Path(folder).name for folder in table.folders()] == ["00000004-full", "00000005-upsert"]
+@pytest.fixture
+def bucketed(spark, tmp_path, rows):
+    table = BucketedTable(spark, str(tmp_path / "bucketed"), ["id"], "id STRING, note INT")
+    table.replace(rows(**dict.fromkeys("abcdefghijklmnop", 0)))
+    return table
+
+
+def test_an_update_rewrites_one_bucket_and_happens_once(bucketed, rows):
+    before = set(bucketed.folders())
+    for _ in range(2):
+        bucketed.update(rows(c=0), lambda stored: stored.selectExpr("id", "note + 1 AS note"), "raise")
+    assert dict(bucketed.read().collect()) == dict.fromkeys("abcdefghijklmnop", 0) | {"c": 1}
+    assert len(before) > 4 and len(before - set(bucketed.folders())) == 1
+    assert bucketed.obsolete_folders() == list(before - set(bucketed.folders()))
+    assert bucketed.read(rows(c=0)).collect() == [("c", 1)] and len(bucketed.read(rows(c=0)).inputFiles()) == 1
+
+
+def test_buckets_are_found_again_under_other_settings_and_can_be_emptied(spark, bucketed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    reopened = BucketedTable(session, bucketed.path, ["id"], bucketed.schema)
+    reopened.update(reopened.read(), lambda stored: stored.where("id = 'k'"))
+    assert bucketed.read().collect() == [("k", 0)]
+
+
+def test_an_update_without_its_marker_is_never_read(bucketed, rows, monkeypatch):
+    make_folder = files.make_folder
+
+    def stop_at_marker(spark, folder: str) -> None:
+        if "-update-" in folder:
+            raise InterruptedError("stopped for the test")
+        make_folder(spark, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "make_folder", stop_at_marker)
+        bucketed.update(bucketed.read(), lambda stored: stored.selectExpr("id", "9 AS note"), "lost")
+    bucketed.update(rows(a=1), lambda _: rows(a=1))
+    assert bucketed.read().where("note > 0").collect() == [("a", 1)]
+    bucketed.replace(rows(z=5))
+    assert bucketed.read().collect() == [("z", 5)]
 
 
 def test_a_spool_lies_in_the_shared_folder_and_is_removed(spark, rows):

@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundkeel.sources.bucketed import BucketedTable
+from fundkeel.sources.raw import MissingTablesError, RawTables
 from fundkeel.sources.schemas import SCHEMAS
 from fundkeel.streaming import queries
 from fundkeel.streaming.funds import JCurveSink
 from fundkeel.streaming.runner import read_stream, start
-from tests.books import commitment, csv_line, delivery, flow, read_rows, write_file
+from tests.books import commitment, csv_line, delivery, flow, nav, read_rows, write_file
 from tests.comparison import assert_same_rows
 from tests.duck import expected
 
@@ -87,3 +89,40 @@ def test_an_alert_is_revised_by_a_late_call_and_withdrawn_after_a_top_up(spark,
     assert alerts_after(2, 20200101, -150) == [(151, dt.date(2020, 1, 1))]
     send(tmp_path, "commitments", "top_up", [commitment(1, 900, commitment_id=2)])
     assert alerts_after(3, 20230101, -1) == []
+
+
+def test_a_missing_source_is_an_error_and_a_loaded_table_is_a_source(spark, small_books, tmp_path):
+    with pytest.raises(MissingTablesError, match="cashflows"):
+        queries.stream_jcurve(spark, str(tmp_path))
+    RawTables(spark, str(tmp_path)).replace("cashflows", RawTables(spark, small_books)["cashflows"].repartition(3))
+    curves = queries.stream_jcurve(spark, str(tmp_path), str(tmp_path / "output"), files_per_batch=2)
+    assert_same_rows(curves, expected(small_books, "stream_jcurve"))
+    assert len(list(tmp_path.glob("output/flows/*"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (queries.stream_jcurve, "cashflows"),
+        (queries.stream_fund_scorecard, "cashflows"),
+        (queries.stream_overdrawn_commitments, "investor_cashflows"),
+    ],
+)
+def test_a_batch_for_one_fund_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch, job, streamed):
+    inbox, output, funds = tmp_path / "inbox", tmp_path / "output", range(1, 41)
+    send(inbox, "commitments", "first", [])
+    send(inbox, "fund_navs", "first", [nav(20201231, 5, fund_id=fund) for fund in funds])
+    send(inbox, streamed, "first", [flow(20200115, -10, fund_id=fund) for fund in funds])
+    job(spark, str(inbox), str(output))
+
+    folders, listed = BucketedTable.folders, []
+
+    def recording(table, buckets=None):
+        listed.append(buckets)
+        return folders(table, buckets)
+
+    monkeypatch.setattr(BucketedTable, "folders", recording)
+    send(inbox, streamed, "second", [flow(20200215, -1, **{SCHEMAS[streamed].names[0]: 99})])
+    assert {row.fund_id for row in job(spark, str(inbox), str(output)).collect()} == set(funds)
+    (bucket,) = {path.parent.name for path in output.glob("*/bucket=*/version=2")}
+    assert {f"bucket={number}" for buckets in listed[:-1] for number in buckets} == {bucket}
