@@ -20,9 +20,9 @@ from fundkeel.sources.schemas import DELIVERED_TABLES, RAW_SCHEMAS
 REJECT_COLUMNS = ["file_id", "line_no", "source_table", "reason", "column_name", "line_text"]
 
 
-def current_deliveries(extract_files: DataFrame) -> DataFrame:
+def current_deliveries(extract_files: DataFrame, *within: str) -> DataFrame:
     """The last delivery of each file name, which replaces the earlier ones in full."""
-    return latest_per(extract_files, ["file_name"], ["file_id"], ["source_table", "expected_rows"])
+    return latest_per(extract_files, [*within, "file_name"], ["file_id"], ["source_table", "expected_rows"])
 
 
 def _by_table(expressions: Mapping[str, str]) -> str:
@@ -93,6 +93,11 @@ def judge_lines(
     return judged.select("file_id", "line_no", "source_table", *verdict, "line_text", *fields)
 
 
+def compact(judged: DataFrame) -> DataFrame:
+    """Judged lines for a spool: the good ones need only their fields, and not their text as well."""
+    return judged.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+
+
 def accepted_rows(judged: DataFrame, table: str) -> DataFrame:
     """The good lines of one table as ``file_id``, ``line_no`` and the table's typed columns."""
     typed = [

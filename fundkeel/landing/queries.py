@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.landing import lines
+from fundkeel.landing.history import RecordHistory
 from fundkeel.landing.zone import LandingZone
 from fundkeel.sources.files import scratch_folder
 from fundkeel.sources.raw import RawTables
@@ -35,3 +36,11 @@ def extract_load_audit(spark: SparkSession, location: str) -> DataFrame:
     delivered = RawTables(spark, location)
     extract_files = delivered["extract_files"]
     return lines.load_audit(extract_files, lines.line_verdicts(extract_files, delivered["extract_lines"]))
+
+
+def extract_record_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Add new deliveries to the history of every record, and list when each version appeared and ended."""
+    delivered = RawTables(spark, location)
+    history = RecordHistory(spark, output or scratch_folder(spark, "history"))
+    history.add(delivered["extract_files"], delivered["extract_lines"])
+    return history.versions()

@@ -16,26 +16,33 @@ from fundkeel.sources.schemas import DELIVERED_TABLES, SCHEMAS
 from fundkeel.sources.stored import StoredTable
 
 _LINE = ["file_id", "line_no"]
+_LISTING = ["file_id", "listed_for", "all_lines"]
+_LISTING_SCHEMA = StructType(list(SCHEMAS["extract_files"])).add("listed_for", "string").add("all_lines", "boolean")
 _QUARANTINE_SCHEMA = (
     "file_id BIGINT, line_no BIGINT, source_table STRING, reason STRING, column_name STRING, line_text STRING"
 )
 
 
+def quarantine_table(spark: SparkSession, location: str) -> StoredTable:
+    """Where the rejected lines below ``location`` are kept."""
+    return StoredTable(spark, f"{location}/quarantine", _LINE, _QUARANTINE_SCHEMA)
+
+
 class LandingZone:
     """The accepted rows of each of ``tables``, a quarantine for the other lines, and the list of deliveries.
 
     A raw table consists of the rows of each file's last listed delivery. Listing a new delivery thus
     replaces the old one in a single step, without rewriting the table, and the old rows remain for audits.
-    Lines are stored by file and number, so landing anything twice changes nothing. The list is shared, so
-    all landings into one location must be for the same ``tables``.
+    Lines are stored by file and number, so landing anything twice changes nothing. Deliveries are listed
+    for each table apart, so landing one table leaves the others in the same location as they were.
     """
 
     def __init__(self, spark: SparkSession, location: str, tables: Sequence[str] = DELIVERED_TABLES) -> None:
         self.spark = spark
         self.location = location
-        self.tables = tables
-        self.deliveries = StoredTable(spark, f"{location}/deliveries", ["file_id"], SCHEMAS["extract_files"])
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", _LINE, _QUARANTINE_SCHEMA)
+        self.tables = list(tables)
+        self.deliveries = StoredTable(spark, f"{location}/deliveries", _LISTING, _LISTING_SCHEMA)
+        self.quarantine = quarantine_table(spark, location)
 
     def __getitem__(self, table: str) -> DataFrame:
         """A raw table as the warehouse reads it."""
@@ -43,29 +50,32 @@ class LandingZone:
 
     def rows(self, table: str) -> DataFrame:
         """A raw table together with the file and line that each row came from."""
-        return self._accepted(table).read().join(self._current(), "file_id", "left_semi")
+        return self._accepted(table).read().join(self._current([table]), "file_id", "left_semi")
 
-    def land(self, extract_files: DataFrame, extract_lines: DataFrame) -> None:
+    def land(self, extract_files: DataFrame, extract_lines: DataFrame, all_lines: bool = True) -> None:
         """Parse the lines of the current deliveries once, and store each as a row or in quarantine.
 
-        The deliveries are listed last, so a stopped landing shows none of their rows until it is repeated.
+        A delivery that has been landed with ``all_lines`` is not parsed again. The deliveries are listed last, so a
+        stopped landing shows none of their rows until it is repeated.
         """
-        judged = lines.judge_lines(lines.current_deliveries(extract_files), extract_lines, self.tables)
-        judged = judged.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
-        with spooled(judged, "source_table") as parsed:
+        done = self.deliveries.read().where("all_lines AND listed_for = source_table")
+        pending = lines.current_deliveries(extract_files).join(done, "file_id", "left_anti")
+        with spooled(lines.compact(lines.judge_lines(pending, extract_lines, self.tables)), "source_table") as parsed:
             targets = [(self._accepted(table), lines.accepted_rows(parsed, table)) for table in self.tables]
             targets.append((self.quarantine, lines.rejected_lines(parsed)))
             run_together(self.spark, [partial(target.insert_missing, rows) for target, rows in targets])
-        self.deliveries.insert_missing(extract_files)
+        listing = {"listed_for": F.explode(F.lit(self.tables)), "all_lines": F.lit(all_lines)}
+        self.deliveries.insert_missing(extract_files.withColumns(listing))
 
     def audit(self) -> DataFrame:
         """For each current delivery, the rows that were landed against those announced."""
         accepted = [self._accepted(table).read().selectExpr("file_id", "NULL") for table in self.tables]
         verdicts = reduce(DataFrame.union, accepted, self.quarantine.read().select("file_id", "reason"))
-        return lines.load_audit(self._current().where(F.col("source_table").isin(*self.tables)), verdicts)
+        return lines.load_audit(self._current(self.tables), verdicts)
 
-    def _current(self) -> DataFrame:
-        return lines.current_deliveries(self.deliveries.read())
+    def _current(self, tables: Sequence[str]) -> DataFrame:
+        listed = self.deliveries.read().where(F.col("listed_for").isin(*tables))
+        return lines.current_deliveries(listed, "listed_for").where("source_table = listed_for")
 
     def _accepted(self, table: str) -> StoredTable:
         schema = StructType([*SCHEMAS["extract_lines"][:2], *SCHEMAS[table]])

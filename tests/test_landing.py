@@ -8,6 +8,7 @@ import pytest
 
 from fundkeel.landing import queries
 from fundkeel.landing.zone import LandingZone
+from fundkeel.sources.raw import RawTables
 from tests.books import csv_line, delivery, write_books
 
 
@@ -78,3 +79,23 @@ def test_a_stopped_landing_shows_the_old_delivery_until_it_is_repeated(spark, tm
         land(2, "a.csv", flow_line(2))
     assert [row.cashflow_id for row in LandingZone(spark, str(tmp_path / "zone"))["cashflows"].collect()] == [1]
     assert land(2, "a.csv", flow_line(2)) == [2]
+
+
+def test_landing_one_table_leaves_the_others_as_they_were(spark, tmp_path):
+    def delivered(file_id: int) -> str:
+        line = csv_line("fund_navs", {"nav_id": file_id})
+        return write_books(tmp_path / str(file_id), **delivery(file_id, "navs.csv", "fund_navs", line))
+
+    def land_everything(books: str) -> None:
+        zone.land(RawTables(spark, books)["extract_files"], RawTables(spark, books)["extract_lines"])
+
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    land_everything(delivered(1))
+    queries.land_cashflow_extracts(spark, delivered(2), zone.location)
+    assert [row.nav_id for row in zone["fund_navs"].collect()] == [1]
+    land_everything(delivered(2))
+    assert [row.nav_id for row in zone["fund_navs"].collect()] == [2]
+
+
+def test_a_landed_delivery_is_not_parsed_again(land):
+    assert land(1, "a.csv", flow_line(1)) == land(1, "a.csv", flow_line(1), flow_line(2)) == [1]
