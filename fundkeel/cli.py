@@ -16,10 +16,10 @@ from fundkeel.incremental.restatements import CurrentValuations
 from fundkeel.jobs import AREAS, all_jobs, jobs_of
 from fundkeel.landing.reload import reload_raw
 from fundkeel.models.star import Star
-from fundkeel.plans.catalog import publish
 from fundkeel.plans.queries import warehouse_build
-from fundkeel.plans.warehouse import Warehouse
+from fundkeel.plans.warehouse import CORE_TABLES, Warehouse
 from fundkeel.quality.queries import raw_row_counts
+from fundkeel.quality.warehouse_checks import validate_warehouse
 from fundkeel.session import build_session
 from fundkeel.sources.raw import RawTables
 from fundkeel.sources.stored import StoredTable
@@ -33,7 +33,7 @@ def _list_jobs() -> None:
 
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
-    reload_raw(spark, options.extracts, options.raw, dict(options.file), multiline=not options.single_line)
+    reload_raw(spark, options.extracts, options.raw, dict(options.file))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -46,10 +46,27 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse_build(spark, options.raw, options.warehouse).show(truncate=False)
-    if options.publish is not None:
-        warehouse = Warehouse.over(spark, options.raw, options.warehouse)
-        print("Published", ", ".join(publish(warehouse, prefix=options.publish)))
+    warehouse_build(spark, options.raw, options.warehouse, options.prefix, options.ledger).show(truncate=False)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    Warehouse.over(spark, options.raw, options.warehouse, options.ledger).write(options.tables)
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    checks = validate_warehouse(spark, _attached(spark, options).raw, options.report, options.prefix)
+    checks.show(truncate=False)
+    failed = sorted(row.check_name for row in checks.where("NOT passed").collect())
+    if failed:
+        raise SystemExit(f"Failed: {', '.join(failed)}. The failing rows are in {options.report}/failures.")
+
+
+def _attached(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The built warehouse. Without a metastore its names ended with the process that built it, so they are renewed."""
+    warehouse = Warehouse.over(spark, options.raw, options.warehouse, options.ledger)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        warehouse.publish(prefix=options.prefix)
+    return warehouse
 
 
 def _merge_flows(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,10 +80,10 @@ def _merge_valuations(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _performance(spark: SparkSession, options: argparse.Namespace) -> None:
     star, table = Star.at(spark, options.raw), PerformanceTable(spark, options.into)
-    if options.refresh is None:
-        table.build(star.fact_nav, star.fact_cashflows)
+    if options.refresh:
+        print(f"Revised {table.refresh(star.fact_cashflows).count()} valuations")
     else:
-        print(f"Revised {table.refresh(star.fact_cashflows, options.refresh).count()} valuations")
+        table.build(star.fact_nav, star.fact_cashflows)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,7 +96,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    Warehouse.over(spark, options.raw, options.warehouse).attach()
+    _attached(spark, options)
     _deliver(spark.sql(options.statement), options)
 
 
@@ -120,19 +137,21 @@ def _parser() -> argparse.ArgumentParser:
     reload = command("reload", _reload, "replace the raw tables by their CSV extracts")
     reload.add_argument("--extracts", required=True, help="folder with one <table>.csv per raw table")
     reload.add_argument("--file", metavar="TABLE=NAME", help="load only these tables, from these files", **repeatable)
-    reload.add_argument("--single-line", action="store_true", help="no value holds a line break, so files may be split")
 
     validate = command("validate", _validate, "count the raw tables and show a few rows")
     validate.add_argument("--expect", metavar="TABLE=ROWS", help="fail unless the table has so many rows", **repeatable)
 
     build = command("build", _build, "build the warehouse models")
-    build.add_argument("--publish", nargs="?", const="", metavar="PREFIX", help="publish the mart in the metastore")
+    refresh = command("refresh", _refresh, "rewrite some of the warehouse's tables; the views follow")
+    refresh.add_argument("tables", nargs="+", choices=CORE_TABLES, metavar="TABLE")
+    check = command("check", _check, "validate a built warehouse against the raw tables")
+    check.add_argument("--report", required=True, help="folder for the summary, failing rows and previews")
 
     flows = command("merge-flows", _merge_flows, "merge an increment of cash flows into a stored fact")
     flows.add_argument("--load", required=True, type=int, help="the number of this load")
     valuations = command("merge-valuations", _merge_valuations, "merge new and restated valuations into a table")
     performance = command("performance", _performance, "write a stored performance table, or refresh it")
-    performance.add_argument("--refresh", metavar="LOAD", help="only add the cash flows in --raw, under this name")
+    performance.add_argument("--refresh", action="store_true", help="only add the cash flows in --raw")
 
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -143,8 +162,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for is_incremental in (flows, valuations, performance):
         is_incremental.add_argument("--into", required=True, help="folder of the stored table")
-    for uses_warehouse in (build, sql):
+    for uses_warehouse in (build, refresh, check, sql):
         uses_warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
+        uses_warehouse.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
+        uses_warehouse.add_argument("--ledger", help="a cleaned ledger to read in place of the raw cash flows")
     for has_result in (run, sql):
         has_result.add_argument("--save", metavar="PATH", help="store the result as a table instead of showing it")
         has_result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")

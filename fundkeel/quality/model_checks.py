@@ -14,19 +14,24 @@ IDENTITY_TOLERANCE = "0.000001"
 _IDENTITY_GAP = "abs(tvpi - (dpi + rvpi))"
 
 
-def jcurve_report(curves: DataFrame, cashflows: DataFrame) -> DataFrame:
-    """Per fund, whether its built J-curve agrees with its cash flows point by point, and starts below zero."""
+def jcurve_days(curves: DataFrame, cashflows: DataFrame) -> DataFrame:
+    """Per fund and day with a point or a flow: its ``points``, and whether their net and running total ``is_right``."""
     day = ["fund_id", "cashflow_date"]
     points = curves.selectExpr(*day, "net_cashflow_amount AS net", "cumulative_net_cashflow AS running", "1 AS point")
     on_curve = named(points="count(point)", net="max(net)", running="max(running)")
     in_order = (["fund_id"], "cashflow_date NULLS FIRST")
-    days = (
+    return (
         points.unionByName(cashflows.selectExpr(*day, "amount", "1 AS event"), allowMissingColumns=True)
         .groupBy(*day)
         .agg(*on_curve, *named(events="count(event)", booked="sum(amount)"))
         .select("*", *named(position=f"row_number() {over(*in_order)}", previous=last_before("running", *in_order)))
+        .select("*", *named(is_right="net <=> booked AND running <=> coalesce(previous, 0) + net"))
     )
-    is_right = "net <=> booked AND running <=> coalesce(previous, 0) + net"
+
+
+def jcurve_report(curves: DataFrame, cashflows: DataFrame) -> DataFrame:
+    """Per fund, whether its built J-curve agrees with its cash flows point by point, and starts below zero."""
+    days = jcurve_days(curves, cashflows)
     report = days.groupBy("fund_id").agg(
         *named(
             event_rows="sum(events)",
@@ -35,7 +40,7 @@ def jcurve_report(curves: DataFrame, cashflows: DataFrame) -> DataFrame:
             first_cumulative="min_by(running, if(points > 0, position, NULL))",
             last_cumulative="max_by(running, if(points > 0, position, NULL))",
             starts_negative="coalesce(first_cumulative < 0, false)",
-            bad_points=f"sum(if(points > 0 AND {is_right}, points - 1, points))",
+            bad_points="sum(if(points > 0 AND is_right, points - 1, points))",
         )
     )
     return report.selectExpr("*", "starts_negative AND bad_points = 0 AND last_cumulative = event_total AS passed")

@@ -1,33 +1,36 @@
-"""The checks and reconciliations as queries over a folder of raw tables."""
+"""The checks and reconciliations as queries over a folder of raw tables.
+
+Checks of the models examine the stored facts of a built ``warehouse`` if they are given one.
+"""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundkeel.display import show
 from fundkeel.models import intermediate
 from fundkeel.models.mart import valuation_performance
 from fundkeel.models.star import Star
-from fundkeel.quality import fund_checks, lookup_checks, model_checks, raw_checks, reconciliation
+from fundkeel.plans.warehouse import star_of
+from fundkeel.quality import fund_checks, ledger, lookup_checks, model_checks, raw_checks, reconciliation
+from fundkeel.session import run_together
+from fundkeel.sources.files import qualified, scratch_folder
 from fundkeel.sources.raw import RawTables
 from fundkeel.sources.schemas import RAW_SCHEMAS
 
-log = logging.getLogger(__name__)
-
 
 def raw_row_counts(spark: SparkSession, location: str, expected: Mapping[str, int] | None = None) -> DataFrame:
     """Count the rows of the ten raw tables, and fail with the names of those that are missing.
 
     ``expected`` adds a comparison with the counts that the sender gave. Ten rows each of the fund master and the
-    two cash flow tables are shown in the log, at level INFO.
+    two cash flow tables are shown.
     """
     raw = RawTables(spark, location)
     raw.require(RAW_SCHEMAS)
-    if log.isEnabledFor(logging.INFO):
-        for table, rows in raw_checks.sample_rows(raw).items():
-            log.info("Some rows of %s:\n%s", table, rows.toPandas().to_string(index=False))
+    run_together(spark, [partial(show, f"Some rows of {table}", raw[table]) for table in raw_checks.SAMPLED_TABLES])
     return raw_checks.row_counts(raw, expected)
 
 
@@ -88,34 +91,34 @@ def check_nav_sequence(spark: SparkSession, location: str) -> DataFrame:
     return fund_checks.nav_sequence(Star.at(spark, location).fact_nav)
 
 
-def check_jcurve(spark: SparkSession, location: str) -> DataFrame:
-    """Build the J-curves and test each against the flows it came from."""
-    flows = Star.at(spark, location).stg_cashflows
-    return model_checks.jcurve_report(intermediate.jcurves(flows), flows)
+def check_jcurve(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Build the J-curves and test each against the raw flows."""
+    star = star_of(spark, location, warehouse)
+    return model_checks.jcurve_report(intermediate.jcurves(star.fact_cashflows), star.stg_cashflows)
 
 
-def check_irr_inputs(spark: SparkSession, location: str) -> DataFrame:
+def check_irr_inputs(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Per valuation, whether its IRR series is well formed and can have a rate."""
-    star = Star.at(spark, location)
-    return model_checks.irr_series_profile(star.stg_nav, star.stg_cashflows)
+    star = star_of(spark, location, warehouse)
+    return model_checks.irr_series_profile(star.fact_nav, star.fact_cashflows)
 
 
-def check_built_irr_inputs(spark: SparkSession, location: str) -> DataFrame:
+def check_built_irr_inputs(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """The report of ``check_irr_inputs``, counted from the expanded rows that a BI tool receives."""
-    star = Star.at(spark, location)
-    irr_inputs = intermediate.int_fund_irr_inputs(star.stg_nav, star.stg_cashflows, star.stg_funds)
+    star = star_of(spark, location, warehouse)
+    irr_inputs = intermediate.int_fund_irr_inputs(star.fact_nav, star.fact_cashflows, star.dim_fund)
     return model_checks.built_irr_series_profile(irr_inputs)
 
 
-def check_tvpi_identity(spark: SparkSession, location: str) -> DataFrame:
+def check_tvpi_identity(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Per fund, whether the mart's TVPI is its DPI plus RVPI; ``tvpi_identity_violations`` lists the exceptions."""
-    star = Star.at(spark, location)
+    star = star_of(spark, location, warehouse)
     return model_checks.identity_report(valuation_performance(star.fact_nav, star.fact_cashflows))
 
 
-def tvpi_identity_violations(spark: SparkSession, location: str) -> DataFrame:
+def tvpi_identity_violations(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """The valuations that ``check_tvpi_identity`` counts as violations, each with its gap."""
-    star = Star.at(spark, location)
+    star = star_of(spark, location, warehouse)
     return model_checks.identity_violations(valuation_performance(star.fact_nav, star.fact_cashflows))
 
 
@@ -153,3 +156,14 @@ def reconcile_asset_flows(spark: SparkSession, location: str) -> DataFrame:
     """Asset valuations whose invested or proceeds totals the booked flows do not bear out."""
     star = Star.at(spark, location)
     return reconciliation.asset_totals_against_ledger(star.fact_asset_values, star.fact_cashflows)
+
+
+def clean_cashflow_ledger(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the cash flows without copies, reversed bookings and mistyped dates, and account for every flow."""
+    star, output = Star.at(spark, location), output or scratch_folder(spark, "ledger")
+    if qualified(spark, output) == qualified(spark, location):
+        raise ValueError("The cleaned ledger would hide the raw cash flows; write it to a folder of its own")
+    return ledger.write_clean_ledger(star.raw["cashflows"], star.dim_date, output).select(
+        "cashflow_id", "fund_id", "source_rows", "cashflow_date", "date_repaired",
+        "amount", "amount_chf", "paired_cashflow_id", "outcome",
+    )

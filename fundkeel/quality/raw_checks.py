@@ -51,6 +51,7 @@ TRANSLATED_AMOUNTS = {
 # Administrators book whole francs.
 TRANSLATION_TOLERANCE = "0.5"
 
+# The tables in which a shifted column is easiest to spot.
 SAMPLED_TABLES = ("funds", "cashflows", "investor_cashflows")
 
 
@@ -84,11 +85,6 @@ def row_counts(raw: Tables, expected: Mapping[str, int] | None = None) -> DataFr
     return _stacked(map(counted, RAW_SCHEMAS))
 
 
-def sample_rows(raw: Tables, rows: int = 10) -> dict[str, DataFrame]:
-    """Any few rows of the tables in which a shifted column is easiest to spot."""
-    return {table: raw[table].limit(rows) for table in SAMPLED_TABLES}
-
-
 def control_totals(raw: Tables) -> DataFrame:
     """Per table, totals that change if a load loses or alters anything: rows, nulls, characters and amounts."""
 

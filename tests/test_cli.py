@@ -17,7 +17,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
-def test_from_csv_files_to_a_report(spark, tmp_path, capsys, caplog):
+def test_from_csv_files_to_a_report(spark, tmp_path, capsys):
     rows = {
         "funds": [{"fund_name": "Example I"}],
         "cashflows": [flow(20200101, -80)],
@@ -29,14 +29,21 @@ def test_from_csv_files_to_a_report(spark, tmp_path, capsys, caplog):
 
     main(["reload", "--extracts", str(tmp_path), *raw])
     main(["validate", *raw, "--expect", "funds=1"])
-    assert "Example I" in caplog.text
+    assert "Example I" in capsys.readouterr().err
     with pytest.raises(SystemExit, match="Unexpected row counts in: cashflows"):
         main(["validate", *raw, "--expect", "cashflows=2"])
 
     main(["build", *raw, *warehouse])
-    main(["sql", *raw, *warehouse, "SELECT fund_name, tvpi FROM mart_fund_quarterly_performance"])
+    main(["sql", *raw, *warehouse, "SELECT fund_name, tvpi FROM mart.mart_fund_quarterly_performance"])
     assert "|Example I|1.250000|" in capsys.readouterr().out
 
+    write_extract(tmp_path / "restated.csv", "fund_navs", [csv_line("fund_navs", nav(20201231, 120))])
+    main(["reload", "--extracts", str(tmp_path), *raw, "--file", "fund_navs=restated.csv"])
+    with pytest.raises(SystemExit, match="Failed: fact_nav, mart_figures"):
+        main(["check", *raw, *warehouse, "--report", f"{tmp_path}/report"])
+    main(["refresh", *raw, *warehouse, "fact_nav"])
+    assert spark.table("mart.mart_fund_quarterly_performance").first().tvpi == 1.5
+
     main(["run", "irr_inputs_one_fund", *raw, "--set", "rows=1", "--save", f"{tmp_path}/saved"])
     assert [row.irr_cashflow_amount_chf for row in StoredTable(spark, f"{tmp_path}/saved").read().collect()] == [-80]
     with pytest.raises(SystemExit, match="fund_id, rows"):
@@ -50,7 +57,7 @@ def test_increments(spark, tmp_path, capsys):
     main(["merge-flows", "--raw", first, "--into", f"{tmp_path}/flows", "--load", "1"])
     main(["merge-valuations", "--raw", first, "--into", f"{tmp_path}/valuations"])
     main(["performance", "--raw", first, "--into", f"{tmp_path}/performance"])
-    main(["performance", "--raw", late, "--into", f"{tmp_path}/performance", "--refresh", "late"])
+    main(["performance", "--raw", late, "--into", f"{tmp_path}/performance", "--refresh"])
     assert capsys.readouterr().out == "Inserted 1 cash flows\nRevised 1 valuations\n"
     assert CurrentValuations(spark, f"{tmp_path}/valuations").read().first().nav_amount == 100
     assert PerformanceTable(spark, f"{tmp_path}/performance").read().first().tvpi == 1
