@@ -49,19 +49,18 @@ def hurdle_cover(dim_fund: DataFrame, fact_nav: DataFrame, fact_cashflows: DataF
 def _fund_days(
     fact_nav: DataFrame, fact_cashflows: DataFrame, fact_commitments: DataFrame, carry_free_terms: Sequence[str]
 ) -> DataFrame:
-    """One row per fund and day on which anything was paid, promised or valued."""
+    """One row per fund and date key under which anything was paid, promised or valued; ``day`` is its date."""
     is_free = F.expr(clean_code("fee_terms_bucket")).isin([terms.strip().upper() for terms in carry_free_terms])
-    commitments = fact_commitments.withColumn("is_free", is_free)
+    commitments = fact_commitments.where("commitment_date IS NOT NULL").withColumn("is_free", is_free)
     valuation = ["nav_id", "nav_amount", "fx_rate_to_chf"]
     events = [
-        current_valuations(fact_nav, *valuation[1:]).withColumnRenamed("valuation_date", "day"),
-        fact_cashflows.selectExpr("fund_id", "cashflow_date AS day", "amount"),
-        commitments.selectExpr("fund_id", "commitment_date AS day", "commitment_amount", "is_free"),
+        current_valuations(fact_nav, "date_id", *valuation[1:]).withColumnRenamed("valuation_date", "day"),
+        fact_cashflows.selectExpr("fund_id", "date_id", "cashflow_date AS day", "amount"),
+        commitments.selectExpr("fund_id", "date_id", "commitment_date AS day", "commitment_amount", "is_free"),
     ]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
-        .where("day IS NOT NULL")
-        .groupBy("fund_id", "day")
+        .groupBy("fund_id", "date_id", "day")
         .agg(*named(**{name: f"max({name})" for name in valuation}, **_NATIVE_FLOWS, **_COMMITTED))
     )
 
@@ -71,12 +70,13 @@ def _with_preferred_return(days: DataFrame) -> DataFrame:
 
     The amount owed grows at the preferred rate, rises with calls and falls with distributions, but not below
     zero. In amounts discounted to the fund's first day, that is a running sum less its lowest point so far,
-    so windows do the work of a loop over the days.
+    so windows do the work of a loop over the days. A key without a date takes no time and moves nothing.
     """
-    to_date, by_day = so_far(["fund_id"], "day"), over(["fund_id"], "day")
+    to_date, by_day = so_far(["fund_id"], "date_id"), over(["fund_id"], "date_id")
+    years = f"datediff(max(day) {to_date}, min(day) {to_date}) / 365"
     steps = {
-        "growth": f"pow(1 + greatest(preferred_return_rate, 0), datediff(day, min(day) {to_date}) / 365)",
-        "discounted": f"sum(double(paid_in - distributions) / growth) {to_date}",
+        "growth": f"pow(1 + greatest(preferred_return_rate, 0), {years})",
+        "discounted": f"sum(if(day IS NULL, 0, double(paid_in - distributions)) / growth) {to_date}",
         "owed_discounted": f"discounted - least(min(discounted) {to_date}, 0)",
         "interest": f"lag(owed_discounted) {by_day} * (growth - lag(growth) {by_day})",
         "preferred_return": f"try_cast(coalesce(sum(interest) {to_date}, 0) AS DECIMAL(38,2))",
@@ -98,10 +98,14 @@ def carried_interest(
     in full until it has its carry rate of the profit, and takes that rate of the rest. ``waterfall_tier``
     names the step that the last unit of value falls into. Only ``carry_bearing_share`` of the fund, by
     commitments to date, pays carry. ``investor_value`` and ``accrued_carry`` always add up to ``total_value``.
+
+    Paid-in and distributions are the mart's: a flow whose key spells no date counts from that key on. Having no
+    date, it does not compound, so it neither earns a preferred return nor stops one.
     """
     terms = dim_fund.selectExpr("fund_id", "preferred_return_rate", "least(greatest(carry_rate, 0), 1) AS carry_rate")
     days = _fund_days(fact_nav, fact_cashflows, fact_commitments, carry_free_terms).join(terms, "fund_id")
-    to_date = {name: F.expr(f"sum({name}) {so_far(['fund_id'], 'day')}") for name in _NATIVE_FLOWS | _COMMITTED}
+    by_key = so_far(["fund_id"], "date_id")
+    to_date = {name: F.expr(f"sum({name}) {by_key}") for name in _NATIVE_FLOWS | _COMMITTED}
     free_share = f"least(greatest({fraction('carry_free', 'greatest(committed, 0)')}, 0), 1)"
     split = (
         _with_preferred_return(days)

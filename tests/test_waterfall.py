@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from fundkeel.performance.queries import carried_interest_accrual
-from tests.books import commitment, date_of, flow, nav, read_rows, write_books
+from tests.books import commitment, date_of, flow, key_of, nav, read_rows, write_books
+from tests.comparison import assert_same_rows
+from tests.duck import run_sql
 
 TERMS = {"carry_rate": "0.2", "preferred_return_rate": "0.08"}
 
@@ -47,10 +49,26 @@ def test_preferred_return_stops_once_investors_are_paid_and_carry_can_fall_again
     ]
 
 
+def test_an_undated_call_is_capital_and_not_profit(spark, tmp_path):
+    calls = [flow(20190101, -100), flow(20190631, -900)]
+    books = write_books(tmp_path, funds=[TERMS], cashflows=calls, fund_navs=[nav(20200101, 800)])
+    (row,) = carried_interest_accrual(spark, books).collect()
+    assert (row.paid_in, row.profit, row.preferred_return, row.accrued_carry) == (1_000, -200, 8, 0)
+
+
+def test_capital_is_the_marts_and_only_a_gain_bears_carry(spark, large_books):
+    accruals = carried_interest_accrual(spark, large_books)
+    mart = "SELECT nav_id, paid AS paid_in, returned AS distributions FROM positions() SEMI JOIN funds USING (fund_id)"
+    wanted = run_sql(large_books, f"{mart} WHERE is_current")
+    assert_same_rows(accruals.select(wanted.column_names), wanted)
+    assert accruals.where("accrued_carry > 0 AND nav_amount + distributions <= paid_in").isEmpty()
+
+
 def test_accrual_equals_a_loop_over_the_days(spark, books):
     funds = {fund["fund_id"]: fund for fund in read_rows(books, "funds")}
-    nets = defaultdict(Counter)
+    nets, by_key = defaultdict(Counter), defaultdict(Counter)
     for row in read_rows(books, "cashflows"):
+        by_key[row["fund_id"]][row["date_key"]] += row["amount"]
         nets[row["fund_id"]][date_of(row["date_key"])] += row["amount"]
     valued = {(row["fund_id"], date_of(row["valuation_date_key"])) for row in read_rows(books, "fund_navs")}
 
@@ -68,7 +86,8 @@ def test_accrual_equals_a_loop_over_the_days(spark, books):
         rounding = 0.01 + float(row.paid_in + row.distributions) * 1e-12
         assert float(row.preferred_return) == pytest.approx(preferred, rel=1e-9, abs=rounding)
 
-        profit = row.nav_amount + sum(flows[day] for day in days)
+        booked = (net for key, net in by_key[row.fund_id].items() if key <= key_of(row.valuation_date))
+        profit = row.nav_amount + sum(booked)
         carry = max(min(min(max(fund["carry_rate"], 0), 1) * profit, profit - row.preferred_return), 0)
         assert row.profit == profit
         assert abs(row.accrued_carry - carry * row.carry_bearing_share) <= Decimal("0.01")
