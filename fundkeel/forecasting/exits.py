@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundkeel.forecasting.regression import clipped, fit_probability, ramps
-from fundkeel.functions import comma_list, fraction, named, text_literal
-from fundkeel.operators.latest import latest_per, top_per
+from fundkeel.functions import fraction, named
+from fundkeel.operators.latest import latest_per
 from fundkeel.operators.running import so_far
+from fundkeel.operators.salting import HotKeys
 from fundkeel.sources.files import checkpointed
 
 _CATEGORIES = ["asset_type", "strategy"]
 
-# The most common values of each category get a weight of their own; all rarer ones share the base rate.
-VALUES_PER_CATEGORY = 12
+# Each asset type and strategy starts out with this many average examples, so that a rare one stays near the average.
+PRIOR_EXAMPLES = 20
 
 
 def _held_at_year_ends(assets: DataFrame, fact_asset_values: DataFrame, last_year: int) -> DataFrame:
@@ -44,13 +45,19 @@ def _held_at_year_ends(assets: DataFrame, fact_asset_values: DataFrame, last_yea
     )
 
 
-def _category_features(examples: DataFrame) -> list[str]:
-    """An indicator for each common value of each category."""
-    pairs = comma_list(f"'{category}', {category}" for category in _CATEGORIES)
-    values = examples.selectExpr(f"stack({len(_CATEGORIES)}, {pairs}) AS (category, value)").dropna()
-    counts = values.groupBy("category", "value").count()
-    common = top_per(counts, ["category"], "count DESC, value", VALUES_PER_CATEGORY, "place").collect()
-    return sorted(f"{row.category} <=> {text_literal(row.value)}" for row in common)
+def _with_exit_rates(standings: DataFrame) -> DataFrame:
+    """Add ``<category>_lift``: how far the smoothed exit rate of the row's value lies above the overall rate.
+
+    Every value gets its own, however many there are. One without examples, like null, gets 0.
+    """
+    examples = standings.where("exits_in_time IS NOT NULL")
+    overall = examples.agg(*named(rate="avg(int(exits_in_time))")).first().rate or 0.0
+    lift = f"(count_if(exits_in_time) - {overall!r}D * count(*)) / (count(*) + {PRIOR_EXAMPLES})"
+    rated = standings
+    for category in _CATEGORIES:
+        lifts = examples.groupBy(category).agg(*named(**{f"{category}_lift": lift}))
+        rated = HotKeys(category, standings).lookup(rated, "asset_id", lifts)
+    return rated.fillna(0, [f"{category}_lift" for category in _CATEGORIES])
 
 
 def exit_forecast(
@@ -64,6 +71,7 @@ def exit_forecast(
     last_year, horizon_years = int(last_year), int(horizon_years)
     master = assets.select("asset_id", "fund_id", "asset_type", "entry_date", "exit_date", "exit_date_key")
     funds = dim_fund.select("fund_id", "strategy", "vintage_year", "fund_life_years")
+    exits_in_time = f"coalesce(exit_year <= year + {horizon_years}, false)"
     standings = checkpointed(
         _held_at_year_ends(master.join(funds, "fund_id", "left"), fact_asset_values, last_year).select(
             "asset_id", "year", "exit_year", "exit_date", "exit_date_key", "report",
@@ -71,18 +79,19 @@ def exit_forecast(
                 **{category: f"lower(trim({category}))" for category in _CATEGORIES},
                 days_held="datediff(make_date(year, 12, 31), entry_date)",
                 fund_years_left="double(vintage_year) + fund_life_years - year",
+                exits_in_time=f"if(year <= {last_year - horizon_years}, {exits_in_time}, NULL)",
             ),
         )
     )
-    examples = standings.where(f"year <= {last_year - horizon_years}")
+    standings = _with_exit_rates(standings)
     features = [
         *ramps("days_held / 365", [0, 1, 2, 3, 4, 6]),
         *ramps("coalesce(fund_years_left, 5)", [0, 10]),
         clipped("coalesce(report.unrealized, 1)", 0, 3),
         clipped("report.realized", 0, 2),
-        *_category_features(examples),
+        *(f"{category}_lift" for category in _CATEGORIES),
     ]
-    chance = fit_probability(examples, features, f"coalesce(exit_year <= year + {horizon_years}, false)", default="0.5")
+    chance = fit_probability(standings.where("exits_in_time IS NOT NULL"), features, "exits_in_time", default="0.5")
     return standings.where(f"year = {last_year} AND (exit_date_key IS NULL OR exit_date IS NOT NULL)").select(
         "asset_id", "days_held",
         *named(exited=f"coalesce(year(exit_date) <= {last_year + horizon_years}, false)", exit_probability=chance),

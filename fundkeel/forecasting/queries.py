@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundkeel.forecasting import anomalies, exits, pacing, shapes
+from fundkeel.forecasting import anomalies, exits, pacing, projection, shapes
 from fundkeel.models.staging import with_dates
 from fundkeel.models.star import Star
 
@@ -28,6 +28,14 @@ def asset_exit_forecast(spark: SparkSession, location: str, last_year: int = 202
     return exits.exit_forecast(assets, star.fact_asset_values, star.dim_fund, last_year, horizon_years)
 
 
+def fund_cashflow_projection(
+    spark: SparkSession, location: str, last_year: int = 2025, horizon_years: int = 5
+) -> DataFrame:
+    """Each fund's calls, distributions, NAV and unfunded commitment in the years after ``last_year``."""
+    star = Star.at(spark, location)
+    return projection.project_cashflows(star.dim_fund, star.fact_nav, star.fact_cashflows, last_year, horizon_years)
+
+
 def jcurve_shape_clusters(spark: SparkSession, location: str, last_vintage: int = 2020, clusters: int = 4) -> DataFrame:
     """Mature funds grouped by how their J-curves ran in their first six years."""
     star = Star.at(spark, location)

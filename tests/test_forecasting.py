@@ -85,6 +85,18 @@ def test_exit_forecast_does_not_see_past_its_cutoff(spark, medium_books, tmp_pat
     assert with_outcome == without
 
 
+def test_even_the_rarest_of_many_asset_types_informs_its_forecast(spark, tmp_path):
+    def assets(kind: int, count: int, exits: int) -> list[dict]:
+        exit_keys = [20200601] * exits + [20230601] * (count - exits)
+        past = [{"entry_date_key": 20190601, "exit_date_key": key} for key in exit_keys]
+        return [asset | {"asset_type": f"type {kind}"} for asset in [*past, {"entry_date_key": 20230601}]]
+
+    common = [asset for kind in range(19) for asset in assets(kind, count=30, exits=6)]
+    books = write_books(tmp_path, asset_master=common + assets(19, count=20, exits=20))
+    *others, rarest = queries.asset_exit_forecast(spark, books).orderBy("asset_id").collect()
+    assert rarest.exit_probability > 0.3 + max(row.exit_probability for row in others)
+
+
 def test_forecasts_without_any_history_fall_back(spark, tmp_path):
     books = write_books(
         tmp_path,
