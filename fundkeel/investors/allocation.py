@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundkeel.functions import divide_to_cents, exact_share, named
-from fundkeel.investors.stakes import stake_history
 from fundkeel.operators.running import with_totals
 from fundkeel.operators.salting import HotKeys
 
 _FLOW = ["cashflow_id", "fund_id", "date_id", "cashflow_date", "amount", "amount_chf"]
 
 
-def flows_with_stakes(fact_cashflows: DataFrame, fact_commitments: DataFrame) -> DataFrame:
+def flows_with_stakes(fact_cashflows: DataFrame, stake_history: DataFrame) -> DataFrame:
     """Each flow once, with ``all_stakes``, the sum of the positive stakes in its fund on its day."""
     flows = fact_cashflows.select(_FLOW).distinct()
-    changes = stake_history(fact_commitments)
-    return with_totals(flows, changes, ["fund_id"], ("cashflow_date", "since"), {"all_stakes": "sum(total_change)"})
+    all_stakes = {"all_stakes": "sum(total_change)"}
+    return with_totals(flows, stake_history, ["fund_id"], ("cashflow_date", "since"), all_stakes)
 
 
 def unallocated(flows: DataFrame) -> DataFrame:
@@ -25,15 +24,15 @@ def unallocated(flows: DataFrame) -> DataFrame:
     return flows.where("all_stakes = 0").selectExpr(*_FLOW, f"{reason} AS reason")
 
 
-def allocate(flows: DataFrame, fact_commitments: DataFrame) -> DataFrame:
+def allocate(flows: DataFrame, stake_history: DataFrame) -> DataFrame:
     """Split each of ``flows_with_stakes`` to the cent, natively and in CHF, so that its pieces add up exactly.
 
     What rounding leaves over goes to the largest stake, on a tie to the smallest ``investor_id``. The pieces
     are many times the flows, so they are never shuffled: they are made once to be summed in place, which gives
     each flow's residual and its taker, and made again for the result.
     """
-    stakes = stake_history(fact_commitments).where("stake > 0").drop("total_change")
-    hot_funds = HotKeys("fund_id", flows, fact_commitments)
+    stakes = stake_history.where("stake > 0").drop("total_change")
+    hot_funds = HotKeys("fund_id", flows, stakes).computed_once()
 
     def pieces(of: DataFrame) -> DataFrame:
         pairs = hot_funds.fan_out(of, "cashflow_id", stakes, "investor_id")

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.investors import activity, allocation, fundraising, statements
+from fundkeel.investors.stakes import stake_history
 from fundkeel.models.star import Star
 from fundkeel.session import run_together
 from fundkeel.sources.files import scratch_folder, spooled
@@ -23,11 +24,14 @@ def allocate_to_investors(spark: SparkSession, location: str, output: str | None
     star = Star.at(spark, location)
     output = output or scratch_folder(spark, "allocation")
     allocations, report = (StoredTable(spark, f"{output}/{name}") for name in ("allocations", "unallocated_cashflows"))
-    with spooled(allocation.flows_with_stakes(star.fact_cashflows, star.fact_commitments)) as flows:
+    with (
+        spooled(stake_history(star.fact_commitments)) as stakes,
+        spooled(allocation.flows_with_stakes(star.fact_cashflows, stakes)) as flows,
+    ):
         pieces, left_out = run_together(
             spark,
             [
-                lambda: allocations.replace(allocation.allocate(flows, star.fact_commitments)),
+                lambda: allocations.replace(allocation.allocate(flows, stakes)),
                 lambda: report.replace(allocation.unallocated(flows)).count(),
             ],
         )
@@ -38,7 +42,8 @@ def allocate_to_investors(spark: SparkSession, location: str, output: str | None
 def unallocated_cashflows(spark: SparkSession, location: str) -> DataFrame:
     """The fund cash flows that cannot be split, because they have no date or the fund had no investors yet."""
     star = Star.at(spark, location)
-    return allocation.unallocated(allocation.flows_with_stakes(star.fact_cashflows, star.fact_commitments))
+    stakes = stake_history(star.fact_commitments)
+    return allocation.unallocated(allocation.flows_with_stakes(star.fact_cashflows, stakes))
 
 
 def investor_performance(spark: SparkSession, location: str) -> DataFrame:

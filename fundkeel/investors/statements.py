@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fundkeel.functions import (
     CHF_FLOWS,
     clean_code,
+    comma_list,
     divide_to_cents,
     fraction,
     multiples,
@@ -22,6 +23,9 @@ from fundkeel.operators.running import totals_at
 from fundkeel.operators.salting import HotKeys
 from fundkeel.treasury.currency import from_chf, with_rate_to_chf
 
+# Every pair of a position and a valuation costs four wide divisions, so the cells of these joins are kept small.
+_ROWS_PER_SLICE = 250
+
 
 def position_performance(
     fact_nav: DataFrame, fact_commitments: DataFrame, fact_investor_cashflows: DataFrame
@@ -29,15 +33,20 @@ def position_performance(
     """Per valuation and investor in the fund: its share of the NAV, its own flows so far, and their multiples.
 
     Totals are taken once per position and valuation day. The valuations, with their restatements, join last.
+    Both joins multiply rows, so both are sliced wherever either side is large.
     """
     day = ["fund_id", "date_id"]
-    points = HotKeys("fund_id", fact_commitments).fan_out(
-        ownership(fact_commitments), "investor_id", fact_nav.select(day).distinct(), "date_id"
-    )
+    days = fact_nav.select(day).distinct()
+    hot_funds = HotKeys("fund_id", fact_commitments, days, _ROWS_PER_SLICE)
+    points = hot_funds.fan_out(ownership(fact_commitments), "investor_id", days, "date_id")
+    positions = totals_at(points, fact_investor_cashflows, POSITION, BY_KEY, CHF_FLOWS)
+
+    positions_per_day = days.join(fact_commitments.groupBy("fund_id").count(), "fund_id")
+    hot_days = HotKeys(comma_list(day), positions_per_day, fact_nav, _ROWS_PER_SLICE, left_weight="count")
+    valuations = fact_nav.select(*day, "nav_id", "valuation_date", "nav_amount_chf")
     nav_share = f"CAST({divide_to_cents('nav_amount_chf * stake', 'all_stakes')} AS DECIMAL(19,2))"
     return (
-        totals_at(points, fact_investor_cashflows, POSITION, BY_KEY, CHF_FLOWS)
-        .join(fact_nav, day)
+        hot_days.fan_out(positions, "investor_id", valuations, "nav_id")
         .select("nav_id", "investor_id", "fund_id", "valuation_date", *named(nav_share_chf=nav_share), *CHF_FLOWS)
         .select("*", *named(**multiples(value="nav_share_chf")))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.models.star import Star
-from fundkeel.returns import rates
+from fundkeel.returns import index, rates
 
 
 def xirr_by_snapshot(spark: SparkSession, location: str) -> DataFrame:
@@ -38,3 +38,9 @@ def xirr_by_horizon(spark: SparkSession, location: str, horizons: Sequence[int]
     """Each fund's IRR over its last one, three and five years."""
     star = Star.at(spark, location)
     return rates.horizon_rates(star.fact_nav, star.fact_cashflows, horizons)
+
+
+def strategy_return_index(spark: SparkSession, location: str) -> DataFrame:
+    """Quarterly time-weighted CHF returns, chained into an index per strategy and for the whole portfolio."""
+    star = Star.at(spark, location)
+    return index.return_index(star.dim_fund, star.fact_nav, star.fact_cashflows)

@@ -29,9 +29,10 @@ def fund_rates(fact_nav: DataFrame, fact_cashflows: DataFrame) -> DataFrame:
     """The rate since inception at every valuation.
 
     A fund's history is shuffled once, as one array. The series of its valuations are cut from it inside the task.
+    Solving costs far more than the size of a valuation suggests, so they are spread over all tasks.
     """
     histories = daily_series(fact_cashflows, ["fund_id"], "cashflow_date", "amount_chf")
-    valuations = HotKeys("fund_id", fact_nav).lookup(fact_nav, "nav_id", histories)
+    valuations = HotKeys("fund_id", fact_nav).lookup(fact_nav, "nav_id", histories, spread=True)
     return _since_inception(valuations, "nav_amount_chf", "nav_id", "fund_id", "valuation_date")
 
 

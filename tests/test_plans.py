@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundkeel.jobs import all_jobs
+from fundkeel.models.previews import leading_irr_inputs
+from fundkeel.models.star import Star
+from tests.books import commitment, flow, key_of, nav, write_books
 
 JOBS = all_jobs()
-WRITING = {"warehouse", "zone", "output"}
-READ_ONLY = sorted(name for name, job in JOBS.items() if not WRITING & inspect.signature(job).parameters.keys())
+WRITING = "dim_|fact_|mart_fund_quarterly|warehouse_|extracts_to"
+READ_ONLY = sorted(
+    name
+    for name, job in JOBS.items()
+    if not re.match(WRITING, name) and not {"zone", "output"} & inspect.signature(job).parameters.keys()
+)
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +46,8 @@ def test_no_cross_join_row_udf_global_window_or_forced_large_broadcast(plan_of,
     plan = plan_of(name)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-    for broadcast in re.findall(r"BroadcastExchange .*\n(?:.*(?:Filter|Project) .*\n)*(.*)", plan):
-        assert re.search(r"TakeOrderedAndProject|HashAggregate\(keys=\[cluster_id", broadcast)
+    for broadcast in re.findall(r"BroadcastExchange .*\n((?:.*(?:Filter|Project) .*\n)*.*)", plan):
+        assert re.search(r"AS left_slices|HashAggregate\(keys=\[cluster_id", broadcast)
 
 
 def test_the_scorecard_reads_three_columns_of_the_flows(plan_of):
@@ -65,3 +74,27 @@ def test_rates_come_to_the_flows(spark, plan_of):
 
 def test_a_doubtful_line_is_split_once(plan_of):
     assert plan_of("extract_load_audit").count("regexp_extract_all") == 1
+
+
+def largest_share_of_a_task(rows) -> float:
+    per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(per_task) / sum(per_task)
+
+
+def test_many_restatements_of_one_day_meet_many_investors_in_many_tasks(nothing_is_small, tmp_path):
+    commitments = [commitment(investor, 100) for investor in range(1_500)]
+    books = write_books(tmp_path, commitments=commitments, fund_navs=[nav(20201231, 100)] * 1_500)
+    assert largest_share_of_a_task(JOBS["investor_performance"](nothing_is_small, books)) < 0.3
+
+
+def test_rates_are_solved_in_all_tasks(spark, medium_books):
+    assert largest_share_of_a_task(JOBS["xirr_by_snapshot"](spark, medium_books)) < 0.3
+
+
+@pytest.mark.parametrize("valuation_days", [1, 7, 2_000])
+def test_the_irr_preview_expands_about_as_many_rows_as_it_shows(nothing_is_small, tmp_path, valuation_days):
+    days = [key_of(dt.date(2010, 1, 1) + dt.timedelta(number)) for number in range(4_000)]
+    navs = [nav(days[2_000 + number % valuation_days], number) for number in range(2_000)]
+    books = write_books(tmp_path, cashflows=[flow(day, -1) for day in days[:2_000]], fund_navs=navs)
+    star = Star.at(nothing_is_small, books)
+    assert 3_000 <= leading_irr_inputs(star.fact_nav, star.fact_cashflows, star.dim_fund, 3_000).count() <= 9_000
