@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import configparser
 import math
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,3 +38,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
     problem = differences(actual.toArrow(), expected)
     assert not problem, problem
+
+
+def promised_types(path: Path) -> dict[str, list[tuple[str, str]]]:
+    """The ``dtypes`` of each result listed in a file of result types."""
+    listing = configparser.ConfigParser()
+    listing.read_string(path.read_text("utf-8"))
+    words = {name: [word.removesuffix(",") for word in columns.split()] for name, columns in listing["results"].items()}
+    return {name: list(zip(own[::2], own[1::2])) for name, own in words.items()}

@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 
 from fundkeel.jobs import all_jobs
-from tests.comparison import differences
+from tests.comparison import differences, promised_types
 from tests.duck import STATEMENTS, expected
 
 JOBS = all_jobs()
+TYPES = promised_types(Path(__file__).with_name("result_types.ini"))
 CASES = [(tables, query) for tables in ("medium", "awkward") for query in JOBS if query in STATEMENTS]
 CASES += [("empty", query) for query in JOBS]
 
@@ -22,8 +23,9 @@ CASES += [("empty", query) for query in JOBS]
 def results(request, spark):
     """The future results of the selected cases. Small jobs spend their time on planning, so several run at once."""
 
-    def run(query: str, location: str) -> pa.Table:
-        return JOBS[query](spark, location).toArrow()
+    def run(query: str, location: str) -> tuple[list, pa.Table]:
+        result = JOBS[query](spark, location)
+        return result.dtypes, result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -38,14 +40,17 @@ def results(request, spark):
 
 @pytest.mark.parametrize(("tables", "query"), CASES)
 def test_query_matches_its_statement(request, results, tables, query):
-    result = results[tables, query].result()
+    types, result = results[tables, query].result()
+    if query in TYPES:
+        assert types == TYPES[query]
     if query in STATEMENTS:
         assert differences(result, expected(request.getfixturevalue(f"{tables}_books"), query)) == ""
     else:
         assert result.num_rows == 0
 
 
-def test_no_statement_is_left_without_a_test():
+def test_no_statement_or_promised_type_is_left_without_a_test():
+    assert TYPES.keys() <= JOBS.keys()
     tests = "".join(path.read_text("utf-8") for path in Path(__file__).parent.glob("test_*.py"))
     assert [name for name in STATEMENTS if name not in JOBS and f'"{name}"' not in tests] == []
 
