@@ -5,7 +5,8 @@ sets. Each node selects on average ``1 / similarity`` places of the signature, a
 place, named by the set's token there. Two sets at the threshold thus stay together in one child on average, while
 less similar ones soon part. A path depends on nothing but the signature, so descending needs no shuffle.
 
-Sets are compared in *cells* of one or two blocks of a node, so that no task ever holds a large node.
+Sets are compared in *cells* of one or two blocks of a node, so that no task ever holds a large node. Candidates are
+handed on as the members of such cells, and never as pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,13 @@ from fundkeel.llm.arrays import bounded_slices, mix, run_starts, uniform, unroll
 from fundkeel.llm.batches import whole_runs
 from fundkeel.llm.frames import materialized
 from fundkeel.llm.minhash import SIGNATURE_SIZE
+from fundkeel.operators.salting import HotKeys
+
+# A set looks for a likely partner among this many members of a node.
+PROBED_MEMBERS = 200
+
+# What a member adds to the weight of a block besides its shingles, which bounds the number of short texts in it.
+MEMBER_WEIGHT = 500
 
 _PAIRS_AT_ONCE = 8_192
 
@@ -34,14 +42,16 @@ _PAIRS_AT_ONCE = 8_192
 class Forest:
     """The shape of the search.
 
-    Trees grow ``levels_per_step`` levels at a time, ``steps`` times at most. A node is small once its average member
-    has no more than ``leaf_size`` others left to be compared with. ``recall`` is the chance of finding a pair that
-    lies exactly at ``similarity`` and must be followed to the greatest depth; every other link has a better one.
+    Trees grow ``levels_per_step`` levels at a time, ``steps`` times at most. A node is small once no more than
+    ``leaf_size`` of its members lie outside its largest class. Leaves are compared in blocks of about ``block_weight``
+    shingles. ``recall`` is the chance of finding a pair that lies exactly at ``similarity`` and must be followed to the
+    greatest depth; every other link has a better one.
     """
 
     similarity: float = 0.8
     recall: float = 0.99
-    leaf_size: int = 200
+    leaf_size: int = 1_000
+    block_weight: int = 500_000
     levels_per_step: int = 5
     steps: int = 3
     seed: int = 0
@@ -91,72 +101,57 @@ def descended(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def open_nodes(members: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes that hold several values of ``class_id``: their largest class, and whether they are still crowded."""
+    """The nodes that hold several values of ``class_id``, with the largest as ``anchor``, and whether ``crowded``."""
     classes = members.groupBy("node", "class_id").agg(*named(n="count(*)"))
-    strangers_per_member = "sum(n) - sum(double(n) * n) / sum(n)"
-    nodes = classes.groupBy("node").agg(
-        *named(
-            classes="count(*)",
-            core="max(struct(n AS size, class_id))",
-            crowded=f"{strangers_per_member} > {forest.leaf_size}",
-        )
-    )
-    return materialized(nodes.where("classes > 1").drop("classes"), "nodes")
+    nodes = classes.groupBy("node").agg(*named(anchor="min(struct(-n, class_id)).class_id", others="sum(n) - max(n)"))
+    crowded = named(crowded=f"others > {forest.leaf_size}")
+    return materialized(nodes.where("others > 0").select("node", "anchor", *crowded), "nodes")
 
 
-def likely_pairs(members: DataFrame, forest: Forest) -> DataFrame:
-    """Up to two promising partners for each set, enough to tie a group of near copies into one class.
+def likely_candidates(members: DataFrame, forest: Forest) -> DataFrame:
+    """``cell`` and ``doc_id`` for each set and up to two promising partners, enough to tie near copies into a class.
 
     In each of its nodes a set picks the most similar one among the lesser classes of its block. Of those picks,
     the best and the least remain.
     """
-    cell = f"xxhash64(node, pmod(xxhash64(node, doc_id), ceil(size / {forest.leaf_size})))"
-    picks = _compared(members.select("*", *named(cell=cell, side="class_id")), forest, best_only=True)
+    cell = f"xxhash64(node, pmod(xxhash64(node, doc_id), ceil(size / {PROBED_MEMBERS})))"
+    cells = _by_cell(members.select("*", *named(cell=cell, side="class_id")))
+    pick = partial(_pick, least_agreement=forest.least_agreement)
+    picks = cells.mapInArrow(pick, "doc_id long, partner long, cell long, agreement long")
     chosen = "array_distinct(array(max(struct(agreement, pick)).pick, min(pick)))"
     per_set = picks.selectExpr("*", "struct(partner, cell) AS pick").groupBy("doc_id").agg(*named(chosen=chosen))
-    return per_set.selectExpr("doc_id", "inline(chosen)")
+    pairs = per_set.selectExpr("doc_id", "inline(chosen)")
+    return pairs.selectExpr("cell", "explode(array(doc_id, partner)) AS doc_id").distinct()
 
 
-def remaining_pairs(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """Every pair of sets from different classes that share a leaf and enough tokens, each with one of its cells.
+def remaining_candidates(leaves: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """``cell`` and ``doc_id``, such that sets of different classes that share a leaf and enough tokens share a cell.
 
-    A large leaf is cut into blocks, and every two blocks meet in a cell. Its largest class gets blocks of its own,
-    which need not meet each other, so that a huge class with a few strangers costs no more than its size.
+    Similar sets meet again in many trees, so all leaves with the same anchor are first merged into one. It is cut into
+    blocks, and every two blocks form a cell. The anchor's class gets blocks of its own, which need not meet each
+    other, so that a huge class with a few strangers costs no more than its size.
     """
-    core_size = f"IF(size > {forest.leaf_size}, core.size, 0)"
-    cells = (
-        leaves.select(
-            "*",
-            *named(
-                in_core=f"size > {forest.leaf_size} AND class_id = core.class_id",
-                core_blocks=f"ceil({core_size} / {forest.leaf_size})",
-                mixed_blocks=f"ceil((size - {core_size}) / {forest.leaf_size})",
-                lot="xxhash64(node, doc_id)",
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                block="IF(in_core, mixed_blocks + pmod(lot, core_blocks), pmod(lot, mixed_blocks))",
-                met="explode(sequence(0, mixed_blocks + IF(in_core, 0, core_blocks) - 1))",
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                cell="xxhash64(node, least(block, met), greatest(block, met))", side="IF(block = met, class_id, block)"
-            ),
-        )
+    merged = leaves.groupBy("anchor", "doc_id").agg(*named(class_id="min(class_id)", in_core="any(class_id = anchor)"))
+    members = materialized(merged.join(sets.select("doc_id", "n_shingles", "signature"), "doc_id"), "leaves")
+
+    def blocks(which: str) -> str:
+        return f"ceil(sum(IF({which}, n_shingles + {MEMBER_WEIGHT}, 0)) / {forest.block_weight})"
+
+    grids = members.groupBy("anchor").agg(*named(core_blocks=blocks("in_core"), mixed_blocks=blocks("NOT in_core")))
+    lot = "xxhash64(anchor, doc_id)"
+    places = named(
+        block=f"IF(in_core, mixed_blocks + pmod({lot}, core_blocks), pmod({lot}, mixed_blocks))",
+        met="explode(sequence(0, mixed_blocks + IF(in_core, 0, core_blocks) - 1))",
     )
-    return _compared(cells, forest, best_only=False).groupBy("doc_id", "partner").agg(*named(cell="min(cell)"))
+    placed = HotKeys("anchor", members).lookup(members, "doc_id", grids, "inner").select("*", *places)
+    cell = "xxhash64(anchor, least(block, met), greatest(block, met))"
+    cells = _by_cell(placed.select("*", *named(cell=cell, side="IF(block = met, class_id, block)")))
+    return cells.mapInArrow(partial(_screen, least_agreement=forest.least_agreement), "cell long, doc_id long")
 
 
-def _compared(cells: DataFrame, forest: Forest, best_only: bool) -> DataFrame:
-    """Compare the signatures on different sides of each cell."""
+def _by_cell(cells: DataFrame) -> DataFrame:
     narrow = cells.select("cell", "side", "class_id", "doc_id", "signature")
-    compare = partial(_compare, least_agreement=forest.least_agreement, best_only=best_only)
-    ordered = narrow.repartition("cell").sortWithinPartitions("cell", "side", "doc_id")
-    return ordered.mapInArrow(compare, "doc_id long, partner long, cell long, agreement long")
+    return narrow.repartition("cell").sortWithinPartitions("cell", "side", "doc_id")
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:
@@ -175,26 +170,35 @@ def _descend(batches: Iterable[pa.RecordBatch], forest: Forest) -> Iterator[pa.R
         yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": batch["doc_id"].take(rows)})
 
 
-def _compare(batches: Iterable[pa.RecordBatch], least_agreement: int, best_only: bool) -> Iterator[pa.RecordBatch]:
+def _pick(batches: Iterable[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_runs(batches, "cell"):
-        cell, side, class_id, doc_id = (batch[name].to_numpy() for name in ("cell", "side", "class_id", "doc_id"))
-        signatures, found = _signatures(batch), []
-        for row, partner in _pairs_across_sides(cell, side):
-            agreement = (signatures[row] == signatures[partner]).sum(axis=1, dtype=np.uint8).astype(np.int64)
-            passed = np.flatnonzero((agreement >= least_agreement) & (class_id[row] != class_id[partner]))
-            if best_only:
-                passed = passed[np.lexsort((-agreement[passed], row[passed]))]
-                passed = passed[run_starts(row[passed])]
-            ends = np.sort([doc_id[row[passed]], doc_id[partner[passed]]], axis=0)
-            found.append([ends[1], ends[0], cell[row[passed]], agreement[passed]])
-        yield pa.record_batch(list(np.hstack(found)), names=["doc_id", "partner", "cell", "agreement"])
-
-
-def _pairs_across_sides(cell: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each of these sorted rows with the rows on earlier sides of its cell, a few thousand pairs at a time."""
-    index = np.arange(len(cell))
+        picks = []
+        for row, partner, agreement in _agreeing_pairs(batch, least_agreement):
+            order = np.lexsort((-agreement, row))
+            best = order[run_starts(row[order])]
+            picks.append([row[best], partner[best], agreement[best]])
+        row, partner, agreement = np.hstack(picks)
+        columns = [batch["doc_id"].take(row), batch["doc_id"].take(partner), batch["cell"].take(row), agreement]
+        yield pa.record_batch(columns, names=["doc_id", "partner", "cell", "agreement"])
+
+
+def _screen(batches: Iterable[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:
+    for batch in whole_runs(batches, "cell"):
+        has_partner = np.zeros(len(batch), bool)
+        for row, partner, _ in _agreeing_pairs(batch, least_agreement):
+            has_partner[row] = has_partner[partner] = True
+        yield batch.select(["cell", "doc_id"]).filter(has_partner)
+
+
+def _agreeing_pairs(batch: pa.RecordBatch, least_agreement: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, partners of another class on an earlier side of their cell, and their equal tokens; a few at a time."""
+    cell, side, class_id = (batch[name].to_numpy() for name in ("cell", "side", "class_id"))
+    signatures, index = _signatures(batch), np.arange(len(batch))
     cell_start = np.maximum.accumulate(index * run_starts(cell))
     partners = np.maximum.accumulate(index * run_starts(cell, side)) - cell_start
     for rows in bounded_slices(partners, _PAIRS_AT_ONCE):
         row, place = unrolled(partners[rows])
-        yield rows.start + row, cell_start[rows][row] + place
+        row, partner = rows.start + row, cell_start[rows][row] + place
+        agreement = (signatures[row] == signatures[partner]).sum(axis=1, dtype=np.uint8).astype(np.int64)
+        passed = (agreement >= least_agreement) & (class_id[row] != class_id[partner])
+        yield row[passed], partner[passed], agreement[passed]

@@ -35,6 +35,22 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = materialized(_small_star(materialized(_large_star(links), "links")), "links")
 
 
+def stars(links: np.ndarray) -> pa.RecordBatch:
+    """The components of links in memory, given as two rows of vertices, in the columns ``vertex`` and ``root``.
+
+    The greater root of every link is hooked under the lesser and the trees are flattened, until no link has two roots.
+    """
+    vertices, ends = np.unique(links.ravel(), return_inverse=True)
+    one, other = ends.reshape(links.shape)
+    root = np.arange(len(vertices))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    leaves = np.flatnonzero(root != np.arange(len(vertices)))
+    return pa.record_batch({"vertex": vertices[leaves], "root": vertices[root[leaves]]})
+
+
 def _oriented(links: DataFrame) -> DataFrame:
     proper = links.toDF("one", "other").where("one != other")
     return proper.selectExpr("bigint(greatest(one, other)) AS vertex", "bigint(least(one, other)) AS root")
@@ -64,19 +80,6 @@ def _contracted(batches: Iterable[pa.RecordBatch], links_at_once: int) -> Iterat
     for batch in batches:
         waiting = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
         while waiting.shape[1] > links_at_once:
-            yield _stars(waiting[:, :links_at_once])
+            yield stars(waiting[:, :links_at_once])
             waiting = waiting[:, links_at_once:]
-    yield _stars(waiting)
-
-
-def _stars(links: np.ndarray) -> pa.RecordBatch:
-    """Hook the greater root of every link under the lesser one and flatten the trees, until no link has two roots."""
-    vertices, ends = np.unique(links.ravel(), return_inverse=True)
-    one, other = ends.reshape(links.shape)
-    root = np.arange(len(vertices))
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-        while (root != root[root]).any():
-            root = root[root]
-    leaves = np.flatnonzero(root != np.arange(len(vertices)))
-    return pa.record_batch({"vertex": vertices[leaves], "root": vertices[root[leaves]]})
+    yield stars(waiting)

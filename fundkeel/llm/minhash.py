@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from fundkeel.llm.arrays import mix, sorted_distinct
+from fundkeel.llm.arrays import mix, run_starts, sorted_distinct, unrolled
 from fundkeel.llm.words import Words
 
 SIGNATURE_SIZE = 128
@@ -39,6 +39,23 @@ def signature(shingles: np.ndarray) -> bytes:
     return (least >> 1).astype(np.uint8).tobytes()
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two different sets, as a matrix product over the shingles that recur."""
+    owner, _ = unrolled(np.array([len(shingles) for shingles in sets]))
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    is_first = run_starts(values[order])
+    recurs = ~(is_first & np.append(is_first[1:], True))
+    owner, column = owner[order[recurs]], np.cumsum(is_first[recurs]) - 1
+    shared = np.zeros((len(sets), len(sets)))
+    cuts = np.flatnonzero(run_starts(column // _SHINGLES_AT_ONCE))
+    for rows, columns in zip(np.split(owner, cuts[1:]), np.split(column, cuts[1:])):
+        holds = np.zeros((len(sets), _SHINGLES_AT_ONCE), np.float32)
+        holds[rows, columns % _SHINGLES_AT_ONCE] = 1
+        shared += holds @ holds.T
+    return shared
+
+
 def sketches(texts: list[bytes], shingle_words: int) -> list[tuple[int, bytes, bytes]]:
     """For each text, the size, a 128-bit digest and the signature of its set."""
     return [

@@ -4,9 +4,10 @@
 2. The sets descend the trees, and a few likely pairs are confirmed to form classes. A node whose members are all
    of one class is finished, so near copies cost work in proportion to their number, not to their pairs.
 3. Nodes that are still crowded descend further. All others are leaves, as is whatever reaches the greatest depth.
-4. In the leaves, all pairs from different classes are compared, and those that pass are confirmed.
+4. In the leaves, all pairs from different classes are compared, and the sets that pass are confirmed.
 
-Every link is confirmed on the full sets. Only the texts of candidates are shuffled, once per cell.
+Every link is confirmed on the full sets. Only the texts of candidates are shuffled, once per cell, and a cell returns
+no more links than it has members.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from fundkeel.functions import named
 from fundkeel.llm import chosen_path
 from fundkeel.llm.batches import as_bytes, per_text, text_groups
 from fundkeel.llm.chosen_path import Forest
-from fundkeel.llm.components import connected_components
+from fundkeel.llm.components import connected_components, stars
 from fundkeel.llm.frames import materialized, sifted
-from fundkeel.llm.minhash import SKETCH_TYPE, shingle_sets, sketches
+from fundkeel.llm.minhash import SKETCH_TYPE, overlaps, shingle_sets, sketches
 from fundkeel.operators.salting import HotKeys
 
 # Of the rows that share an id, the one with the greatest version stands for the document.
@@ -46,8 +47,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, forest:
     """
     identified = documents.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     sketched = materialized(_sketched(identified, shingle_words), "sketches")
-    with_words = sketched.where("n_shingles > 0")
-    sets = materialized(with_words.groupBy("digest", "signature").agg(*named(doc_id="min(doc_id)")), "sets")
+    equal_sets = sketched.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
+    sets = materialized(equal_sets.agg(*named(doc_id="min(doc_id)")), "sets")
     classes = _with_class(sets, _joined(sets, identified, shingle_words, forest)).select("digest", "class_id")
     component = "coalesce(class_id, doc_id)"
     return (
@@ -86,7 +87,7 @@ def _joined(sets: DataFrame, documents: DataFrame, shingle_words: int, forest: F
     descending, leaves = chosen_path.planted(signatures, forest), []
     for steps_left in reversed(range(forest.steps)):
         members = chosen_path.descended(descending, forest)
-        likely = chosen_path.likely_pairs(members.join(_with_class(signatures, components), "doc_id"), forest)
+        likely = chosen_path.likely_candidates(members.join(_with_class(signatures, components), "doc_id"), forest)
         components = connected_components(components.union(confirmed(likely)))
         members = _with_class(members, components)
         nodes = chosen_path.open_nodes(members, forest)
@@ -96,7 +97,7 @@ def _joined(sets: DataFrame, documents: DataFrame, shingle_words: int, forest: F
         leaves.append(members.join(nodes.where("NOT crowded"), "node"))
         crowded = members.join(nodes.where("crowded"), "node", "left_semi")
         descending = crowded.groupBy("doc_id").agg(*named(nodes="collect_list(node)")).join(signatures, "doc_id")
-    remaining = chosen_path.remaining_pairs(reduce(DataFrame.unionByName, leaves).join(signatures, "doc_id"), forest)
+    remaining = chosen_path.remaining_candidates(reduce(DataFrame.unionByName, leaves), sets, forest)
     return connected_components(components.union(confirmed(remaining)))
 
 
@@ -105,34 +106,29 @@ def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Those ``pairs`` whose full sets are similar enough. A cell is small, and so are its lists of partners."""
-    ends = pairs.selectExpr("cell", "stack(2, doc_id, partner, partner, bigint(NULL)) AS (doc_id, partner)")
-    wanted = materialized(ends.groupBy("cell", "doc_id").agg(*named(partners="collect_list(partner)")), "candidates")
-    candidates, _ = sifted(documents, wanted, "doc_id")
+def _confirmed(cells: DataFrame, documents: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Links that connect those members of each cell whose full sets are similar enough."""
+    cells = materialized(cells, "candidates")
+    candidates, _ = sifted(documents, cells, "doc_id")
     texts = candidates.groupBy("doc_id").agg(as_bytes(F.expr(f"max_by(text, {_VERSION})")).alias("text"))
-    cells = wanted.join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell")
+    filled = cells.join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell")
     confirm = partial(_confirm, shingle_words=shingle_words, similarity=Fraction(str(similarity)))
-    return cells.mapInArrow(confirm, "doc_id long, partner long")
+    return filled.mapInArrow(confirm, "vertex long, root long")
 
 
 def _confirm(batches: Iterable[pa.RecordBatch], shingle_words: int, similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[tuple[int, int, list[int], np.ndarray]]:
+    def members() -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
             for rows, texts in text_groups(batch["text"]):
-                columns = (batch[name][rows].to_pylist() for name in ("cell", "doc_id", "partners"))
-                yield from zip(*columns, shingle_sets(texts, shingle_words))
-
-    def links() -> Iterator[dict[str, int]]:
-        for _, cell in itertools.groupby(members(), itemgetter(0)):
-            cell = list(cell)
-            sets = {doc_id: shingles for _, doc_id, _, shingles in cell}
-            for _, doc_id, partners, shingles in cell:
-                for partner in partners:
-                    shared = len(np.intersect1d(shingles, sets[partner], assume_unique=True))
-                    if shared >= similarity * (len(shingles) + len(sets[partner]) - shared):
-                        yield {"doc_id": doc_id, "partner": partner}
-
-    found = links()
-    while some := list(itertools.islice(found, 10_000)):
-        yield pa.RecordBatch.from_pylist(some)
+                cells, ids = (batch[name][rows].to_pylist() for name in ("cell", "doc_id"))
+                yield from zip(cells, ids, shingle_sets(texts, shingle_words))
+
+    def linked(cell: Iterable[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        _, ids, sets = zip(*cell)
+        sizes, shared = np.array([len(shingles) for shingles in sets]), overlaps(sets)
+        similar = shared * similarity.denominator >= (sizes[:, None] + sizes - shared) * similarity.numerator
+        return stars(np.take(ids, np.nonzero(np.triu(similar, 1))))
+
+    per_cell = (linked(cell) for _, cell in itertools.groupby(members(), itemgetter(0)))
+    while some := list(itertools.islice(per_cell, 1_000)):
+        yield pa.concat_batches(some)
