@@ -1,7 +1,8 @@
 """Handing texts to NumPy code a few at a time.
 
-Spark's Arrow batches hold tens of megabytes, and array code needs a multiple of its input. Batches are therefore
-worked through in small groups, so that a task's memory follows the longest text and not the batch.
+By default an Arrow batch holds up to 64 MB, of which the JVM keeps two copies outside its heap and Python another, and
+array code needs a multiple of its input. So batches are made smaller and worked through in groups that are smaller
+still, and a task's memory follows the longest text.
 """
 
 from __future__ import annotations
@@ -11,19 +12,28 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fundkeel.llm.arrays import bounded_slices, run_starts
 
+BATCH_BYTES = 4 << 20
 GROUP_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Even an empty text costs some memory.
 _BYTES_PER_TEXT = 64
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes in the session's Arrow batches, unless a limit has been chosen already."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def as_bytes(text: str | Column) -> Column:
     """A text column as UTF-8 bytes, with null as the empty text."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
@@ -39,6 +49,7 @@ def per_text(
     compute: Callable[[list[bytes]], object], result_type: str, text: str | Column, group_bytes: int = GROUP_BYTES
 ) -> Column:
     """A column of what ``compute`` returns for each text. It gets a list of texts and returns an array as long."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fundkeel.llm.arrays import mix, offsets_of, uniform, unrolled
-from fundkeel.llm.batches import as_bytes, text_groups
+from fundkeel.llm.batches import as_bytes, text_groups, use_small_batches
 from fundkeel.llm.merges import GONE, MergeRules, PairIndex
 
 # How pieces spell a blank.
@@ -125,6 +125,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0
                 columns = [batch["doc_id"][rows], ids, ids.value_lengths().cast(pa.int64()), lossless]
                 yield pa.record_batch(columns, names=["doc_id", "ids", "n_tokens", "lossless"])
 
+    use_small_batches(documents.sparkSession)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     keyed = documents.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("key"), as_bytes("text").alias("text"))
     return keyed.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, lossless boolean")

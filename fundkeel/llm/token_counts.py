@@ -17,15 +17,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fundkeel.llm.arrays import bounded_slices, offsets_of
-from fundkeel.llm.batches import GROUP_BYTES, per_text
+from fundkeel.llm.batches import BATCH_BYTES, GROUP_BYTES, per_text
 from fundkeel.llm.merges import GONE, MergeRules
 
 # The first bytes of all Unicode white space in UTF-8, with the other ASCII controls.
 _WHITE_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-# The larger a group of texts, the more of its words are repeats, which are counted only once.
-_GROUP_BYTES = 8 << 20
-
 
 class TokenCounter:
     """Counts as the tokenizer in a ``tokenizer.json`` file would, adding no tokens at the start or the end."""
@@ -93,7 +90,8 @@ class TokenCounter:
 
 def token_count(counter: TokenCounter, text: str | Column = "text") -> Column:
     """The tokens in the whole text, however long; 0 for null and empty. A special token's string counts as one."""
-    return per_text(counter.counts, "long", text, _GROUP_BYTES)
+    # The larger a group of texts, the more of its words are repeats, which are counted only once.
+    return per_text(counter.counts, "long", text, 2 * BATCH_BYTES)
 
 
 def _require_plain_byte_bpe(settings: dict) -> None:
