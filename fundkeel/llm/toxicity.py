@@ -64,7 +64,9 @@ def judge_toxicity(documents: DataFrame, score: Column, thresholds: DataFrame) -
     scored = documents.select(F.struct("*").alias("document"), score.alias("score"))
     joined = scored.join(thresholds, F.expr("string(document.lang) <=> lang"), "left")
     threshold = f"coalesce(threshold, {DEFAULT_THRESHOLD}D)"
-    return joined.select("document", "score", *named(threshold=threshold, rejected=f"score >= {threshold}"))
+    # From a filter on a bare comparison Spark would infer that the score is not null, and score again to test that.
+    rejected = f"coalesce(score >= {threshold}, false)"
+    return joined.select("document", "score", *named(threshold=threshold, rejected=rejected))
 
 
 def screen_toxicity(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
