@@ -56,6 +56,7 @@ class MergeRules:
         self.pairs = PairIndex(rules)
         self.priority = np.array([*(rank << _COLUMN_BITS for rank, _ in rules.values()), _NEVER], np.int32)
         self.made = np.array([made for _, made in rules.values()], np.int64)
+        self._by_pair = dict(rules)
 
     def merged(self, symbols: np.ndarray, lengths: np.ndarray, skip: Skip | None = None) -> np.ndarray:
         """Merge within consecutive words of these positive ``lengths``.
@@ -68,9 +69,32 @@ class MergeRules:
             words = np.flatnonzero((lengths > shorter) & (lengths <= height))
             chain.merge_short_words(starts[words], lengths[words], height)
         for word in np.flatnonzero(lengths > _MATRIX_HEIGHTS[-1]):
-            chain.merge_long_word(starts[word], lengths[word])
+            places = slice(starts[word], starts[word] + lengths[word])
+            chain.symbols[places] = self._merged_long_word(symbols[places].tolist(), places.start, skip)
         return chain.symbols[:-1]
 
+    def _merged_long_word(self, symbols: list[int], start: int, skip: Skip | None) -> list[int]:
+        symbols.append(GONE)
+        preceding, following, agenda = list(range(-1, len(symbols))), list(range(1, len(symbols))), []
+
+        def offer(left: int) -> None:
+            if left >= 0 and (pair := (symbols[left], symbols[following[left]])) in self._by_pair:
+                rank, made = self._by_pair[pair]
+                heapq.heappush(agenda, (rank, left, pair, made))
+
+        for place in range(len(following)):
+            offer(place)
+        while agenda:
+            _, left, pair, made = heapq.heappop(agenda)
+            right = following[left]
+            if (symbols[left], symbols[right]) != pair or (skip and skip(np.array([start + left]), made)[0]):
+                continue
+            symbols[left], symbols[right] = made, GONE
+            following[left], preceding[following[right]] = following[right], left
+            offer(preceding[left])
+            offer(left)
+        return symbols[:-1]
+
 
 class _Chain:
     """Symbols linked to their neighbours within the word, and the rule for each symbol and its follower."""
@@ -92,7 +116,8 @@ class _Chain:
             row, start = (best.take(words) & (2**_COLUMN_BITS - 1)).astype(np.int64), starts.take(words)
             if self.skip:
                 entries[row * count + words] = _NEVER
-                taken = np.flatnonzero(~self._skipped(start + row))
+                left = start + row
+                taken = np.flatnonzero(~self.skip(left, self.rules.made.take(self.rule.take(left))))
                 words, row, start = words.take(taken), row.take(taken), start.take(taken)
             left = start + row
             entries[(self._merge(left) - start) * count + words] = _NEVER
@@ -102,27 +127,6 @@ class _Chain:
             row = before - start.take(inner)
             entries[row * count + words.take(inner)] = self._renew(before) + row
 
-    def merge_long_word(self, start: int, length: int) -> None:
-        def entries(places: np.ndarray) -> list[tuple[int, int, int]]:
-            places = places[self.rule[places] != self.rules.pairs.absent]
-            rules = self.rule[places]
-            return list(zip(self.rules.priority[rules].tolist(), places.tolist(), rules.tolist()))
-
-        agenda = sorted(entries(np.arange(start, start + length)))
-        while agenda:
-            _, place, rule = heapq.heappop(agenda)
-            left = np.array([place])
-            if self.symbols[place] == GONE or self.rule[place] != rule or (self.skip and self._skipped(left)[0]):
-                continue
-            self._merge(left)
-            changed = left if place == start else np.array([self.preceding[place], place])
-            self._renew(changed)
-            for entry in entries(changed):
-                heapq.heappush(agenda, entry)
-
-    def _skipped(self, left: np.ndarray) -> np.ndarray:
-        return self.skip(left, self.rules.made.take(self.rule.take(left)))
-
     def _merge(self, left: np.ndarray) -> np.ndarray:
         """Merge the symbols at these places with their followers, and return the places given up."""
         right = self.following.take(left)

@@ -51,7 +51,7 @@ def test_the_job_meets_targets_worked_out_by_hand_without_python(spark, corpus,
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", capsys.readouterr().out)
 
 
-def test_small_sources_stop_at_three_rounds_and_pass_on_their_excess(spark):
+def test_small_sources_stop_at_three_uses_and_pass_on_their_excess(spark):
     counts = {"B": 2, "a": 900, "": 40, "é": 1, "～": 70, "😀": 300, None: 5}
     rows = [{"source": source, "text": "w " * (1 + n % 9)} for source in counts for n in range(counts[source])]
     documents = documents_of(spark, [*rows, {"source": "blank", "text": None}])
