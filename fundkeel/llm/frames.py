@@ -41,5 +41,5 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Dat
     word, bit = address(wanted)
     sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     word, bit = address(rows)
-    passes = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bit) != 0)
+    passes = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bit) != 0) & rows[key].isNotNull()
     return rows.join(F.broadcast(sieve), passes, "left_semi"), rows.join(F.broadcast(sieve), passes, "left_anti")
