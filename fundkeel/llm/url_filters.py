@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundkeel.functions import named
+from fundkeel.llm.frames import materialized
 from fundkeel.operators.salting import HotKeys
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -44,9 +45,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     located = located.withColumn("address", F.concat("host", "path"))
 
     expressions = _expressions(located.select("address", "host", "path").distinct(), rules)
-    hits = expressions.withColumn("prefix", _digest("rule").substr(1, prefix_bytes)).join(
-        _buckets(rules, prefix_bytes), "prefix"
-    )
+    # As a table of their own, a few rules are broadcast, and with many the join is split on a prefix like that of com/.
+    buckets = materialized(_buckets(rules, prefix_bytes), "rules")
+    hits = expressions.withColumn("prefix", _digest("rule").substr(1, prefix_bytes)).join(buckets, "prefix")
     confirmed = hits.select("*", F.inline(F.filter("bucket", lambda listed: listed["digest"] == _digest("rule"))))
     winners = confirmed.groupBy("address").agg(*named(winner="max(struct(length(rule), labels, rule, verdict))"))
     judged = HotKeys("address", located).lookup(located, "string(page)", winners)
