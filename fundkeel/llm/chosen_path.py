@@ -62,8 +62,8 @@ class Forest:
 
     @property
     def least_agreement(self) -> int:
-        """The equal tokens that a candidate pair needs. This test takes a tenth of the permitted misses."""
-        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 10, "right"))
+        """The equal tokens that a candidate pair needs. This test takes a thousandth of the permitted misses."""
+        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 1_000, "right"))
 
     @property
     def trees(self) -> int:
