@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -25,4 +26,4 @@ def aliased(**expressions: str) -> str:
 
 def text_literal(value: str) -> str:
     """A string literal that is safe whatever characters the value holds."""
-    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    return "'" + re.sub(r"[^\w /:.-]", lambda found: f"\\U{ord(found[0]):08x}", value) + "'"

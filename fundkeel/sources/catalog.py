@@ -11,7 +11,7 @@ import threading
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from fundkeel.functions import aliased
+from fundkeel.functions import aliased, text_literal
 from fundkeel.sources.files import qualified
 
 # Held while names are changed, so that two jobs in one process cannot leave a mixture of their names.
@@ -47,8 +47,8 @@ class Layer:
         """Let the name stand for the table at ``path``, whose rows are now in the Parquet ``folder``."""
         columns = aliased(**{field.name: f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema})
         self.define(table, f"SELECT {columns} FROM parquet.`{qualified(self.spark, folder).replace('`', '``')}`")
-        quoted = qualified(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER VIEW {self.name_of(table)} SET TBLPROPERTIES ('{_PATH_PROPERTY}' = '{quoted}')")
+        recorded = f"'{_PATH_PROPERTY}' = {text_literal(qualified(self.spark, path))}"
+        self.spark.sql(f"ALTER VIEW {self.name_of(table)} SET TBLPROPERTIES ({recorded})")
 
     def stands_for(self, table: str, path: str) -> bool:
         """Whether the name has been pointed at the table at ``path``."""

@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """A listing, fetched from the JVM as one text instead of entry by entry."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, located = _locate(spark, path)
@@ -39,7 +46,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, file_system.listStatus(located)))
+
+
+def children_holding(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The names of those folders in ``folder`` that hold a file called ``name``."""
+    file_system, located = _locate(spark, f"{folder}/*/{name}")
+    return {path.split("/")[-2] for path in _paths_of(spark, file_system.globStatus(located))}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ numbered folder below the table's path and counts only once Spark has put ``_SUC
     fact_cashflows/00000002-full
     fact_cashflows/00000003-append-batch7   more rows, from the load named batch7
 
-The table is its last full write plus what was appended since. An increment therefore
+The table is its last full write or compaction plus what was appended since. An increment therefore
 costs only its own size, and a reader is never disturbed by a writer. Nothing is deleted;
 ``obsolete_folders`` lists what a retention job may drop. A table has one writer at a time.
 """
@@ -39,6 +39,7 @@ class _Write(NamedTuple):
     number: int
     kind: str
     load: str | None
+    is_complete: bool
 
 
 class StoredTable:
@@ -58,7 +59,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(self._is_complete(write) for write in reversed(self._writes()))
+        return bool(self._live_writes())
 
     def read(self) -> DataFrame:
         """The current contents."""
@@ -112,33 +113,28 @@ class StoredTable:
         return in_range.join(rows.select(self.key), self.key, "left_semi")
 
     def _writes(self) -> list[_Write]:
-        names = (_FOLDER_NAME.fullmatch(name) for name in files.child_names(self.spark, self.path))
+        complete = files.children_holding(self.spark, self.path, "_SUCCESS")
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path)))
         return [
-            _Write(f"{self.path}/{name[0]}", int(name["number"]), name["kind"], name["load"]) for name in names if name
+            _Write(f"{self.path}/{name[0]}", int(name["number"]), name["kind"], name["load"], name[0] in complete)
+            for name in names
         ]
 
-    def _is_complete(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{write.folder}/_SUCCESS")
-
-    def _live_writes(self) -> list[_Write]:
-        live = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            live.append(write)
-            if write.kind != "append":
-                break
-        return live[::-1]
+    def _live_writes(self, restarts: Sequence[str] = ("full", "compacted")) -> list[_Write]:
+        """The complete writes, from the last one that is of a kind in ``restarts``."""
+        complete = [write for write in self._writes() if write.is_complete]
+        first = max((write.number for write in complete if write.kind in restarts), default=0)
+        return [write for write in complete if write.number >= first]
 
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, load: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
-        writes = self._writes()
-        for write in reversed(writes if load is not None else []):
-            if write.kind == "full" and self._is_complete(write):
-                break
-            if write.load == load and self._is_complete(write):
+        for write in self._live_writes(["full"]) if load is not None else ():
+            if write.load == load:
                 return self._scan(write.folder)
+        writes = self._writes()
         suffix = "" if load is None else f"-{checked_load_name(load)}"
         name = f"{writes[-1].number + 1 if writes else 1:08d}-{kind}{suffix}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
