@@ -13,16 +13,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.functions import named
-from fundkeel.operators.running import over, so_far
+from fundkeel.operators.running import so_far
 from fundkeel.sources.files import spooled
 
-# Quotes are tallied per page of this many lines, so that a file's running count passes over few rows.
+# Quotes are tallied per page of this many lines, so that each line looks through a short list.
 PAGE_LINES = 4_096
 
 # Two stray quotes far apart would make one record of all that lies between them.
 MAX_RECORD_BYTES = 64 << 20
 
-_PAGE = ["file", "split", "page"]
+_SPLIT = ["file", "split"]
+_PAGE = [*_SPLIT, "page"]
 
 
 @contextmanager
@@ -43,23 +44,21 @@ def csv_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
 
 
 def _special_pages(lines: DataFrame) -> DataFrame:
-    """The pages that hold a header or a part of a record that spans lines."""
-    in_order = (["file"], "split, page")
-    is_closed = "sum(size(odd_places)) OVER (PARTITION BY file) % 2 = 0"
-    return (
-        lines.groupBy(*_PAGE)
-        .agg(*named(first_place="min(place)", odd_places="collect_list(place) FILTER (WHERE is_odd)"))
-        .select(
-            *_PAGE,
-            "odd_places",
-            *named(
-                odd_before=f"sum(size(odd_places)) {so_far(*in_order)} - size(odd_places)",
-                header_place=f"if(row_number() {over(*in_order)} = 1, first_place, NULL)",
-                is_closed=is_closed,
-            ),
-        )
+    """The pages that hold a header or a part of a record that spans lines. A file's window sees one row per split."""
+    odd_places = "collect_list(place) FILTER (WHERE is_odd)"
+    pages = lines.groupBy(*_PAGE).agg(*named(first="min(place)", odd_places=odd_places))
+    is_closed = "sum(odd) OVER (PARTITION BY file) % 2 = 0"
+    splits = (
+        pages.groupBy(*_SPLIT)
+        .agg(*named(odd="sum(size(odd_places))", header_place="if(split = 0, min(first), NULL)"))
+        .select("*", *named(in_earlier_splits=f"sum(odd) {so_far(['file'], 'split')} - odd", is_closed=is_closed))
         .where("assert_true(is_closed, file || ' has a quote that is never closed') IS NULL")
-        .where("size(odd_places) > 0 OR odd_before % 2 = 1 OR header_place IS NOT NULL")
+    )
+    odd_before = f"in_earlier_splits + sum(size(odd_places)) {so_far(_SPLIT, 'page')} - size(odd_places)"
+    return (
+        pages.join(splits, _SPLIT)
+        .select(*_PAGE, "odd_places", "header_place", *named(odd_before=odd_before))
+        .where(f"size(odd_places) > 0 OR odd_before % 2 = 1 OR header_place DIV {PAGE_LINES} = page")
     )
 
 
