@@ -28,6 +28,8 @@ def project_cashflows(
     *payout* share of the result. At an age without history it calls and pays nothing, and keeps its value.
     """
     last_year, horizon_years = int(last_year), int(horizon_years)
+    if horizon_years < 1:
+        raise ValueError("A projection covers at least one year")
     funds = dim_fund.select("fund_id", "strategy", "vintage_year")
     closings = _year_closings(fact_nav, last_year).join(funds, "fund_id")
     ahead = (

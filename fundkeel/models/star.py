@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,19 @@ from fundkeel.models import dimensions, facts, staging
 from fundkeel.sources.raw import RawTables, Tables
 
 
+def _stored_or_defined(define: Callable[[Star], DataFrame]) -> cached_property:
+    return cached_property(lambda star: define(star) if star.warehouse is None else star.warehouse[define.__name__])
+
+
 class Star:
-    """Every model here is a projection, so a job reads only the raw tables and columns that it uses."""
+    """Every model here is a projection, so a job reads only the raw tables and columns that it uses.
+
+    Given a built ``warehouse``, the three core dimensions and facts are read from there instead.
+    """
 
-    def __init__(self, raw: Tables) -> None:
+    def __init__(self, raw: Tables, warehouse: Tables | None = None) -> None:
         self.raw = raw
+        self.warehouse = warehouse
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Star:
@@ -33,15 +42,15 @@ class Star:
     def stg_nav(self) -> DataFrame:
         return staging.stg_nav(self.raw["fund_navs"])
 
-    @cached_property
+    @_stored_or_defined
     def dim_fund(self) -> DataFrame:
         return dimensions.dim_fund(self.stg_funds)
 
-    @cached_property
+    @_stored_or_defined
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.raw["date_dim"])
 
-    @cached_property
+    @_stored_or_defined
     def dim_investor(self) -> DataFrame:
         return dimensions.dim_investor(self.raw["investors"])
 
@@ -49,15 +58,15 @@ class Star:
     def listed_assets(self) -> DataFrame:
         return dimensions.listed_assets(self.raw["asset_master"])
 
-    @cached_property
+    @_stored_or_defined
     def fact_cashflows(self) -> DataFrame:
         return facts.fact_cashflows(self.stg_cashflows)
 
-    @cached_property
+    @_stored_or_defined
     def fact_nav(self) -> DataFrame:
         return facts.fact_nav(self.stg_nav)
 
-    @cached_property
+    @_stored_or_defined
     def fact_commitments(self) -> DataFrame:
         return facts.fact_commitments(self.raw["commitments"])
 

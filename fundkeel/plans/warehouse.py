@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundkeel.functions import comma_list
 from fundkeel.models import dimensions, facts, intermediate, mart, staging
 from fundkeel.models.star import Star
 from fundkeel.operators.relations import Relation
@@ -38,6 +39,11 @@ class Model:
     def name(self) -> str:
         return self.define.__name__
 
+    def statement(self, prefix: str = "") -> str:
+        """A view's SQL. Its inputs are named once, since every mention of a table costs a listing of its files."""
+        inputs = comma_list(f"{name} AS (SELECT * FROM {sql_name(name, prefix)})" for name in self.reads)
+        return f"WITH {inputs} {self.define(*self.reads)}"
+
 
 _STAGED = ("stg_nav", "stg_cashflows", "stg_funds")
 
@@ -147,7 +153,7 @@ class Warehouse:
                 table = self.table(name)
                 layers[model.layer].point(name, table.path, *table.folders(), self._defined(name).schema)
             else:
-                layers[model.layer].define(name, model.define(*(sql_name(read, prefix) for read in model.reads)))
+                layers[model.layer].define(name, model.statement(prefix))
 
         unwritten = [m.name for m in models if m.materialization == "table" and not self.table(m.name).exists()]
         if unwritten:
@@ -168,11 +174,8 @@ class Warehouse:
 
 def star_of(spark: SparkSession, location: str, warehouse: str | None = None) -> Star:
     """The star over the raw tables in ``location``; given a built ``warehouse``, with its stored tables instead."""
-    star = Star.at(spark, location)
-    if warehouse is not None:
-        for name in CORE_TABLES:
-            setattr(star, name, Warehouse(spark, star.raw, warehouse)[name])
-    return star
+    raw = RawTables(spark, location)
+    return Star(raw, None if warehouse is None else Warehouse(spark, raw, warehouse))
 
 
 def sql_name(name: str, prefix: str = "") -> str:

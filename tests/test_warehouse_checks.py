@@ -50,8 +50,8 @@ def test_damaged_tables_and_views_fail_their_checks(spark, tmp_path):
     warehouse.build(prefix="damaged_")
 
     def tamper(view: str, columns: str, where: str = "true") -> None:
-        definition = MODELS[view].define(*(sql_name(read, "damaged_") for read in MODELS[view].reads))
-        spark.sql(f"ALTER VIEW {sql_name(view, 'damaged_')} AS SELECT {columns} FROM {definition} WHERE {where}")
+        definition = MODELS[view].statement("damaged_")
+        spark.sql(f"ALTER VIEW {sql_name(view, 'damaged_')} AS SELECT {columns} FROM ({definition}) WHERE {where}")
 
     warehouse.replace("fact_cashflows", warehouse["fact_cashflows"].where("cashflow_id <> 2"))
     warehouse.replace("dim_investor", warehouse["dim_investor"].union(warehouse["dim_investor"]))
