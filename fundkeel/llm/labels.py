@@ -40,7 +40,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, value: Column, max_
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> tuple[list[bytes], np.ndarray]:
-    """Whole texts and their labels, no more than ``max_rows`` of them and no more than ``max_bytes`` in all."""
+    """Whole texts and their labels, no more than ``max_rows`` of them and no more than ``max_bytes`` in all.
+
+    A text that would take over a sixteenth of those bytes is not learned from.
+    """
     sample = labelled_sample(documents, labels, as_bytes("text"), max_rows)
     fitting = sample.where(F.length("value") <= max_bytes * _LARGEST_SHARE)
     running = fitting.select("*", *named(bytes_so_far="sum(length(value)) OVER (ORDER BY draw)"))

@@ -9,7 +9,7 @@ from fundkeel.llm.corpus import PIECE_MODEL_FILE, Corpus, tokenizer_path
 from fundkeel.llm.frames import materialized
 from fundkeel.llm.pieces import PieceModel, decoded_text
 from tests.comparison import assert_same_rows
-from tests.llm.samples import documents_of, prose, with_clashing_columns
+from tests.llm.samples import ODD_ROWS, documents_of, prose, with_clashing_columns
 
 CLEAN, JUNK, TOXIC, COPIES = range(300), range(300, 360), range(360, 420), range(420, 450)
 
@@ -47,5 +47,12 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert_same_rows(results[-1].select("doc_id", text), results[-2].select("doc_id", "text"))
 
 
+def test_odd_rows_pass_through_all_stages(spark, tmp_path):
+    encodings = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, ODD_ROWS)).select("doc_id", "lossless")
+    uses = Counter(encodings.collect())
+    assert uses.keys() <= {(4, True), (6, True), (8, True), (None, True)}
+    assert (uses[4, True], uses[6, True]) == (1, 3)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []

@@ -58,7 +58,8 @@ def test_odd_addresses(spark):
     urls = [
         *(None, None, "", "example.org/es/", "://", "http://example.org", "http://example.org?/es/", "x://ORG/"),
         *("http://WWW.Example.ORG/en/123#/es/", "http://example.org/EN/1", "http://badexample.org/es/"),
-        *("a://b://com/de/", "http://example.org:80/es/", "http://ÄB.com/de/\n?q", "http://.com/de/", "http://com./de/"),
+        *("a://b://com/de/", "http://example.org:80/es/", "http://ÄB.com/de/\n?q", "http://.com/de/"),
+        "http://com./de/",
         "http://" + "a." * 20_000 + "example.org/es/" + "x/" * 50_000,
     ]
     assert judged(spark, urls, queries.URL_RULES) == Counter(judged_by_hand(url, queries.URL_RULES) for url in urls)
