@@ -38,23 +38,29 @@ def cycled_schedules(documents: DataFrame, cycle: Sequence[Sequence[float]]) ->
 
 
 def plan_curriculum(
-    documents: DataFrame, schedules: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0
+    documents: DataFrame,
+    schedules: DataFrame,
+    share: float = 1.0,
+    max_repeats: int = 3,
+    seed: int = 0,
+    size: str | None = None,
 ) -> DataFrame:
     """For each row: itself as ``document``, ``size``, ``source_size``, ``target``, ``taken`` and its ``positions``.
 
-    Sizes are in words, and the mix holds ``share`` of all words. No target exceeds ``max_repeats`` times its source's
-    size; the other sources share the excess by weight. Documents are taken whole, so a source misses its target by at
-    most half of one document. The result does not depend on how the input is partitioned.
+    Sizes are the words of ``text``, unless ``size`` names a column that holds them, such as token counts. The mix holds
+    ``share`` of all sizes. No target exceeds ``max_repeats`` times its source's size; the other sources share the
+    excess by weight. Documents are taken whole, so a source misses its target by at most half of one document. The
+    result does not depend on how the input is partitioned.
 
     The null source is a source like any other. A source without a schedule gets nothing, and null or negative weights
     count as 0. Null and empty texts have size 0 and are never taken. Repeated rows and rows without an id each count as
     a document. Other columns travel inside ``document``, whatever their names.
     """
     stretch_bits = (shuffle_partitions(documents) * _STRETCHES_PER_PARTITION).bit_length()
-    lot = f"xxhash64({int(seed)}L, doc_id, text)"
+    lot = f"xxhash64({int(seed)}L, coalesce(string(doc_id), string(struct(*))))"
     queued = documents.select(
         F.struct("*").alias("document"),
-        word_count("text").alias("size"),
+        (word_count("text") if size is None else F.greatest(size, F.lit(0)).cast("long")).alias("size"),
         *named(source_key=_SOURCE_KEY, lot=lot, stretch=f"shiftright({lot}, {64 - stretch_bits})"),
     )
     # A queue is summed up in stretches, so that a source of any size is spread over all tasks.

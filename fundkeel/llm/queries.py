@@ -9,10 +9,12 @@ from fundkeel.functions import named
 from fundkeel.llm import curriculum, pieces, quality_classifier, quality_rules, toxicity
 from fundkeel.llm.batches import as_bytes
 from fundkeel.llm.corpus import BYTE_BPE_FILE, PIECE_MODEL_FILE, SCHEDULE_CYCLE, Corpus, tokenizer_path
+from fundkeel.llm.frames import materialized
 from fundkeel.llm.labels import held_out
 from fundkeel.llm.near_duplicates import near_duplicate_groups
 from fundkeel.llm.token_counts import TokenCounter, token_count
 from fundkeel.llm.url_filters import judge_urls
+from fundkeel.llm.words import word_count
 
 # Host, path and verdict of each rule.
 URL_RULES = (
@@ -86,6 +88,7 @@ def near_duplicate_components(spark: SparkSession, location: str, shingle_words:
 def curriculum_mix(spark: SparkSession, location: str) -> DataFrame:
     """Say how many words the mix takes of every document and when in training, in order of first use."""
     documents = Corpus(spark, location)["documents"]
-    plan = curriculum.plan_curriculum(documents, curriculum.cycled_schedules(documents, SCHEDULE_CYCLE))
+    sized = materialized(documents.select("doc_id", "source", word_count("text").alias("words")), "sizes")
+    plan = curriculum.plan_curriculum(sized, curriculum.cycled_schedules(sized, SCHEDULE_CYCLE), size="words")
     flat = plan.select("document.doc_id", "size", "source_size", "target", "taken", "positions")
     return flat.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
