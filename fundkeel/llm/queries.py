@@ -49,10 +49,9 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Score every document's toxicity: ``predicted`` at the default threshold, ``rejected`` at its language's."""
     corpus = Corpus(spark, location)
-    judged = toxicity.screen_toxicity(corpus["documents"], corpus.training_labels("toxic"))
+    report = toxicity.toxicity_report(corpus["documents"], corpus.training_labels("toxic"))
     predicted = named(predicted=f"int(score >= {toxicity.DEFAULT_THRESHOLD}D)")
-    flat = judged.select("document.doc_id", "score", "threshold", "rejected")
-    return flat.select("doc_id", held_out().alias("held_out"), "score", *predicted, "threshold", "rejected")
+    return report.select("doc_id", held_out().alias("held_out"), "score", *predicted, "threshold", "rejected")
 
 
 def token_counts(

@@ -35,15 +35,13 @@ def toxicity_score(network: WordNetwork, text: str | Column = "text") -> Column:
     return per_text(network.probabilities, "double", text)
 
 
-def calibrate_thresholds(documents: DataFrame, labels: DataFrame, score: Column) -> DataFrame:
+def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """``lang`` and the ``threshold`` on ``score`` that makes the fewest mistakes on all its labelled documents.
 
     Little evidence leaves a threshold near the default, and of equally good ones the greater is taken. A language
     is listed only if it has both toxic and clean examples; null is a language of its own.
     """
-    labels = materialized(labels, "labels")
-    candidates, _ = sifted(documents, labels, "doc_id")
-    steps = candidates.select("doc_id", *named(lang="string(lang)"), F.floor(score * _GRID).alias("step"))
+    steps = scored.select("doc_id", *named(lang="string(lang)", step=f"floor(score * {_GRID})"))
     counts = steps.join(labels, "doc_id").groupBy("lang", "step", "label").count()
     # A language has no more than two rows for each step of the grid.
     histograms = counts.groupBy("lang").agg(
@@ -69,8 +67,21 @@ def judge_toxicity(documents: DataFrame, score: Column, thresholds: DataFrame) -
     return joined.select("document", "score", *named(threshold=threshold, rejected=rejected))
 
 
+def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit, score every text once, calibrate and judge: ``doc_id``, ``score``, ``threshold`` and ``rejected``."""
+    score = toxicity_score(fit_toxicity_network(documents, labels))
+    scored = materialized(documents.select("doc_id", "lang", score.alias("score")), "toxicity")
+    judged = judge_toxicity(scored, F.col("score"), calibrate_thresholds(scored, labels))
+    return judged.select("document.doc_id", "score", "threshold", "rejected")
+
+
 def screen_toxicity(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
-    """Fit and calibrate on the labelled ``examples``, by default the documents themselves, and judge the documents."""
-    examples = documents if examples is None else examples
+    """Fit and calibrate on the labelled ``examples``, by default the documents themselves, and judge the documents.
+
+    The result is that of ``judge_toxicity``. Their texts are neither stored nor shuffled on the way.
+    """
+    examples, labels = documents if examples is None else examples, materialized(labels, "labels")
     score = toxicity_score(fit_toxicity_network(examples, labels))
-    return judge_toxicity(documents, score, calibrate_thresholds(examples, labels, score))
+    labelled, _ = sifted(examples, labels, "doc_id")
+    thresholds = calibrate_thresholds(labelled.select("doc_id", "lang", score.alias("score")), labels)
+    return judge_toxicity(documents, score, thresholds)
