@@ -68,12 +68,11 @@ class WordNetwork:
 
     def fit(self, texts: list[bytes], labels: np.ndarray, steps: int = 400, batch_size: int = 32) -> WordNetwork:
         """Train all weights. Embeddings take plain steps, which unlike Adam's stay small for minor words."""
-        keys = [word_keys([text])[0] for text in texts]
-        if keys:
-            self._assign_rows(*_cue_evidence(keys, labels))
+        if texts:
+            self._assign_rows(*_cue_evidence(texts, labels))
         descent = Adam(self, learning_rate=0.03, steps=steps)
-        for batch in minibatches(len(keys), batch_size, steps, self.random):
-            dense, rows, by_row = self.gradients([keys[text] for text in batch], labels[batch])
+        for batch in minibatches(len(texts), batch_size, steps, self.random):
+            dense, rows, by_row = self.gradients(word_keys([texts[text] for text in batch]), labels[batch])
             descent.step(dense)
             np.subtract.at(self.embeddings, rows, (0.05 * by_row).astype(np.float32))
         return self
@@ -136,17 +135,16 @@ class WordNetwork:
         return features, sigmoid(np.tensordot(features, self.output) + self.output_bias)
 
 
-def _cue_evidence(keys: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cue_evidence(texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes seen often enough, the number of texts with each, and how surely, from 0 to 1, it means label 1.
 
     Max pooling passes gradients only to the words that already respond most, so from random vectors a network finds
     a few cues among thousands of words slowly, and memorises its sample first. This gives it a start.
     """
-    distinct = [sorted_distinct(own) for own in keys]
-    known, texts_with = np.unique(np.concatenate(distinct), return_counts=True)
-    positives = [np.searchsorted(known, own) for own, label in zip(distinct, labels) if label]
+    known, texts_with = _text_frequencies(texts)
+    positives = [np.searchsorted(known, _distinct_keys(text)) for text, label in zip(texts, labels) if label]
     evidence = np.zeros(len(known))
-    if 0 < len(positives) < len(keys):
+    if 0 < len(positives) < len(texts):
         found, sizes, base_rate = np.concatenate(positives), [len(own) for own in positives], labels.mean()
         against = texts_with - np.bincount(found, minlength=len(known))
 
@@ -162,3 +160,18 @@ def _cue_evidence(keys: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarra
         evidence = weighed(np.minimum(1, 2 * np.median(cues) / cues) ** 2)
     common = texts_with >= MIN_TEXTS
     return known[common], texts_with[common], evidence[common]
+
+
+def _distinct_keys(text: bytes) -> np.ndarray:
+    return sorted_distinct(word_keys([text])[0])
+
+
+def _text_frequencies(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all texts, and how many texts have each. They are gathered and sorted in one buffer."""
+    buffer = bytearray()
+    for text in texts:
+        buffer += _distinct_keys(text).tobytes()
+    keys = np.frombuffer(buffer, np.uint64)
+    keys.sort()
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts], np.diff(firsts, append=len(keys))
