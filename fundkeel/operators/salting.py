@@ -99,7 +99,7 @@ def _slices(key: str, left: Relation, right: Relation | None, rows_per_slice: in
     return f"""
         SELECT * FROM (
             SELECT {key}, {aliased(left_slices=slices("left_rows"), right_slices=slices("right_rows"))}
-            FROM (SELECT *, (SELECT struct({sums}) FROM {counts}) AS totals FROM {counts})
+            FROM (SELECT *, (SELECT struct({sums}) FROM ({sides})) AS totals FROM {counts})
         ) WHERE left_slices > 1 OR right_slices > 1"""
 
 
