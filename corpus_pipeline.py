@@ -7,11 +7,14 @@ call state what becomes of nulls, empty texts and repeated rows; no documents in
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundkeel.llm import curriculum, near_duplicates, pieces, quality_rules, toxicity
 from fundkeel.llm.corpus import PIECE_MODEL_FILE, SCHEDULE_CYCLE, Corpus, tokenizer_path
 from fundkeel.llm.frames import materialized
+from fundkeel.sources.files import spooled
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids, with merge dropout."""
-    return pieces.encode_documents(docs, pieces.PieceModel(tokenizer_path(PIECE_MODEL_FILE)))
+    """Turn every row into SentencePiece ids, numbered by its ``sequence`` in the curriculum.
+
+    That number also seeds the merge dropout, so a document that the mix repeats is segmented anew for each use.
+    """
+    uses = curriculum.with_sequence(docs).select("document.doc_id", "sequence", "document.text")
+    model = pieces.PieceModel(tokenizer_path(PIECE_MODEL_FILE))
+    return pieces.encode_documents(uses, model, keys=("doc_id", "sequence"))
 
 
 STAGES = [
@@ -54,8 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written below ``spark.checkpoint.dir`` and read again."""
+    """Apply the stages to ``documents``. Each result is written below ``spark.checkpoint.dir`` and read again.
+
+    A stage's table is removed as soon as the next one is written, so no more than two copies of the corpus are stored.
+    """
+    *earlier_stages, (name, last_stage) = STAGES
     docs = Corpus(spark, sf_dir)["documents"]
-    for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
-    return docs
+    with ExitStack() as stored:
+        for _, stage in earlier_stages:
+            with stored.pop_all():
+                docs = stored.enter_context(spooled(stage(spark, docs, sf_dir)))
+        return materialized(last_stage(spark, docs, sf_dir), name)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,27 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     return uses.orderBy("position", "document.doc_id")
 
 
+def with_sequence(mix: DataFrame) -> DataFrame:
+    """``sequence``, from 0, and ``document`` for each row of a mix that was written to Parquet in training order.
+
+    Spark reads files by size, not by name, so the order is recovered from the file and the row's index in it. Where
+    each file starts is a table of its own, which Spark broadcasts if it is small. Rows that do not come straight from
+    one Parquet table have a null sequence.
+    """
+    document = F.struct("*").alias("document")
+    try:
+        origin = mix.metadataColumn("_metadata")
+        rows = mix.select(document, origin["file_path"].alias("path"), origin["row_index"].alias("row"))
+    except AnalysisException:
+        return mix.select(F.lit(None).cast("long").alias("sequence"), document)
+    # The window without partitions sees one row per file. From the 100,000th on, their names are longer.
+    before = f"coalesce(sum(rows) OVER (ORDER BY length(path), path {_EARLIER_ROWS}), 0)"
+    file = named(file="xxhash64(path)")
+    counts = rows.groupBy("path").agg(*named(rows="max(row) + 1"))
+    starts = materialized(counts.select(*file, *named(before=before)), "files")
+    return rows.select("*", *file).join(starts, "file").select(*named(sequence="before + row"), "document")
+
+
 def _targets(stretches: DataFrame, schedules: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Per source: its size, target, schedule and ``areas``, the integral of the schedule up to each of its moments."""
     weights = "transform(max(schedule), weight -> greatest(double(weight), 0D))"

@@ -7,7 +7,7 @@ therefore gives the same ids, and another seed gives another epoch's.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fundkeel.llm.arrays import mix, offsets_of, uniform, unrolled
+from fundkeel.functions import comma_list
+from fundkeel.llm.arrays import bounded_slices, mix, offsets_of, uniform, unrolled
 from fundkeel.llm.batches import as_bytes, text_groups, use_small_batches
 from fundkeel.llm.merges import GONE, MergeRules, PairIndex
 
@@ -108,11 +109,14 @@ class PieceModel:
         return pa.ListArray.from_arrays(offsets_of(widths)[np.searchsorted(places, text_starts)], ids)
 
 
-def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0) -> DataFrame:
-    """For each row: ``doc_id``, the ``ids`` of its whole text, ``n_tokens``, and whether decoding was ``lossless``.
+def encode_documents(
+    documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """For each row: its ``keys``, the ``ids`` of its whole text, ``n_tokens``, and whether decoding was ``lossless``.
 
-    Null and empty texts have no ids. Rows with equal ids and texts get equal ids, as do rows without an id. Only bytes
-    that are not UTF-8 are lost, being read as U+FFFD. Columns besides ``doc_id`` and ``text`` are ignored.
+    The integer columns ``keys`` seed the dropout, so rows with equal keys, null included, and equal texts get equal
+    ids. Null and empty texts have no ids. Only bytes that are not UTF-8 are lost, being read as U+FFFD. Columns besides
+    the keys and ``text`` are ignored.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout must be from 0 to 1")
@@ -120,15 +124,15 @@ def encode_documents(documents: DataFrame, model: PieceModel, dropout: float = 0
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_groups(batch["text"], _GROUP_BYTES):
-                ids = model.encode(texts, batch["key"][rows].to_numpy(), dropout)
+                ids = model.encode(texts, batch["dropout_seed"][rows].to_numpy(), dropout)
                 lossless = [decoded == text for decoded, text in zip(model.decode(ids), texts)]
-                columns = [batch["doc_id"][rows], ids, ids.value_lengths().cast(pa.int64()), lossless]
-                yield pa.record_batch(columns, names=["doc_id", "ids", "n_tokens", "lossless"])
+                columns = [*(batch[name][rows] for name in keys), ids, ids.value_lengths().cast(pa.int64()), lossless]
+                yield pa.record_batch(columns, names=[*keys, "ids", "n_tokens", "lossless"])
 
     use_small_batches(documents.sparkSession)
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    keyed = documents.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("key"), as_bytes("text").alias("text"))
-    return keyed.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, lossless boolean")
+    keyed = documents.select(*(F.col(name).cast("long").alias(name) for name in keys), as_bytes("text").alias("text"))
+    schema = comma_list([*(f"{name} long" for name in keys), "ids array<int>", "n_tokens long", "lossless boolean"])
+    return keyed.withColumn("dropout_seed", F.xxhash64(F.lit(seed), *keys)).mapInArrow(encode, schema)
 
 
 def decoded_text(model: PieceModel, ids: str | Column = "ids") -> Column:
@@ -136,6 +140,7 @@ def decoded_text(model: PieceModel, ids: str | Column = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([model.decode(lists[row : row + 1])[0].decode(errors="replace") for row in range(len(lists))])
+        groups = bounded_slices(lists.value_lengths().fill_null(0).to_numpy(), _GROUP_BYTES)
+        return pa.array([text.decode(errors="replace") for rows in groups for text in model.decode(lists[rows])], "str")
 
     return decode(ids)

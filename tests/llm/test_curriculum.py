@@ -8,7 +8,8 @@ import pytest
 
 from fundkeel.llm import queries
 from fundkeel.llm.corpus import SCHEDULE_CYCLE
-from fundkeel.llm.curriculum import cycled_schedules, in_training_order, plan_curriculum
+from fundkeel.llm.curriculum import cycled_schedules, in_training_order, plan_curriculum, with_sequence
+from fundkeel.llm.frames import materialized
 from tests.llm.samples import ODD_ROWS, documents_of, words_of
 
 SCHEDULES = "source string, schedule array<double>"
@@ -91,6 +92,27 @@ def test_the_seed_decides_and_the_layout_does_not(spark):
     assert positions(1, seed=0) == positions(5, seed=0) != positions(5, seed=1)
 
 
+def test_the_written_order_is_recovered_although_larger_files_are_read_first(spark, capsys):
+    growing = spark.range(0, 600, 1, 12).selectExpr("id AS doc_id", "repeat(md5(string(id)), int(id)) AS text")
+    clashing = growing.selectExpr("*", "'x' AS _metadata", "-1 AS sequence", "'y' AS path", "-2 AS row")
+    stored = materialized(clashing, "mix")
+    assert [row.doc_id for row in stored.collect()] != list(range(600))
+    numbered = with_sequence(stored)
+    assert sorted(numbered.select("sequence", "document.doc_id").collect()) == [(n, n) for n in range(600)]
+    assert numbered.select("document.*").dtypes == stored.dtypes
+    numbered.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_every_stored_row_gets_its_own_number_and_other_rows_get_none(odd_documents, no_documents):
+    def numbers(rows) -> list:
+        return [row.sequence for row in with_sequence(rows).select("sequence").orderBy("sequence").collect()]
+
+    assert numbers(materialized(odd_documents, "mix")) == list(range(len(ODD_ROWS)))
+    assert numbers(materialized(no_documents, "mix")) == []
+    assert numbers(odd_documents) == [None] * len(ODD_ROWS)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents):
     plan = plan_curriculum(odd_documents, cycled_schedules(odd_documents, SCHEDULE_CYCLE))
     rows = plan.collect()

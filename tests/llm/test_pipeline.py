@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
-from fundkeel.llm.corpus import PIECE_MODEL_FILE, Corpus, tokenizer_path
+from fundkeel.llm.corpus import PIECE_MODEL_FILE, SCHEDULE_CYCLE, Corpus, tokenizer_path
+from fundkeel.llm.curriculum import cycled_schedules, in_training_order, plan_curriculum
 from fundkeel.llm.frames import materialized
 from fundkeel.llm.pieces import PieceModel, decoded_text
+from fundkeel.sources.files import child_names, shared_folder
 from tests.comparison import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents_of, prose, with_clashing_columns
 
@@ -46,6 +48,11 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     text = decoded_text(PieceModel(tokenizer_path(PIECE_MODEL_FILE))).alias("text")
     assert_same_rows(results[-1].select("doc_id", text), results[-2].select("doc_id", "text"))
 
+    planned = in_training_order(plan_curriculum(results[-3], cycled_schedules(results[-3], SCHEDULE_CYCLE))).collect()
+    uses = results[-1].orderBy("sequence").collect()
+    assert [(use.sequence, use.doc_id) for use in uses] == list(enumerate(use.document.doc_id for use in planned))
+    assert len({tuple(use.ids) for use in uses}) == len(uses) > len(mixed)
+
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     encodings = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, ODD_ROWS)).select("doc_id", "lossless")
@@ -54,5 +61,8 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert (uses[4, True], uses[6, True]) == (1, 3)
 
 
-def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
+def test_an_empty_corpus_gives_no_rows_and_only_the_last_stage_stays_stored(spark, tmp_path):
+    before = set(child_names(spark, shared_folder(spark)))
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+    left = {name.partition("-")[0] for name in set(child_names(spark, shared_folder(spark))) - before}
+    assert left & {"spool", *dict(corpus_pipeline.STAGES)} == {"sentencepiece"}
