@@ -9,6 +9,7 @@ from fundkeel.operators.running import with_totals
 from fundkeel.operators.salting import HotKeys
 
 _FLOW = ["cashflow_id", "fund_id", "date_id", "cashflow_date", "amount", "amount_chf"]
+_PIECE = ["cashflow_id", "investor_id", "fund_id", "cashflow_date"]
 
 
 def flows_with_stakes(fact_cashflows: DataFrame, stake_history: DataFrame) -> DataFrame:
@@ -24,43 +25,48 @@ def unallocated(flows: DataFrame) -> DataFrame:
     return flows.where("all_stakes = 0").selectExpr(*_FLOW, f"{reason} AS reason")
 
 
-def allocate(flows: DataFrame, stake_history: DataFrame) -> DataFrame:
-    """Split each of ``flows_with_stakes`` to the cent, natively and in CHF, so that its pieces add up exactly.
+def rounded_pieces(flows: DataFrame, stake_history: DataFrame) -> DataFrame:
+    """Each investor's ``piece`` and ``piece_chf`` of each of ``flows_with_stakes``, rounded to the cent.
 
-    What rounding leaves over goes to the largest stake, on a tie to the smallest ``investor_id``. The pieces
-    are many times the flows, so they are never shuffled: they are made once to be summed in place, which gives
-    each flow's residual and its taker, and made again for the result.
+    The exact divisions are most of the cost of an allocation, so store these rows instead of computing them twice.
     """
     stakes = stake_history.where("stake > 0").drop("total_change")
     hot_funds = HotKeys("fund_id", flows, stakes).computed_once()
+    pairs = hot_funds.fan_out(flows.where("all_stakes > 0"), "cashflow_id", stakes, "investor_id")
+    return pairs.where("since <= cashflow_date AND (until IS NULL OR cashflow_date < until)").select(
+        *_PIECE, "stake", "amount", "amount_chf",
+        *named(
+            commitment_share=exact_share("stake", "all_stakes"),
+            piece=divide_to_cents("amount * stake", "all_stakes"),
+            piece_chf=divide_to_cents("amount_chf * stake", "all_stakes"),
+        ),
+    )
+
+
+def residuals(pieces: DataFrame) -> DataFrame:
+    """What is left over of each flow whose ``rounded_pieces`` do not add up, and its ``taker``.
 
-    def pieces(of: DataFrame) -> DataFrame:
-        pairs = hot_funds.fan_out(of, "cashflow_id", stakes, "investor_id")
-        return pairs.where("since <= cashflow_date AND (until IS NULL OR cashflow_date < until)").select(
-            "*",
-            *named(
-                piece=divide_to_cents("amount * stake", "all_stakes"),
-                piece_chf=divide_to_cents("amount_chf * stake", "all_stakes"),
-            ),
-        )
-
-    settled = (
-        pieces(flows.where("all_stakes > 0"))
-        .groupBy("cashflow_id", "fund_id", "cashflow_date", "amount", "amount_chf", "all_stakes")
-        .agg(
-            *named(
-                left_over="amount - sum(piece)",
-                left_over_chf="amount_chf - sum(piece_chf)",
-                taker="min(struct(-stake, investor_id)).investor_id",
-            )
-        )
+    That is the investor with the largest stake, on a tie the one with the smallest ``investor_id``.
+    """
+    per_flow = named(
+        left_over="max(amount) - sum(piece)",
+        left_over_chf="max(amount_chf) - sum(piece_chf)",
+        taker="min(struct(-stake, investor_id)).investor_id",
     )
-    return pieces(settled).select(
-        "cashflow_id", "investor_id", "fund_id", "cashflow_date",
+    return pieces.groupBy("cashflow_id").agg(*per_flow).where("left_over != 0 OR left_over_chf != 0")
+
+
+def settled(pieces: DataFrame, residuals: DataFrame) -> DataFrame:
+    """The pieces with each residual added to its taker's, so that they add up exactly, natively and in CHF.
+
+    The join is on flow and investor, which is unique on both sides, so a flow with many investors is no hot key.
+    """
+    taken = residuals.withColumnRenamed("taker", "investor_id")
+    return pieces.join(taken, ["cashflow_id", "investor_id"], "left").select(
+        *_PIECE, "commitment_share",
         *named(
-            commitment_share=exact_share("stake", "all_stakes"),
-            amount="CAST(piece + if(investor_id = taker, left_over, 0) AS DECIMAL(19,2))",
-            amount_chf="CAST(piece_chf + if(investor_id = taker, left_over_chf, 0) AS DECIMAL(19,2))",
-            residual="CAST(if(investor_id = taker, left_over, 0) AS DECIMAL(19,2))",
+            amount="CAST(piece + coalesce(left_over, 0) AS DECIMAL(19,2))",
+            amount_chf="CAST(piece_chf + coalesce(left_over_chf, 0) AS DECIMAL(19,2))",
+            residual="CAST(coalesce(left_over, 0) AS DECIMAL(19,2))",
         ),
     )

@@ -27,11 +27,12 @@ def allocate_to_investors(spark: SparkSession, location: str, output: str | None
     with (
         spooled(stake_history(star.fact_commitments)) as stakes,
         spooled(allocation.flows_with_stakes(star.fact_cashflows, stakes)) as flows,
+        spooled(allocation.rounded_pieces(flows, stakes)) as rounded,
     ):
         pieces, left_out = run_together(
             spark,
             [
-                lambda: allocations.replace(allocation.allocate(flows, stakes)),
+                lambda: allocations.replace(allocation.settled(rounded, allocation.residuals(rounded))),
                 lambda: report.replace(allocation.unallocated(flows)).count(),
             ],
         )
