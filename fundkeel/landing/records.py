@@ -2,15 +2,16 @@
 
 A line break ends a record exactly if an even number of double quotes precedes it in its file. So files are read as
 plain lines, in splits. The few lines with an odd number of quotes open and close the records that span lines, and only
-the lines from one to the other are shuffled to be joined.
+the lines from one to the other are shuffled to be joined. In a file without such lines, each line is a record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundkeel.functions import named
 from fundkeel.operators.running import so_far
@@ -25,22 +26,38 @@ MAX_RECORD_BYTES = 64 << 20
 _SPLIT = ["file", "split"]
 _PAGE = [*_SPLIT, "page"]
 
+_IS_ODD = """contains(line, '"') AND (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
+_TRIMMED = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
+
 
 @contextmanager
 def csv_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """``file``, ``is_header`` and ``record`` for a file or a folder of them, valid within the block.
+    """``file``, ``is_leading`` and ``record`` for a file or a folder of them, valid within the block.
 
     Lines may end in LF or CRLF. A record comes without its own line end, and keeps those inside quotes as they are.
-    Blank lines between records are skipped. Reading fails at a quote that is never closed.
+    A blank line between records is null. Reading fails at a quote that is never closed.
+
+    A file's leading records are in one partition and in the file's order, and the first of them is its header.
     """
-    # The line numbers depend on how the files are split, so they are fixed in a spool before anything relies on them.
-    numbered = spark.read.text(path, lineSep="\n").select(
-        *named(file="_metadata.file_path", split="_metadata.file_block_start", place="monotonically_increasing_id()"),
-        *named(line="value", is_odd="""contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""),
+    lines = spark.read.text(path, lineSep="\n").select(
+        *named(file="_metadata.file_path", split="_metadata.file_block_start", line="value")
     )
-    with spooled(numbered.selectExpr("*", f"place DIV {PAGE_LINES} AS page")) as lines:
-        with spooled(_special_pages(lines)) as pages:
-            yield _records(lines.join(pages, _PAGE, "left"))
+    with_breaks = [row.file for row in lines.where(_IS_ODD).select("file").distinct().collect()]
+    has_breaks = F.col("file").isin(with_breaks)
+    records = lines.where(~has_breaks).selectExpr("file", "split = 0 AS is_leading", "line AS record")
+    with ExitStack() as spools:
+        if with_breaks:
+            records = records.union(spools.enter_context(_joined_records(lines.where(has_breaks))))
+        yield records.select("file", "is_leading", *named(record=rf"if(record IN ('', '\r'), NULL, {_TRIMMED})"))
+
+
+@contextmanager
+def _joined_records(lines: DataFrame) -> Iterator[DataFrame]:
+    # The line numbers depend on how the files are split, so they are fixed in a spool before anything relies on them.
+    numbered = lines.select("*", *named(place="monotonically_increasing_id()", is_odd=_IS_ODD))
+    with spooled(numbered.selectExpr("*", f"place DIV {PAGE_LINES} AS page")) as fixed:
+        with spooled(_special_pages(fixed)) as pages:
+            yield _records(fixed.join(pages, _PAGE, "left"))
 
 
 def _special_pages(lines: DataFrame) -> DataFrame:
@@ -76,5 +93,4 @@ def _records(lines: DataFrame) -> DataFrame:
         .agg(*named(is_header="any(is_header)", parts="sort_array(collect_list(struct(split, place, line)))"))
         .selectExpr("file", "is_header", r"array_join(parts.line, '\n') AS record")
     )
-    trimmed = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
-    return whole.union(joined).where(r"record NOT IN ('', '\r')").select("file", "is_header", *named(record=trimmed))
+    return whole.union(joined)

@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fundkeel.functions import named
+from fundkeel.landing import batches
 from fundkeel.landing.records import csv_records
 from fundkeel.session import run_together
 from fundkeel.sources import files
-from fundkeel.sources.csv_format import covers_line, field_text, is_plain_record, parse_value, split_fields
+from fundkeel.sources.csv_format import record_patterns, split_fields
 from fundkeel.sources.raw import MissingTablesError, RawTables
 from fundkeel.sources.schemas import RAW_SCHEMAS, WIDEST_SCHEMAS
 
+# Executors need NumPy and PyArrow, but no copy of this library.
+cloudpickle.register_pickle_by_value(batches)
+
 
 def typed_rows(records: DataFrame, table: str) -> DataFrame:
     """``csv_records`` under the table's declared schema, by position. Evaluating a bad record fails the job.
@@ -25,17 +30,10 @@ def typed_rows(records: DataFrame, table: str) -> DataFrame:
     layouts = {len(schema): schema for schema in (RAW_SCHEMAS[table], WIDEST_SCHEMAS[table])}
     if len(layouts) > 1:
         _require_one_layout_per_file(records)
-    is_plain = " OR ".join(is_plain_record("record", schema) for schema in layouts.values())
+    schema = WIDEST_SCHEMAS[table]
     widths = " or ".join(map(str, layouts))
-    is_sound = f"size(pieces) IN ({widths.replace(' or', ',')}) AND {covers_line('pieces', 'record')}"
-    malformed = f"concat(file, ' has a record that is not {widths} soundly quoted fields: ', left(record, 200))"
-    return (
-        records.where("NOT is_header")
-        # A one-element generator keeps Spark from copying these expressions into everything that uses them.
-        .selectExpr("*", f"inline(array(struct({is_plain} AS is_plain, {split_fields('record')} AS pieces)))")
-        .where(f"is_plain OR assert_true({is_sound}, {malformed}) IS NULL")
-        .selectExpr(*(_checked(table, position, column) for position, column in enumerate(WIDEST_SCHEMAS[table])))
-    )
+    layout = batches.Layout(table, to_arrow_schema(schema), widths, *record_patterns(layouts.values()))
+    return records.mapInArrow(partial(batches.typed_batches, layout), schema.toNullable())
 
 
 def reload_raw(
@@ -64,22 +62,9 @@ def reload_raw(
 
 def _require_one_layout_per_file(records: DataFrame) -> None:
     """Otherwise a record that was cut short could pass as one of the narrower layout."""
-    widths = records.select("file", *named(width=f"size({split_fields('record')})"))
+    commas = "octet_length(record) - octet_length(replace(record, ','))"
+    width = f"""if(contains(record, '"'), size({split_fields("record")}), {commas} + 1)"""
+    widths = records.select("file", *named(width=width))
     mixed = widths.groupBy("file").agg(*named(least="min(width)", most="max(width)")).where("least < most").first()
     if mixed is not None:
         raise ValueError(f"{mixed.file} has records of {mixed.least} and of {mixed.most} soundly quoted fields")
-
-
-def _checked(table: str, position: int, column: StructField) -> str:
-    """The column's typed value. An empty field is null, but a quoted one is empty text where null is not allowed."""
-    piece = f"get(pieces, {position})"
-    value = text = field_text(piece)
-    is_empty = f"""coalesce({piece}, '') IN ('', '""')"""
-    if not isinstance(column.dataType, StringType):
-        kind = column.dataType.simpleString()
-        refusal = f"raise_error('{table}.{column.name} is not a valid {kind}: ' || {text})"
-        value = f"if(is_plain, CAST({piece} AS {kind}), coalesce({parse_value(text, column.dataType)}, {refusal}))"
-    elif not column.nullable:
-        is_empty = f"{piece} = ''"
-    if_empty = "NULL" if column.nullable else f"raise_error('{table}.{column.name} must not be empty')"
-    return f"if({is_empty}, {if_empty}, {value}) AS {column.name}"

@@ -1,4 +1,4 @@
-"""The strict CSV format of the extracts, as SQL expressions.
+"""The strict CSV format of the extracts, as patterns and SQL expressions.
 
 Spark's CSV reader is forgiving: it rounds surplus decimals, reads ``1,000`` and ``1e3`` as numbers and
 repairs broken quotes. A ledger must not be changed silently, so fields are split and typed here.
@@ -6,11 +6,17 @@ repairs broken quotes. A ledger must not be changed silently, so fields are spli
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructField, StructType
 
-# One field and its comma, right after the previous one: wholly quoted with inner quotes doubled, or free of both.
+# One field: wholly quoted with inner quotes doubled, or free of quotes and commas.
 # The quantifiers are possessive, so a line of any length is matched without backtracking or recursion.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+_SOUND_FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
+
+# One field and its comma, right after the previous one.
+_FIELD = rf"\G({_SOUND_FIELD}),"
 
 
 def _plain_field(column: StructField) -> str:
@@ -32,6 +38,18 @@ def is_plain_record(line: str, schema: StructType) -> str:
     return rf"{line} RLIKE r'\A{','.join(map(_plain_field, schema))}\z'"
 
 
+def record_patterns(schemas: Iterable[StructType]) -> tuple[str, str]:
+    """For Arrow: the patterns of a plain record and of a soundly quoted one, under any of the schemas.
+
+    Arrow never backtracks, and so has no possessive quantifiers.
+    """
+    plain, sound = [], []
+    for schema in schemas:
+        plain.append(",".join(map(_plain_field, schema)))
+        sound.append(",".join([f"(?:{_SOUND_FIELD})"] * len(schema)))
+    return tuple(re.sub(r"([+*}])\+", r"\1", rf"\A(?:{'|'.join(choices)})\z") for choices in (plain, sound))
+
+
 def split_fields(line: str) -> str:
     """The fields of a line, still quoted, up to the first one whose quoting is broken."""
     quoted = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -90,6 +91,46 @@ def test_one_file_with_line_breaks_across_its_splits_loads_exactly_in_many_tasks
         reload_raw(session, str(tmp_path), str(tmp_path / "raw"), NAV_FILE)
 
 
+def test_only_files_with_line_breaks_in_values_are_spooled(spark, tmp_path, monkeypatch):
+    spool, sizes = records.spooled, []
+    monkeypatch.setattr(records, "spooled", lambda rows: sizes.append(rows.count()) or spool(rows))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    navs = [{"nav_id": n, "valuation_status": 'a "b", c' if n else "two\nlines"} for n in range(300)]
+    parts = {"100% new.csv": navs[:3], "a.csv": navs[3:4], "b.csv": navs[4:6], "c.csv": [], "d e.csv": navs[6:]}
+    for name, rows in parts.items():
+        write_extract(tmp_path / "navs" / name, "fund_navs", [csv_line("fund_navs", row) for row in rows])
+
+    raw = reload_raw(session, str(tmp_path), str(tmp_path / "raw"), {"fund_navs": "navs"})
+    assert_same_rows(raw["fund_navs"], RawTables(spark, write_books(tmp_path / "source", fund_navs=navs))["fund_navs"])
+    assert max(sizes) == 5
+
+
+def test_unusual_spellings_load_up_to_the_limits_of_their_types(spark, tmp_path):
+    def load(**fields: str):
+        path = tmp_path / NAV_FILE["fund_navs"]
+        write_extract(path, "fund_navs", [csv_line("fund_navs", **fields)])
+        # A byte that is not UTF-8, made up for the test.
+        path.write_bytes(path.read_bytes().replace(b"?", b"\xff"))
+        return reload_raw(spark, str(tmp_path), str(tmp_path / "raw"), NAV_FILE)["fund_navs"].select(*fields).first()
+
+    spellings = {
+        "nav_id": (str(2**63 - 1), 2**63 - 1),
+        "fund_id": (str(-(2**63)), -(2**63)),
+        "valuation_date_serial": (f'"-{"0" * 40}{2**31}"', -(2**31)),
+        "nav_amount": (f"-{'9' * 17}.99{'0' * 40}", Decimal(f"-{'9' * 17}.99")),
+        "quarter_sequence": ('""', None),
+        "currency": ("a\rb?", "a\rb\ufffd"),
+    }
+    loaded = load(**{name: text for name, (text, _) in spellings.items()})
+    assert list(loaded) == [value for _, value in spellings.values()]
+    for name, too_large in {"nav_id": 2**63, "nav_amount": 10**17}.items():
+        with pytest.raises(Exception, match=f"{name} is not a valid"):
+            load(**{name: str(too_large)})
+
+
 def test_a_reload_is_not_hidden_by_a_parquet_export_in_the_same_folder(spark, tmp_path):
     books = write_books(tmp_path / "raw", fund_navs=[{"nav_id": 1}])
     write_extract(tmp_path / NAV_FILE["fund_navs"], "fund_navs", [csv_line("fund_navs", {"nav_id": 2})])
