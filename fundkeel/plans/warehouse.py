@@ -14,7 +14,7 @@ from fundkeel.functions import comma_list
 from fundkeel.models import dimensions, facts, intermediate, mart, staging
 from fundkeel.models.star import Star
 from fundkeel.operators.relations import Relation
-from fundkeel.session import run_together
+from fundkeel.session import compilable_code, run_together
 from fundkeel.sources import catalog
 from fundkeel.sources.files import scratch_folder
 from fundkeel.sources.raw import RAW_LAYER, MissingTablesError, RawTables, Tables
@@ -124,7 +124,8 @@ class Warehouse:
         """
         tables = [model.name for model in _with_upstream(names) if model.materialization == "table"]
         writes = [partial(self.replace, name, self._defined(name)) for name in tables]
-        return dict(zip(tables, run_together(self.spark, writes)))
+        with compilable_code(self.spark):
+            return dict(zip(tables, run_together(self.spark, writes)))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a table's contents. Its name in the catalog, and every view over that, follows at once."""

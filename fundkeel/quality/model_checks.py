@@ -79,11 +79,14 @@ def irr_series_profile(stg_nav: DataFrame, stg_cashflows: DataFrame) -> DataFram
 
 def built_irr_series_profile(irr_inputs: DataFrame) -> DataFrame:
     """``irr_series_profile`` counted from the rows of ``int_fund_irr_inputs``, for when those are handed on."""
-    flow_date = f"if(irr_row_type = '{ACTUAL_CASHFLOW}', irr_event_date, NULL)"
-    return irr_inputs.groupBy("nav_id", "fund_id", "valuation_date").agg(
+    # Projected ahead of the aggregate, the row type folds into a constant in each branch of the view.
+    kinds = named(is_terminal=f"irr_row_type = '{TERMINAL_NAV}'", is_flow=f"irr_row_type = '{ACTUAL_CASHFLOW}'")
+    rows = irr_inputs.select("*", *kinds)
+    flow_date = "if(is_flow, irr_event_date, NULL)"
+    return rows.groupBy("nav_id", "fund_id", "valuation_date").agg(
         *named(
-            terminal_rows=f"count_if(irr_row_type = '{TERMINAL_NAV}')",
-            flow_rows=f"count_if(irr_row_type = '{ACTUAL_CASHFLOW}')",
+            terminal_rows="count_if(is_terminal)",
+            flow_rows="count_if(is_flow)",
             first_flow_date=f"min({flow_date})",
             last_flow_date=f"max({flow_date})",
             series_total_chf=total("irr_cashflow_amount_chf"),

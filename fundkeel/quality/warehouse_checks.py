@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundkeel.display import show
-from fundkeel.functions import chf_flows, named
+from fundkeel.functions import chf_flows, comma_list, named
 from fundkeel.models import previews
 from fundkeel.models.star import Star
 from fundkeel.models.valuations import BY_KEY
-from fundkeel.operators.latest import latest_per
+from fundkeel.operators.latest import top_per
 from fundkeel.operators.running import with_totals
 from fundkeel.plans.warehouse import CORE_TABLES, MART, published
 from fundkeel.quality import model_checks
-from fundkeel.session import run_together
-from fundkeel.sources.files import spooled
+from fundkeel.session import compilable_code, run_together
+from fundkeel.sources.files import checkpointed, spooled
 from fundkeel.sources.raw import Tables
 from fundkeel.sources.stored import StoredTable
 
+# By name, each preview and the order in which it is read.
+_Previews = dict[str, tuple[DataFrame, list[str]]]
+
 
 class _Check(NamedTuple):
     """The rows that are checked, those that fail, and how many failures each of the latter stands for."""
@@ -43,29 +48,49 @@ def validate_warehouse(spark: SparkSession, raw: Tables, report: str, prefix: st
         failing = StoredTable(spark, f"{report}/failures/{name}").replace(check.failing)
         both = check.checked.selectExpr("1 AS checked", "0 AS failed").union(failing.selectExpr("0", check.weight))
         counts = {f"{kind}_rows": f"coalesce(sum({kind}), 0)" for kind in ("checked", "failed")}
-        return both.agg(*named(check_name=f"'{name}'", **counts, passed="failed_rows = 0"))
+        return checkpointed(both.agg(*named(check_name=f"'{name}'", **counts, passed="failed_rows = 0")))
 
     def preview(name: str, rows: DataFrame, order: list[str]) -> None:
         table = StoredTable(spark, f"{report}/previews/{name}")
         show(f"The start of {table.path}", table.replace(rows).orderBy(*order))
 
-    with spooled(built[MART].select(*previews.PERFORMANCE_COLUMNS, "total_value_chf")) as mart:
-        checks = {name: _same_rows(built[name], getattr(star, name)) for name in CORE_TABLES} | {
-            "mart_figures": _mart_figures(mart, star),
-            "tvpi_identity": _Check(mart, model_checks.identity_violations(mart)),
-            "jcurve": _jcurves(built["int_fund_cashflows_cumulative"], star),
-            "irr_inputs": _irr_series(built["int_fund_irr_inputs"], star),
-        }
-        counts = run_together(spark, [partial(counted, name, check) for name, check in checks.items()])
-        run_together(spark, [partial(preview, name, *shown) for name, shown in _previews(built, mart, fund_id).items()])
-        return StoredTable(spark, f"{report}/summary").replace(reduce(DataFrame.union, counts))
+    def examined(checks: dict[str, _Check], shown: _Previews) -> list[DataFrame]:
+        jobs = [partial(counted, name, check) for name, check in checks.items()]
+        return run_together(spark, jobs + [partial(preview, name, *shown[name]) for name in shown])[: len(checks)]
+
+    def of_tables() -> list[DataFrame]:
+        return examined({name: _same_rows(built[name], getattr(star, name)) for name in CORE_TABLES}, {})
+
+    def of_mart() -> list[DataFrame]:
+        with spooled(built[MART].select(*previews.PERFORMANCE_COLUMNS, "total_value_chf")) as mart:
+            checks = {
+                "mart_figures": _mart_figures(mart, star),
+                "tvpi_identity": _Check(mart, model_checks.identity_violations(mart)),
+            }
+            return examined(checks, _mart_previews(mart))
+
+    def of_jcurves() -> list[DataFrame]:
+        with spooled(built["int_fund_cashflows_cumulative"]) as curves:
+            first = previews.first_jcurve_rows(_of_first_funds(curves, 1_000), 1_000)
+            return examined({"jcurve": _jcurves(curves, star)}, {"jcurve": (first, previews.JCURVE_ORDER)})
+
+    def of_irr_inputs() -> list[DataFrame]:
+        series = built["int_fund_irr_inputs"]
+        first = previews.first_of_irr_inputs(series.where(f"fund_id = {int(fund_id)}"), 10_000)
+        return examined({"irr_inputs": _irr_series(series, star)}, {"irr_inputs": (first, previews.IRR_ORDER)})
+
+    with compilable_code(spark):
+        counts = chain.from_iterable(run_together(spark, [of_tables, of_mart, of_jcurves, of_irr_inputs]))
+    return StoredTable(spark, f"{report}/summary").replace(reduce(DataFrame.union, counts))
 
 
 def _same_rows(stored: DataFrame, wanted: DataFrame) -> _Check:
     """``surplus`` says how many copies of a row the table has too many; it is negative for missing ones."""
     signed = stored.selectExpr("*", "1 AS surplus").unionByName(wanted.selectExpr("*", "-1 AS surplus"))
-    balances = signed.groupBy(*wanted.columns).agg(*named(surplus="sum(surplus)"))
-    return _Check(stored, balances.where("surplus <> 0"), "abs(surplus)")
+    # Packed into one value, a row is compared and shuffled as bytes, without decoding its wide decimals at each step.
+    packed = signed.select(F.struct(*wanted.columns).alias("packed"), "surplus")
+    balances = packed.groupBy("packed").agg(*named(surplus="sum(surplus)"))
+    return _Check(stored, balances.where("surplus <> 0").select("packed.*", "surplus"), "abs(surplus)")
 
 
 def _mart_figures(mart: DataFrame, star: Star) -> _Check:
@@ -74,7 +99,8 @@ def _mart_figures(mart: DataFrame, star: Star) -> _Check:
     both = mart.join(wanted.drop("fund_id"), "nav_id", "full")
     agrees = """nav_amount_chf <=> raw_nav_amount_chf AND cumulative_paid_in_chf <=> raw_paid_in_chf
                 AND cumulative_distributions_chf <=> raw_distributions_chf"""
-    return _Check(both, both.where(f"NOT ({agrees})"))
+    checked = mart.select("nav_id").join(valuations.select("nav_id"), "nav_id", "full")
+    return _Check(checked, both.where(f"NOT ({agrees})"))
 
 
 def _jcurves(curves: DataFrame, star: Star) -> _Check:
@@ -89,17 +115,21 @@ def _irr_series(irr_inputs: DataFrame, star: Star) -> _Check:
     return _Check(star.stg_nav, series.where(f"({is_sound}) IS NOT TRUE"))
 
 
-def _previews(built: Tables, mart: DataFrame, fund_id: int) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Each preview and the order in which it is read."""
+def _mart_previews(mart: DataFrame) -> _Previews:
     by_valuation = previews.PERFORMANCE_ORDER
-    first = mart.orderBy(*by_valuation).limit(1_000).drop("total_value_chf")
-    figures = [column for column in mart.columns if column not in by_valuation]
-    one_fund = built["int_fund_irr_inputs"].where(f"fund_id = {int(fund_id)}")
+    leading = _of_first_funds(mart, 1_000).orderBy(*by_valuation)
+    first = leading.limit(1_000).drop("total_value_chf")
+    columns = [*by_valuation, *(column for column in mart.columns if column not in by_valuation)]
+    latest = top_per(mart, columns[:1], comma_list(f"{column} DESC" for column in columns[1:]), 1, "recency")
     return {
-        "jcurve": (previews.first_jcurve_rows(built["int_fund_cashflows_cumulative"], 1_000), previews.JCURVE_ORDER),
-        "total_value": (mart.orderBy(*by_valuation).limit(50), by_valuation),
+        "total_value": (leading.limit(50), by_valuation),
         "full_precision": (first, by_valuation),
         "two_decimals": (previews.rounded_for_reading(first), by_valuation),
-        "latest_per_fund": (latest_per(mart, by_valuation[:1], by_valuation[1:], figures), by_valuation),
-        "irr_inputs": (previews.first_of_irr_inputs(one_fund, 10_000), previews.IRR_ORDER),
+        "latest_per_fund": (latest.select(columns), by_valuation),
     }
+
+
+def _of_first_funds(rows: DataFrame, count: int) -> DataFrame:
+    """The rows of the funds that reach into the first ``count`` by ``fund_id``, so that only those are sorted whole."""
+    (last,) = rows.select("fund_id").orderBy("fund_id").limit(count).agg(F.max("fund_id")).first()
+    return rows.where(F.col("fund_id").isNull() | (F.col("fund_id") <= F.lit(last)))

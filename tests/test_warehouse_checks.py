@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,25 @@ def test_damaged_tables_and_views_fail_their_checks(spark, tmp_path):
     assert models.jcurve_preview(spark, books, **stored).count() == 3
 
 
+def test_the_jcurves_are_computed_once_for_their_check_and_their_preview(spark, tmp_path):
+    flows = [flow(20200101 + day, -1, fund_id=fund) for fund in range(1, 61) for day in range(30)]
+    warehouse = Warehouse.over(spark, write_books(tmp_path / "raw", cashflows=flows), str(tmp_path / "warehouse"))
+    warehouse.build(prefix="once_")
+    session, view = spark.newSession(), "int_fund_cashflows_cumulative"
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    # Every query of the view gets another day for the point that is added here.
+    day = "date_add(DATE'1900-01-01', int(unix_micros(now()) % 40009))"
+    points = f"SELECT * FROM ({MODELS[view].statement('once_')}) UNION ALL SELECT 1, NULL, NULL, {day}, 0, 0"
+    session.sql(f"ALTER VIEW {sql_name(view, 'once_')} AS {points}")
+
+    validate_warehouse(session, warehouse.raw, str(tmp_path / "report"), "once_")
+    (failure,) = StoredTable(spark, f"{tmp_path}/report/failures/jcurve").read().collect()
+    shown = StoredTable(spark, f"{tmp_path}/report/previews/jcurve").read().select("fund_id", "cashflow_date").collect()
+    assert min(shown) == (1, failure.first_wrong_date)
+    assert (len(shown), max(shown)) == (1_000, (34, dt.date(2020, 1, 9)))
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "65535"
+
+
 def test_missing_models_are_named_and_the_mart_must_be_a_whole_view(spark, tmp_path):
     warehouse = Warehouse.over(spark, write_books(tmp_path), str(tmp_path / "warehouse"))
     mart = warehouse.build([MART], prefix="partial_")[MART]
