@@ -7,7 +7,7 @@ the lines from one to the other are shuffled to be joined. In a file without suc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +27,42 @@ _SPLIT = ["file", "split"]
 _PAGE = [*_SPLIT, "page"]
 
 _IS_ODD = """contains(line, '"') AND (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
+_WHOLE_LINE = f"if({_IS_ODD}, raise_error(file || ' has a line that is no whole record'), line)"
 _TRIMMED = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
 
 
+def files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files at ``path`` in which a line ends inside quotes. Finding them takes a read of every line."""
+    return [row.file for row in _lines(spark, path).where(_IS_ODD).select("file").distinct().collect()]
+
+
 @contextmanager
-def csv_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+def csv_records(spark: SparkSession, path: str, with_breaks: Sequence[str] | None = None) -> Iterator[DataFrame]:
     """``file``, ``is_leading`` and ``record`` for a file or a folder of them, valid within the block.
 
     Lines may end in LF or CRLF. A record comes without its own line end, and keeps those inside quotes as they are.
     A blank line between records is null. Reading fails at a quote that is never closed.
 
     A file's leading records are in one partition and in the file's order, and the first of them is its header.
+
+    Giving ``with_breaks`` saves the search for ``files_with_line_breaks``. Reading fails if it leaves one of them out.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        *named(file="_metadata.file_path", split="_metadata.file_block_start", line="value")
-    )
-    with_breaks = [row.file for row in lines.where(_IS_ODD).select("file").distinct().collect()]
-    has_breaks = F.col("file").isin(with_breaks)
-    records = lines.where(~has_breaks).selectExpr("file", "split = 0 AS is_leading", "line AS record")
+    if with_breaks is None:
+        with_breaks = files_with_line_breaks(spark, path)
+    lines, has_breaks = _lines(spark, path), F.col("file").isin(*with_breaks)
+    records = lines.where(~has_breaks).selectExpr("file", "split = 0 AS is_leading", f"{_WHOLE_LINE} AS record")
     with ExitStack() as spools:
         if with_breaks:
             records = records.union(spools.enter_context(_joined_records(lines.where(has_breaks))))
         yield records.select("file", "is_leading", *named(record=rf"if(record IN ('', '\r'), NULL, {_TRIMMED})"))
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").select(
+        *named(file="_metadata.file_path", split="_metadata.file_block_start", line="value")
+    )
+
+
 @contextmanager
 def _joined_records(lines: DataFrame) -> Iterator[DataFrame]:
     # The line numbers depend on how the files are split, so they are fixed in a spool before anything relies on them.

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fundkeel.functions import named
 from fundkeel.landing import batches
-from fundkeel.landing.records import csv_records
+from fundkeel.landing.records import csv_records, files_with_line_breaks
 from fundkeel.session import run_together
 from fundkeel.sources import files
 from fundkeel.sources.csv_format import record_patterns, split_fields
 from fundkeel.sources.raw import MissingTablesError, RawTables
 from fundkeel.sources.schemas import RAW_SCHEMAS, WIDEST_SCHEMAS
 
+log = logging.getLogger(__name__)
+
+# These tables hold names and notes that people type, where line breaks are to be expected. The others hold codes.
+_FREE_TEXT_TABLES = ("funds", "investors", "asset_master", "fx_rates")
+
 # Executors need NumPy and PyArrow, but no copy of this library.
 cloudpickle.register_pickle_by_value(batches)
 
@@ -44,6 +52,9 @@ def reload_raw(
     An extract is one file of any size, or a folder of them. ``file_names`` maps tables to other names and limits the
     load to those tables. A table whose extract is refused, or whose load is stopped, keeps its previous contents, so
     the reload can always be run again.
+
+    Only extracts with free text are searched for line breaks ahead of their load. Any other load starts over if it
+    meets one.
     """
     file_names = file_names or {table: f"{table}.csv" for table in RAW_SCHEMAS}
     paths = {table: f"{extract_folder}/{name}" for table, name in file_names.items()}
@@ -52,10 +63,24 @@ def reload_raw(
         raise MissingTablesError(extract_folder, missing)
     raw = RawTables(spark, raw_location)
 
-    def load(table: str) -> None:
-        with csv_records(spark, paths[table]) as records:
+    def replace(table: str, with_breaks: Sequence[str] | None = None) -> None:
+        with csv_records(spark, paths[table], with_breaks) as records:
             raw.replace(table, typed_rows(records, table))
 
+    def load(table: str) -> None:
+        if table in _FREE_TEXT_TABLES:
+            replace(table)
+            return
+        try:
+            replace(table, with_breaks=[])
+        except (PySparkException, Py4JJavaError):
+            # A line from within a value can fail in any way, so the error stands only if each line is a record.
+            with_breaks = files_with_line_breaks(spark, paths[table])
+            if not with_breaks:
+                raise
+            log.warning("Loading %s again, as %s has line breaks inside quotes", table, paths[table])
+            replace(table, with_breaks)
+
     run_together(spark, [partial(load, table) for table in paths])
     return raw
 

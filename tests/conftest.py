@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -72,6 +74,31 @@ def books(request) -> str:
     return request.getfixturevalue(f"{request.param}_books")
 
 
+@pytest.fixture
+def cost_of(spark):
+    """Call it with an action, to learn how many rows its Spark jobs read from files and write to shuffles."""
+    context = spark.sparkContext
+
+    def cost(action) -> SimpleNamespace:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        # Spark forgets skipped stages first, once it has seen many.
+        stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+        return SimpleNamespace(
+            rows_read=sum(stage.inputRecords() for stage in stages),
+            rows_shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+        )
+
+    return cost
+
+
 @pytest.fixture
 def stop_before_writing(monkeypatch):
     """Call it with the end of a stored table's path: the next write to that table fails, as if the job were killed."""

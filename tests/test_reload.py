@@ -108,6 +108,34 @@ def test_only_files_with_line_breaks_in_values_are_spooled(spark, tmp_path, monk
     assert max(sizes) == 5
 
 
+def test_an_extract_of_codes_and_figures_is_read_once(spark, tmp_path, cost_of):
+    lines = [csv_line("fund_navs", {"valuation_status": status}) for status in ('a "b", c', None) * 50]
+    write_extract(tmp_path / NAV_FILE["fund_navs"], "fund_navs", [*lines, ""])
+    cost = cost_of(lambda: reload_raw(spark, str(tmp_path), str(tmp_path / "raw"), NAV_FILE))
+    assert cost.rows_read == 102
+    loaded = RawTables(spark, str(tmp_path / "raw"))["fund_navs"].groupBy("nav_id", "valuation_status").count()
+    assert set(loaded.collect()) == {(1, 'a "b", c', 50), (1, None, 50)}
+
+
+def test_a_line_break_in_a_name_does_not_restart_the_load(spark, tmp_path):
+    write_extract(tmp_path / "funds.csv", "funds", [csv_line("funds", {"fund_name": "two\nlines"})])
+    raw = reload_raw(spark, str(tmp_path), str(tmp_path / "raw"), {"funds": "funds.csv"})
+    assert [row.fund_name for row in raw["funds"].collect()] == ["two\nlines"]
+    assert not raw.stored("funds").obsolete_folders()
+
+
+def test_a_quote_in_the_header_is_not_overlooked(spark, tmp_path):
+    def load(*lines: str) -> RawTables:
+        (tmp_path / NAV_FILE["fund_navs"]).write_text("\n".join(lines))
+        return reload_raw(spark, str(tmp_path), str(tmp_path / "raw"), NAV_FILE)
+
+    assert load()["fund_navs"].count() == 0
+    assert load('"Nav', csv_line("fund_navs"), 'Id"', csv_line("fund_navs"))["fund_navs"].count() == 1
+    # A header corrupted on purpose for the test.
+    with pytest.raises(Exception, match="valuations.csv has a quote that is never closed"):
+        load('"NavId', csv_line("fund_navs"))
+
+
 def test_unusual_spellings_load_up_to_the_limits_of_their_types(spark, tmp_path):
     def load(**fields: str):
         path = tmp_path / NAV_FILE["fund_navs"]
