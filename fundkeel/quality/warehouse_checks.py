@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundkeel.display import show
@@ -26,11 +28,14 @@ from fundkeel.sources.stored import StoredTable
 # By name, each preview and the order in which it is read.
 _Previews = dict[str, tuple[DataFrame, list[str]]]
 
+# A check's name, and how many rows it checked and failed.
+_Counts = tuple[str, int, int]
+
 
 class _Check(NamedTuple):
-    """The rows that are checked, those that fail, and how many failures each of the latter stands for."""
+    """The rows that fail, and how many failures each stands for. Call ``checked_rows`` only after storing them."""
 
-    checked: DataFrame
+    checked_rows: Callable[[], int]
     failing: DataFrame
     weight: str = "1"
 
@@ -44,44 +49,63 @@ def validate_warehouse(spark: SparkSession, raw: Tables, report: str, prefix: st
     """
     built, star = published(spark, prefix=prefix), Star(raw)
 
-    def counted(name: str, check: _Check) -> DataFrame:
-        failing = StoredTable(spark, f"{report}/failures/{name}").replace(check.failing)
-        both = check.checked.selectExpr("1 AS checked", "0 AS failed").union(failing.selectExpr("0", check.weight))
-        counts = {f"{kind}_rows": f"coalesce(sum({kind}), 0)" for kind in ("checked", "failed")}
-        return checkpointed(both.agg(*named(check_name=f"'{name}'", **counts, passed="failed_rows = 0")))
+    def counted(name: str, check: _Check) -> _Counts:
+        failing, failed_rows = _tallied(check.failing, check.weight)
+        StoredTable(spark, f"{report}/failures/{name}").replace(failing)
+        return name, check.checked_rows(), failed_rows()
 
     def preview(name: str, rows: DataFrame, order: list[str]) -> None:
         table = StoredTable(spark, f"{report}/previews/{name}")
         show(f"The start of {table.path}", table.replace(rows).orderBy(*order))
 
-    def examined(checks: dict[str, _Check], shown: _Previews) -> list[DataFrame]:
+    def examined(checks: dict[str, _Check], shown: _Previews) -> list[_Counts]:
         jobs = [partial(counted, name, check) for name, check in checks.items()]
         return run_together(spark, jobs + [partial(preview, name, *shown[name]) for name in shown])[: len(checks)]
 
-    def of_tables() -> list[DataFrame]:
+    def of_tables() -> list[_Counts]:
         return examined({name: _same_rows(built[name], getattr(star, name)) for name in CORE_TABLES}, {})
 
-    def of_mart() -> list[DataFrame]:
+    def of_mart() -> list[_Counts]:
         with spooled(built[MART].select(*previews.PERFORMANCE_COLUMNS, "total_value_chf")) as mart:
-            checks = {
-                "mart_figures": _mart_figures(mart, star),
-                "tvpi_identity": _Check(mart, model_checks.identity_violations(mart)),
-            }
+            checks = {"mart_figures": _mart_figures(mart, star), "tvpi_identity": _identity(mart)}
             return examined(checks, _mart_previews(mart))
 
-    def of_jcurves() -> list[DataFrame]:
+    def of_jcurves() -> list[_Counts]:
         with spooled(built["int_fund_cashflows_cumulative"]) as curves:
             first = previews.first_jcurve_rows(_of_first_funds(curves, 1_000), 1_000)
             return examined({"jcurve": _jcurves(curves, star)}, {"jcurve": (first, previews.JCURVE_ORDER)})
 
-    def of_irr_inputs() -> list[DataFrame]:
+    def of_irr_inputs() -> list[_Counts]:
         series = built["int_fund_irr_inputs"]
         first = previews.first_of_irr_inputs(series.where(f"fund_id = {int(fund_id)}"), 10_000)
-        return examined({"irr_inputs": _irr_series(series, star)}, {"irr_inputs": (first, previews.IRR_ORDER)})
+        # The view starts by sizing all funds, also when it is asked for one. Within one query that is done only once.
+        with _spooled_together(_unsound_irr_series(series, star), first) as (failing, shown):
+            check = _Check(star.stg_nav.count, failing)
+            return examined({"irr_inputs": check}, {"irr_inputs": (shown, previews.IRR_ORDER)})
 
     with compilable_code(spark):
         counts = chain.from_iterable(run_together(spark, [of_tables, of_mart, of_jcurves, of_irr_inputs]))
-    return StoredTable(spark, f"{report}/summary").replace(reduce(DataFrame.union, counts))
+    rows = comma_list(f"('{name}', {checked}L, {failed}L)" for name, checked, failed in counts)
+    summary = spark.sql(f"VALUES {rows}").toDF("check_name", "checked_rows", "failed_rows").coalesce(1)
+    return StoredTable(spark, f"{report}/summary").replace(summary.select("*", *named(passed="failed_rows = 0")))
+
+
+def _tallied(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, Callable[[], int]]:
+    """``rows``, and a function that gives their total ``weight`` once a query has passed over them.
+
+    No shuffle may follow: only in a query's last stage does Spark count a repeated task once.
+    """
+    tally = Observation()
+    return rows.observe(tally, *named(total=f"coalesce(sum({weight}), 0)")), lambda: tally.get["total"]
+
+
+@contextmanager
+def _spooled_together(left: DataFrame, right: DataFrame) -> Iterator[list[DataFrame]]:
+    """Two results, computed by one query."""
+    sides = {"left": left, "right": right}
+    first, second = (rows.selectExpr(f"struct(*) AS {side}") for side, rows in sides.items())
+    with spooled(first.unionByName(second, allowMissingColumns=True)) as both:
+        yield [both.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in sides]
 
 
 def _same_rows(stored: DataFrame, wanted: DataFrame) -> _Check:
@@ -89,40 +113,51 @@ def _same_rows(stored: DataFrame, wanted: DataFrame) -> _Check:
     signed = stored.selectExpr("*", "1 AS surplus").unionByName(wanted.selectExpr("*", "-1 AS surplus"))
     # Packed into one value, a row is compared and shuffled as bytes, without decoding its wide decimals at each step.
     packed = signed.select(F.struct(*wanted.columns).alias("packed"), "surplus")
-    balances = packed.groupBy("packed").agg(*named(surplus="sum(surplus)"))
-    return _Check(stored, balances.where("surplus <> 0").select("packed.*", "surplus"), "abs(surplus)")
+    per_row = named(stored="count_if(surplus > 0)", surplus="sum(surplus)")
+    balances, checked_rows = _tallied(packed.groupBy("packed").agg(*per_row), "stored")
+    return _Check(checked_rows, balances.where("surplus <> 0").select("packed.*", "surplus"), "abs(surplus)")
 
 
 def _mart_figures(mart: DataFrame, star: Star) -> _Check:
     valuations = star.fact_nav.selectExpr("nav_id", "fund_id", "date_id", "nav_amount_chf AS raw_nav_amount_chf")
     wanted = with_totals(valuations, star.fact_cashflows, ["fund_id"], BY_KEY, chf_flows("raw_"))
-    both = mart.join(wanted.drop("fund_id"), "nav_id", "full")
+    both, checked_rows = _tallied(mart.join(wanted.drop("fund_id"), "nav_id", "full"))
     agrees = """nav_amount_chf <=> raw_nav_amount_chf AND cumulative_paid_in_chf <=> raw_paid_in_chf
                 AND cumulative_distributions_chf <=> raw_distributions_chf"""
-    checked = mart.select("nav_id").join(valuations.select("nav_id"), "nav_id", "full")
-    return _Check(checked, both.where(f"NOT ({agrees})"))
+    return _Check(checked_rows, both.where(f"NOT ({agrees})"))
 
 
-def _jcurves(curves: DataFrame, star: Star) -> _Check:
-    wrong = model_checks.jcurve_days(curves, star.stg_cashflows).where("points <> 1 OR NOT is_right")
-    failing = wrong.groupBy("fund_id").agg(*named(wrong_days="count(*)", first_wrong_date="min(cashflow_date)"))
-    return _Check(star.stg_cashflows.select("fund_id").distinct(), failing)
+def _identity(mart: DataFrame) -> _Check:
+    rows, checked_rows = _tallied(mart)
+    return _Check(checked_rows, model_checks.identity_violations(rows))
 
 
-def _irr_series(irr_inputs: DataFrame, star: Star) -> _Check:
+def _jcurves(curves: DataFrame, star: Star) -> _Check:
+    is_wrong, of_fund = "points <> 1 OR NOT is_right", "OVER (PARTITION BY fund_id)"
+    verdict = named(
+        wrong_days=f"count_if({is_wrong}) {of_fund}",
+        first_wrong_date=f"min(if({is_wrong}, cashflow_date, NULL)) {of_fund}",
+        has_flows=f"any(events > 0) {of_fund}",
+    )
+    days = model_checks.jcurve_days(curves, star.stg_cashflows)
+    funds, checked_rows = _tallied(days.select("*", *verdict).where("position = 1"), "int(has_flows)")
+    return _Check(checked_rows, funds.where("wrong_days > 0").select("fund_id", "wrong_days", "first_wrong_date"))
+
+
+def _unsound_irr_series(irr_inputs: DataFrame, star: Star) -> DataFrame:
     series = star.stg_nav.select("nav_id").join(model_checks.built_irr_series_profile(irr_inputs), "nav_id", "left")
     is_sound = "terminal_rows = 1 AND (flow_rows = 0 OR last_flow_date <= valuation_date)"
-    return _Check(star.stg_nav, series.where(f"({is_sound}) IS NOT TRUE"))
+    return series.where(f"({is_sound}) IS NOT TRUE")
 
 
 def _mart_previews(mart: DataFrame) -> _Previews:
     by_valuation = previews.PERFORMANCE_ORDER
-    leading = _of_first_funds(mart, 1_000).orderBy(*by_valuation)
-    first = leading.limit(1_000).drop("total_value_chf")
+    leading = checkpointed(_of_first_funds(mart, 1_000).orderBy(*by_valuation).limit(1_000))
+    first = leading.drop("total_value_chf")
     columns = [*by_valuation, *(column for column in mart.columns if column not in by_valuation)]
     latest = top_per(mart, columns[:1], comma_list(f"{column} DESC" for column in columns[1:]), 1, "recency")
     return {
-        "total_value": (leading.limit(50), by_valuation),
+        "total_value": (leading.orderBy(*by_valuation).limit(50), by_valuation),
         "full_precision": (first, by_valuation),
         "two_decimals": (previews.rounded_for_reading(first), by_valuation),
         "latest_per_fund": (latest.select(columns), by_valuation),

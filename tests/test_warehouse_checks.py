@@ -101,6 +101,42 @@ def test_the_jcurves_are_computed_once_for_their_check_and_their_preview(spark,
     assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "65535"
 
 
+def test_the_flows_are_not_read_again_to_count_them(spark, tmp_path, cost_of):
+    flows = [flow(20200101, -1, fund_id=fund) for fund in (0, 2)] * 1_000
+    books = write_books(tmp_path / "raw", cashflows=flows, fund_navs=[nav(20201231, 1), nav(20201231, 1, fund_id=2)])
+    warehouse = Warehouse.over(spark, books, str(tmp_path / "warehouse"))
+    warehouse.build(prefix="lean_")
+    cost = cost_of(lambda: validate_warehouse(spark, warehouse.raw, str(tmp_path / "report"), "lean_"))
+    # The fact, the mart and the J-curves are each read beside the raw flows, and the IRR view takes five scans.
+    assert 6 <= cost.rows_read // len(flows) <= 11
+
+
+def test_copies_and_null_keys_are_counted(spark, tmp_path):
+    flows = [flow(20200101, -5, cashflow_id=1)] * 3 + [flow(20200231, -1, fund_id=None), flow(None, 2, fund_id=2)]
+    navs = [nav(key, 9, nav_id=1) for key in (20200331, 20200331, 20200630)] + [nav(None, 9, nav_id=None, fund_id=None)]
+    books = write_books(tmp_path / "raw", cashflows=flows, fund_navs=navs, investors=[{}] * 2)
+    warehouse, view = Warehouse.over(spark, books, str(tmp_path / "warehouse")), "int_fund_cashflows_cumulative"
+    warehouse.build(prefix="odd_")
+    warehouse.replace("dim_investor", warehouse["dim_investor"].limit(0))
+    points = f"SELECT * FROM ({MODELS[view].statement('odd_')}) UNION ALL SELECT 3, NULL, NULL, DATE'2020-05-05', 0, 0"
+    spark.sql(f"ALTER VIEW {sql_name(view, 'odd_')} AS {points}")
+
+    checks = validate_warehouse(spark, warehouse.raw, str(tmp_path / "report"), "odd_")
+    assert {row.check_name: row[1:] for row in checks.collect()} == {
+        "dim_fund": (0, 0, True),
+        "dim_date": (0, 0, True),
+        "dim_investor": (0, 2, False),
+        "fact_cashflows": (5, 0, True),
+        "fact_nav": (4, 0, True),
+        "fact_commitments": (0, 0, True),
+        "mart_figures": (11, 2, False),
+        "tvpi_identity": (4, 0, True),
+        "jcurve": (3, 1, False),
+        "irr_inputs": (4, 4, False),
+    }
+    assert StoredTable(spark, f"{tmp_path}/report/failures/jcurve").read().collect() == [(3, 1, dt.date(2020, 5, 5))]
+
+
 def test_missing_models_are_named_and_the_mart_must_be_a_whole_view(spark, tmp_path):
     warehouse = Warehouse.over(spark, write_books(tmp_path), str(tmp_path / "warehouse"))
     mart = warehouse.build([MART], prefix="partial_")[MART]
