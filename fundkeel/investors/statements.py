Shuffle small funds only once in investor_performance

Symptom: The job shuffled nearly three times the size of its input.
Evidence: On 0.07 GB it wrote 193 MB and read 196 MB of shuffle: 50 MB to net the flows, 74 MB into the running totals and 50 MB to meet the valuations.
Fix: Funds are sized first; a small fund's stakes, valuations and flows are shuffled once by fund and stay there for the join and the totals, while large funds keep the netting and the sliced joins.
Effect: at 1 GB of input CPU 517 -> 545 s, shuffle 2.25 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 2045 -> 1540 s, shuffle 14.14 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 3.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 546 -> 564 s, shuffle 1.84 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.52 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundkeel.functions import (
     CHF_FLOWS,
+    as_total,
     clean_code,
     comma_list,
+    distributed,
     divide_to_cents,
     fraction,
     multiples,
     named,
+    paid_in,
     total,
     total_distributed,
     total_paid_in,
@@ -21,35 +25,76 @@ from fundkeel.models.valuations import BY_KEY, latest_asset_values
 from fundkeel.operators.periods import carry_forward
 from fundkeel.operators.running import totals_at
 from fundkeel.operators.salting import HotKeys
+from fundkeel.sources.files import checkpointed
 from fundkeel.treasury.currency import from_chf, with_rate_to_chf
 
 # Every pair of a position and a valuation costs four wide divisions, so the cells of these joins are kept small.
 _ROWS_PER_SLICE = 250
 
+_HOLDING = ["nav_id", "investor_id", "fund_id", "valuation_date", "nav_share_chf", *CHF_FLOWS]
+_NAV_SHARE = f"CAST({divide_to_cents('nav_amount_chf * stake', 'all_stakes')} AS DECIMAL(19,2))"
+
 
 def position_performance(
     fact_nav: DataFrame, fact_commitments: DataFrame, fact_investor_cashflows: DataFrame
 ) -> DataFrame:
     """Per valuation and investor in the fund: its share of the NAV, its own flows so far, and their multiples.
 
-    Totals are taken once per position and valuation day. The valuations, with their restatements, join last.
+    Spreading a fund over many tasks shuffles its flows and its results twice each, so only large funds are spread.
+    """
+    keyed = fact_nav.where("date_id IS NOT NULL")
+    valuations = keyed.select("fund_id", "date_id", "nav_id", "valuation_date", "nav_amount_chf")
+    flows = fact_investor_cashflows.select(*POSITION, "date_id", "amount_chf")
+    inputs = valuations, checkpointed(ownership(fact_commitments)), flows
+    is_large = F.col("fund_id").isin(_large_funds(*inputs))
+    small = _holdings_by_fund(*(rows.where(~is_large) for rows in inputs))
+    large = _holdings_in_slices(*(rows.where(is_large) for rows in inputs))
+    return small.union(large).select("*", *named(**multiples(value="nav_share_chf")))
+
+
+def _large_funds(valuations: DataFrame, stakes: DataFrame, flows: DataFrame) -> list[int]:
+    """The funds whose input and result rows outgrow a slice. Slices grow with the tables, which bounds the list."""
+    rows = (
+        valuations.selectExpr("fund_id", "1 AS valuations", "0 AS stakes")
+        .union(stakes.selectExpr("fund_id", "0", "1"))
+        .union(flows.selectExpr("fund_id", "0", "0"))
+        .where("fund_id IS NOT NULL")
+    )
+    sizes = checkpointed(rows.groupBy("fund_id").agg(*named(size="count(*) + sum(valuations) * sum(stakes)")))
+    return [fund.fund_id for fund in HotKeys("fund_id", sizes, left_weight="size").slices.collect()]
+
+
+def _holdings_by_fund(valuations: DataFrame, stakes: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each input is shuffled once, by fund, for both the join and the running totals."""
+    # Twice the usual number of tasks, since each holds its stakes beside flows that are not netted.
+    partitions = 2 * int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valuations, stakes, flows = (rows.repartition(partitions, "fund_id") for rows in (valuations, stakes, flows))
+    # Unless the key is named anew, Spark overlooks that points and flows lie together, and shuffles their union.
+    columns = named(fund_id="valued_fund", nav_share_chf=_NAV_SHARE)
+    points = (
+        valuations.withColumnRenamed("fund_id", "valued_fund")
+        .join(stakes.hint("shuffle_hash"), F.expr("valued_fund = fund_id"))
+        .select("investor_id", "date_id", "nav_id", "valuation_date", *columns)
+    )
+    sides = {"paid_in_chf": as_total(paid_in("amount_chf")), "distributions_chf": as_total(distributed("amount_chf"))}
+    return totals_at(points, flows, POSITION, BY_KEY, sides, net=False).select(_HOLDING)
+
+
+def _holdings_in_slices(valuations: DataFrame, stakes: DataFrame, flows: DataFrame) -> DataFrame:
+    """Totals are taken once per position and valuation day. The valuations, with their restatements, join last.
+
     Both joins multiply rows, so both are sliced wherever either side is large.
     """
+    valuations, stakes = checkpointed(valuations), checkpointed(stakes)
     day = ["fund_id", "date_id"]
-    days = fact_nav.select(day).distinct()
-    hot_funds = HotKeys("fund_id", fact_commitments, days, _ROWS_PER_SLICE)
-    points = hot_funds.fan_out(ownership(fact_commitments), "investor_id", days, "date_id")
-    positions = totals_at(points, fact_investor_cashflows, POSITION, BY_KEY, CHF_FLOWS)
-
-    positions_per_day = days.join(fact_commitments.groupBy("fund_id").count(), "fund_id")
-    hot_days = HotKeys(comma_list(day), positions_per_day, fact_nav, _ROWS_PER_SLICE, left_weight="count")
-    valuations = fact_nav.select(*day, "nav_id", "valuation_date", "nav_amount_chf")
-    nav_share = f"CAST({divide_to_cents('nav_amount_chf * stake', 'all_stakes')} AS DECIMAL(19,2))"
-    return (
-        hot_days.fan_out(positions, "investor_id", valuations, "nav_id")
-        .select("nav_id", "investor_id", "fund_id", "valuation_date", *named(nav_share_chf=nav_share), *CHF_FLOWS)
-        .select("*", *named(**multiples(value="nav_share_chf")))
-    )
+    days = valuations.select(day).distinct()
+    points = HotKeys("fund_id", stakes, days, _ROWS_PER_SLICE).fan_out(stakes, "investor_id", days, "date_id")
+    positions = totals_at(points, flows, POSITION, BY_KEY, CHF_FLOWS)
+
+    positions_per_day = days.join(stakes.groupBy("fund_id").count(), "fund_id")
+    hot_days = HotKeys(comma_list(day), positions_per_day, valuations, _ROWS_PER_SLICE, left_weight="count")
+    holdings = hot_days.fan_out(positions, "investor_id", valuations, "nav_id")
+    return holdings.select("*", *named(nav_share_chf=_NAV_SHARE)).select(_HOLDING)
 
 
 def yearly_statements(fact_investor_cashflows: DataFrame, dim_investor: DataFrame, fx_rates: DataFrame) -> DataFrame:

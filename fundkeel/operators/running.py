@@ -39,6 +39,7 @@ def totals_at(
     sums: Mapping[str, str],
     minima: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    net: bool = True,
 ) -> DataFrame:
     """Add to each point the aggregates over the events of its key that are no later than the point.
 
@@ -46,8 +47,10 @@ def totals_at(
     the time column of the points and that of the events. ``sums``, ``minima`` and ``maxima`` map result
     columns to aggregates over the events of one time, and say how those combine over time. Without events
     a sum is 0 and the others are null. A null key or time matches nothing. The result is partitioned by ``keys``.
+
+    Where no key has many events, ``net=False`` skips their netting. The mappings then hold values of a single event.
     """
-    return _totals_at(points, points.columns, events, keys, times, sums, minima or {}, maxima or {})
+    return _totals_at(points, points.columns, events, keys, times, sums, minima or {}, maxima or {}, net)
 
 
 @relational
@@ -85,19 +88,21 @@ def _totals_at(
     sums: Mapping[str, str],
     minima: Mapping[str, str],
     maxima: Mapping[str, str],
+    net: bool = True,
 ) -> str:
     point_time, event_time = times
     aggregates, step = {**sums, **minima, **maxima}, {key: key for key in keys} | {point_time: event_time}
     window = so_far(keys, f"{point_time}, is_point")
     running = {name: f"coalesce(sum({name}) {window}, 0)" for name in sums}
     running |= {name: f"min({name}) {window}" for name in minima} | {name: f"max({name}) {window}" for name in maxima}
+    netting = f"GROUP BY {comma_list(step.values())}" if net else ""
     timeline = f"""
         SELECT {comma_list(columns)}, {aliased(**dict.fromkeys(aggregates, "NULL"))}, true AS is_point FROM {points}
         UNION ALL
         SELECT {comma_list(step.get(column, "NULL") for column in columns)}, {aliased(**aggregates)}, false
         FROM {events}
         WHERE {" AND ".join(f"{column} IS NOT NULL" for column in step.values())}
-        GROUP BY {comma_list(step.values())}"""
+        {netting}"""
     return f"""
         SELECT * EXCEPT (is_point)
         FROM (SELECT {comma_list(columns)}, is_point, {aliased(**running)} FROM ({timeline}))
